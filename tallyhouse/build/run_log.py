@@ -9,8 +9,9 @@ from tallyhouse.operators.increments import append_missing
 from tallyhouse.session import concurrently
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.table import Layout, Table
-from tallyhouse.staging.runs import duration_ms, in_runs, run_date
+from tallyhouse.staging.runs import duration_ms, results_of, run_date
 
+_FROM_RUN = ("run_date", "project", "env")
 _RESULT_COLUMNS = """
     run_id string, node_id string, run_date date, project string, env string, resource_type string,
     model_name string, strategy string, status string, rows_inserted bigint, rows_updated bigint,
@@ -36,12 +37,14 @@ def create_log_tables(dataset: Dataset) -> list[Table]:
 def capture_runs(dataset: Dataset, build_runs: DataFrame, run_results: DataFrame) -> None:
     """Append the runs whose `capture` flag is true, and their results. What is logged already is left out."""
     invocations, node_results, test_results = create_log_tables(dataset)
-    runs = build_runs.where("capture").withColumn("run_date", run_date())
-    results = in_runs(run_results.withColumn("duration_ms", duration_ms()), runs, "run_date", "project", "env")
+    runs = build_runs.where("capture").withColumn("run_date", run_date()).select(*invocations.schema.names).distinct()
+    reported = run_results.withColumn("duration_ms", duration_ms())
+    columns = [name for name in node_results.schema.names if name not in ("run_id", "node_id", *_FROM_RUN)]
+    results = results_of(runs.select("run_id", *_FROM_RUN), reported, *columns)
     is_test = F.col("resource_type") == "test"
 
     def append(table: Table, rows: DataFrame, *keys: str) -> None:
-        append_missing(table, rows.select(*table.schema.names).distinct(), keys)
+        append_missing(table, rows.select(*table.schema.names), keys)
 
     concurrently(
         dataset.spark,

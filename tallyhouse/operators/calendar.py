@@ -1,33 +1,46 @@
 """The calendar of runs: when full extracts were taken, and which one was in force at a moment."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import OrderedGroups, next_row
 from tallyhouse.operators.skew import skew_join
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint_observed
+
+
+@dataclass(frozen=True)
+class RunCalendar:
+    """`runs` holds each run in `column`, and the one after it as `next_run`. `first` and `last` are text."""
 
+    runs: DataFrame
+    column: str
+    first: str | None
+    last: str | None
 
-def run_calendar(rows: DataFrame, run_column: str) -> DataFrame:
-    """The distinct values of `run_column`, each with the one after it as `next_run`."""
-    runs = checkpoint(rows.select(run_column).distinct())
-    ordered = OrderedGroups.of(runs, [], [run_column]).with_columns(_next=next_row(run_column))
-    return ordered.rows.select(run_column, F.col("_next")[run_column].alias("next_run"))
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "RunCalendar":
+        """The calendar of the distinct values of a column."""
+        runs, seen = checkpoint_observed(
+            rows.select(column).distinct(), first=F.min(column).cast("string"), last=F.max(column).cast("string")
+        )
+        ordered = OrderedGroups.of(runs, [], [column]).with_columns(_next=next_row(column))
+        return cls(ordered.rows.select(column, F.col("_next")[column].alias("next_run")), column, **seen)
 
 
-def with_run_in_force(rows: DataFrame, time: str, calendar: DataFrame) -> DataFrame:
-    """Add the calendar's run column: the last run at or before each row's `time`, null if there is none.
+def with_run_in_force(rows: DataFrame, time: str, calendar: RunCalendar) -> DataFrame:
+    """Add the calendar's column: the last run at or before each row's `time`, null if there is none.
 
     The calendar is laid out by day, so this is an equi-join in which a row meets one day's runs.
     """
-    run_column = calendar.columns[0]
-    days = F.sequence(F.to_date(run_column), F.to_date(F.coalesce("next_run", run_column)))
+    run = calendar.column
+    days = F.sequence(F.to_date(run), F.to_date(F.coalesce("next_run", run)))
     by_day = (
-        calendar.select(run_column, F.explode(days).alias("_day"))
+        calendar.runs.select(run, F.explode(days).alias("_day"))
         .groupBy("_day")
-        .agg(F.collect_list(run_column).alias("_runs"))
+        .agg(F.collect_list(run).alias("_runs"))
     )
-    last_day = calendar.agg(F.max(F.to_date(run_column))).first()[0]
-    dated = rows.withColumn("_day", F.least(F.to_date(time), F.lit(last_day).cast("date")))
-    in_force = F.array_max(F.filter("_runs", lambda run: run <= F.col(time)))
-    return skew_join(dated, by_day, ["_day"], "left").select(*rows.columns, in_force.alias(run_column))
+    dated = rows.withColumn("_day", F.least(F.to_date(time), F.lit(calendar.last).cast("date")))
+    in_force = F.array_max(F.filter("_runs", lambda started: started <= F.col(time)))
+    return skew_join(dated, by_day, ["_day"], "left").select(*rows.columns, in_force.alias(run))

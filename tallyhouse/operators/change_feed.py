@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import WriteReport
 from tallyhouse.operators.latest import latest
+from tallyhouse.operators.lookup import stored_candidates
 from tallyhouse.operators.merge import MergeSpec, merge_into
 from tallyhouse.sources import scratch
 from tallyhouse.sources.table import Marks, Table
@@ -20,12 +21,11 @@ def apply_change_feed(
     changes nothing rewrites no target row and a deleted row is really gone. The target is published
     first: after a stop in between, the same versions are merged again and end in the same rows.
     """
-    keys = list(spec.keys)
     ledger = Table(table.spark, f"{table.path}_sequences", full_refresh=not table.exists)
     with scratch.temporary():
         winners = scratch.checkpoint(_winners(table.conform(feed), ledger, spec, sequence))
         report = merge_into(table, winners.drop(sequence), spec)
-        ledger.append(winners.groupBy(*keys).agg(F.max(sequence).alias(sequence)))
+        ledger.append(winners.select(*spec.keys, sequence))
     table.set_marks(marks)
     return report
 
@@ -39,6 +39,6 @@ def _winners(feed: DataFrame, ledger: Table, spec: MergeSpec, sequence: str) ->
         earlier = Window.partitionBy(*keys).orderBy(spec.run_column).rowsBetween(Window.unboundedPreceding, -1)
         winners = winners.withColumn("_seen", F.max(sequence).over(earlier)).where(is_news).drop("_seen")
     if ledger.exists:
-        seen = ledger.read().groupBy(*keys).agg(F.max(sequence).alias("_seen"))
+        seen = stored_candidates(ledger, feed, keys).groupBy(*keys).agg(F.max(sequence).alias("_seen"))
         winners = winners.join(seen, keys, "left").where(is_news).drop("_seen")
     return winners

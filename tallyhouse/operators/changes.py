@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.compare import row_state
 from tallyhouse.sources import scratch
-from tallyhouse.sources.table import Layout, Marks, Table
+from tallyhouse.sources.table import Layout, Marks, Table, hash_layout
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def apply_changes(
     `layout`, else hash buckets of the keys.
     """
     if not table.exists:
-        layout = table.layout or layout or Layout.by_hash(keys, table.spark.sparkContext.defaultParallelism)
+        layout = table.layout or layout or hash_layout(table.spark, keys)
         count = table.overwrite(changes.where(F.col("new").isNotNull()).select("new.*"), marks, layout)
         return WriteReport(inserted=count, rows_written=count).logged(table)
 

@@ -11,36 +11,52 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import hot_keys, is_small, skew_join
 from tallyhouse.session import union_all
-from tallyhouse.sources.scratch import checkpoint, checkpoint_observed
+from tallyhouse.sources.scratch import checkpoint_observed
 
 HOPS_PER_PASS = 4
 
 
+class Hop:
+    """Moves a frontier from `node` to `next_node`. The links of hubs are found once and spread over all tasks."""
+
+    def __init__(self, links: DataFrame, keys: Sequence[str]):
+        self.keys = keys
+        small = is_small(links)
+        self.links = F.broadcast(links) if small else links
+        self.hubs = [] if small else hot_keys(links, keys)
+
+    def __call__(self, frontier: DataFrame) -> DataFrame:
+        moved = skew_join(self.links, frontier, self.keys, hot=self.hubs)
+        return moved.drop("node").withColumnRenamed("next_node", "node")
+
+
 def nearest_marked_ancestor(nodes: DataFrame) -> DataFrame:
-    """For a forest of unique (`node`, `parent`, `marked`): `node`, `ancestor` and the `steps` between them.
+    """Each node that has a parent, with the nearest marked `ancestor` above it and the `steps` to that.
 
-    Lists the unmarked nodes that have a marked one above them. Every pass lets a node jump to where its
-    current ancestor points, so a chain of n links takes about log2(n) passes.
+    `nodes` has a unique `node`, its `parent` and `marked`. Both results are null if the chain ends, leaves the
+    nodes or loops first. Every pass lets a node jump to where its current ancestor points, so a chain of n links
+    takes about log2(n) passes.
     """
-    children = nodes.where(~F.col("marked") & F.col("parent").isNotNull()).select(
-        "node", F.col("parent").alias("ancestor"), F.lit(1).alias("steps")
-    )
     parents = nodes.select(F.col("node").alias("ancestor"), F.col("marked").alias("found"))
-    pointers = skew_join(children, parents, ["ancestor"])
-    searching_before = None
+    children = nodes.where(F.isnotnull("parent")).withColumns({"ancestor": F.col("parent"), "steps": F.lit(1)})
+    pointers = skew_join(children, parents, ["ancestor"], "left")
+    found, onward = F.col("found"), F.col("onward")
+    searching = found.eqNullSafe(False)
+    settled, searching_before = [], None
     while True:
-        pointers, seen = checkpoint_observed(pointers, searching=F.count_if(~F.col("found")))
+        pointers, seen = checkpoint_observed(pointers, searching=F.count_if(searching))
+        everything = union_all([*settled, pointers])
         # On a chain that ends, each pass settles at least its topmost open node. What remains loops.
         if seen["searching"] in (0, searching_before):
-            return pointers.where("found").select("node", "ancestor", "steps")
+            results = {name: F.when(found, F.col(name)) for name in ("ancestor", "steps")}
+            return everything.withColumns(results).drop("found")
         searching_before = seen["searching"]
-        onward = pointers.select(
-            F.col("node").alias("ancestor"), F.struct("ancestor", "steps", "found").alias("next")
+        settled.append(pointers.where(~searching))
+        jumps = everything.select(
+            F.col("node").alias("ancestor"), F.struct("ancestor", "steps", "found").alias("onward")
         )
-        jumped = skew_join(pointers.where(~F.col("found")), onward, ["ancestor"]).select(
-            "node", "next.ancestor", (F.col("steps") + F.col("next.steps")).alias("steps"), "next.found"
-        )
-        pointers = pointers.where("found").unionByName(jumped)
+        jumped = {"ancestor": onward["ancestor"], "steps": F.col("steps") + onward["steps"], "found": onward["found"]}
+        pointers = skew_join(pointers.where(searching), jumps, ["ancestor"], "left").withColumns(jumped).drop("onward")
 
 
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -50,15 +66,15 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     further column of the links, such as a run, must be among those and confines the walk.
     """
     links, seen = checkpoint_observed(links, links=F.count("*"))
-    reached = starts.distinct().withColumn("distance", F.lit(0))
+    reached = starts.withColumn("distance", F.lit(0))
     if not seen["links"]:
-        return reached
-    hop = _Hop(links, [name for name in links.columns if name != "next_node"])
-    frontier, distance = starts, 0
+        return reached.distinct()
+    hop = Hop(links, [name for name in links.columns if name != "next_node"])
+    frontier, distance = starts.distinct(), 0
     while True:
         layers = [reached]
-        for distance in range(distance + 1, distance + 1 + HOPS_PER_PASS):
-            frontier = hop(frontier).select(*starts.columns).distinct()
+        for _ in range(HOPS_PER_PASS):
+            frontier, distance = hop(frontier).select(*starts.columns).distinct(), distance + 1
             layers.append(frontier.withColumn("distance", F.lit(distance)))
         reached, seen = checkpoint_observed(
             union_all(layers).groupBy(*starts.columns).agg(F.min("distance").alias("distance")),
@@ -67,44 +83,3 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
         if seen["farthest"] != distance:
             return reached
         frontier = reached.where(F.col("distance") == distance).drop("distance")
-
-
-def longest_chains(nodes: DataFrame, links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Per `node` of each scope: the `weight` of the heaviest chain that ends in it, the `length` of the longest.
-
-    `nodes` have a `weight` that is not negative; `links` lead from `node` to `next_node` within a scope.
-    `endless` marks nodes on or behind a cycle, whose other figures mean nothing.
-    """
-    keys = [*scope, "node"]
-    arrivals = nodes.select(*scope, F.col("node").alias("next_node"), F.col("weight").alias("gain"))
-    hop = _Hop(checkpoint(skew_join(links, arrivals, [*scope, "next_node"])), keys)
-    frontier = nodes.select(*keys, "weight")
-    chains, length, growing_before = frontier.withColumn("length", F.lit(1)), 1, None
-    while True:
-        layers = [chains]
-        for length in range(length + 1, length + 1 + HOPS_PER_PASS):
-            frontier = hop(frontier).groupBy(*keys).agg(F.max(F.col("weight") + F.col("gain")).alias("weight"))
-            layers.append(frontier.withColumn("length", F.lit(length)))
-        growing = F.col("length") == length
-        chains, seen = checkpoint_observed(
-            union_all(layers).groupBy(*keys).agg(F.max("weight").alias("weight"), F.max("length").alias("length")),
-            growing=F.count_if(growing),
-        )
-        # The ends of ever longer chains get fewer with each hop, until only those fed by a cycle are left.
-        if seen["growing"] in (0, growing_before):
-            return chains.withColumn("endless", growing)
-        frontier, growing_before = chains.where(growing).drop("length"), seen["growing"]
-
-
-class _Hop:
-    """Moves a frontier one link onward. The links of hubs are found once and spread over all tasks."""
-
-    def __init__(self, links: DataFrame, keys: Sequence[str]):
-        self.keys = keys
-        small = is_small(links)
-        self.links = F.broadcast(links) if small else links
-        self.hubs = [] if small else hot_keys(links, keys)
-
-    def __call__(self, frontier: DataFrame) -> DataFrame:
-        moved = skew_join(self.links, frontier, self.keys, hot=self.hubs)
-        return moved.drop("node").withColumnRenamed("next_node", "node")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.compare import row_state
 from tallyhouse.functions.times import moment
-from tallyhouse.operators.calendar import run_calendar
+from tallyhouse.operators.calendar import RunCalendar
 from tallyhouse.operators.changes import WriteReport, action_of, apply_changes
 from tallyhouse.operators.ordered import OrderedGroups, next_row, previous_row
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources import scratch
-from tallyhouse.sources.table import Layout, Marks, Table
+from tallyhouse.sources.table import Layout, Marks, Table, hash_layout
 
 CLOSED_PARTITION = "-1"
 
@@ -37,22 +37,19 @@ def update_snapshot(
         is_new = F.col(run_column) > F.lit(table.marks["last_run"]).cast(runs.schema[run_column].dataType)
         extracts, runs = extracts.where(is_new), runs.where(is_new)
     open_versions = table.read(table.writes.keys() - {CLOSED_PARTITION}) if table.exists else None
-    buckets = Layout.by_hash(keys, table.spark.sparkContext.defaultParallelism)
+    buckets = hash_layout(table.spark, keys)
     layout = Layout(expression=f"CASE WHEN is_current THEN {buckets.expression} ELSE {CLOSED_PARTITION} END")
     with scratch.temporary():
-        calendar = run_calendar(runs, run_column)
-        first_run, last_run = calendar.agg(
-            F.min(run_column).cast("string"), F.max(run_column).cast("string")
-        ).first()
-        if last_run is not None:
-            marks = {**(marks or {}), "last_run": last_run}
+        calendar = RunCalendar.of(runs, run_column)
+        if calendar.last is not None:
+            marks = {**(marks or {}), "last_run": calendar.last}
         deliveries = _deliveries(table.conform(extracts), calendar)
         if open_versions is not None:
-            deliveries = deliveries.unionByName(_carried_over(open_versions, deliveries, first_run))
+            deliveries = deliveries.unionByName(_carried_over(open_versions, deliveries, calendar.first))
         return apply_changes(table, _version_changes(deliveries, keys), [*keys, "valid_from"], marks, layout)
 
 
-def history_from_extracts(extracts: DataFrame, keys: Sequence[str], calendar: DataFrame) -> DataFrame:
+def history_from_extracts(extracts: DataFrame, keys: Sequence[str], calendar: RunCalendar) -> DataFrame:
     """The history that `update_snapshot` would store, computed in one go.
 
     A version ends at the first run that delivers its key with other values, or not at all.
@@ -97,10 +94,10 @@ def as_of(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     )
 
 
-def _deliveries(extracts: DataFrame, calendar: DataFrame) -> DataFrame:
+def _deliveries(extracts: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Each delivered `row` with the time it vouches for: `since` its run, `until` the next."""
-    run_column = calendar.columns[0]
-    return skew_join(extracts, calendar, [run_column]).select(
+    run_column = calendar.column
+    return skew_join(extracts, calendar.runs, [run_column]).select(
         F.struct(*[name for name in extracts.columns if name != run_column]).alias("row"),
         F.col(run_column).alias("since"),
         F.col("next_run").alias("until"),

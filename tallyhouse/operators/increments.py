@@ -1,12 +1,13 @@
 """Loading only what a table has not seen yet, so that a rerun or a restart adds nothing twice."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import WriteReport
+from tallyhouse.operators.lookup import stored_candidates
 from tallyhouse.sources import scratch
 from tallyhouse.sources.table import Marks, Table
 
@@ -45,23 +46,13 @@ def last_run(source: DataFrame, run: Column) -> Column:
     return F.lit(greatest.select(F.col("run").cast("string")).first()[0]).cast(greatest.schema["run"].dataType)
 
 
-def append_missing(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    marks: Marks | None = None,
-    partitions: Collection[str] | None = None,
-) -> WriteReport:
+def append_missing(table: Table, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> WriteReport:
     """Append the rows, unique by key, whose key is not stored yet. Stored rows are never touched.
 
-    A key must always fall in the same partition, as only the `partitions` of the rows are searched for it.
-    They are worked out here unless the caller knows them.
+    A key must always fall in the same partition, as only the partitions of the rows are searched for it.
     """
     with scratch.temporary():
         if table.writes:
-            if partitions is None:
-                rows, seen = scratch.checkpoint_observed(rows, to=F.collect_set(table.layout.partition()))
-                partitions = seen["to"]
-            rows = rows.join(table.read(partitions), list(keys), "left_anti")
+            rows = rows.join(stored_candidates(table, rows, keys, same_partition=True), list(keys), "left_anti")
         count = table.append(rows, marks)
     return WriteReport(inserted=count, rows_written=count).logged(table)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import total
 from tallyhouse.functions.times import epoch_micros
 from tallyhouse.operators.ordered import OrderedGroups, running_min, running_sum
-from tallyhouse.sources.scratch import checkpoint_observed
+from tallyhouse.sources.scratch import checkpoint, checkpoint_observed
 
 # Cell lengths, in microseconds, are the powers of 2 ** GRID_BITS.
 GRID_BITS = 4
@@ -50,7 +50,8 @@ def enclosing_intervals(
     )
     time = F.col("_time")
     probes = (
-        points.select(*keys, F.struct(*points.drop(*keys).columns).alias("_point"))
+        checkpoint(points)
+        .select(*keys, F.struct(*points.drop(*keys).columns).alias("_point"))
         .withColumn("_time", epoch_micros(F.col("_point")[at]))
         .withColumn("_grid", F.explode(F.lit(sorted(seen["grids"]) or [0])))
         .withColumn("_forward", F.explode(F.lit([True, False])))

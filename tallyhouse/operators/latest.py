@@ -4,9 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from tallyhouse.functions.collation import case_insensitive_columns
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in `order`. Rows that tie must be copies.
@@ -14,8 +17,11 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     This is an aggregate and not a window, so a key with very many rows shrinks before the shuffle.
     A key that ignores case comes back as the winning row spells it.
     """
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
     spelled = case_insensitive_columns(rows.schema)
-    groups = [F.col(key).alias(f"_{key}") if key in spelled else key for key in keys]
-    chosen = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys or name in spelled]
-    return rows.groupBy(*groups).agg(*chosen).select(*rows.columns)
+    groups = rows.groupBy(*[F.col(key).alias(f"_{key}") if key in spelled else key for key in keys])
+    values = [name for name in rows.columns if name not in keys or name in spelled]
+    if len(order) == 1 and all(isinstance(rows.schema[name].dataType, _FIXED_WIDTH) for name in values):
+        # Spark aggregates these in a hash table. Any other column makes it sort, and then one struct is faster.
+        return groups.agg(*[F.max_by(name, order[0]).alias(name) for name in values]).select(*rows.columns)
+    winners = groups.agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_winner"))
+    return winners.select(*[F.col("_winner")[name].alias(name) if name in values else name for name in rows.columns])

@@ -12,6 +12,7 @@ from tallyhouse.functions.collation import case_insensitive_columns
 from tallyhouse.functions.compare import differing_fields, row_state
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.changes import DELETE, UPDATE, WriteReport, action_of, apply_changes, compare_rows
+from tallyhouse.operators.lookup import stored_candidates
 from tallyhouse.session import empty_frame
 from tallyhouse.sources import scratch
 from tallyhouse.sources.table import Marks, Table
@@ -57,12 +58,7 @@ def merge_into(
         target = None
         if table.exists:
             table.require_columns(_as_inserted(source, spec, run_at).schema["_row"].dataType)
-            partitions = None
-            if table.layout.column in spec.keys:
-                # A key cannot move between partitions, so only those of the source can hold a match.
-                source, seen = scratch.checkpoint_observed(source, to=F.collect_set(table.layout.partition()))
-                partitions = seen["to"]
-            target = table.read(partitions)
+            target = stored_candidates(table, source, spec.keys)
         return apply_changes(table, merge_changes(target, source, spec, run_at), spec.keys, marks)
 
 

@@ -57,9 +57,15 @@ class OrderedGroups:
     chunked: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Find and cut the hot groups. Null is a key like any other; without keys, all rows are one group."""
-        hot = [] if is_small(rows) else hot_keys(rows, keys)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+    ) -> "OrderedGroups":
+        """Find and cut the hot groups. Null is a key like any other; without keys, all rows are one group.
+
+        The groups are measured in `like` if it is given: rows that are cheaper to read, in groups at least as large.
+        """
+        measured = rows if like is None else like
+        hot = [] if is_small(measured) else hot_keys(measured, keys)
         if not hot:
             return cls(keys, order, rows)
         ranges = rows.where(is_hot(keys, hot)).repartitionByRange(

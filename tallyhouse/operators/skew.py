@@ -43,20 +43,29 @@ def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    like: DataFrame | None = None,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """An equi-join in which a key, or null, may hold any share of the left rows.
 
     A small right side is left to Spark to broadcast. Otherwise the left rows of each hot key are dealt
     out over all tasks, and only that key's right rows are repeated for each. The salt is a hash of the
-    row, so a retried task deals its rows the same way. Loops pass `hot` so as to count only once.
+    row, so a retried task deals its rows the same way.
+
+    Counting the keys takes a pass over the left side. `like` names rows with the same keys that are
+    cheaper to read, such as those before de-duplication; loops pass `hot` so as to count only once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     if hot is None and not is_small(right):
         if case_insensitive_columns(left.schema).intersection(keys):
             return _join_by_spelling(left, right, keys, how)
-        hot = hot_keys(left, keys)
+        hot = hot_keys(left if like is None else like, keys)
     if not hot:
         return left.join(right, list(keys), how)
 

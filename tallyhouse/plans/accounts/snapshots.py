@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
-from tallyhouse.operators.calendar import run_calendar
+from tallyhouse.operators.calendar import RunCalendar
 from tallyhouse.operators.history import as_of, history_from_extracts, update_snapshot
 from tallyhouse.plans.accounts.loading import load_extracts
 from tallyhouse.sources.dataset import Dataset
@@ -35,6 +35,6 @@ def snapshot_as_of(
     """Each account's city and segment at given moments, and since when they had been so."""
     extracts = read_input(spark, data_dir, "crm_accounts").where(F.col("extracted_at") <= moment(max(moments)))
     history = history_from_extracts(
-        deliveries(extracts, ["city", "segment"]), ["account_id"], run_calendar(extracts, "extracted_at")
+        deliveries(extracts, ["city", "segment"]), ["account_id"], RunCalendar.of(extracts, "extracted_at")
     )
     return as_of(history, moments).select("as_of", "account_id", "city", "segment", "valid_from")

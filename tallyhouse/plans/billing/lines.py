@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.calendar import run_calendar, with_run_in_force
+from tallyhouse.operators.calendar import RunCalendar, with_run_in_force
 from tallyhouse.operators.change_feed import apply_change_feed
 from tallyhouse.operators.changes import WriteReport
 from tallyhouse.operators.history import history_from_changes
@@ -59,7 +59,7 @@ def billing_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live line with the segment that its account had when the line last changed, not today's."""
     extracts = read_input(spark, data_dir, "crm_accounts")
     lines = live_lines(read_input(spark, data_dir, "billing_changes"), "account_id", "amount_cents", "changed_at")
-    dated = with_run_in_force(lines, "changed_at", run_calendar(extracts, "extracted_at"))
+    dated = with_run_in_force(lines, "changed_at", RunCalendar.of(extracts, "extracted_at"))
     accounts = deliveries(extracts, ["segment"]).withColumn("held", F.lit(True))
     return skew_join(dated, accounts, ["account_id", "extracted_at"], "left").select(
         *LINE,

@@ -12,7 +12,7 @@ from tallyhouse.build.strategies import Incremental, Snapshot
 from tallyhouse.functions.measures import total, totals
 from tallyhouse.operators import checks
 from tallyhouse.operators.contracts import Contract
-from tallyhouse.operators.increments import before_latest, unread
+from tallyhouse.operators.increments import unread
 from tallyhouse.operators.merge import MergeSpec
 from tallyhouse.session import concurrently
 from tallyhouse.sources.dataset import Dataset
@@ -64,14 +64,10 @@ def daily_warehouse_build(
 ) -> DataFrame:
     """Update dimension, snapshot and fact, rebuild the mart of revenue per day and segment, test and log.
 
-    Only input that the tables have not seen is read. A new warehouse is first backfilled up to the day before.
+    Only input that the stored tables have not seen is merged into them, however many days that spans.
     """
     extracts, changes = read_input(spark, data_dir, "crm_accounts"), read_input(spark, data_dir, "billing_changes")
     dataset = Dataset(spark, warehouse)
-    if not full_refresh and not dataset.table(ACCOUNTS.name).exists:
-        with BuildRun(dataset, PROJECT, command="backfill", capture=False) as backfill:
-            earlier_extracts = before_latest(extracts, F.col("extracted_at"))
-            update_base_tables(backfill, earlier_extracts, before_latest(changes, F.to_date("received_at")))
     with BuildRun(dataset, PROJECT, full_refresh=full_refresh, capture=capture) as run:
         update_base_tables(run, extracts, changes)
         run.build(REVENUE, segment_revenue(dataset.read(ACCOUNTS.name), dataset.read(LINES.name)))

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import totals
+from tallyhouse.functions.measures import total, totals
 from tallyhouse.functions.times import epoch_micros
 from tallyhouse.operators.graph import nearest_marked_ancestor, reachable
 from tallyhouse.operators.intervals import enclosing_intervals
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, checkpoint_observed
 from tallyhouse.staging.jobs import each_job, label, labels
-from tallyhouse.staging.runs import each_result, each_run, in_runs, named_jobs
+from tallyhouse.staging.runs import each_run, named_jobs, results_of
+
+RUN_MEASURES = ("jobs", "bytes_billed", "slot_ms")
 
 
 def job_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +65,8 @@ def hook_run_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ["project", "env", "model_name"]
     hook_jobs = read_input(spark, data_dir, "job_log").where(label("resource_type") == "post_hook")
     hooks = each_job(hook_jobs, *labels(*model), "created_at", "bytes_billed")
-    results = each_result(read_input(spark, data_dir, "run_results"), "model_name", "started_at", "ended_at")
-    results = in_runs(results, read_input(spark, data_dir, "build_runs"), "project", "env")
+    runs = each_run(read_input(spark, data_dir, "build_runs"), "project", "env")
+    results = results_of(runs, read_input(spark, data_dir, "run_results"), "model_name", "started_at", "ended_at")
     latest_first = F.struct((-epoch_micros(F.col("started_at"))).alias("age"), "run_id", "node_id")
     placed = enclosing_intervals(hooks, results, model, "created_at", "started_at", "ended_at", latest_first)
     return placed.select(
@@ -74,55 +76,76 @@ def hook_run_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_inheritance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each unstamped statement the project and model of the nearest stamped script above it, if any."""
+    stamp = ["project", "model_name"]
+    stamped = F.isnotnull("project") & F.isnotnull("model_name")
     jobs = checkpoint(
-        each_job(
-            read_input(spark, data_dir, "job_log"), "parent_job_id", *labels("project", "model_name"), "bytes_billed"
-        ).withColumn("marked", F.isnotnull("project") & F.isnotnull("model_name"))
+        each_job(read_input(spark, data_dir, "job_log"), "parent_job_id", *labels(*stamp), "bytes_billed").select(
+            F.col("job_id").alias("node"),
+            F.when(~stamped, F.col("parent_job_id")).alias("parent"),
+            stamped.alias("marked"),
+            *stamp,
+            "bytes_billed",
+        )
     )
-    stamps = jobs.where("marked").select(F.col("job_id").alias("source_job_id"), "project", "model_name")
-    inherited = skew_join(_marked_ancestors(jobs).withColumnRenamed("ancestor", "source_job_id"), stamps, ["source_job_id"])
-    return (
-        jobs.where(~F.col("marked") & F.isnotnull("parent_job_id"))
-        .select("job_id", "bytes_billed")
-        .join(inherited, "job_id", "left")
-        .select("job_id", "source_job_id", "steps", "project", "model_name", "bytes_billed")
+    stamps = jobs.where("marked").select(F.col("node").alias("ancestor"), *stamp)
+    return skew_join(nearest_marked_ancestor(jobs.drop(*stamp)), stamps, ["ancestor"], "left").select(
+        F.col("node").alias("job_id"), F.col("ancestor").alias("source_job_id"), "steps", *stamp, "bytes_billed"
     )
 
 
 def cost_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of each run: the jobs that its results name, and all statements nested beneath them.
 
-    Each job is first added to the nearest named job at or above it. Runs then meet only those sums, so a large
-    script costs no more when many runs name it.
+    What lies beneath each named job is summed up first, and runs meet only those sums. So a large script
+    costs no more when many runs name it.
     """
-    measures = ["jobs", "bytes_billed", "slot_ms"]
     results = read_input(spark, data_dir, "run_results")
     jobs = checkpoint(
         each_job(read_input(spark, data_dir, "job_log"), "parent_job_id", "bytes_billed", "slot_ms")
         .join(named_jobs(results).withColumn("marked", F.lit(True)), "job_id", "left")
-        .fillna({"marked": False})
+        .withColumns({"marked": F.isnotnull("marked"), "jobs": F.lit(1)})
+        .withColumnsRenamed({"job_id": "node", "parent_job_id": "parent"})
     )
-    owned = jobs.join(_marked_ancestors(jobs), "job_id", "left").withColumn(
-        "node", F.when(F.col("marked"), F.col("job_id")).otherwise(F.col("ancestor"))
-    ).where(F.isnotnull("node"))
-    sums = owned.groupBy("node").agg(F.count("*").alias("jobs"), *totals("bytes_billed", "slot_ms"))
-
-    # A named job may itself lie beneath another one, and then belongs to that one's runs too.
-    nested = skew_join(
-        jobs.where(F.col("marked") & F.isnotnull("parent_job_id")).select("job_id", "parent_job_id"),
-        owned.select(F.col("job_id").alias("parent_job_id"), "node"),
-        ["parent_job_id"],
-    ).select("node", F.col("job_id").alias("next_node"))
-    main_jobs = results.where(F.isnotnull("job_id")).select("run_id", F.col("job_id").alias("node"))
+    beneath = nearest_marked_ancestor(jobs).where(F.isnotnull("ancestor"))
+    statements = beneath.where(~F.col("marked")).select("ancestor", *RUN_MEASURES)
+    sums = _summed_by_node(jobs.where("marked").select("node", *RUN_MEASURES).union(statements))
+    named = results.where(F.isnotnull("job_id")).select("run_id", F.col("job_id").alias("node"))
+    main_jobs = named.distinct().withColumn("outermost", F.lit(True))
+
+    nesting, seen = checkpoint_observed(beneath.where("marked").select("node", "ancestor"), links=F.count("*"))
+    if seen["links"]:
+        main_jobs, sums = _allow_for_nesting(main_jobs, sums, nesting)
     costs = (
-        skew_join(reachable(main_jobs, nested), sums, ["node"])
+        skew_join(main_jobs, sums, ["node"], like=named)
         .groupBy("run_id")
-        .agg(F.count_if(F.col("distance") == 0).alias("main_jobs"), *totals(*measures))
+        .agg(F.count("*").alias("main_jobs"), *[total(name, F.col("outermost")).alias(name) for name in RUN_MEASURES])
     )
     runs = each_run(read_input(spark, data_dir, "build_runs"), "project", "env")
-    return runs.join(costs, "run_id", "left").fillna(0, ["main_jobs", *measures])
+    return runs.join(costs, "run_id", "left").fillna(0, ["main_jobs", *RUN_MEASURES])
+
+
+def _allow_for_nesting(main_jobs: DataFrame, sums: DataFrame, nesting: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add each named job's sum to the named jobs above it, and let a run count only its outermost jobs."""
+    node, outer = F.col("node"), F.col("outer")
+    above = reachable(nesting.toDF("inner", "node"), nesting.toDF("node", "next_node")).select(
+        F.col("inner").alias("node"), node.alias("outer")
+    )
+    sums = checkpoint(sums)
+    passed_up = skew_join(above.where(node != outer), sums, ["node"]).select("outer", *RUN_MEASURES)
+
+    # The jobs of a cycle are all above each other; the one with the least id stands for them.
+    looping = above.where(node == outer).select("node", F.lit(True).alias("loops"))
+    enclosed = above.join(looping, "node", "left").where(F.isnull("loops") | (outer < node))
+    main_jobs = main_jobs.select("run_id", "node")
+    covered = (
+        skew_join(main_jobs, enclosed, ["node"])
+        .join(main_jobs.toDF("run_id", "outer"), ["run_id", "outer"], "left_semi")
+        .select("run_id", "node", F.lit(False).alias("outermost"))
+        .distinct()
+    )
+    flagged = main_jobs.join(covered, ["run_id", "node"], "left").fillna({"outermost": True})
+    return flagged, _summed_by_node(sums.union(passed_up))
 
 
-def _marked_ancestors(jobs: DataFrame) -> DataFrame:
-    forest = jobs.select(F.col("job_id").alias("node"), F.col("parent_job_id").alias("parent"), "marked")
-    return nearest_marked_ancestor(forest).withColumnRenamed("node", "job_id")
+def _summed_by_node(costs: DataFrame) -> DataFrame:
+    return costs.groupBy("node").agg(*totals(*RUN_MEASURES))

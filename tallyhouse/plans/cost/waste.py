@@ -7,7 +7,7 @@ from tallyhouse.functions.measures import ratio, total, totals
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.staging.jobs import each_job, failed, job_date, label, labels, shown_labels
-from tallyhouse.staging.runs import each_result, in_runs, named_jobs
+from tallyhouse.staging.runs import each_run, named_jobs, results_of
 
 MERGE_STRATEGIES = {"plain": "merge", "aware": "merge_when_changed"}
 
@@ -55,7 +55,7 @@ def merge_opt_in_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental_runs = read_input(spark, data_dir, "build_runs").where(
         (F.col("env") == "prod") & ~F.col("full_refresh").eqNullSafe(True)
     )
-    results = in_runs(each_result(merges, "strategy", "job_id", "rows_updated"), incremental_runs)
+    results = results_of(each_run(incremental_runs), merges, "strategy", "job_id", "rows_updated")
     costs = (
         each_job(read_input(spark, data_dir, "job_log"), "parent_job_id", "slot_ms")
         .select(F.explode(F.array_distinct(F.array("job_id", "parent_job_id"))).alias("job_id"), "slot_ms")
@@ -69,7 +69,7 @@ def merge_opt_in_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind, strategy in MERGE_STRATEGIES.items()
     ]
     return (
-        skew_join(results, costs, ["job_id"], "left")
+        skew_join(results, costs, ["job_id"], "left", like=merges)
         .groupBy("node_id")
         .agg(*per_kind)
         .where((F.col("plain_runs") > 0) & (F.col("aware_runs") > 0))

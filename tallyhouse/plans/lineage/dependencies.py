@@ -1,13 +1,13 @@
 """What lies upstream and downstream of a node, in the manifest and within a run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
-from tallyhouse.operators.graph import longest_chains, reachable
+from tallyhouse.operators.chains import longest_chains
+from tallyhouse.operators.graph import reachable
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.staging.jobs import each_job, labels
 from tallyhouse.staging.nodes import dependencies, paired_columns
 from tallyhouse.staging.runs import FAILED_STATUSES, duration_ms, each_result
@@ -59,26 +59,24 @@ def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     `critical_ms` and `depth` are null if the run's nodes depend on each other in a cycle.
     """
     weight = F.greatest(duration_ms(), F.lit(0)).alias("weight")
-    results = checkpoint(each_result(read_input(spark, data_dir, "run_results"), weight).withColumnRenamed("node_id", "node"))
-    links = _links_into(results.select("run_id", "node"), read_input(spark, data_dir, "project_nodes"))
-    acyclic = ~F.max("endless")
-    paths = (
-        longest_chains(results, links, ["run_id"])
-        .groupBy("run_id")
-        .agg(F.when(acyclic, F.max("weight")).alias("critical_ms"), F.when(acyclic, F.max("length")).alias("depth"))
-    )
-    work = results.groupBy("run_id").agg(F.count("*").alias("nodes"), F.sum("weight").alias("work_ms"))
-    return work.join(paths, "run_id")
+    results = read_input(spark, data_dir, "run_results")
+    steps = _with_parents(results, read_input(spark, data_dir, "project_nodes"), weight)
+    chains = longest_chains(steps.withColumnsRenamed({"run_id": "graph", "node_id": "node"}))
+    return chains.toDF("run_id", "nodes", "work_ms", "critical_ms", "depth")
 
 
 def failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each node that failed in a run, the results that were skipped because of it and must be rerun."""
-    results = read_input(spark, data_dir, "run_results").withColumn("node", F.col("node_id"))
-    failures = results.where(F.col("status").isin(*FAILED_STATUSES)).select("run_id", "node_id", "node")
-    skipped = results.where(F.col("status") == "skipped").select("run_id", "node", "resource_type").distinct()
-    links = _links_into(skipped.select("run_id", "node"), read_input(spark, data_dir, "project_nodes"))
+    results = read_input(spark, data_dir, "run_results")
+    status, node = F.col("status"), F.col("node_id").alias("node")
+    failures = results.where(status.isin(*FAILED_STATUSES)).select("run_id", "node_id", node)
+    skipped = results.where(status == "skipped")
+    links = _with_parents(skipped, read_input(spark, data_dir, "project_nodes")).select(
+        "run_id", F.explode("parents").alias("node"), F.col("node_id").alias("next_node")
+    )
+    kinds = skipped.select("run_id", node, "resource_type").distinct()
     return (
-        skew_join(reachable(failures, links), skipped, ["run_id", "node"], "left")
+        skew_join(reachable(failures, links), kinds, ["run_id", "node"], "left")
         .groupBy("run_id", "node_id")
         .agg(
             F.count_if(F.col("distance") > 0).alias("blocked"),
@@ -92,11 +90,7 @@ def _downward(nodes: DataFrame) -> DataFrame:
     return dependencies(nodes).select(F.col("parent_id").alias("node"), F.col("node_id").alias("next_node"))
 
 
-def _links_into(results: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Within each run, a link to every one of `results` from each parent of its node."""
-    parents = nodes.select(F.col("node_id").alias("node"), F.array_distinct("depends_on").alias("parents"))
-    return (
-        skew_join(results, parents, ["node"])
-        .select("run_id", F.col("node").alias("next_node"), F.explode("parents").alias("parent"))
-        .withColumnRenamed("parent", "node")
-    )
+def _with_parents(results: DataFrame, nodes: DataFrame, *columns: Column) -> DataFrame:
+    """Each result with some columns and the `parents` of its node; an unknown node has none."""
+    parents = nodes.select("node_id", F.array_distinct("depends_on").alias("parents"))
+    return skew_join(each_result(results, *columns), parents, ["node_id"], "left", like=results)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import ratio, total, totals
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.staging.runs import FAILED_STATUSES, duration_ms, each_result, each_run, in_runs, run_date
+from tallyhouse.staging.runs import FAILED_STATUSES, duration_ms, each_result, each_run, results_of, run_date
 
 # The feed's column for each status of a test.
 TEST_OUTCOMES = {"pass": "passed", "warn": "warned", "fail": "failed", "error": "errored", "skipped": "skipped"}
@@ -34,8 +34,9 @@ def feed_runs(spark: SparkSession, data_dir: str, warehouse: str | None = None)
 def feed_checks(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write each test's outcomes per day and env. `pass_rate` is among the results that reached a verdict."""
     tests = read_input(spark, data_dir, "run_results").where(F.col("resource_type") == "test")
+    runs = each_run(read_input(spark, data_dir, "build_runs"), run_date(), "env")
     feed = (
-        in_runs(each_result(tests, "status", "failures"), read_input(spark, data_dir, "build_runs"), run_date(), "env")
+        results_of(runs, tests, "status", "failures")
         .groupBy("run_date", "env", "node_id")
         .agg(
             F.count("*").alias("results"),

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import OrderedGroups, running_sum
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.staging.runs import GOOD_STATUSES, each_result, in_runs
+from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.staging.runs import GOOD_STATUSES, each_run, results_of
 
 RUN_ORDER = ("started_at", "run_id")
 
 
 def node_current_state(spark: SparkSession, data_dir: str, env: str = "prod") -> DataFrame:
     """Every node's latest result in an environment, when it was last good, and how many results came since."""
-    runs = read_input(spark, data_dir, "build_runs").where(F.col("env") == env)
-    results = in_runs(each_result(read_input(spark, data_dir, "run_results"), "status"), runs, "started_at")
-    numbered = OrderedGroups.of(results, ["node_id"], RUN_ORDER).with_columns(number=running_sum(F.lit(1)))
+    runs = each_run(read_input(spark, data_dir, "build_runs").where(F.col("env") == env), "started_at")
+    reported = read_input(spark, data_dir, "run_results")
+    ordered = OrderedGroups.of(results_of(runs, reported, "status"), ["node_id"], RUN_ORDER, like=reported)
+    numbered = ordered.with_columns(number=running_sum(F.lit(1)))
     good_number = F.when(F.col("status").isin(*GOOD_STATUSES), F.col("number"))
     states = numbered.rows.groupBy("node_id").agg(
         F.count("*").alias("results"),
@@ -33,13 +35,14 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = read_input(spark, data_dir, "run_results").where(
         (F.col("resource_type") == "test") & status.isin("pass", "warn", "fail")
     )
-    results = each_result(verdicts, (status == "pass").alias("passed"), "failures")
-    results = in_runs(results, read_input(spark, data_dir, "build_runs"), "env", "started_at")
+    runs = each_run(read_input(spark, data_dir, "build_runs"), "env", "started_at")
+    results = checkpoint(results_of(runs, verdicts, (status == "pass").alias("passed"), "failures"))
     passed = F.col("passed")
-    ordered = OrderedGroups.of(results, ["node_id", "env"], RUN_ORDER).with_columns(passes=running_sum(passed.cast("int")))
+    ordered = OrderedGroups.of(results, ["node_id", "env"], RUN_ORDER)
+    counted = ordered.with_columns(passes=running_sum(passed.cast("int")))
     # A streak and the pass that resolves it have the same number of passes before them.
     return (
-        ordered.rows.groupBy("node_id", "env", F.col("passes") - passed.cast("int"))
+        counted.rows.groupBy("node_id", "env", F.col("passes") - passed.cast("int"))
         .agg(
             F.min(F.struct(*RUN_ORDER)).alias("first"),
             F.count_if(~passed).alias("results"),

@@ -7,7 +7,7 @@ can always reread its input, and a table can be rebuilt from itself. Stored data
 
 import json
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +20,7 @@ from tallyhouse.sources.files import create_file, read_last
 
 Marks = Mapping[str, str | int]
 
+BUCKETS_SETTING = "spark.tallyhouse.buckets"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -31,33 +32,43 @@ class DefinitionChanged(ValueError):
 class Layout:
     """How rows are divided into partitions, the unit in which a table is rewritten.
 
-    `expression` is SQL over the table's columns that yields a date or an integer.
+    `expression` is SQL that yields a date or an integer, and `sources` are the columns it uses, if known.
     """
 
     column: str = "_bucket"
     expression: str = "0"
+    sources: Sequence[str] = field(default=(), compare=False)
 
     @classmethod
     def by_date(cls, column: str) -> "Layout":
         """One partition per value of a date column: best where changes cluster in time."""
-        return cls(column, f"`{column}`")
+        return cls(column, f"`{column}`", [column])
 
     @classmethod
     def by_week(cls, column: str) -> "Layout":
         """One partition per calendar week of a date column, for changes that reach back by weeks."""
-        return cls("_week", f"date_sub(`{column}`, weekday(`{column}`))")
+        return cls("_week", f"date_sub(`{column}`, weekday(`{column}`))", [column])
 
     @classmethod
     def by_hash(cls, keys: Sequence[str], buckets: int) -> "Layout":
         """A fixed number of equally large partitions."""
         quoted = ", ".join(f"`{key}`" for key in keys)
-        return cls(expression=f"pmod(xxhash64({quoted}), {buckets})")
+        return cls(expression=f"pmod(xxhash64({quoted}), {buckets})", sources=list(keys))
+
+    def follows(self, columns: Collection[str]) -> bool:
+        """Whether these columns alone decide a row's partition."""
+        return bool(self.sources) and set(self.sources) <= set(columns)
 
     def partition(self) -> Column:
         """The name of the partition that a row belongs to."""
         return F.expr(f"coalesce(cast({self.expression} AS string), '{NULL_PARTITION}')")
 
 
+def hash_layout(spark: SparkSession, keys: Sequence[str]) -> Layout:
+    """Hash buckets of the keys: as many as the session's setting says, else one for each core of the cluster."""
+    return Layout.by_hash(keys, int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism))))
+
+
 class Table:
     """A stored table, as of the moment it was opened plus the writes made through this object.
 
@@ -108,19 +119,19 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give columns the collation that the table was created with, whatever the rows ask for."""
-        stored = {field.name: field.dataType for field in self.schema or []}
+        stored = {column.name: column.dataType for column in self.schema or []}
         recollated = {
-            field.name: F.col(field.name).cast(stored[field.name])
-            for field in rows.schema.toNullable()
-            if stored.get(field.name, field.dataType) != field.dataType
-            and plain_type(stored[field.name]) == plain_type(field.dataType)
+            column.name: F.col(column.name).cast(stored[column.name])
+            for column in rows.schema.toNullable()
+            if stored.get(column.name, column.dataType) != column.dataType
+            and plain_type(stored[column.name]) == plain_type(column.dataType)
         }
         return rows.withColumns(recollated) if recollated else rows
 
     def require_columns(self, schema: StructType) -> None:
         """Refuse a schema that differs from the stored one in more than order and collation."""
-        offered = {(field.name, plain_type(field.dataType)) for field in schema}
-        stored = {(field.name, plain_type(field.dataType)) for field in self.schema}
+        offered = {(column.name, plain_type(column.dataType)) for column in schema}
+        stored = {(column.name, plain_type(column.dataType)) for column in self.schema}
         if offered != stored:
             changed = ", ".join(sorted({name for name, _ in offered ^ stored}))
             raise DefinitionChanged(f"{self.name} needs a full refresh, as these columns changed: {changed}")

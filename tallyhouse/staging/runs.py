@@ -20,9 +20,9 @@ def each_result(run_results: DataFrame, *columns: Column | str) -> DataFrame:
     return run_results.select("run_id", "node_id", *columns).distinct()
 
 
-def in_runs(results: DataFrame, build_runs: DataFrame, *run_columns: Column | str) -> DataFrame:
-    """The results whose run is among `build_runs`, with some columns of that run."""
-    return skew_join(results, each_run(build_runs, *run_columns), ["run_id"])
+def results_of(runs: DataFrame, run_results: DataFrame, *columns: Column | str) -> DataFrame:
+    """`each_result` of some distinct runs, together with the columns of its run."""
+    return skew_join(each_result(run_results, *columns), runs, ["run_id"], like=run_results)
 
 
 def named_jobs(run_results: DataFrame) -> DataFrame:

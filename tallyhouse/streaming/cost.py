@@ -7,94 +7,93 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import totals
 from tallyhouse.functions.times import hour_start
-from tallyhouse.operators.changes import WriteReport
 from tallyhouse.operators.increments import append_missing
-from tallyhouse.operators.merge import MergeSpec, merge_into
+from tallyhouse.operators.lookup import stored_candidates
 from tallyhouse.operators.ordered import OrderedGroups, running_sum
 from tallyhouse.operators.reconcile import replace_groups
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import stream_input
-from tallyhouse.sources.scratch import checkpoint, checkpoint_observed
-from tallyhouse.sources.table import Layout
+from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.table import Layout, hash_layout
 from tallyhouse.staging.jobs import each_job, failed, job_date, label, shown_labels
-from tallyhouse.streaming.runner import catch_up, for_each_batch
+from tallyhouse.streaming.runner import catch_up, remember
 
-HOURLY_KEY = ("job_date", "hour", "project", "resource_type")
+COSTS = ("bytes_billed", "slot_ms")
+RESULT_COLUMNS = ("run_id", "node_id", "job_id", "resource_type", "status")
 DAILY_BUDGET_BYTES = 20_000_000_000
-RESULT_SALTS = 1024
 
 
 def stream_job_cost_hourly(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Keep cost per hour, project and kind of work. Each batch merges only the sums that it moved.
+    """Keep cost per hour, project and kind of work. A job counts once, in its own hour, however late it comes."""
+    exports = stream_input(spark, data_dir, "job_log").select("job_id", "created_at", "labels", "error_reason", *COSTS)
+    return catch_up(Dataset(spark, warehouse), "hourly_cost", exports, update_hourly_cost).drop("job_date")
 
-    There is no watermark, as a job counts in its own hour however late it comes. The state that this costs is
-    one id per job and one row per sum.
-    """
-    dataset = Dataset(spark, warehouse)
+
+def update_hourly_cost(dataset: Dataset, exports: DataFrame) -> None:
+    """Store one batch of jobs, then sum up again the days that it falls in."""
+    by_day = Layout.by_date("job_date")
+    ledger = dataset.table("hourly_jobs", by_day)
     hour = hour_start(F.col("created_at")).alias("hour")
+    jobs = each_job(exports, job_date(), hour, *shown_labels("project", "resource_type"), failed(), *COSTS)
+    _, days = remember(ledger, jobs, ["job_id"])
     hourly = (
-        stream_input(spark, data_dir, "job_log")
-        .select("job_id", job_date(), hour, *shown_labels("project", "resource_type"), failed(), "bytes_billed", "slot_ms")
-        .dropDuplicates(["job_id"])
-        .groupBy(*HOURLY_KEY)
-        .agg(F.count("*").alias("jobs"), F.count_if("failed").alias("failed_jobs"), *totals("bytes_billed", "slot_ms"))
+        ledger.read(days)
+        .groupBy("job_date", "hour", "project", "resource_type")
+        .agg(F.count("*").alias("jobs"), F.count_if("failed").alias("failed_jobs"), *totals(*COSTS))
     )
-    table = dataset.table("hourly_cost", Layout.by_date("job_date"))
-    merge = partial(merge_into, table, spec=MergeSpec(HOURLY_KEY, skip_unchanged=True))
-    catch_up(dataset, table.name, for_each_batch(hourly, merge).outputMode("update"))
-    return table.read().drop("job_date")
+    dataset.table("hourly_cost", by_day).append(hourly, replacing=days)
 
 
 def stream_job_attribution(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Append each result with the cost of its job as soon as both have arrived, in either order.
+    """Append each result with the cost of its job as soon as both have arrived, in either order."""
+    results = stream_input(spark, data_dir, "run_results").where(F.isnotnull("job_id")).select(*RESULT_COLUMNS)
+    jobs = stream_input(spark, data_dir, "job_log").select("job_id", *COSTS)
+    arrivals = results.unionByName(jobs, allowMissingColumns=True)
+    return catch_up(Dataset(spark, warehouse), "result_costs", arrivals, match_results)
+
 
-    Either side may wait for any length of time, so neither has a watermark. A stream cannot count its keys
-    beforehand; so each result takes a salt, a job is repeated only for the salts that ask for it, and no state
-    partition holds all the results of a much-named job.
+def match_results(dataset: Dataset, arrivals: DataFrame) -> None:
+    """Store one batch's jobs, then look up its results and those still waiting. A job has no `run_id`.
+
+    Matches are stored before they leave `waiting_results`, so a stop in between loses none.
     """
-    dataset = Dataset(spark, warehouse)
-    results = (
-        stream_input(spark, data_dir, "run_results")
-        .where(F.isnotnull("job_id"))
-        .select("run_id", "node_id", "job_id", "resource_type", "status")
-    )
-    salted = results.withColumn("salt", F.pmod(F.hash("run_id", "node_id"), F.lit(RESULT_SALTS)))
-    jobs = stream_input(spark, data_dir, "job_log").select("job_id", "bytes_billed", "slot_ms").dropDuplicates(["job_id"])
-    requested = salted.select("job_id", "salt").dropDuplicates().join(jobs, "job_id")
-    matches = (
-        salted.dropDuplicates(["run_id", "node_id"])
-        .join(requested, ["job_id", "salt"])
-        .select(*results.columns, "bytes_billed", "slot_ms")
-    )
-    path = f"{dataset.path}/result_costs"
-    catch_up(dataset, "result_costs", matches.writeStream.format("parquet").option("path", path))
-    return spark.read.schema(matches.schema).parquet(path)
+    is_result = F.isnotnull("run_id")
+    jobs = dataset.table("job_costs", hash_layout(dataset.spark, ["job_id"]))
+    append_missing(jobs, each_job(arrivals.where(~is_result), *COSTS), ["job_id"])
+
+    waiting = dataset.table("waiting_results")
+    results = arrivals.where(is_result).select(*RESULT_COLUMNS)
+    if waiting.exists:
+        results = results.unionByName(waiting.read())
+    costs = stored_candidates(jobs, results, ["job_id"]).withColumn("matched", F.lit(True))
+    paired = checkpoint(skew_join(results.distinct(), costs, ["job_id"], "left", like=results))
+
+    key = ["run_id", "node_id"]
+    matches = paired.where("matched").select(*RESULT_COLUMNS, *COSTS)
+    append_missing(dataset.table("result_costs", hash_layout(dataset.spark, key)), matches, key)
+    waiting.overwrite(paired.where(F.isnull("matched")).select(*RESULT_COLUMNS))
 
 
 def stream_budget_alerts(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, budget_bytes: int = DAILY_BUDGET_BYTES
 ) -> DataFrame:
     """Keep one alert per project and day whose cost passed the budget, naming the job that tipped it."""
-    dataset = Dataset(spark, warehouse)
-    exports = stream_input(spark, data_dir, "job_log")
-    catch_up(dataset, "budget_alerts", for_each_batch(exports, partial(update_budget_alerts, dataset, budget_bytes)))
-    return dataset.read("budget_alerts")
+    exports = stream_input(spark, data_dir, "job_log").select("job_id", "created_at", "labels", "bytes_billed")
+    update = partial(update_budget_alerts, budget_bytes=budget_bytes)
+    return catch_up(Dataset(spark, warehouse), "budget_alerts", exports, update)
 
 
-def update_budget_alerts(dataset: Dataset, budget_bytes: int, exports: DataFrame) -> WriteReport:
+def update_budget_alerts(dataset: Dataset, exports: DataFrame, budget_bytes: int) -> None:
     """Store one batch of jobs, then redo the alerts of its projects and days, as a late job can move one."""
     day = ["project", "job_date"]
     ledger = dataset.table("project_jobs", Layout.by_date("job_date"))
     cost = F.coalesce("bytes_billed", F.lit(0)).alias("bytes")
-    batch, seen = checkpoint_observed(
-        each_job(exports, label("project"), job_date(), "created_at", cost).where(F.isnotnull("project")),
-        days=F.collect_set(ledger.layout.partition()),
-    )
-    append_missing(ledger, batch, ["job_id"], partitions=seen["days"])
+    batch = each_job(exports, label("project"), job_date(), "created_at", cost).where(F.isnotnull("project"))
+    batch, days = remember(ledger, batch, ["job_id"])
 
     touched = batch.select(*day).distinct()
-    jobs = ledger.read(seen["days"])
+    jobs = ledger.read(days)
     # Only a day whose charges, credits aside, exceed the budget needs its jobs put in order.
     at_risk = checkpoint(
         jobs.groupBy(*day)
@@ -102,13 +101,12 @@ def update_budget_alerts(dataset: Dataset, budget_bytes: int, exports: DataFrame
         .where(F.col("charges") > budget_bytes)
         .join(touched, day)
     )
-    running = OrderedGroups.of(skew_join(jobs, at_risk, day), day, ["created_at", "job_id"]).with_columns(
-        so_far=running_sum(F.col("bytes"))
-    )
+    ordered = OrderedGroups.of(skew_join(jobs, at_risk, day), day, ["created_at", "job_id"], like=jobs)
     alerts = (
-        running.rows.where(F.col("so_far") > budget_bytes)
+        ordered.with_columns(so_far=running_sum(F.col("bytes")))
+        .rows.where(F.col("so_far") > budget_bytes)
         .groupBy(*day, "day_bytes")
         .agg(F.min(F.struct("created_at", "job_id")).alias("first"))
         .select(*day, "first.job_id", F.col("first.created_at").alias("crossed_at"), "day_bytes")
     )
-    return replace_groups(dataset.table("budget_alerts", Layout.by_week("job_date")), alerts, day, touched)
+    replace_groups(dataset.table("budget_alerts", Layout.by_week("job_date")), alerts, day, touched)

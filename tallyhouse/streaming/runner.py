@@ -1,41 +1,42 @@
-"""Running a stream until it has caught up."""
+"""Running a stream until it has caught up, and remembering what it has seen.
 
-from collections.abc import Callable
+No row may be dropped for being late, so no watermark could ever free Spark's own state store. What a
+job must remember is kept in a partitioned table instead, of which a batch reads only its own part.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.increments import append_missing
+from tallyhouse.session import empty_frame
 from tallyhouse.sources import scratch
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.table import Table
 
-# State is kept on the executors' disks and in the checkpoint, not on their heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
+def catch_up(
+    dataset: Dataset, name: str, stream: DataFrame, update: Callable[[Dataset, DataFrame], object]
+) -> DataFrame:
+    """Resume a stream from its checkpoint, hand all that has arrived to `update`, and return the table `name`.
 
-def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """A sink that hands each batch to `apply`, which must do no harm if a batch is replayed."""
+    A batch is replayed after a stop, which `update` must be able to bear.
+    """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         with scratch.temporary():
-            apply(batch)
-
-    return rows.writeStream.foreachBatch(handle)
-
-
-def catch_up(dataset: Dataset, name: str, sink: DataStreamWriter) -> None:
-    """Resume a stream from its checkpoint in the dataset, and run it over all input that is there now."""
-    conf = dataset.spark.conf
-    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-    for key in unset:
-        conf.set(key, STATE_SETTINGS[key])
-    try:
-        query = sink.trigger(availableNow=True).start(checkpointLocation=f"{dataset.path}/_checkpoints/{name}")
-    finally:
-        for key in unset:
-            conf.unset(key)
-    query.awaitTermination()
+            update(dataset, batch)
+
+    sink = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+    sink.start(checkpointLocation=f"{dataset.path}/_checkpoints/{name}").awaitTermination()
+    if not dataset.table(name).exists:
+        handle(empty_frame(dataset.spark, stream.schema), 0)
+    return dataset.read(name)
+
+
+def remember(ledger: Table, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add the rows of a batch, unique by key, that a ledger lacks. Returns the batch and the partitions it is in."""
+    batch, seen = scratch.checkpoint_observed(batch, partitions=F.collect_set(ledger.layout.partition()))
+    append_missing(ledger, batch, keys)
+    return batch, seen["partitions"]

@@ -1,24 +1,19 @@
 """The billing fact and the account history, kept current from streams."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.change_feed import apply_change_feed
-from tallyhouse.operators.changes import WriteReport
 from tallyhouse.operators.history import history_from_changes
-from tallyhouse.operators.increments import append_missing
 from tallyhouse.operators.latest import latest
 from tallyhouse.operators.merge import MergeSpec
 from tallyhouse.operators.reconcile import replace_groups
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import stream_input
-from tallyhouse.sources.scratch import checkpoint_observed
-from tallyhouse.sources.table import Layout
+from tallyhouse.sources.table import Layout, hash_layout
 from tallyhouse.staging.accounts import deliveries
 from tallyhouse.staging.billing import LINE
-from tallyhouse.streaming.runner import catch_up, for_each_batch
+from tallyhouse.streaming.runner import catch_up, remember
 
 LINE_MERGE = MergeSpec(LINE, skip_unchanged=True, delete_column="is_deleted")
 LINE_COLUMNS = ("account_id", "product", "status", "amount_cents", "booked_on")
@@ -26,42 +21,33 @@ LINE_COLUMNS = ("account_id", "product", "status", "amount_cents", "booked_on")
 
 def stream_billing_merge(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge the billing feed into a table of live lines. A late older change never wins, not even over a delete."""
-    dataset = Dataset(spark, warehouse)
-    changes = stream_input(spark, data_dir, "billing_changes")
-    catch_up(dataset, "live_lines", for_each_batch(changes, partial(merge_billing_batch, dataset)))
-    return dataset.read("live_lines")
+    changes = stream_input(spark, data_dir, "billing_changes").select(*LINE, *LINE_COLUMNS, "change_id", "is_deleted")
+    return catch_up(Dataset(spark, warehouse), "live_lines", changes, update_live_lines)
 
 
-def merge_billing_batch(dataset: Dataset, changes: DataFrame) -> WriteReport:
+def update_live_lines(dataset: Dataset, changes: DataFrame) -> None:
     """Apply one batch of the feed."""
-    lines = dataset.table("live_lines", Layout.by_week("booked_on"))
-    feed = changes.select(*LINE, *LINE_COLUMNS, "change_id", "is_deleted")
-    return apply_change_feed(lines, feed, LINE_MERGE, "change_id")
+    apply_change_feed(dataset.table("live_lines", Layout.by_week("booked_on")), changes, LINE_MERGE, "change_id")
 
 
 def stream_account_snapshot(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Keep the history of each account's segment. A late extract row corrects the versions around it."""
-    dataset = Dataset(spark, warehouse)
-    extracts = stream_input(spark, data_dir, "crm_accounts")
-    catch_up(dataset, "segment_history", for_each_batch(extracts, partial(update_segment_history, dataset)))
-    return dataset.read("segment_history")
+    extracts = stream_input(spark, data_dir, "crm_accounts").where(F.isnotnull("account_id"))
+    segments = extracts.select("account_id", "extracted_at", "row_id", "segment")
+    return catch_up(Dataset(spark, warehouse), "segment_history", segments, update_segment_history)
 
 
-def update_segment_history(dataset: Dataset, extracts: DataFrame) -> WriteReport:
+def update_segment_history(dataset: Dataset, segments: DataFrame) -> None:
     """Store one batch of extract rows, then redo the history of the accounts that it touches.
 
     A late row can split a version at any delivery, so all deliveries are kept, and not just the versions.
     """
-    by_account = Layout.by_hash(["account_id"], dataset.spark.sparkContext.defaultParallelism)
-    received = dataset.table("segment_deliveries", by_account)
-    keyed = extracts.where(F.isnotnull("account_id")).select("account_id", "extracted_at", "row_id", "segment")
-    batch, seen = checkpoint_observed(
-        latest(keyed, ["account_id", "extracted_at"], ["row_id"]), buckets=F.collect_set(received.layout.partition())
-    )
-    append_missing(received, batch, ["row_id"], partitions=seen["buckets"])
+    by_account = hash_layout(dataset.spark, ["account_id"])
+    ledger = dataset.table("segment_deliveries", by_account)
+    batch, buckets = remember(ledger, latest(segments, ["account_id", "extracted_at"], ["row_id"]), ["row_id"])
 
     touched = batch.select("account_id").distinct()
-    timeline = deliveries(received.read(seen["buckets"]), ["segment"]).join(touched, "account_id", "left_semi")
+    timeline = deliveries(ledger.read(buckets), ["segment"]).join(touched, "account_id", "left_semi")
     history = history_from_changes(timeline, ["account_id"], "extracted_at", "extracted_at", ["segment"])
     versions = history.select("account_id", "valid_from", "valid_to", "is_current", "segment")
-    return replace_groups(dataset.table("segment_history", by_account), versions, ["account_id", "valid_from"], touched)
+    replace_groups(dataset.table("segment_history", by_account), versions, ["account_id", "valid_from"], touched)
