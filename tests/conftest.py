@@ -7,16 +7,20 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.session import build_session
 from tallyhouse.sources.dataset import Dataset
-from tests.support import AS_IF_LARGE, settings
+from tallyhouse.sources.schemas import SCHEMAS
+from tests.odd_rows import OddRows
+from tests.support import AS_IF_LARGE, settings, write_inputs
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        cores=4,
+        cores=8,
         settings={
             "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
@@ -36,6 +40,21 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables() -> dict[str, list[dict]]:
+    return {name: getattr(OddRows(), name)() for name in SCHEMAS}
+
+
+@pytest.fixture(scope="session")
+def odd_dir(odd_tables, tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def dataset(spark, tmp_path) -> Dataset:
     return Dataset(spark, str(tmp_path / "warehouse"))

@@ -1,14 +1,36 @@
-"""Every job whose result SQL can state gives the rows that its SQL gives."""
+"""Every job runs on sample, odd and empty tables, and gives the rows that its SQL gives, where it has any."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.jobs import JOBS
 from tallyhouse.plans.definitions import definition_sql
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, database, settings
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, odd_dir) -> dict[str, Future]:
+    """Columns and rows of the selected jobs. They run side by side, as small jobs spend their time planning."""
+
+    def run(name: str) -> tuple[list[str], list[tuple]]:
+        rows = JOBS[name](spark, data_dir)
+        return rows.columns, rows.collect()
 
-STATED = [pytest.param(job, id=name) for name, job in JOBS.items() if definition_sql(job)]
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with settings(spark, AS_IF_LARGE if data_dir == odd_dir else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in JOBS if name in selected}
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), definition_sql(job), sample_dir)
+@pytest.mark.parametrize("name", JOBS)
+def test_job(outcomes, data_dir, name):
+    columns, rows = outcomes[name].result()
+    if sql := definition_sql(JOBS[name]):
+        expected = database(data_dir).sql(sql)
+        assert columns == expected.columns
+        assert_same_rows(rows, expected.fetchall())
