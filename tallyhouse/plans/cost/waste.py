@@ -1,22 +1,17 @@
-"""Work that did not need doing: failures, idle runs, unread tables, spikes, and what skipping rows saved."""
+"""Cost that bought nothing, and cost that jumped."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ratio, total, totals
-from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.staging.jobs import each_job, failed, job_date, label, labels, shown_labels
-from tallyhouse.staging.runs import each_run, named_jobs, results_of
-
-MERGE_STRATEGIES = {"plain": "merge", "aware": "merge_when_changed"}
+from tallyhouse.staging.jobs import each_job, failed, job_date, labels, shown_labels
+from tallyhouse.staging.runs import changed_no_row, named_jobs
 
 
 def wasted_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project, the slot time of jobs that failed, and of idle ones: runs of a table that changed no row."""
-    changed_nothing = read_input(spark, data_dir, "run_results").where(
-        (F.col("status") == "success") & (F.col("rows_inserted") == 0) & (F.col("rows_updated") == 0)
-    )
+    changed_nothing = read_input(spark, data_dir, "run_results").where(changed_no_row())
     idle_ids = named_jobs(changed_nothing).withColumn("flag", F.lit(True))
     jobs = each_job(
         read_input(spark, data_dir, "job_log"), "parent_job_id", *shown_labels("project"), failed(), "slot_ms"
@@ -44,57 +39,6 @@ def wasted_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_opt_in_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For tables that ran under both merges in production: mean rows rewritten and slot time under each.
-
-    A result's cost is that of its job and of the job's direct statements. Full refreshes are left out.
-    """
-    merges = read_input(spark, data_dir, "run_results").where(
-        (F.col("status") == "success") & F.col("strategy").isin(*MERGE_STRATEGIES.values())
-    )
-    incremental_runs = read_input(spark, data_dir, "build_runs").where(
-        (F.col("env") == "prod") & ~F.col("full_refresh").eqNullSafe(True)
-    )
-    results = results_of(each_run(incremental_runs), merges, "strategy", "job_id", "rows_updated")
-    costs = (
-        each_job(read_input(spark, data_dir, "job_log"), "parent_job_id", "slot_ms")
-        .select(F.explode(F.array_distinct(F.array("job_id", "parent_job_id"))).alias("job_id"), "slot_ms")
-        .groupBy("job_id")
-        .agg(F.sum("slot_ms").alias("cost"))
-    )
-    measures = {"runs": (F.count, "run_id"), "rows": (F.avg, "rows_updated"), "slot_ms": (F.avg, "cost")}
-    per_kind = [
-        aggregate(F.when(F.col("strategy") == strategy, F.col(column))).alias(f"{kind}_{measure}")
-        for measure, (aggregate, column) in measures.items()
-        for kind, strategy in MERGE_STRATEGIES.items()
-    ]
-    return (
-        skew_join(results, costs, ["job_id"], "left", like=merges)
-        .groupBy("node_id")
-        .agg(*per_kind)
-        .where((F.col("plain_runs") > 0) & (F.col("aware_runs") > 0))
-    )
-
-
-def unread_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tables that are written and paid for, but read by nothing besides their own builds, tests and hooks."""
-    job_log = read_input(spark, data_dir, "job_log")
-    writers = job_log.where(F.isnotnull("destination_table") & F.isnull("error_reason"))
-    written = (
-        each_job(writers, F.col("destination_table").alias("table_name"), "bytes_billed", "created_at")
-        .groupBy("table_name")
-        .agg(F.count("*").alias("writes"), *totals("bytes_billed"), F.max("created_at").alias("last_written_at"))
-    )
-    read = (
-        job_log.where(~F.coalesce(label("resource_type"), F.lit("")).isin("test", "post_hook"))
-        .select("destination_table", F.explode("referenced_tables").alias("table_name"))
-        .where(~F.col("table_name").eqNullSafe(F.col("destination_table")))
-        .select("table_name")
-        .distinct()
-    )
-    return written.join(read, "table_name", "left_anti")
-
-
 def cost_anomalies(
     spark: SparkSession, data_dir: str, least_days: int = 7, deviations: float = 5, factor: float = 2
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyhouse.operators.graph import reachable
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.staging.jobs import each_job, labels
-from tallyhouse.staging.nodes import dependencies, paired_columns
+from tallyhouse.staging.nodes import awaits_full_refresh, dependencies
 from tallyhouse.staging.runs import FAILED_STATUSES, duration_ms, each_result
 
 
@@ -23,7 +23,7 @@ def lineage_upstream_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("bytes_billed").alias("bytes"))
     )
     own = skew_join(nodes.select(F.col("node_id").alias("node"), *piece), spend, piece).select("node", "bytes")
-    upward = dependencies(nodes).select(F.col("node_id").alias("node"), F.col("parent_id").alias("next_node"))
+    upward = dependencies(nodes).select("node_id", "parent_id").toDF("node", "next_node")
     lineage = reachable(nodes.select("node_id", F.col("node_id").alias("node")), upward)
     upstream = F.col("distance") > 0
     return (
@@ -40,14 +40,9 @@ def lineage_upstream_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table whose changed collation awaits a full refresh, with itself and all that is downstream of it."""
     nodes = read_input(spark, data_dir, "project_nodes")
-    is_pending = F.exists(
-        paired_columns(),
-        lambda column: column["declared"].isNotNull()
-        & column["built"].isNotNull()
-        & ~column["declared"]["collation_name"].eqNullSafe(column["built"]["collation_name"]),
-    )
-    pending = nodes.where(is_pending).select(F.col("node_id").alias("pending_node_id"), F.col("node_id").alias("node"))
-    affected = reachable(pending, _downward(nodes)).withColumnRenamed("node", "node_id")
+    pending = nodes.where(awaits_full_refresh()).select("node_id", "node_id").toDF("pending_node_id", "node")
+    downward = dependencies(nodes).select("parent_id", "node_id").toDF("node", "next_node")
+    affected = reachable(pending, downward).withColumnRenamed("node", "node_id")
     return skew_join(affected, nodes.select("node_id", "resource_type"), ["node_id"]).select(
         "pending_node_id", "node_id", "resource_type", "distance"
     )
@@ -86,10 +81,6 @@ def failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _downward(nodes: DataFrame) -> DataFrame:
-    return dependencies(nodes).select(F.col("parent_id").alias("node"), F.col("node_id").alias("next_node"))
-
-
 def _with_parents(results: DataFrame, nodes: DataFrame, *columns: Column) -> DataFrame:
     """Each result with some columns and the `parents` of its node; an unknown node has none."""
     parents = nodes.select("node_id", F.array_distinct("depends_on").alias("parents"))

@@ -1,5 +1,6 @@
 """Publishing the assets of report pages: specs, facts, templates, palettes and output files."""
 
+from tallyhouse.plans.pages.copy_lines import spec_copy_lines
 from tallyhouse.plans.pages.facts import overlay_facts, render_template
 from tallyhouse.plans.pages.markup import escape_markup, wrap_and_rejoin, wrap_lines
 from tallyhouse.plans.pages.publishing import asset_publish, stale_output_removal, variant_fanout
@@ -14,6 +15,7 @@ __all__ = [
     "overlay_palette",
     "render_template",
     "replace_tokens",
+    "spec_copy_lines",
     "spec_validate",
     "stale_output_removal",
     "variant_fanout",

@@ -7,7 +7,8 @@ from tallyhouse.functions.text import escape_attribute, escape_text, wrap_text
 from tallyhouse.operators.skew import use_all_cores
 from tallyhouse.sources.inputs import read_input
 
-# Characters that fit on a line of a caption and of a card.
+# Characters that fit on a line of a subtitle, of a caption and of a card.
+SUBTITLE_WIDTH = 108
 CAPTION_WIDTH = 104
 CARD_WIDTH = 36
 

@@ -31,7 +31,7 @@ def normalise_cast_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all casts, given as strings or as objects, in one shape: text, role and bold."""
     line = F.col("line")
     return (
-        _parsed_specs(spark, data_dir)
+        parsed_specs(spark, data_dir)
         .select("spec_id", F.posexplode(as_list(F.col("spec"), "$.casts")).alias("cast_no", "cast"))
         .select("spec_id", "cast_no", F.posexplode(as_list(F.col("cast"), "$.lines")).alias("line_no", "line"))
         .where(is_object(line) | as_string(line).isNotNull())
@@ -56,19 +56,20 @@ def spec_validate(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(_item_faults(F.col("section"), item))
     )
     return (
-        _parsed_specs(spark, data_dir)
-        .select("spec_id", "spec", F.inline_outer(_items(spec)))
+        parsed_specs(spark, data_dir)
+        .select("spec_id", "spec", F.inline_outer(spec_items(spec)))
         .select("spec_id", "section", "position", F.explode(faults).alias("fault"))
         .where(F.isnotnull("fault"))
         .fillna({"section": "spec", "position": 0})
     )
 
 
-def _parsed_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The specs with their sections as the variant `spec`, which is null if they are no JSON object."""
     return with_json_object(read_input(spark, data_dir, "page_specs"), "sections", "spec")
 
 
-def _items(spec: Column) -> Column:
+def spec_items(spec: Column) -> Column:
     """The objects of all sections as a list of (`section`, `position`, `item`)."""
 
     def numbered(section: str, values: Column) -> Column:

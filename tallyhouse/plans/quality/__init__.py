@@ -1,6 +1,7 @@
 """Data tests and contracts."""
 
 from tallyhouse.plans.quality.contract_checks import contract_audit
+from tallyhouse.plans.quality.coverage import source_freshness, untested_models
 from tallyhouse.plans.quality.source_checks import (
     check_accepted_values,
     check_group_size,
@@ -18,4 +19,6 @@ __all__ = [
     "check_unique",
     "contract_audit",
     "data_test_suite",
+    "source_freshness",
+    "untested_models",
 ]

@@ -12,6 +12,12 @@ WITH jobs AS (
     SELECT DISTINCT * FROM build_runs
 ), results AS (
     SELECT DISTINCT * FROM run_results
+), costed_results AS (
+    SELECT * FROM results LEFT JOIN (
+        SELECT named AS job_id, sum(bytes_billed) AS bytes_billed, sum(slot_ms) AS slot_ms
+        FROM (SELECT *, unnest(list_distinct([job_id, parent_job_id])) AS named FROM jobs)
+        GROUP BY named
+    ) USING (job_id)
 ), edges AS (
     SELECT DISTINCT node_id, parent_id
     FROM (SELECT node_id, unnest(depends_on) AS parent_id FROM project_nodes)

@@ -25,3 +25,14 @@ def paired_columns() -> Column:
             first_entry(built, "name", name).alias("built"),
         ),
     )
+
+
+def awaits_full_refresh() -> Column:
+    """Whether a node declares another collation for some column than its table was built with."""
+
+    def recollated(column: Column) -> Column:
+        declared, built = column["declared"], column["built"]
+        in_both = declared.isNotNull() & built.isNotNull()
+        return in_both & ~declared["collation_name"].eqNullSafe(built["collation_name"])
+
+    return F.exists(paired_columns(), recollated)

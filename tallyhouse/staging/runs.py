@@ -30,6 +30,11 @@ def named_jobs(run_results: DataFrame) -> DataFrame:
     return run_results.where(F.isnotnull("job_id")).select("job_id").distinct()
 
 
+def changed_no_row() -> Column:
+    """Whether a result is a build that succeeded with nothing to write. A count that is null is not 0."""
+    return (F.col("status") == "success") & (F.col("rows_inserted") == 0) & (F.col("rows_updated") == 0)
+
+
 def duration_ms() -> Column:
     return millis_between(F.col("started_at"), F.col("ended_at")).alias("duration_ms")
 

@@ -28,8 +28,9 @@ def outcomes(request, spark, data_dir, odd_dir) -> dict[str, Future]:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job(outcomes, data_dir, name):
+def test_job(outcomes, data_dir, empty_dir, name):
     columns, rows = outcomes[name].result()
+    assert rows or data_dir == empty_dir, "the tables give this job nothing to do"
     if sql := definition_sql(JOBS[name]):
         expected = database(data_dir).sql(sql)
         assert columns == expected.columns
