@@ -9,6 +9,7 @@ from types import NoneType
 from typing import Any, get_args, get_origin
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.labels import JobLabels, labelled
 from tallyhouse.session import build_session
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -17,15 +18,17 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show its result or store it."""
     options = vars(build_parser().parse_args(arguments))
-    job, cores, output = JOBS[options.pop("job")], options.pop("cores"), options.pop("output")
+    name, cores, output = options.pop("job"), options.pop("cores"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
 
-    result = job(build_session(cores), **options)
-    if output:
-        result.write.mode("errorifexists").parquet(output)
-    else:
-        result.show(truncate=60)
+    spark = build_session(cores)
+    with labelled(spark, JobLabels.of_operation(name)):
+        result = JOBS[name](spark, **options)
+        if output:
+            result.write.mode("errorifexists").parquet(output)
+        else:
+            result.show(truncate=60)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -18,6 +18,11 @@ class JobLabels:
     resource_type: str
     model_name: str
 
+    @classmethod
+    def of_operation(cls, name: str) -> "JobLabels":
+        """The labels of this library's own work, which belongs to no project's table, test or hook."""
+        return cls("tallyhouse", "tallyhouse", "shared", "operation", name)
+
 
 @dataclass(frozen=True)
 class Usage:
@@ -85,7 +90,7 @@ def _jobs_tagged(context: SparkContext, tag: str) -> list[int]:
 
 def _await_job_status(spark: SparkSession) -> None:
     """Job status lags behind but keeps its order: once a marker job shows, all earlier work does."""
-    with labelled(spark, JobLabels("tallyhouse", "tallyhouse", "", "operation", "usage_marker")) as tag:
+    with labelled(spark, JobLabels.of_operation("usage_marker")) as tag:
         spark.range(1, numPartitions=1).collect()
     deadline = time.monotonic() + _STATUS_WAIT_SECONDS
     while not _jobs_tagged(spark.sparkContext, tag):

@@ -4,13 +4,12 @@ Most graphs are small. Those are shuffled once, in bundles, and each bundle is s
 operations. A graph too large for one task is solved by joins instead, with the same result.
 """
 
-from math import ceil
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import ratio, total
 from tallyhouse.operators.graph import HOPS_PER_PASS, Hop
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.session import shuffle_partitions, union_all
@@ -32,7 +31,7 @@ def longest_chains(nodes: DataFrame, bundle_size: int = BUNDLE_SIZE) -> DataFram
         nodes.groupBy("graph").agg(
             F.count("*").alias("nodes"), F.sum("weight").alias("total"), F.sum(F.size("parents") + 1).alias("size")
         ),
-        size=F.sum("size"),
+        bundles=F.ceil(ratio(total("size", ~too_large), F.lit(bundle_size))),
         large_graphs=F.count_if(too_large),
     )
     chains = []
@@ -40,8 +39,7 @@ def longest_chains(nodes: DataFrame, bundle_size: int = BUNDLE_SIZE) -> DataFram
         large = graphs.where(too_large).select("graph")
         chains.append(_solve_by_joins(skew_join(nodes, large, ["graph"], "left_semi")))
         nodes = skew_join(nodes, large, ["graph"], "left_anti")
-    bundles = max(shuffle_partitions(nodes.sparkSession), ceil((seen["size"] or 0) / bundle_size))
-    chains.append(_solve_in_bundles(nodes, bundles))
+    chains.append(_solve_in_bundles(nodes, max(seen["bundles"] or 0, shuffle_partitions(nodes.sparkSession))))
     figures = [F.when(~F.col("cyclic"), F.col(name)).alias(name) for name in ("heaviest", "longest")]
     return union_all(chains).join(graphs, "graph").select("graph", "nodes", "total", *figures)
 

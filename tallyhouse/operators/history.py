@@ -65,15 +65,16 @@ def history_from_changes(
     tracked: Sequence[str],
     deleted: Column | None = None,
 ) -> DataFrame:
-    """The history in a log of distinct changes: the first change of each stretch with equal `tracked` values.
+    """The history in a log of changes: the first change of each stretch with equal `tracked` values.
 
-    A `deleted` change ends a version without starting one. A key may have any number of changes.
+    A `deleted` change ends a version without starting one. Copies count once, and a key may have any
+    number of changes.
     """
     state = row_state(F.struct(*tracked), [changes.schema[name] for name in tracked])
     if deleted is not None:
         state = F.when(~deleted, state)
     stretches = (
-        OrderedGroups.of(changes.withColumn("_state", state), keys, [order])
+        OrderedGroups.of(changes.distinct().withColumn("_state", state), keys, [order], like=changes)
         .with_columns(_previous=previous_row("_state"))
         .where(~F.col("_state").eqNullSafe(F.col("_previous._state")))
         .with_columns(_next=next_row(time))

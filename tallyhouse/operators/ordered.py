@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.collation import case_insensitive_columns
 from tallyhouse.operators.skew import hot_keys, is_hot, is_small
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint
@@ -64,6 +65,8 @@ class OrderedGroups:
 
         The groups are measured in `like` if it is given: rows that are cheaper to read, in groups at least as large.
         """
+        if case_insensitive_columns(rows.schema).intersection(keys):
+            raise ValueError("hot groups are found by hash, so their keys must compare exactly")
         measured = rows if like is None else like
         hot = [] if is_small(measured) else hot_keys(measured, keys)
         if not hot:

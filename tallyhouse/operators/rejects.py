@@ -37,7 +37,7 @@ def source_rejects(source: DataFrame, keys: Sequence[str], row_id: str, compare:
         .when(F.col("copies") > 1, "redelivered")
     )
     return (
-        skew_join(rows, contested, keys, "left")
+        skew_join(rows, contested, keys, "left", like=source)
         .select(row_id, *keys, reason.alias("reason"), "copies", "winner_row_id")
         .where(F.isnotnull("reason"))
     )

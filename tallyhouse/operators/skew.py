@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.collation import case_insensitive_columns
-from tallyhouse.functions.compare import row_state
+from tallyhouse.functions.compare import comparable, row_state
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyMinRows"
 HOT_KEY_ROWS = 20_000
@@ -71,7 +72,8 @@ def skew_join(
 
     tasks = shuffle_partitions(left.sparkSession)
     crowded = is_hot(keys, hot)
-    dealt = left.withColumn("_salt", F.when(crowded, F.pmod(F.hash(*left.columns), F.lit(tasks))).otherwise(0))
+    row_hash = F.hash(*[comparable(F.col(field.name), field.dataType) for field in left.schema])
+    dealt = left.withColumn("_salt", F.when(crowded, F.pmod(row_hash, F.lit(tasks))).otherwise(0))
     # Equal values of different types hash differently.
     right = right.withColumns({key: F.col(key).try_cast(left.schema[key].dataType) for key in keys})
     repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(crowded, tasks - 1).otherwise(0))))
@@ -88,7 +90,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 def _join_by_spelling(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Hashes heed case. So match the distinct spellings first, then join the rows on their exact spelling."""
-    spelled = left.withColumn("_spelling", row_state(F.struct(*keys), [left.schema[key] for key in keys]))
+    spelling = row_state(F.struct(*keys), [left.schema[key] for key in keys])
+    spelled = checkpoint(left.withColumn("_spelling", spelling))
     spellings = spelled.select("_spelling").distinct()
     as_keys = {key: F.col("_spelling")[key].cast(left.schema[key].dataType) for key in keys}
     partners = spellings.withColumns(as_keys).join(right, list(keys)).drop(*keys)

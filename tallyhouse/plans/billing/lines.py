@@ -46,11 +46,8 @@ def merge_new_changes(fact: Table, changes: DataFrame) -> WriteReport:
 def history_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every line's status and amount, built in one go from the change feed."""
     tracked = ["status", "amount_cents"]
-    changes = (
-        read_input(spark, data_dir, "billing_changes")
-        .select(*LINE, "change_id", *tracked, "changed_at", "is_deleted")
-        .distinct()
-    )
+    feed = read_input(spark, data_dir, "billing_changes")
+    changes = feed.select(*LINE, "change_id", *tracked, "changed_at", "is_deleted")
     history = history_from_changes(changes, LINE, "change_id", "changed_at", tracked, F.col("is_deleted"))
     return history.drop("changed_at", "is_deleted")
 

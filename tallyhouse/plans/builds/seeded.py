@@ -19,6 +19,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources import seeds
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.text_lines import read_lines
 from tallyhouse.staging.accounts import SEGMENTS
 
 CRM_SEED = seeds.Seed(
@@ -62,9 +63,14 @@ REVENUE = Model(
 )
 
 
-def seed_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load the seed files into typed tables, quarantine those with any fault, and give the verdict on each."""
-    return seeds.load_seeds(Dataset(spark, warehouse), read_input(spark, data_dir, "csv_lines"), SEEDS)
+def seed_load(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, seed_dir: str | None = None
+) -> DataFrame:
+    """Load the seed files into typed tables, quarantine those with any fault, and give the verdict on each.
+
+    The files are those below `seed_dir`, or else those whose lines the input table `csv_lines` holds.
+    """
+    return seeds.load_seeds(Dataset(spark, warehouse), _seed_lines(spark, data_dir, seed_dir), SEEDS)
 
 
 def seed_billing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +81,11 @@ def seed_billing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeds.parse_records(headed, BILLING_SEED).replace(short_names, subset=["fault"])
 
 
-def seed_and_build(spark: SparkSession, data_dir: str, warehouse: str | None = None, capture: bool = True) -> DataFrame:
+def seed_and_build(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, seed_dir: str | None = None, capture: bool = True
+) -> DataFrame:
     """Go from seed files to dimension, snapshot, fact and a mart of invoices per segment and day."""
-    lines = read_input(spark, data_dir, "csv_lines")
+    lines = _seed_lines(spark, data_dir, seed_dir)
     dataset = Dataset(spark, warehouse)
     with BuildRun(dataset, "seeded", capture=capture) as run:
         with run.working_on("seed", "seed_files"):
@@ -98,6 +106,10 @@ def seed_and_build(spark: SparkSession, data_dir: str, warehouse: str | None = N
     return dataset.read(REVENUE.name)
 
 
+def _seed_lines(spark: SparkSession, data_dir: str, seed_dir: str | None) -> DataFrame:
+    return read_lines(spark, seed_dir) if seed_dir else read_input(spark, data_dir, "csv_lines")
+
+
 def _build_from_seed(
     run: BuildRun, lines: DataFrame, files: DataFrame, seed: seeds.Seed, model: Model, key: str
 ) -> None:

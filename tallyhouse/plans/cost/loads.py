@@ -14,6 +14,7 @@ from tallyhouse.sources import event_log, scratch
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.table import Layout, Table
+from tallyhouse.sources.text_lines import read_lines
 from tallyhouse.staging.jobs import each_job, failed, job_date, labels, shown_labels
 
 
@@ -57,9 +58,19 @@ def feed_cost(spark: SparkSession, data_dir: str, warehouse: str | None = None)
     return Dataset(spark, warehouse).save("feed_cost", feed)
 
 
-def event_log_cost(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Jobs, tasks, CPU, time and bytes per labelled table, test and hook, from the event logs of builds."""
-    return cost_from_event_logs(Dataset(spark, warehouse), read_input(spark, data_dir, "event_log_lines"))
+def event_log_cost(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, log_dir: str | None = None
+) -> DataFrame:
+    """Jobs, tasks, CPU, time and bytes per labelled table, test and hook, from the event logs of builds.
+
+    The logs are the files below `log_dir`, each one application's and uncompressed, or else those whose lines
+    the input table `event_log_lines` holds.
+    """
+    if log_dir:
+        lines = read_lines(spark, log_dir).withColumnRenamed("path", "log_file")
+    else:
+        lines = read_input(spark, data_dir, "event_log_lines")
+    return cost_from_event_logs(Dataset(spark, warehouse), lines)
 
 
 def cost_from_event_logs(dataset: Dataset, lines: DataFrame) -> DataFrame:

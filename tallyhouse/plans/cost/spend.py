@@ -8,6 +8,7 @@ from tallyhouse.functions.times import MICROS_PER_HOUR, epoch_micros, from_epoch
 from tallyhouse.labels import LABELS
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.staging.jobs import each_job, job_date, label, labels, shown_labels
 from tallyhouse.staging.runs import each_result
 
@@ -39,12 +40,14 @@ def cost_per_test(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     jobs = each_job(read_input(spark, data_dir, "job_log"), "bytes_billed", "slot_ms")
+    named = tests.where(F.isnotnull("job_id")).select("node_id", "job_id")
     costs = (
-        skew_join(tests.where(F.isnotnull("job_id")).select("node_id", "job_id").distinct(), jobs, ["job_id"])
+        skew_join(named.distinct(), jobs, ["job_id"], like=named)
         .groupBy("node_id")
         .agg(F.count("*").alias("jobs"), *totals("bytes_billed", "slot_ms"))
     )
-    return outcomes.join(costs, "node_id", "left").fillna(0).withColumn("bytes_per_catch", ratio("bytes_billed", "catches"))
+    per_catch = ratio("bytes_billed", "catches")
+    return outcomes.join(costs, "node_id", "left").fillna(0).withColumn("bytes_per_catch", per_catch)
 
 
 def model_total_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +95,7 @@ def costliest_models_weekly(spark: SparkSession, data_dir: str, places: int = 20
     """The costliest models of each week, hooks included, with their share and their cost the week before."""
     model = ["project", "model_name"]
     builds = read_input(spark, data_dir, "job_log").where(label("resource_type").isin("model", "post_hook"))
-    weekly = (
+    weekly = checkpoint(
         each_job(builds, week_start(job_date()).alias("week"), *labels(*model), "bytes_billed")
         .dropna(subset=model)
         .groupBy("week", *model)
@@ -103,9 +106,9 @@ def costliest_models_weekly(spark: SparkSession, data_dir: str, places: int = 20
     # Spark cuts each task's rows down to the places before it shuffles a week to one task.
     place = F.row_number().over(Window.partitionBy("week").orderBy(F.desc("bytes_billed"), *model))
     top = weekly.withColumn("previous_bytes", previous).withColumn("place", place).where(F.col("place") <= places)
-    return top.join(weekly.groupBy("week").agg(total("bytes_billed").alias("week_bytes")), "week").select(
-        "week", "place", *model, "bytes_billed", ratio("bytes_billed", "week_bytes").alias("week_share"), "previous_bytes"
-    )
+    week_totals = weekly.groupBy("week").agg(total("bytes_billed").alias("week_bytes"))
+    share = ratio("bytes_billed", "week_bytes").alias("week_share")
+    return top.join(week_totals, "week").select("week", "place", *model, "bytes_billed", share, "previous_bytes")
 
 
 def slot_usage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyhouse.sources.table import Layout, Table
 
 
 class Dataset:
-    """The tables under `path`. Without a path, a fresh folder in the shared checkpoint folder."""
+    """The tables under `path`. Without a path, a fresh folder that lasts as long as the application."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark

@@ -2,7 +2,12 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves no `_SUCCESS` marker, for folders that nobody learns of before they are complete."""
+    return rows.write.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
 def locate(spark: SparkSession, path: str):

@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tallyhouse.sources.files import locate
+from tallyhouse.sources.files import locate, parquet_writer
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
@@ -31,26 +31,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/tallyhouse-{purpose}-{uuid4().hex}"
+    """Make a folder of a name never used before in the shared folder.
 
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and cut their lineage.
-
-    The folder made here is removed when the enclosing `temporary()` block ends, or else when the
-    application does.
+    It is removed when the enclosing `temporary()` block ends, or else when the application does.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "checkpoint")
-    rows.write.mode("errorifexists").parquet(path)
+    path = f"{shared_folder(spark)}/tallyhouse-{purpose}-{uuid4().hex}"
     system, made = locate(spark, path)
+    system.mkdirs(made)
     cleanup = _cleanup.get()
     if cleanup is None:
         system.deleteOnExit(made)
     else:
         cleanup.callback(system.delete, made, True)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and cut their lineage, by writing them to a `new_folder`."""
+    path = new_folder(rows.sparkSession, "checkpoint")
+    parquet_writer(rows).save(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint_observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.collation import plain_type
 from tallyhouse.session import empty_frame
-from tallyhouse.sources.files import create_file, read_last
+from tallyhouse.sources.files import create_file, parquet_writer, read_last
 
 Marks = Mapping[str, str | int]
 
@@ -177,7 +177,7 @@ class Table:
             rows = rows.hint("rebalance", layout.column)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"), F.collect_set(layout.partition()).alias("to"))
-        rows.write.partitionBy(layout.column).parquet(f"{self.path}/data/_write={write}")
+        parquet_writer(rows).partitionBy(layout.column).save(f"{self.path}/data/_write={write}")
         seen = written.get
         return seen["rows"], kept | {partition: [*kept.get(partition, []), write] for partition in seen["to"]}
 

@@ -2,6 +2,7 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,17 @@ from tallyhouse.sources.schemas import SCHEMAS
 from tests.odd_rows import OddRows
 from tests.support import AS_IF_LARGE, settings, write_inputs
 
+# An example is a whole list of values, as each one costs a Spark query.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:

@@ -2,15 +2,18 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +30,18 @@ def frame(spark: SparkSession, columns: str, *records: tuple) -> DataFrame:
     return small_frame(spark, [dict(zip(names, record, strict=True)) for record in records], columns)
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], value_type: str, values: Iterable) -> list:
+    """A column function applied to each of some values."""
+    rows = frame(spark, f"position int, value {value_type}", *enumerate(values))
+    return [row[1] for row in sorted(rows.select("position", function(rows["value"])).collect())]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def records(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in ascending order with nulls first."""
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_sort_key)
@@ -74,6 +89,16 @@ def write_inputs(data_dir: Path, **tables: Iterable[Mapping]) -> str:
     return str(data_dir)
 
 
+def run_selected(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """Call `run` with the `name` of each selected test in a fixture's scope, and keep what it returns or raises.
+
+    The calls run side by side, as a job on small tables spends most of its time planning on one core.
+    """
+    selected = [item for item in request.session.items if request.node in item.listchain()]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted({item.callspec.params["name"] for item in selected})}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

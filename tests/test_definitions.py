@@ -1,12 +1,12 @@
 """Every job runs on sample, odd and empty tables, and gives the rows that its SQL gives, where it has any."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
 from tallyhouse.jobs import JOBS
 from tallyhouse.plans.definitions import definition_sql
-from tests.support import AS_IF_LARGE, assert_same_rows, database, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, database, run_selected, settings
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
@@ -16,15 +16,12 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir, odd_dir) -> dict[str, Future]:
-    """Columns and rows of the selected jobs. They run side by side, as small jobs spend their time planning."""
-
     def run(name: str) -> tuple[list[str], list[tuple]]:
         rows = JOBS[name](spark, data_dir)
         return rows.columns, rows.collect()
 
-    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    with settings(spark, AS_IF_LARGE if data_dir == odd_dir else {}), ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name) for name in JOBS if name in selected}
+    with settings(spark, AS_IF_LARGE if data_dir == odd_dir else {}):
+        return run_selected(request, run)
 
 
 @pytest.mark.parametrize("name", JOBS)
