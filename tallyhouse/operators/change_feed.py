@@ -22,10 +22,10 @@ def apply_change_feed(
     first: after a stop in between, the same versions are merged again and end in the same rows.
     """
     ledger = Table(table.spark, f"{table.path}_sequences", full_refresh=not table.exists)
+    feed = table.conform(feed)
     with scratch.temporary():
-        winners = scratch.checkpoint(_winners(table.conform(feed), ledger, spec, sequence))
-        report = merge_into(table, winners.drop(sequence), spec)
-        ledger.append(winners.select(*spec.keys, sequence))
+        report = merge_into(table, _winners(feed, ledger, spec, sequence).drop(sequence), spec)
+    ledger.append(feed.groupBy(*spec.keys).agg(F.max(sequence).alias(sequence)))
     table.set_marks(marks)
     return report
 

@@ -91,24 +91,16 @@ def merge_changes(
         writes = ~row_state(row, watched).eqNullSafe(row_state(before, watched))
     else:
         writes = before.isNotNull() | row.isNotNull()
-    inserted_in = F.max(F.when(before.isNull() & row.isNotNull(), run))
-    since_insert = F.coalesce(run > inserted_in.over(Window.partitionBy(*spec.keys)), F.lit(True))
-
-    outcome = (
-        steps.withColumns({"_writes": writes, "_since_insert": since_insert})
-        .groupBy(*spec.keys)
-        .agg(
-            F.first("old").alias("old"),
-            F.max("_writes").alias("_written"),
-            F.max_by(row, F.when(F.col("_writes"), run)).alias("_row"),
-            inserted_in.alias("_inserted_in"),
-            F.count_if(F.col("_writes") & F.col("_since_insert")).alias("_rewrites"),
-        )
+    inserts = before.isNull() & row.isNotNull()
+    outcome = steps.withColumns(
+        {"_written": writes, "_inserted_in": F.when(inserts, run), "_rewrites": (writes & ~inserts).cast("bigint")}
     )
+    if spec.run_column:
+        outcome = _sum_up_runs(outcome, spec.keys)
     new = F.when(F.col("_written"), _with_lifetime_audit(row, spec)).otherwise(old)
     return (
         outcome.withColumn("new", new)
-        .where(old.isNotNull() | F.col("new").isNotNull())
+        .where(old.isNotNull() | row.isNotNull())
         .select(action_of(old, F.col("new"), F.col("_written")).alias("action"), "old", "new")
     )
 
@@ -139,6 +131,23 @@ def _as_inserted(source: DataFrame, spec: MergeSpec, run_at: datetime | None) ->
     return source.select(*spec.keys, run.alias("_run"), row.alias("_row"))
 
 
+def _sum_up_runs(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: the row that was written last, the last run that inserted it, and its rewrites since then."""
+    run, last_insert = F.col("_run"), F.max("_inserted_in")
+    superseded = run < last_insert.over(Window.partitionBy(*keys))
+    return (
+        steps.withColumn("_rewrites", F.when(superseded, 0).otherwise(F.col("_rewrites")))
+        .groupBy(*keys)
+        .agg(
+            F.first("old").alias("old"),
+            F.max("_written").alias("_written"),
+            F.max_by("_row", F.when(F.col("_written"), run)).alias("_row"),
+            last_insert.alias("_inserted_in"),
+            F.sum("_rewrites").alias("_rewrites"),
+        )
+    )
+
+
 def _with_lifetime_audit(row: Column, spec: MergeSpec) -> Column:
     """Correct the audit columns that depend on the row's past, unless it was inserted anew."""
     old, inserted_in = F.col("old"), F.col("_inserted_in")

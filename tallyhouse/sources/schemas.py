@@ -1,41 +1,54 @@
-"""Declared schemas of the input tables. Nothing is ever inferred from the files."""
+"""Declared schemas of the input tables. Nothing is ever inferred from the files.
+
+Each comment names the table's identity. Rows that share it are copies of each other, and may come any number of
+times. Measures, labels and references may be null, and references may point nowhere.
+"""
 
 _PAIRS = "array<struct<key: string, value: string>>"
 _COLUMN_LIST = "array<struct<name: string, data_type: string, collation_name: string>>"
 
 SCHEMAS = {
+    # The warehouse's finished jobs, exported up to days late. Each has only its own cost. By job_id.
     "job_log": f"""
         job_id bigint, parent_job_id bigint, created_at timestamp_ntz, started_at timestamp_ntz,
         ended_at timestamp_ntz, exported_at timestamp_ntz, principal string, statement_type string,
         labels {_PAIRS}, query_text string, destination_table string, referenced_tables array<string>,
         bytes_processed bigint, bytes_billed bigint, slot_ms bigint, cache_hit boolean,
         error_reason string""",
+    # The invocations of all projects. `ended_at` is null if one was stopped. By run_id.
     "build_runs": """
         run_id string, project string, env string, command string, started_at timestamp_ntz,
         ended_at timestamp_ntz, full_refresh boolean, capture boolean""",
+    # What a run reported for each node; `job_id` is the node's main job. By run_id and node_id.
     "run_results": """
         run_id string, node_id string, resource_type string, model_name string, strategy string,
         status string, started_at timestamp_ntz, ended_at timestamp_ntz, job_id bigint,
         rows_inserted bigint, rows_updated bigint, failures bigint, message string""",
+    # The manifest of seeds, models, snapshots and tests. Exactly one row per node_id.
     "project_nodes": f"""
         node_id string, project string, model_name string, resource_type string, strategy string,
         table_name string, depends_on array<string>, contract_enforced boolean,
         declared_columns {_COLUMN_LIST}, built_columns {_COLUMN_LIST}""",
+    # Nightly full extracts of the CRM. By row_id, which rises in the order of reading.
     "crm_accounts": """
         row_id bigint, extracted_at timestamp_ntz, account_id bigint, account_name string, email string,
         city string, segment string, score double, tags array<string>, last_seen_at timestamp_ntz""",
+    # Whole versions of invoice lines, late and out of order. By change_id, greater for a line's later change.
     "billing_changes": """
         change_id bigint, invoice_id bigint, line_no int, is_deleted boolean, account_id bigint,
         payer_email string, product string, status string, amount_cents bigint, booked_on date,
         changed_at timestamp_ntz, received_at timestamp_ntz""",
+    # The lines of seed files and of Spark event logs. Exactly one row per file and line_no, from 1.
     "csv_lines": "path string, line_no bigint, line string",
     "event_log_lines": "log_file string, line_no bigint, line string",
+    # Report pages, the templates of their assets, the listing of their output folders, and the theme. No copies.
     "page_specs": f"""
         spec_id bigint, file_facts {_PAIRS}, inline_facts {_PAIRS},
         palette array<struct<variant: string, key: string, value: string>>, sections string""",
     "asset_templates": "template_id bigint, spec_id bigint, name string, kind string, template string",
     "published_files": "spec_id bigint, file_name string, size_bytes bigint, modified_at timestamp_ntz",
     "theme_tokens": "variant string, ordinal int, token string, value string",
+    # Texts to wrap and to escape, and orders with their lines to check. Only lines may repeat.
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "orders": """
