@@ -76,16 +76,19 @@ def merge_changes(
         target = empty_frame(source.sparkSession, row_type)
     stored = target.select(*spec.keys, F.struct(*row_type.names).alias("old"))
 
-    run, row, before, old = F.col("_run"), F.col("_row"), F.col("_before"), F.col("old")
+    run, row, old = F.col("_run"), F.col("_row"), F.col("old")
     runs = Window.partitionBy(*spec.keys).orderBy("_run")
-    earlier_run = F.lag(run).over(runs)
-    steps = incoming.join(stored, list(spec.keys), "left").withColumn(
-        "_before",
+    key_is_clean = (
         F.when(_any_null(*spec.keys, "_run"), _refuse("has a null key or run", spec.keys))
-        .when(earlier_run == run, _refuse("has a key twice in one run", spec.keys))
-        .when(earlier_run.isNull(), old)
-        .otherwise(F.lag(row).over(runs)),
+        .when(F.col("_earlier_run") == run, _refuse("has a key twice in one run", spec.keys))
+        .otherwise(True)
     )
+    steps = (
+        incoming.join(stored, list(spec.keys), "left")
+        .withColumns({"_earlier_run": F.lag(run).over(runs), "_earlier_row": F.lag(row).over(runs)})
+        .where(key_is_clean)
+    )
+    before = F.when(F.isnull("_earlier_run"), old).otherwise(F.col("_earlier_row")) if spec.run_column else old
     if spec.skip_unchanged:
         watched = _watched_fields(row_type, source, spec)
         writes = ~row_state(row, watched).eqNullSafe(row_state(before, watched))

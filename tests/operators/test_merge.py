@@ -47,13 +47,15 @@ def test_skipping_is_off_unless_asked_for(spark, cities):
     assert records(cities.read(["1"])) == [(1, "Oslo", TUESDAY)]
 
 
+@pytest.mark.parametrize("spec", [PLAIN, AWARE], ids=["plain", "aware"])
 @pytest.mark.parametrize(
     ("rows", "problem"), [([(None, "Rome")], "null key"), ([(1, "Rome"), (1, "Rome")], "key twice")]
 )
-def test_an_unclean_key_fails_the_merge_and_changes_nothing(spark, dataset, cities, rows, problem):
-    with pytest.raises(SparkRuntimeException, match=problem):
-        merge_into(cities, frame(spark, COLUMNS, (9, "Riga"), *rows), AWARE, TUESDAY)
-    assert dataset.table("cities").version == 1
+def test_an_unclean_key_fails_the_merge_and_changes_nothing(spark, dataset, cities, spec, rows, problem):
+    for table in (cities, dataset.table("new")):
+        with pytest.raises(SparkRuntimeException, match=problem):
+            merge_into(table, frame(spark, COLUMNS, (9, "Riga"), *rows), spec, TUESDAY)
+    assert (dataset.table("cities").version, dataset.table("new").exists) == (1, False)
 
 
 def test_changed_columns_need_a_full_refresh(spark, cities):
