@@ -5,14 +5,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space other than the blank, with the separators U+001C to U+001F.
-_OTHER_SPACE = r"\t-\r\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+# Unicode white space, with the separators U+001C to U+001F.
+_SPACE = r"[\s\x1c-\x1f]"
 
 
 def collapse_space(text: Column) -> Column:
     """The words of a text with one blank between them."""
     # A lone blank, by far the commonest gap, is not matched and so costs no replacement.
-    gap = f"[ {_OTHER_SPACE}](?:[ {_OTHER_SPACE}]++|(?<! ))"
+    gap = f"(?U){_SPACE}(?:{_SPACE}++|(?<! ))"
     return F.trim(F.regexp_replace(text, gap, " "))
 
 

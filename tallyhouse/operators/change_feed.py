@@ -21,7 +21,7 @@ def apply_change_feed(
     changes nothing rewrites no target row and a deleted row is really gone. The target is published
     first: after a stop in between, the same versions are merged again and end in the same rows.
     """
-    ledger = Table(table.spark, f"{table.path}_sequences", full_refresh=not table.exists)
+    ledger = table.companion("sequences")
     feed = table.conform(feed)
     with scratch.temporary():
         report = merge_into(table, _winners(feed, ledger, spec, sequence).drop(sequence), spec)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.compare import row_state
 from tallyhouse.sources import scratch
-from tallyhouse.sources.table import Layout, Marks, Table, hash_layout
+from tallyhouse.sources.table import Layout, Marks, Table, hash_layout, partition_names
 
 log = logging.getLogger(__name__)
 
@@ -101,6 +101,6 @@ def _changed_images(table: Table, changes: DataFrame) -> tuple[DataFrame, dict]:
         seen,
         F.count_if(action == INSERT).alias(INSERT),
         *[F.count_if(leaves & (action == name)).alias(name) for name in (UPDATE, DELETE, UNCHANGED)],
-        F.collect_set(F.when(leaves & (action != UNCHANGED), table.layout.partition())).alias("losing"),
+        partition_names(table.layout.partition(), leaves & (action != UNCHANGED)).alias("losing"),
     )
     return scratch.checkpoint(observed.where(action != UNCHANGED).drop("_action")), seen.get

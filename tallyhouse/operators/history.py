@@ -120,27 +120,21 @@ def _version_changes(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join up each key's adjoining, equal deliveries into versions. A key has at most one per run."""
     state = row_state(F.col("row"), deliveries.schema["row"].dataType)
     timeline = Window.partitionBy("key").orderBy("since")
-    continues = (F.lag("until").over(timeline) == F.col("since")) & F.lag(state).over(timeline).eqNullSafe(state)
-    starts = (
-        F.when(F.lag("since").over(timeline) == F.col("since"), F.raise_error("an extract holds a key twice"))
-        .when(continues, 0)
-        .otherwise(1)
-    )
-    versions = (
-        deliveries.withColumn("key", F.struct(*[F.col("row")[key] for key in keys]))
-        .withColumn("starts", starts)
-        .withColumn("version", F.sum("starts").over(timeline))
-        .groupBy("key", "version")
-        .agg(
-            F.min_by("row", "since").alias("row"),
-            F.min("since").alias("valid_from"),
-            F.max_by("until", "since").alias("until"),
-            F.max("stored").alias("stored"),
-        )
+    until_before = F.lag("until").over(timeline)
+    continues = until_before.eqNullSafe(F.col("since")) & F.lag(state).over(timeline).eqNullSafe(state)
+    twice = F.lag("since").over(timeline) == F.col("since")
+    starts = F.when(twice, F.raise_error("an extract holds a key twice")).otherwise(~continues)
+    marked = deliveries.withColumn("key", F.struct(*[F.col("row")[key] for key in keys])).withColumns(
+        {"starts": starts, "until_before": until_before, "is_last": F.lead("since").over(timeline).isNull()}
     )
+    # A version ends where the delivery before the next version does, or else where the key's last delivery does.
+    end_of_previous = F.when(F.col("starts"), F.col("until_before")).otherwise(F.col("until"))
+    end = F.when(F.col("is_last"), F.col("until")).otherwise(F.lead(end_of_previous).over(timeline))
+    versions = marked.where(F.col("starts") | F.col("is_last")).withColumn("until", end).where("starts")
 
     def version(valid_to: Column) -> Column:
-        return F.struct("row.*", "valid_from", valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
+        valid_from = F.col("since").alias("valid_from")
+        return F.struct("row.*", valid_from, valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
 
     still_open = F.lit(None).cast(deliveries.schema["until"].dataType)
     images = versions.select(

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,26 +19,35 @@ def unread(table: Table, source: DataFrame, arrival: str, reread_late: bool = Fa
     """The source rows that arrived since the table was last loaded, and the marks to store with them.
 
     Rows that have turned up behind the stored mark are noticed by their count. With `reread_late`, meant
-    for loads to which repeats do no harm, the whole source is then returned; without, they are reported.
+    for loads to which repeats do no harm, the whole source is then returned. Without, they are reported
+    by every run until a full refresh.
     """
     arrived = F.col(arrival)
     mark = F.lit(table.marks.get("read_through")).cast(source.schema[arrival].dataType)
-    newest, rows, behind = source.agg(
-        F.max(arrived).cast("string"), F.count("*"), F.count_if(arrived <= mark)
-    ).first()
+    newest, rows, behind = source.agg(F.max(arrived).cast("string"), F.count("*"), F.count_if(arrived <= mark)).first()
     marks = {"rows_read": rows} if rows == behind else {"rows_read": rows, "read_through": newest}
-    late = behind - table.marks.get("rows_read", 0)
-    if late > 0:
-        outcome = "rereading the source" if reread_late else "a full refresh would take them in"
-        log.warning("%s: %d rows arrived behind what was already loaded; %s", table.name, late, outcome)
+    late = behind - table.marks.get("rows_read", behind)
     if "read_through" not in table.marks or (late > 0 and reread_late):
         return source, marks
+    if late > 0:
+        log.warning("%s: %d rows came behind what was loaded; a full refresh would take them in", table.name, late)
+        marks["rows_read"] -= late
     return source.where(arrived > mark), marks
 
 
-def before_latest(source: DataFrame, run: Column) -> DataFrame:
-    """The rows of all runs but the last one."""
-    return source.where(run < last_run(source, run))
+def daily_loads(
+    table: Table, source: DataFrame, arrival: str, reread_late: bool = False
+) -> list[tuple[DataFrame, Marks]]:
+    """Like `unread`, but a new table is first backfilled with all days before the latest.
+
+    So the latest day is always a load of its own, whose report shows what a day costs.
+    """
+    rows, marks = unread(table, source, arrival, reread_late)
+    if table.exists or "read_through" not in marks:
+        return [(rows, marks)]
+    eve = datetime.combine(datetime.fromisoformat(marks["read_through"]) - timedelta(days=1), time.max)
+    is_earlier = F.col(arrival) <= F.lit(str(eve)).cast(source.schema[arrival].dataType)
+    return [(rows.where(is_earlier), {"read_through": str(eve)}), (rows.where(~is_earlier), marks)]
 
 
 def last_run(source: DataFrame, run: Column) -> Column:

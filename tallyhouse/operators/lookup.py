@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.collation import case_insensitive_columns
 from tallyhouse.operators.skew import is_small
 from tallyhouse.sources.scratch import checkpoint_observed
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Table, partition_names
 
 
 def stored_candidates(table: Table, batch: DataFrame, keys: Sequence[str], same_partition: bool = False) -> DataFrame:
@@ -23,9 +23,9 @@ def stored_candidates(table: Table, batch: DataFrame, keys: Sequence[str], same_
         return stored
     exact_keys = set(keys) - case_insensitive_columns(table.schema)
     prunes = same_partition or table.layout.follows(exact_keys)
-    partition = table.layout.partition() if prunes else F.lit("")
+    partition = table.layout.partition() if prunes else F.lit(0)
     wanted, seen = checkpoint_observed(
-        batch.select(*keys, partition.alias("_partition")), partitions=F.collect_set("_partition")
+        batch.select(*keys, partition.alias("_partition")), partitions=partition_names(F.col("_partition"))
     )
     if prunes:
         stored = table.read(seen["partitions"])

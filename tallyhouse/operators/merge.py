@@ -139,7 +139,8 @@ def _sum_up_runs(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     run, last_insert = F.col("_run"), F.max("_inserted_in")
     superseded = run < last_insert.over(Window.partitionBy(*keys))
     return (
-        steps.withColumn("_rewrites", F.when(superseded, 0).otherwise(F.col("_rewrites")))
+        steps.where(F.col("_written") | F.isnull("_earlier_run"))
+        .withColumn("_rewrites", F.when(superseded, 0).otherwise(F.col("_rewrites")))
         .groupBy(*keys)
         .agg(
             F.first("old").alias("old"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.changes import DELETE, UNCHANGED, WriteReport, apply_changes, compare_rows
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources import scratch
-from tallyhouse.sources.table import Marks, Table
+from tallyhouse.sources.table import Marks, Table, partition_names
 
 
 def repair(
@@ -39,14 +39,14 @@ def replace_partitions(
     if not table.exists:
         count = table.overwrite(rows, marks)
         return WriteReport(inserted=count, rows_written=count).logged(table)
-    partition = table.layout.partition()
+    partitions = partition_names(table.layout.partition())
     with scratch.temporary():
         if touched is None:
-            rows, seen = scratch.checkpoint_observed(rows, partitions=F.collect_set(partition))
+            rows, seen = scratch.checkpoint_observed(rows, partitions=partitions)
             names = sorted(seen["partitions"])
         else:
-            names = sorted(touched.agg(F.collect_set(partition)).first()[0])
-            rows = rows.where(partition.isin(names))
+            names = sorted(touched.agg(partitions).first()[0])
+            rows = rows.where(table.layout.holds_row(names))
         count = table.append(rows, marks, replacing=names)
     return WriteReport(inserted=count, rows_written=count, partitions_replaced=tuple(names)).logged(table)
 

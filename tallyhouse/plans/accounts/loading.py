@@ -5,33 +5,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.increments import before_latest, unread
+from tallyhouse.operators.increments import daily_loads, unread
 from tallyhouse.session import concurrently
-from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Marks, Table
 
 
-def load_extracts(
-    dataset: Dataset, name: str, extracts: DataFrame, key: str, load: Callable[[Table, DataFrame], object]
-) -> DataFrame:
-    """Bring a table up to date with `load` and return its rows. Rows without a key go to `<name>_quarantine`.
+def load_extracts(table: Table, extracts: DataFrame, key: str, load: Callable[[DataFrame, Marks], object]) -> DataFrame:
+    """Hand the nights that a table has not seen to `load`, and return the table's rows.
 
-    A new table is first backfilled with all earlier nights in one pass, so that the latest night is always a
-    load of its own, with its own report.
+    Rows without a key are kept, each once, in the table `<name>_quarantine`.
     """
-    table = dataset.table(name)
+    quarantine = table.companion("quarantine")
 
-    def catch_up() -> None:
-        if not table.exists:
-            load(table, before_latest(extracts, F.col("extracted_at")))
-        load(table, extracts)
-
-    quarantine = dataset.table(f"{name}_quarantine")
-    concurrently(dataset.spark, catch_up, lambda: quarantine_keyless(quarantine, extracts, key))
-    return table.read()
+    def load_new_nights() -> None:
+        for nights, marks in daily_loads(table, extracts, "extracted_at"):
+            load(nights, marks)
 
+    def quarantine_keyless_rows() -> None:
+        nights, marks = unread(quarantine, extracts, "extracted_at")
+        quarantine.append(nights.where(F.isnull(key)).dropDuplicates(["row_id"]), marks)
 
-def quarantine_keyless(quarantine: Table, extracts: DataFrame, key: str) -> None:
-    """Keep the rows of new extracts whose key is null, each once."""
-    new_rows, marks = unread(quarantine, extracts, "extracted_at")
-    quarantine.append(new_rows.where(F.isnull(key)).dropDuplicates(["row_id"]), marks)
+    concurrently(table.spark, load_new_nights, quarantine_keyless_rows)
+    return table.read()

@@ -13,42 +13,52 @@ from tallyhouse.operators.rejects import source_rejects
 from tallyhouse.plans.accounts.loading import load_extracts
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Marks, Table
 from tallyhouse.staging.accounts import ATTRIBUTES, current_accounts, deliveries
 
 
-def merge_when_changed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def merge_when_changed(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, full_refresh: bool = False
+) -> DataFrame:
     """Merge accounts, rewriting a row only if it really differs, so `updated_at` is its last real change."""
+    table = Dataset(spark, warehouse).table("accounts", full_refresh=full_refresh)
     spec = _nightly("account_id", skip_unchanged=True, created_column="created_at")
-    extracts = read_input(spark, data_dir, "crm_accounts")
-    return merge_extracts(Dataset(spark, warehouse), "accounts", extracts, ATTRIBUTES, spec)
+    return merge_extracts(table, read_input(spark, data_dir, "crm_accounts"), ATTRIBUTES, spec)
 
 
-def merge_always(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def merge_always(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, full_refresh: bool = False
+) -> DataFrame:
     """Merge accounts the default way, rewriting every matched row, so `updated_at` is its last delivery."""
+    table = Dataset(spark, warehouse).table("accounts_as_delivered", full_refresh=full_refresh)
     spec = _nightly("account_id", created_column="created_at")
-    extracts = read_input(spark, data_dir, "crm_accounts")
-    return merge_extracts(Dataset(spark, warehouse), "accounts_as_delivered", extracts, ATTRIBUTES, spec)
+    return merge_extracts(table, read_input(spark, data_dir, "crm_accounts"), ATTRIBUTES, spec)
 
 
 def merge_compare_subset(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, compare: Sequence[str] = ("city", "segment")
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    compare: Sequence[str] = ("city", "segment"),
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Merge accounts watching only some columns, so that a volatile one cannot force a rewrite.
 
     The other columns keep their older values until a watched one changes. `rewrites` counts those changes.
     """
+    table = Dataset(spark, warehouse).table("account_placements", full_refresh=full_refresh)
     spec = _nightly("account_id", skip_unchanged=True, compare=compare, rewrites_column="rewrites")
-    extracts = read_input(spark, data_dir, "crm_accounts")
     columns = ("city", "segment", "score", "last_seen_at")
-    return merge_extracts(Dataset(spark, warehouse), "account_placements", extracts, columns, spec)
+    return merge_extracts(table, read_input(spark, data_dir, "crm_accounts"), columns, spec)
 
 
-def merge_collated_key(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def merge_collated_key(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, full_refresh: bool = False
+) -> DataFrame:
     """Merge on email ignoring case: all spellings meet in one row, and a change of spelling is kept."""
-    spec = _nightly("email", skip_unchanged=True)
+    table = Dataset(spark, warehouse).table("contacts", full_refresh=full_refresh)
     extracts = collate_columns(read_input(spark, data_dir, "crm_accounts"), ["email"])
-    contacts = merge_extracts(Dataset(spark, warehouse), "contacts", extracts, ("account_id", "segment"), spec)
+    contacts = merge_extracts(table, extracts, ("account_id", "segment"), _nightly("email", skip_unchanged=True))
     return contacts.withColumn("email", as_spelled(F.col("email")))
 
 
@@ -82,17 +92,14 @@ def sync_delete(
     return decisions
 
 
-def merge_extracts(
-    dataset: Dataset, name: str, extracts: DataFrame, columns: Sequence[str], spec: MergeSpec
-) -> DataFrame:
+def merge_extracts(table: Table, extracts: DataFrame, columns: Sequence[str], spec: MergeSpec) -> DataFrame:
     """Merge the nights that a table has not seen yet, and return its rows."""
     [key] = spec.keys
 
-    def merge(table: Table, source: DataFrame) -> None:
-        new_rows, marks = unread(table, source, "extracted_at")
-        merge_into(table, deliveries(new_rows, columns, key), spec, marks=marks)
+    def merge(nights: DataFrame, marks: Marks) -> None:
+        merge_into(table, deliveries(nights, columns, key), spec, marks=marks)
 
-    return load_extracts(dataset, name, extracts, key, merge)
+    return load_extracts(table, extracts, key, merge)
 
 
 def _nightly(key: str, **settings) -> MergeSpec:

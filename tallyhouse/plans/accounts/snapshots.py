@@ -12,20 +12,22 @@ from tallyhouse.operators.history import as_of, history_from_extracts, update_sn
 from tallyhouse.plans.accounts.loading import load_extracts
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Marks
 from tallyhouse.staging.accounts import ATTRIBUTES, deliveries
 
 REPORTING_MOMENTS = (datetime(2025, 3, 10), datetime(2025, 3, 20, 12), datetime(2025, 3, 30, 2))
 
 
-def account_snapshot(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def account_snapshot(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, full_refresh: bool = False
+) -> DataFrame:
     """Keep every version of every account. A version ends when a value changes or an extract lacks the account."""
+    table = Dataset(spark, warehouse).table("account_history", full_refresh=full_refresh)
 
-    def apply_extracts(table: Table, extracts: DataFrame) -> None:
-        update_snapshot(table, deliveries(extracts), ["account_id"], "extracted_at", runs=extracts)
+    def apply_extracts(nights: DataFrame, marks: Marks) -> None:
+        update_snapshot(table, deliveries(nights), ["account_id"], "extracted_at", runs=nights, marks=marks)
 
-    extracts = read_input(spark, data_dir, "crm_accounts")
-    history = load_extracts(Dataset(spark, warehouse), "account_history", extracts, "account_id", apply_extracts)
+    history = load_extracts(table, read_input(spark, data_dir, "crm_accounts"), "account_id", apply_extracts)
     return history.select("account_id", "valid_from", "valid_to", "is_current", *ATTRIBUTES)
 
 

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.calendar import RunCalendar, with_run_in_force
 from tallyhouse.operators.change_feed import apply_change_feed
-from tallyhouse.operators.changes import WriteReport
 from tallyhouse.operators.history import history_from_changes
-from tallyhouse.operators.increments import before_latest, unread
+from tallyhouse.operators.increments import daily_loads
 from tallyhouse.operators.merge import MergeSpec
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.table import Layout, Table
+from tallyhouse.sources.table import Layout
 from tallyhouse.staging.accounts import deliveries
 from tallyhouse.staging.billing import LINE, live_lines
 
@@ -21,28 +20,18 @@ DAILY_MERGE = MergeSpec(
 )
 
 
-def billing_merge_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Merge the feed into a fact of lines by day of arrival; `updated_on` is a line's last real change.
-
-    A new fact is first backfilled with all earlier days in one pass.
-    """
-    changes = read_input(spark, data_dir, "billing_changes")
-    fact = Dataset(spark, warehouse).table("invoice_lines", Layout.by_week("booked_on"))
-    if not fact.exists:
-        merge_new_changes(fact, before_latest(changes, F.to_date("received_at")))
-    merge_new_changes(fact, changes)
+def billing_merge_changes(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, full_refresh: bool = False
+) -> DataFrame:
+    """Merge the feed into a fact of lines by day of arrival; `updated_on` is a line's last real change."""
+    fact = Dataset(spark, warehouse).table("invoice_lines", Layout.by_week("booked_on"), full_refresh)
+    feed = read_input(spark, data_dir, "billing_changes").withColumn("received_on", F.to_date("received_at"))
+    columns = [*LINE, "account_id", "status", "amount_cents", "booked_on", "change_id", "is_deleted", "received_on"]
+    for changes, marks in daily_loads(fact, feed, "received_at", reread_late=True):
+        apply_change_feed(fact, changes.select(*columns), DAILY_MERGE, "change_id", marks)
     return fact.read()
 
 
-def merge_new_changes(fact: Table, changes: DataFrame) -> WriteReport:
-    """Apply the changes that arrived since the fact was last merged."""
-    new_changes, marks = unread(fact, changes, "received_at", reread_late=True)
-    feed = new_changes.withColumn("received_on", F.to_date("received_at")).select(
-        *LINE, "account_id", "status", "amount_cents", "booked_on", "change_id", "is_deleted", "received_on"
-    )
-    return apply_change_feed(fact, feed, DAILY_MERGE, "change_id", marks)
-
-
 def history_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every line's status and amount, built in one go from the change feed."""
     tracked = ["status", "amount_cents"]

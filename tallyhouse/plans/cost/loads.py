@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import totals
 from tallyhouse.labels import LABELS, UNLABELLED
-from tallyhouse.operators.changes import WriteReport
-from tallyhouse.operators.increments import append_missing, before_latest, unread
+from tallyhouse.operators.increments import append_missing, daily_loads
 from tallyhouse.session import concurrently
 from tallyhouse.sources import event_log, scratch
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.table import Layout, Table
+from tallyhouse.sources.table import Layout
 from tallyhouse.sources.text_lines import read_lines
 from tallyhouse.staging.jobs import each_job, failed, job_date, labels, shown_labels
 
@@ -21,23 +20,15 @@ from tallyhouse.staging.jobs import each_job, failed, job_date, labels, shown_la
 def job_log_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the job export into a table with one row per job and the five labels as columns.
 
-    A new table is first backfilled with all earlier export days in one pass.
+    Only new exports are read. Each job is appended once, under the day it was created.
     """
-    export = read_input(spark, data_dir, "job_log")
     jobs = Dataset(spark, warehouse).table("jobs", Layout.by_date("job_date"))
-    if not jobs.exists:
-        load_new_jobs(jobs, before_latest(export, F.to_date("exported_at")))
-    load_new_jobs(jobs, export)
+    for exports, marks in daily_loads(jobs, read_input(spark, data_dir, "job_log"), "exported_at", reread_late=True):
+        clean = each_job(exports, job_date(), *labels(*LABELS), failed(), "bytes_billed", "slot_ms")
+        append_missing(jobs, clean, ["job_id"], marks)
     return jobs.read()
 
 
-def load_new_jobs(jobs: Table, export: DataFrame) -> WriteReport:
-    """Append the jobs exported since the last load, each under the day it was created."""
-    new_rows, marks = unread(jobs, export, "exported_at", reread_late=True)
-    clean = each_job(new_rows, job_date(), *labels(*LABELS), failed(), "bytes_billed", "slot_ms")
-    return append_missing(jobs, clean, ["job_id"], marks)
-
-
 def feed_cost(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the report's feed of daily cost by the five labels. Unlabelled jobs are kept, so it adds up."""
     jobs = each_job(

@@ -54,10 +54,11 @@ def repeated_query_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         & ~F.col("cache_hit").eqNullSafe(True)
     )
     cost = F.coalesce("bytes_billed", F.lit(0)).alias("bytes")
+    first = F.min(F.struct("created_at", "job_id", "bytes")).alias("first")
     days = (
         each_job(paid, F.unhex(F.sha2("query_text", 256)).alias("digest"), "created_at", cost)
         .groupBy("digest", job_date())
-        .agg(F.count("*").alias("jobs"), *totals("bytes"), F.min(F.struct("created_at", "job_id", "bytes")).alias("first"))
+        .agg(F.count("*").alias("jobs"), *totals("bytes"), first)
         .where(F.col("jobs") > 1)
     )
     return (

@@ -31,7 +31,7 @@ def learn_cost_forecast(spark: SparkSession, data_dir: str, horizon_days: int =
         .agg((total(cost).cast("double") / days).alias("mean"), slope.alias("slope"))
     )
     ahead = F.col("ahead")
-    forecast = F.col("mean") + F.col("slope") * (ahead + (days - 1) / 2)
+    forecast = F.greatest(F.col("mean") + F.col("slope") * (ahead + (days - 1) / 2), F.lit(0.0))
     return lines.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))).select(
-        "project", F.date_add(end, ahead).alias("forecast_date"), F.greatest(forecast, F.lit(0.0)).alias("forecast_bytes")
+        "project", F.date_add(end, ahead).alias("forecast_date"), forecast.alias("forecast_bytes")
     )

@@ -3,7 +3,6 @@
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +25,8 @@ def learn_missing_labels(
 ) -> DataFrame:
     """Learn `resource_type` from the labelled jobs before a day, and predict it for their principals' other jobs.
 
-    The model is naive Bayes over the words of a job's query and tables. Its accuracy on the later labelled jobs,
-    and that of always guessing the commonest type, go to `predicted_type_accuracy`.
+    The model is naive Bayes over the words of a job's query and destination. Its accuracy on the later labelled
+    jobs, and that of always guessing the commonest type, go to `predicted_type_accuracy`.
     """
     known_type = F.when(label("resource_type").isin(*RESOURCE_TYPES), label("resource_type"))
     jobs = each_job(
@@ -58,21 +57,27 @@ def learn_missing_labels(
 
 
 def _terms() -> Column:
-    """Words of the query and of the destination, each tied to the statement type and to where it was found."""
-    kind = F.coalesce("statement_type", F.lit(""))
+    """A job's terms, joined by blanks: the words of its query, and those of its destination tied to its kind."""
+    kind = F.concat(F.coalesce("statement_type", F.lit("")), F.lit(">"))
 
     def words(column: str) -> Column:
-        found = F.regexp_extract_all(F.coalesce(column, F.lit("none")), F.lit("[A-Za-z]++"), 0)
-        return F.array_distinct(found)
+        return F.array_distinct(F.split(F.coalesce(column, F.lit("none")), "[^A-Za-z]++"))
 
-    destination = F.transform(words("destination_table"), lambda word: F.concat_ws(">", kind, word))
-    return F.concat(F.array(F.concat(kind, F.lit(">"))), words("query_text"), destination)
+    destination = F.transform(words("destination_table"), lambda word: F.concat(kind, word))
+    return F.concat_ws(" ", kind, words("query_text"), destination)
 
 
 def _classify(training: DataFrame, jobs: DataFrame, kinds: list[str]) -> DataFrame:
+    """Add `predicted_type`. A build repeats its queries daily, so equal examples are given once, with a weight."""
     if not kinds:
         return jobs.withColumn("predicted_type", F.lit(RESOURCE_TYPES[0]))
-    examples = training.withColumn("label", F.array_position(F.lit(kinds), F.col("known_type")) - 1)
-    stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS), NaiveBayes(smoothing=0.01)]
-    scored = Pipeline(stages=stages).fit(examples).transform(jobs)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS)
+
+    def with_features(rows: DataFrame) -> DataFrame:
+        return hashing.transform(rows.withColumn("terms", F.split("terms", " ")))
+
+    kind_number = F.array_position(F.lit(kinds), F.col("known_type")) - 1
+    examples = training.groupBy("terms", kind_number.alias("label")).count()
+    model = NaiveBayes(smoothing=0.01, weightCol="count").fit(with_features(examples))
+    scored = model.transform(with_features(jobs))
     return scored.withColumn("predicted_type", F.get(F.lit(kinds), F.col("prediction").cast("int")))

@@ -70,6 +70,6 @@ def approx_frequent_queries(spark: SparkSession, data_dir: str, least_share: flo
     most_shapes = int(1 / reported_share) + 1
     top = F.call_function("approx_top_k", F.col("item"), F.lit(most_shapes), F.lit(max(TRACKED_SHAPES, most_shapes)))
     jobs, counts = each_job(shapes, "item").agg(F.count("*"), top).first()
-    frequent = {item: count for item, count in counts if count >= reported_share * jobs}
-    estimates = small_frame(spark, [{"item": item, "jobs": count} for item, count in frequent.items()], "item bigint, jobs bigint")
+    frequent = [{"item": item, "jobs": count} for item, count in counts if count >= reported_share * jobs]
+    estimates = small_frame(spark, frequent, "item bigint, jobs bigint")
     return shapes.join(F.broadcast(estimates), "item").select("shape", "jobs").distinct()

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,40 +16,52 @@ from tallyhouse.staging.jobs import each_job, job_date
 
 log = logging.getLogger(__name__)
 
+# Log bytes are taken in steps of this size, and lie between 0 and the log of the largest bigint.
+SIZE_STEP = 0.05
+LARGEST_LOG = 43.7
 # Where the curve of log slot time over log bytes may bend: from about 20 kB to about 200 GB.
 KNOTS = (10, 13, 15, 17, 19, 22, 26)
 # The commonest statement types get a curve of their own; rarer and unseen ones use the common curve.
 OWN_CURVES = 16
-RIDGE_PENALTY = 1e-3
-LARGEST_LOG = 43.0
+RIDGE_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
 class SlotCostModel:
-    """A ridge regression of ln(1 + slot_ms), piecewise linear in ln(1 + bytes_processed)."""
+    """A ridge regression of ln(1 + slot_ms) about its `mean`, piecewise linear in ln(1 + bytes_processed)."""
 
     statement_types: Sequence[str]
     weights: Sequence[float]
-    intercept: float
-    training_mean: float
+    mean: float
 
     @classmethod
     def fit(cls, jobs: DataFrame) -> "SlotCostModel":
-        examples = jobs.withColumn("label", F.log1p("slot_ms"))
-        kinds = examples.rollup("statement_type").agg(F.grouping_id().alias("all"), F.count("*").alias("jobs"), F.avg("label").alias("mean"))
-        found = kinds.orderBy(F.desc("all"), F.desc("jobs"), "statement_type").take(OWN_CURVES + 1)
-        if not found:
-            return cls((), (), 0.0, 0.0)
-        types = [kind.statement_type for kind in found[1:]]
-        features = {f"feature_{index}": feature for index, feature in enumerate(_features(types))}
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples.withColumns(features))
-        fitted = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(vectors)
-        # Partial sums are added up in no fixed order. Dropping the last digits makes reruns agree.
-        return cls(types, [round(float(weight), 5) for weight in fitted.coefficients], round(fitted.intercept, 5), found[0].mean)
-
-    def prediction(self) -> Column:
-        terms = (weight * feature for weight, feature in zip(self.weights, _features(self.statement_types)))
-        return F.expm1(F.least(F.greatest(sum(terms, F.lit(self.intercept)), F.lit(0.0)), F.lit(LARGEST_LOG)))
+        """Sum up the jobs that have equal features, then solve for those sums, of which there are under 30,000.
+
+        The logs are summed as decimals, so the model does not depend on the order in which tasks finish.
+        """
+        kinds = jobs.groupBy("statement_type").count().orderBy(F.desc("count"), "statement_type").take(OWN_CURVES)
+        types = [kind.statement_type for kind in kinds if kind.statement_type is not None]
+        cells = sorted(
+            jobs.groupBy(*_traits(types))
+            .agg(F.count("*").alias("jobs"), F.sum(F.log1p("slot_ms").cast("decimal(12, 6)")).alias("logs"))
+            .select(F.array(*_features(types)), "jobs", F.col("logs").cast("double"))
+            .collect()
+        )
+        if not cells:
+            return cls(types, [], 0.0)
+        features, counts, logs = map(np.array, zip(*cells))
+        mean = logs.sum() / counts.sum()
+        gram = (features.T * counts) @ features + RIDGE_PENALTY * np.eye(features.shape[1])
+        weights = np.linalg.solve(gram, features.T @ (logs - mean * counts))
+        return cls(types, weights.tolist(), float(mean))
+
+    def predict(self, jobs: DataFrame) -> DataFrame:
+        """Add `predicted_slot_ms`, which is finite and not negative."""
+        terms = [weight * feature for weight, feature in zip(self.weights, _features(self.statement_types))]
+        bounded = F.least(F.greatest(sum(terms, F.lit(self.mean)), F.lit(0.0)), F.lit(LARGEST_LOG))
+        described = jobs.select("*", *_traits(self.statement_types))
+        return described.select(*jobs.columns, F.expm1(bounded).alias("predicted_slot_ms"))
 
 
 def learn_slot_cost(
@@ -64,23 +75,28 @@ def learn_slot_cost(
     trains = (job_date() < train_before).alias("trains")
     jobs = checkpoint(each_job(measured, trains, "statement_type", "cache_hit", "bytes_processed", "slot_ms"))
     model = SlotCostModel.fit(jobs.where("trains"))
-    scored = jobs.where(~F.col("trains")).select("job_id", "slot_ms", model.prediction().alias("predicted_slot_ms"))
+    scored = model.predict(jobs.where(~F.col("trains"))).select("job_id", "slot_ms", "predicted_slot_ms")
     errors = scored.agg(
         F.count("*").alias("jobs"),
         F.avg(F.abs(F.log1p("slot_ms") - F.log1p("predicted_slot_ms"))).alias("error"),
-        F.avg(F.abs(F.log1p("slot_ms") - model.training_mean)).alias("baseline_error"),
+        F.avg(F.abs(F.log1p("slot_ms") - model.mean)).alias("baseline_error"),
     )
     log.info("slot time of later jobs: %s", Dataset(spark, warehouse).save("slot_cost_errors", errors).first())
     return scored
 
 
-def _features(statement_types: Sequence[str]) -> list[Column]:
-    size = F.log1p("bytes_processed")
-    kinds = [F.col("statement_type").eqNullSafe(kind).cast("double") for kind in statement_types]
+def _traits(statement_types: Sequence[str]) -> list[Column]:
+    """All that the model sees of a job."""
     return [
-        size,
-        *[F.greatest(size - knot, F.lit(0.0)) for knot in KNOTS],
-        F.col("cache_hit").eqNullSafe(True).cast("double"),
-        *kinds,
-        *[kind * size for kind in kinds],
+        F.when(F.col("statement_type").isin(*statement_types), F.col("statement_type")).alias("kind"),
+        F.col("cache_hit").eqNullSafe(True).alias("cached"),
+        (F.rint(F.log1p("bytes_processed") / SIZE_STEP) * SIZE_STEP).alias("size"),
     ]
+
+
+def _features(statement_types: Sequence[str]) -> list[Column]:
+    """The common curve, and a line of their own on top of it for cache hits and for each kind."""
+    size = F.col("size")
+    groups = [F.lit(True), F.col("cached"), *[F.col("kind").eqNullSafe(kind) for kind in statement_types]]
+    levels = [group.cast("double") for group in groups]
+    return [*levels, *[level * size for level in levels], *[F.greatest(size - knot, F.lit(0.0)) for knot in KNOTS]]

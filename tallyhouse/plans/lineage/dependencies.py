@@ -1,6 +1,6 @@
 """What lies upstream and downstream of a node, in the manifest and within a run."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
@@ -12,6 +12,10 @@ from tallyhouse.staging.jobs import each_job, labels
 from tallyhouse.staging.nodes import awaits_full_refresh, dependencies
 from tallyhouse.staging.runs import FAILED_STATUSES, duration_ms, each_result
 
+# The two ways to read a dependency as a link to follow.
+UPWARD = {"node_id": "node", "parent_id": "next_node"}
+DOWNWARD = {"parent_id": "node", "node_id": "next_node"}
+
 
 def lineage_upstream_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What it costs to deliver each node: its own bytes, and those of everything upstream, each counted once."""
@@ -23,7 +27,7 @@ def lineage_upstream_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("bytes_billed").alias("bytes"))
     )
     own = skew_join(nodes.select(F.col("node_id").alias("node"), *piece), spend, piece).select("node", "bytes")
-    upward = dependencies(nodes).select("node_id", "parent_id").toDF("node", "next_node")
+    upward = dependencies(nodes).withColumnsRenamed(UPWARD)
     lineage = reachable(nodes.select("node_id", F.col("node_id").alias("node")), upward)
     upstream = F.col("distance") > 0
     return (
@@ -41,7 +45,7 @@ def full_refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table whose changed collation awaits a full refresh, with itself and all that is downstream of it."""
     nodes = read_input(spark, data_dir, "project_nodes")
     pending = nodes.where(awaits_full_refresh()).select("node_id", "node_id").toDF("pending_node_id", "node")
-    downward = dependencies(nodes).select("parent_id", "node_id").toDF("node", "next_node")
+    downward = dependencies(nodes).withColumnsRenamed(DOWNWARD)
     affected = reachable(pending, downward).withColumnRenamed("node", "node_id")
     return skew_join(affected, nodes.select("node_id", "resource_type"), ["node_id"]).select(
         "pending_node_id", "node_id", "resource_type", "distance"
@@ -55,7 +59,9 @@ def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     weight = F.greatest(duration_ms(), F.lit(0)).alias("weight")
     results = read_input(spark, data_dir, "run_results")
-    steps = _with_parents(results, read_input(spark, data_dir, "project_nodes"), weight)
+    links = dependencies(read_input(spark, data_dir, "project_nodes"))
+    parents = links.groupBy("node_id").agg(F.collect_list("parent_id").alias("parents"))
+    steps = skew_join(each_result(results, weight), parents, ["node_id"], "left", like=results)
     chains = longest_chains(steps.withColumnsRenamed({"run_id": "graph", "node_id": "node"}))
     return chains.toDF("run_id", "nodes", "work_ms", "critical_ms", "depth")
 
@@ -66,9 +72,8 @@ def failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     status, node = F.col("status"), F.col("node_id").alias("node")
     failures = results.where(status.isin(*FAILED_STATUSES)).select("run_id", "node_id", node)
     skipped = results.where(status == "skipped")
-    links = _with_parents(skipped, read_input(spark, data_dir, "project_nodes")).select(
-        "run_id", F.explode("parents").alias("node"), F.col("node_id").alias("next_node")
-    )
+    parents = dependencies(read_input(spark, data_dir, "project_nodes"))
+    links = skew_join(each_result(skipped), parents, ["node_id"], like=skipped).withColumnsRenamed(DOWNWARD)
     kinds = skipped.select("run_id", node, "resource_type").distinct()
     return (
         skew_join(reachable(failures, links), kinds, ["run_id", "node"], "left")
@@ -79,9 +84,3 @@ def failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("distance").alias("depth"),
         )
     )
-
-
-def _with_parents(results: DataFrame, nodes: DataFrame, *columns: Column) -> DataFrame:
-    """Each result with some columns and the `parents` of its node; an unknown node has none."""
-    parents = nodes.select("node_id", F.array_distinct("depends_on").alias("parents"))
-    return skew_join(each_result(results, *columns), parents, ["node_id"], "left", like=results)

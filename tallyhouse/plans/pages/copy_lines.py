@@ -47,8 +47,8 @@ def _shown_texts(section: Column, holder: Column) -> Column:
     """A list of (`field`, `template`, `width`) for an item or a card."""
 
     def entry(field: str, width: int | None) -> Column:
-        template = as_string(holder, f"$.{field}")
-        return F.struct(F.lit(field).alias("field"), template.alias("template"), F.lit(width).cast("int").alias("width"))
+        template = as_string(holder, f"$.{field}").alias("template")
+        return F.struct(F.lit(field).alias("field"), template, F.lit(width).cast("int").alias("width"))
 
     lists = {name: F.array(*map(entry, fields, fields.values())) for name, fields in SHOWN_FIELDS.items()}
     return F.coalesce(*[F.when(section == name, entries) for name, entries in lists.items()])

@@ -25,7 +25,8 @@ def overlay_facts(spark: SparkSession, data_dir: str) -> DataFrame:
             "position",
         )
     )
-    return overlay(entries, ["spec_id", "fact_key"], "position").withColumn("overridden", F.col("overridden").cast("int"))
+    facts = overlay(entries, ["spec_id", "fact_key"], "position")
+    return facts.withColumn("overridden", F.col("overridden").cast("int"))
 
 
 def render_template(spark: SparkSession, data_dir: str) -> DataFrame:

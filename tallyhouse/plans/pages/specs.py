@@ -73,10 +73,8 @@ def spec_items(spec: Column) -> Column:
     """The objects of all sections as a list of (`section`, `position`, `item`)."""
 
     def numbered(section: str, values: Column) -> Column:
-        return F.transform(
-            values,
-            lambda value, index: F.struct(F.lit(section).alias("section"), index.alias("position"), value.alias("item")),
-        )
+        name = F.lit(section).alias("section")
+        return F.transform(values, lambda value, index: F.struct(name, index.alias("position"), value.alias("item")))
 
     singles = [numbered(section, F.array(member(spec, f"$.{section}"))) for section in SINGLE_SECTIONS]
     lists = [numbered(section, as_list(spec, f"$.{section}")) for section in LIST_SECTIONS]

@@ -38,8 +38,9 @@ def overlay_palette(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(~F.array_contains("set_keys", key))
         .select("spec_id", "variant", "key", "value", F.lit("default").alias("origin"))
     )
-    entries = palettes.select("spec_id", "variant", F.posexplode("entries").alias("position", "entry"))
-    own = overlay(entries.select("spec_id", "variant", "position", "entry.*"), ["spec_id", "variant", "key"], "position")
+    numbered = palettes.select("spec_id", "variant", F.posexplode("entries").alias("position", "entry"))
+    entries = numbered.select("spec_id", "variant", "position", "entry.*")
+    own = overlay(entries, ["spec_id", "variant", "key"], "position")
     origin = F.when(F.array_contains(theme[variant]["key"], key), "override").otherwise("added")
     return defaults.unionByName(own.withColumn("origin", origin).drop("overridden")).withColumnRenamed("key", "token")
 
@@ -64,4 +65,4 @@ def palette_entries(variant: Column) -> Column:
         concat_lists(F.col("palette")),
         lambda entry: (entry["variant"] == variant) & entry["key"].isNotNull() & entry["value"].isNotNull(),
     )
-    return F.transform(usable, lambda entry: F.struct(F.lower(entry["key"]).alias("key"), entry["value"].alias("value")))
+    return F.transform(usable, lambda entry: entry.withField("key", F.lower(entry["key"])).dropFields("variant"))

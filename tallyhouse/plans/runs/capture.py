@@ -19,7 +19,9 @@ def run_artifact_capture(spark: SparkSession, data_dir: str, warehouse: str | No
     return logged_results(dataset).drop("started_at", "job_id", "message")
 
 
-def metadata_bootstrap(spark: SparkSession, data_dir: str, warehouse: str | None = None, capture: bool = True) -> DataFrame:
+def metadata_bootstrap(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, capture: bool = True
+) -> DataFrame:
     """Create all metadata tables and views with capture off; then, unless `capture` stays off, start logging.
 
     Returns each object with its kind and its rows after each of the two steps.
@@ -27,7 +29,8 @@ def metadata_bootstrap(spark: SparkSession, data_dir: str, warehouse: str | None
     dataset = Dataset(spark, warehouse)
     read = partial(read_input, spark, data_dir)
     metadata.create_metadata_tables(dataset)
-    kinds = dict.fromkeys(metadata.METADATA_TABLES, "table") | dict.fromkeys(metadata.create_metadata_views(dataset), "view")
+    views = metadata.create_metadata_views(dataset)
+    kinds = dict.fromkeys(metadata.METADATA_TABLES, "table") | dict.fromkeys(views, "view")
 
     def row_counts(column: str) -> DataFrame:
         rows = union_all(dataset.read(name).select(F.lit(name).alias("object_name")) for name in kinds)

@@ -7,35 +7,43 @@ from tallyhouse.functions.json_values import with_json_object
 from tallyhouse.functions.measures import totals
 from tallyhouse.labels import LABEL_PREFIX, LABELS
 
-# Where a task's end event holds each measure of cost.
-TASK_METRICS = {
-    "cpu_ns": "$['Task Metrics']['Executor CPU Time']",
-    "run_ms": "$['Task Metrics']['Executor Run Time']",
-    "bytes_read": "$['Task Metrics']['Input Metrics']['Bytes Read']",
-    "bytes_written": "$['Task Metrics']['Output Metrics']['Bytes Written']",
-    "shuffle_bytes": "$['Task Metrics']['Shuffle Write Metrics']['Shuffle Bytes Written']",
-    "spilled_bytes": "$['Task Metrics']['Disk Bytes Spilled']",
-}
+_LABEL_PROPERTIES = ", ".join(f"`{LABEL_PREFIX}{label}`: string" for label in LABELS)
+EVENT_SCHEMA = f"""struct<
+    Event: string, `Job ID`: bigint, `Stage IDs`: array<bigint>, `Stage ID`: bigint,
+    Properties: struct<{_LABEL_PROPERTIES}>,
+    `Task Metrics`: struct<
+        `Executor CPU Time`: bigint, `Executor Run Time`: bigint, `Disk Bytes Spilled`: bigint,
+        `Input Metrics`: struct<`Bytes Read`: bigint>, `Output Metrics`: struct<`Bytes Written`: bigint>,
+        `Shuffle Write Metrics`: struct<`Shuffle Bytes Written`: bigint>>>"""
 
-# The declared schema of an event: column, JSON path and type.
-EVENT_FIELDS = {
-    "event": ("$.Event", "string"),
-    "job_id": ("$['Job ID']", "bigint"),
-    "stage_ids": ("$['Stage IDs']", "array<bigint>"),
-    "stage_id": ("$['Stage ID']", "bigint"),
-    **{label: (f"$.Properties['{LABEL_PREFIX}{label}']", "string") for label in LABELS},
-    **{metric: (path, "bigint") for metric, path in TASK_METRICS.items()},
+# Where a task's metrics hold each measure of cost.
+TASK_METRICS = {
+    "cpu_ns": "Executor CPU Time",
+    "run_ms": "Executor Run Time",
+    "bytes_read": "Input Metrics.Bytes Read",
+    "bytes_written": "Output Metrics.Bytes Written",
+    "shuffle_bytes": "Shuffle Write Metrics.Shuffle Bytes Written",
+    "spilled_bytes": "Disk Bytes Spilled",
 }
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
     """The events of finished applications. A line that is no whole JSON object is kept in `unreadable_line`."""
     finished = lines.where(~F.col("log_file").endswith(".inprogress"))
-    return with_json_object(finished, "line", "json").select(
-        "log_file",
-        "line_no",
-        F.when(F.isnull("json"), F.col("line")).alias("unreadable_line"),
-        *[F.try_variant_get("json", path, kind).alias(name) for name, (path, kind) in EVENT_FIELDS.items()],
+    return (
+        with_json_object(finished, "line", "json")
+        .withColumn("json", F.try_variant_get("json", "$", EVENT_SCHEMA))
+        .select(
+            "log_file",
+            "line_no",
+            F.when(F.isnull("json"), F.col("line")).alias("unreadable_line"),
+            F.col("json.Event").alias("event"),
+            F.col("json.Job ID").alias("job_id"),
+            F.col("json.Stage IDs").alias("stage_ids"),
+            F.col("json.Stage ID").alias("stage_id"),
+            *[F.col("json.Properties")[f"{LABEL_PREFIX}{label}"].alias(label) for label in LABELS],
+            *[F.col(f"json.Task Metrics.{field}").alias(name) for name, field in TASK_METRICS.items()],
+        )
     )
 
 

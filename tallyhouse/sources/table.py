@@ -60,8 +60,19 @@ class Layout:
         return bool(self.sources) and set(self.sources) <= set(columns)
 
     def partition(self) -> Column:
-        """The name of the partition that a row belongs to."""
-        return F.expr(f"coalesce(cast({self.expression} AS string), '{NULL_PARTITION}')")
+        """The date or integer that decides a row's partition."""
+        return F.expr(self.expression)
+
+    def holds_row(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs to one of the named partitions."""
+        return F.coalesce(self.partition().cast("string"), F.lit(NULL_PARTITION)).isin(*partitions)
+
+
+def partition_names(partition: Column, where: Column | None = None) -> Column:
+    """An aggregate: the names of the partitions that the rows, or some of them, belong to."""
+    where = F.lit(True) if where is None else where
+    names = F.collect_set(F.when(where, partition)).cast("array<string>")
+    return F.when(F.max(where & partition.isNull()), F.array_append(names, NULL_PARTITION)).otherwise(names)
 
 
 def hash_layout(spark: SparkSession, keys: Sequence[str]) -> Layout:
@@ -99,6 +110,10 @@ class Table:
     def exists(self) -> bool:
         return self.schema is not None
 
+    def companion(self, purpose: str) -> "Table":
+        """A table beside this one, such as its quarantine, which starts afresh whenever this one does."""
+        return Table(self.spark, f"{self.path}_{purpose}", full_refresh=not self.exists)
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the rows of some partitions, or of all."""
         return [
@@ -176,10 +191,10 @@ class Table:
             # Unlike repartition, rebalance splits a partition that is too large for one task.
             rows = rows.hint("rebalance", layout.column)
         written = Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"), F.collect_set(layout.partition()).alias("to"))
+        rows = rows.observe(written, F.count("*").alias("rows"), partition_names(F.col(layout.column)).alias("names"))
         parquet_writer(rows).partitionBy(layout.column).save(f"{self.path}/data/_write={write}")
         seen = written.get
-        return seen["rows"], kept | {partition: [*kept.get(partition, []), write] for partition in seen["to"]}
+        return seen["rows"], kept | {name: [*kept.get(name, []), write] for name in seen["names"]}
 
     def _publish(
         self, schema: StructType, layout: Layout, writes: dict[str, list[str]], marks: Marks | None

@@ -7,13 +7,12 @@ job must remember is kept in a partitioned table instead, of which a batch reads
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.increments import append_missing
 from tallyhouse.session import empty_frame
 from tallyhouse.sources import scratch
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Table, partition_names
 
 
 def catch_up(
@@ -37,6 +36,6 @@ def catch_up(
 
 def remember(ledger: Table, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Add the rows of a batch, unique by key, that a ledger lacks. Returns the batch and the partitions it is in."""
-    batch, seen = scratch.checkpoint_observed(batch, partitions=F.collect_set(ledger.layout.partition()))
+    batch, seen = scratch.checkpoint_observed(batch, partitions=partition_names(ledger.layout.partition()))
     append_missing(ledger, batch, keys)
     return batch, seen["partitions"]

@@ -34,7 +34,8 @@ def test_a_hook_has_labels_but_no_result(spark, dataset):
     with BuildRun(dataset, "shop", env="dev") as run:
         run.build(Model("orders", post_hooks=[lambda *_: seen.append(current_labels(spark))]), spark.range(3))
     assert seen == [("builder", "shop", "dev", "post_hook", "orders")]
-    assert records(logged_results(dataset), "node_id", "status", "rows_inserted") == [("model.shop.orders", "success", 3)]
+    results = records(logged_results(dataset), "node_id", "status", "rows_inserted")
+    assert results == [("model.shop.orders", "success", 3)]
 
 
 def test_a_failing_or_broken_test_stops_no_other(spark, dataset):
@@ -59,7 +60,8 @@ def test_without_capture_the_log_tables_exist_and_stay_empty(spark, dataset):
 
 
 def test_each_piece_of_a_labelled_build_has_jobs_of_its_own(spark, odd_dir, odd_tables):
-    crm, billing = ({row["account_id"] for row in odd_tables[name]} - {None} for name in ("crm_accounts", "billing_changes"))
+    crm = {row["account_id"] for row in odd_tables["crm_accounts"]} - {None}
+    billing = {row["account_id"] for row in odd_tables["billing_changes"]} - {None}
     pieces = labelled_build_cost(spark, odd_dir)
     assert records(pieces.drop("jobs", "tasks")) == [
         ("model", "dim_accounts", "builder", "accounts", "prod", len(crm), True),

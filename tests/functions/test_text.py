@@ -11,7 +11,7 @@ from tallyhouse.functions.text import escape_attribute, escape_text, replace_tok
 from tests.support import evaluate
 
 WHITE_SPACE = [character for character in map(chr, range(0x3001)) if character.isspace()]
-TEXTS = st.lists(st.text(st.sampled_from([*"aaab&<>\"'🙂​" * 6, *WHITE_SPACE]), max_size=60), min_size=30)
+TEXTS = st.lists(st.text(st.sampled_from([*"aaab&<>\"'🙂\u200b" * 6, *WHITE_SPACE]), max_size=60), min_size=30)
 
 
 @given(TEXTS, st.integers(1, 12))

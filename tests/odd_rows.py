@@ -28,7 +28,7 @@ EMAILS = ("a@x.example", "A@X.example", "é@x.example", "É@x.example", "e@x.exa
 CITIES = ("vélmonde", "VÉLMONDE", "Velmonde", "Großhallin", "GROSSHALLIN", "ТОРМЕЛИН", "vélmonde ", "", None)
 SEGMENTS = ("Enterprise", "Enterprise", "ENTERPRISE", "enterprise ", "Startup", "public", "", None)
 WORDS = ("a", "R&D", "<b>", "&amp;", '"quoted"', "straße", "🙂🙂", "x" * 36, "y" * 105, "twelve-chars")
-GAPS = (" ", " ", " ", "  ", "\n", "\t \r\n", " ", " ", "\x1c", "​")
+GAPS = (" ", " ", " ", "  ", "\n", "\t \r\n", "\u00a0", "\u2003", "\x1c", "\u200b")
 FACT_VALUES = ("7", "-0.004", "1234567.125", "999.995", "2.5", "1e3", "{runs}", "__BG__", "", None)
 TEMPLATE_PIECES = ("text ", "{runs}", "{runs:,.2f}", "{share:,.0f}", "{{", "}}", "__BG__", "__EDGE__", "__bg__", "$1\\")
 BROKEN_PIECES = ("{", "}", "{}", "{1st}", "{runs:.2f}", "{nobody}", "{Runs}")
@@ -117,8 +117,9 @@ class OddRows:
 
         def parents(number: int) -> list | None:
             if 0 < number < 11:
-                return [f"node-{number - 1}"]
-            return cycles.get(number) or self._list("node-0", f"node-{number - 2}", f"node-{number - 5}", "gone", None)
+                return [f"node-{number - 1}", "node-24"]
+            unlisted = ("node-24", "node-25", None)
+            return cycles.get(number) or self._list("node-0", f"node-{number - 2}", f"node-{number - 5}", *unlisted)
 
         def columns() -> list | None:
             kinds = {"name": ("id", "ID", "city", None), "data_type": ("INT", "int", "İNT", None)}
@@ -213,8 +214,8 @@ class OddRows:
     def event_log_lines(self) -> list[dict]:
         def job_start() -> str:
             labels = {f"cost.{entry['key']}": entry["value"] for entry in self._labels() or [] if entry}
-            job = {"Job ID": self._random.randrange(6), "Stage IDs": self._list(*range(8)), "Properties": labels or None}
-            return json.dumps({"Event": "SparkListenerJobStart", **job})
+            job = {"Job ID": self._random.randrange(6), "Stage IDs": self._list(*range(8))}
+            return json.dumps({"Event": "SparkListenerJobStart", **job, "Properties": labels or None})
 
         def task_end() -> str:
             metrics = {
@@ -289,8 +290,8 @@ class OddRows:
     def published_files(self) -> list[dict]:
         names = ("hero-light.svg", "hero-dark.svg", "Hero-dark.svg", "intro -dark.svg", "notes.txt")
         return [
-            {"spec_id": spec_id, "file_name": name, "size_bytes": self._or_null(40), "modified_at": self._or_null(START)}
-            for spec_id in range(36)
+            {"spec_id": spec, "file_name": name, "size_bytes": self._or_null(40), "modified_at": self._or_null(START)}
+            for spec in range(36)
             for name in names
             if self._chance(0.6)
         ]
@@ -306,7 +307,7 @@ class OddRows:
         return [dict(zip(("variant", "ordinal", "token", "value"), token)) for token in tokens]
 
     def documents(self) -> list[dict]:
-        texts = [None, "", "  \n", *(self._text() for _ in range(30))]
+        texts = [None, "", " \u00a0\n", *(self._text() for _ in range(30))]
         return [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(texts)]
 
     def pages(self) -> list[dict]:
@@ -349,11 +350,12 @@ class OddRows:
         return timedelta(microseconds=self._any(0, 1_500, -1_500, hour, hour + 1, 6 * hour, 30 * hour, 200 * hour))
 
     def _labels(self) -> list | None:
-        values = {"app": ("builder", " "), "project": PROJECTS, "env": ENVS, "resource_type": KINDS, "model_name": MODELS}
+        values = dict(app=("builder", " "), project=PROJECTS, env=ENVS, resource_type=KINDS, model_name=MODELS)
         entries = [{"key": key, "value": self._any(*values[key])} for key in values if self._chance(0.85)]
-        entries += self._list(None, {"key": "project", "value": None}, {"key": "ENV", "value": "x"}, {"key": None}) or []
+        strays = [{"key": key, "value": value} for key, value in (("project", None), ("ENV", "x"), (None, None))]
+        entries += self._list(None, *strays) or []
         self._random.shuffle(entries)
-        return self._or_null([entry and {"value": None} | entry for entry in entries])
+        return self._or_null(entries)
 
     def _text(self) -> str:
         return "".join(self._any(*GAPS) + self._any(*WORDS) for _ in range(self._random.randrange(25)))

@@ -25,7 +25,8 @@ def test_nearest_marked_ancestor_on_long_chains_cycles_and_loose_ends(spark, any
                 return start, node, steps
         return start, None, None
 
-    nodes = frame(spark, "node int, parent int, marked boolean", *[(*link, link[0] in marked) for link in parents.items()])
+    rows = [(node, parent, node in marked) for node, parent in parents.items()]
+    nodes = frame(spark, "node int, parent int, marked boolean", *rows)
     found = records(nearest_marked_ancestor(nodes), "node", "ancestor", "steps")
     assert_same_rows(found, [walk(node) for node, parent in parents.items() if parent is not None])
 
@@ -70,9 +71,9 @@ def test_longest_chains_agree_however_they_are_solved(spark, as_if_large, bundle
         return max(best(node, True) for node in graph), max(best(node, False) for node in graph)
 
     rows = [(name, node, *entry) for name, graph in graphs.items() for node, entry in graph.items()]
-    chains = longest_chains(frame(spark, "graph string, node int, weight bigint, parents array<int>", *rows), bundle_size)
+    nodes = frame(spark, "graph string, node int, weight bigint, parents array<int>", *rows)
     expected = [(name, len(graph), sum(w for w, _ in graph.values()), *solve(graph)) for name, graph in graphs.items()]
-    assert_same_rows(records(chains), expected)
+    assert_same_rows(records(longest_chains(nodes, bundle_size)), expected)
 
 
 def test_enclosing_intervals_equal_a_comparison_of_all_pairs(spark, any_size):
@@ -80,7 +81,8 @@ def test_enclosing_intervals_equal_a_comparison_of_all_pairs(spark, any_size):
     starts = [random.randrange(-600, 600) for _ in range(150)]
     lengths = (-1, 0, 1, 15, 16, 17, 255, 256, 5000)
     intervals = [(random.choice(["a", "a", "b", None]), at, at + random.choice(lengths)) for at in starts]
-    points = {(key, edge + shift) for key, *edges in intervals for edge in edges for shift in (-1, 0, 1)} | {("a", None)}
+    points = {(key, edge + shift) for key, *edges in intervals for edge in edges for shift in (-1, 0, 1)}
+    points.add(("a", None))
 
     def answer(key, at):
         ranks = [

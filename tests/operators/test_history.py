@@ -50,8 +50,8 @@ def test_a_key_twice_in_one_extract_is_refused(history):
 
 
 def test_a_version_holds_from_its_start_up_to_its_end(history):
-    versions = as_of(history.read(), [datetime(2025, 3, 1), NIGHT[1], NIGHT[2]])
-    assert records(versions, "as_of", "id", "city") == [(NIGHT[1], 1, "Oslo"), (NIGHT[1], 2, None), (NIGHT[2], 1, "OSLO")]
+    versions = records(as_of(history.read(), [datetime(2025, 3, 1), NIGHT[1], NIGHT[2]]), "as_of", "id", "city")
+    assert versions == [(NIGHT[1], 1, "Oslo"), (NIGHT[1], 2, None), (NIGHT[2], 1, "OSLO")]
 
 
 def test_the_run_in_force_is_the_last_one_so_far(spark, any_size):

@@ -11,14 +11,15 @@ from tallyhouse.operators.skew import hot_keys, skew_join
 from tests.support import assert_same_rows, frame, physical_plan, records, settings
 
 ROWS = 3000
+SIXTEEN_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
 def skewed(spark, as_if_large):
-    """Key 0 and null each hold a third of the rows, which are spread over 16 tasks."""
+    """Key 0 and null each hold a third of the rows."""
     key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN null ELSE id % 500 END")
     value = F.expr("nullif(pmod(hash(id), 9), 0)")
-    with settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, SIXTEEN_TASKS):
         yield spark.range(ROWS).select(key.alias("key"), "id", value.alias("value"))
 
 

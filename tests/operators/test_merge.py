@@ -30,7 +30,8 @@ def test_only_real_changes_are_written(spark, cities, any_size):
     untouched = cities.folders(["1", "3"])
     report = merge_into(cities, frame(spark, COLUMNS, (1, "Oslo"), (2, "Rome"), (4, None)), AWARE, TUESDAY)
 
-    assert records(cities.read()) == [(1, "Oslo", MONDAY), (2, "Rome", TUESDAY), (3, "Bern", MONDAY), (4, None, TUESDAY)]
+    rows = records(cities.read())
+    assert rows == [(1, "Oslo", MONDAY), (2, "Rome", TUESDAY), (3, "Bern", MONDAY), (4, None, TUESDAY)]
     assert (report.inserted, report.updated, report.unchanged, report.rows_written) == (1, 1, 1, 2)
     assert cities.folders(["1", "3"]) == untouched
 

@@ -66,7 +66,8 @@ def test_finished_assets_are_stored_stale_ones_removed_and_a_rerun_writes_nothin
     stored = dict.fromkeys(site.published - stale) | finished
     assert stale & site.published
     assert_same_rows(dataset.read("assets").collect(), [(*file, content) for file, content in stored.items()])
-    assert_same_rows(records(dataset.read("unfilled_templates"), "spec_id", "file_name"), files.keys() - finished.keys())
+    unfilled = records(dataset.read("unfilled_templates"), "spec_id", "file_name")
+    assert_same_rows(unfilled, files.keys() - finished.keys())
 
     version = dataset.table("assets").version
     assert_same_rows(pages.asset_publish(spark, site.data_dir, dataset.path).collect(), expected)

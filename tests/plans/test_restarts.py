@@ -165,6 +165,16 @@ def test_rows_without_a_key_are_quarantined_once(spark, dataset, odd_dir, odd_ta
     assert records(dataset.read("contacts_quarantine"), "row_id") == sorted(keyless)
 
 
+def test_a_late_extract_is_reported_until_a_full_refresh_takes_it_in(spark, dataset, odd_tables, tmp_path, caplog):
+    job = JOBS["account_snapshot"]
+    first, late, last = instalments(odd_tables, in_order=True)
+    for part in (first, last, late, {}):
+        caplog.clear()
+        job(spark, write_inputs(tmp_path, **part), dataset.path)
+        assert ("full refresh" in caplog.text) == (part in (late, {}))
+    assert_matches_sql(job(spark, str(tmp_path), dataset.path, full_refresh=True), definition_sql(job), tmp_path)
+
+
 def test_a_full_refresh_of_the_daily_build_gives_the_same_rows(spark, dataset, odd_dir):
     built = records(daily_warehouse_build(spark, odd_dir, dataset.path))
     stored = dataset.table("fct_invoice_lines").folders()
