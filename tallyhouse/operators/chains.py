@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ratio, total
-from tallyhouse.operators.graph import HOPS_PER_PASS, Hop
+from tallyhouse.operators.graph import HOPS_PER_PASS, Hop, without_nulls
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.session import shuffle_partitions, union_all
 from tallyhouse.sources.scratch import checkpoint, checkpoint_observed
@@ -80,7 +80,7 @@ def _solve_by_joins(nodes: DataFrame) -> DataFrame:
     frontier = nodes.select(*keys, F.col("weight").alias("heaviest"))
     chains, length, growing_before = frontier.withColumn("longest", F.lit(1)), 1, None
     while True:
-        layers = [chains]
+        layers, frontier = [chains], without_nulls(frontier)
         for _ in range(HOPS_PER_PASS):
             frontier = hop(frontier).groupBy(*keys).agg(F.max(F.col("heaviest") + F.col("gain")).alias("heaviest"))
             length += 1

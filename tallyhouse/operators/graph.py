@@ -5,6 +5,8 @@ in a checkpoint, whose write also counts the work that is left.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ class Hop:
 
     def __init__(self, links: DataFrame, keys: Sequence[str]):
         self.keys = keys
+        links = without_nulls(links)
         small = is_small(links)
         self.links = F.broadcast(links) if small else links
         self.hubs = [] if small else hot_keys(links, keys)
@@ -30,6 +33,11 @@ class Hop:
         return moved.drop("node").withColumnRenamed("next_node", "node")
 
 
+def without_nulls(rows: DataFrame) -> DataFrame:
+    """Filter out nulls before a join does so for itself, so that all users of a hop's result share one shuffle."""
+    return rows.where(reduce(and_, map(F.isnotnull, rows.columns)))
+
+
 def nearest_marked_ancestor(nodes: DataFrame) -> DataFrame:
     """Each node that has a parent, with the nearest marked `ancestor` above it and the `steps` to that.
 
@@ -63,7 +71,7 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Everything that can be reached from each start, itself included, with the least `distance`.
 
     `links` lead from `node` to `next_node`. `starts` has `node` and columns that name the start. Any
-    further column of the links, such as a run, must be among those and confines the walk.
+    further column of the links, such as a run, must be among those and confines the walk. Null leads nowhere.
     """
     links, seen = checkpoint_observed(links, links=F.count("*"))
     reached = starts.withColumn("distance", F.lit(0))
@@ -72,7 +80,7 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     hop = Hop(links, [name for name in links.columns if name != "next_node"])
     frontier, distance = starts.distinct(), 0
     while True:
-        layers = [reached]
+        layers, frontier = [reached], without_nulls(frontier)
         for _ in range(HOPS_PER_PASS):
             frontier, distance = hop(frontier).select(*starts.columns).distinct(), distance + 1
             layers.append(frontier.withColumn("distance", F.lit(distance)))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import total
 from tallyhouse.operators.chains import longest_chains
 from tallyhouse.operators.graph import reachable
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.staging.jobs import each_job, labels
 from tallyhouse.staging.nodes import awaits_full_refresh, dependencies
 from tallyhouse.staging.runs import FAILED_STATUSES, duration_ms, each_result
@@ -18,25 +18,41 @@ DOWNWARD = {"parent_id": "node", "node_id": "next_node"}
 
 
 def lineage_upstream_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What it costs to deliver each node: its own bytes, and those of everything upstream, each counted once."""
+    """What it costs to deliver each node: its own bytes, and those of everything upstream, each counted once.
+
+    Nodes with the same parents, such as all that hang on one hub, are one `family` and share one walk upstream.
+    """
     nodes = read_input(spark, data_dir, "project_nodes")
     piece = ["project", "resource_type", "model_name"]
     spend = (
         each_job(read_input(spark, data_dir, "job_log"), *labels(*piece), "bytes_billed")
         .groupBy(*piece)
-        .agg(F.sum("bytes_billed").alias("bytes"))
+        .agg(F.sum("bytes_billed").alias("own_bytes"))
+    )
+    family = F.unhex(F.sha2(F.to_json(F.sort_array(F.array_distinct("depends_on"))), 256)).alias("family")
+    members = checkpoint(
+        skew_join(nodes.select(F.col("node_id").alias("node"), family, *piece), spend, piece, "left")
+        .drop(*piece)
+        .fillna(0)
     )
-    own = skew_join(nodes.select(F.col("node_id").alias("node"), *piece), spend, piece).select("node", "bytes")
-    upward = dependencies(nodes).withColumnsRenamed(UPWARD)
-    lineage = reachable(nodes.select("node_id", F.col("node_id").alias("node")), upward)
-    upstream = F.col("distance") > 0
+    parents = nodes.select(family, "depends_on").select("family", F.explode("depends_on").alias("node"))
+    walked = reachable(parents, dependencies(nodes).withColumnsRenamed(UPWARD))
+    upstream = (
+        skew_join(walked, members.drop("family"), ["node"])
+        .groupBy("family")
+        .agg(F.count("*").alias("ancestors"), F.sum("own_bytes").alias("upstream_bytes"))
+    )
+    # A node that the walk of its own family reaches lies on a cycle, and is still not its own ancestor.
+    itself = F.isnotnull("distance").cast("int")
     return (
-        skew_join(lineage, own, ["node"], "left")
-        .groupBy("node_id")
-        .agg(
-            total("bytes", ~upstream).alias("own_bytes"),
-            F.count_if(upstream).alias("ancestors"),
-            total("bytes", upstream).alias("upstream_bytes"),
+        skew_join(members, upstream, ["family"], "left")
+        .join(walked, ["family", "node"], "left")
+        .fillna(0, ["ancestors", "upstream_bytes"])
+        .select(
+            F.col("node").alias("node_id"),
+            "own_bytes",
+            (F.col("ancestors") - itself).alias("ancestors"),
+            (F.col("upstream_bytes") - itself * F.col("own_bytes")).alias("upstream_bytes"),
         )
     )
 

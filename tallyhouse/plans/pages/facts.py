@@ -12,16 +12,15 @@ from tallyhouse.sources.inputs import read_input
 
 def overlay_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's facts once its inline ones are laid over those of its file, and where each came from."""
-    from_file = F.col("position") < F.size(concat_lists(F.col("file_facts")))
     entries = (
         read_input(spark, data_dir, "page_specs")
-        .withColumn("facts", all_facts())
-        .select("spec_id", "file_facts", F.posexplode("facts").alias("position", "fact"))
+        .select("spec_id", all_facts().alias("facts"), F.array_size("file_facts").alias("from_file"))
+        .select("spec_id", "from_file", F.posexplode("facts").alias("position", "fact"))
         .select(
             "spec_id",
             F.col("fact.key").alias("fact_key"),
             "fact.value",
-            F.when(from_file, "file").otherwise("inline").alias("origin"),
+            F.when(F.col("position") < F.col("from_file"), "file").otherwise("inline").alias("origin"),
             "position",
         )
     )
