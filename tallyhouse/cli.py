@@ -32,6 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Keep warehouse tables and account for their cost.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class JobLabels:
+    """Who a job works for. `resource_type` is model, test, snapshot, seed, post_hook or operation."""
+
     app: str
     project: str
     env: str

@@ -34,6 +34,7 @@ class WriteReport:
     awaiting_full_refresh: tuple[str, ...] = ()
 
     def logged(self, table: Table) -> "WriteReport":
+        """Log the report under the table's name, and return it."""
         log.info("%s: %s", table.name, self)
         return self
 

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.compare import row_state
 from tallyhouse.functions.times import moment
@@ -36,7 +37,6 @@ def update_snapshot(
     if "last_run" in table.marks:
         is_new = F.col(run_column) > F.lit(table.marks["last_run"]).cast(runs.schema[run_column].dataType)
         extracts, runs = extracts.where(is_new), runs.where(is_new)
-    open_versions = table.read(table.writes.keys() - {CLOSED_PARTITION}) if table.exists else None
     buckets = hash_layout(table.spark, keys)
     layout = Layout(expression=f"CASE WHEN is_current THEN {buckets.expression} ELSE {CLOSED_PARTITION} END")
     with scratch.temporary():
@@ -44,7 +44,10 @@ def update_snapshot(
         if calendar.last is not None:
             marks = {**(marks or {}), "last_run": calendar.last}
         deliveries = _deliveries(table.conform(extracts), calendar)
-        if open_versions is not None:
+        if table.exists:
+            validity = [table.schema[name] for name in ("valid_from", "valid_to", "is_current")]
+            table.require_columns(StructType([*deliveries.schema["row"].dataType, *validity]))
+            open_versions = table.read(table.writes.keys() - {CLOSED_PARTITION})
             deliveries = deliveries.unionByName(_carried_over(open_versions, deliveries, calendar.first))
         return apply_changes(table, _version_changes(deliveries, keys), [*keys, "valid_from"], marks, layout)
 

@@ -38,8 +38,23 @@ def enclosing_intervals(
         .select(*keys, first, last, rank.alias("_rank"), (bits - bits % GRID_BITS).alias("_grid")),
         grids=F.collect_set("_grid"),
     )
+    probes = _probes(checkpoint(points), keys, at, sorted(seen["grids"]) or [0])
+    events = _pieces(spans, keys).unionByName(probes, allowMissingColumns=True)
+    sweeps = OrderedGroups.of(events, [*keys, "_grid", "_cell", "_forward"], ["_position", "_is_point"])
+    swept = sweeps.with_columns(_count=running_sum(F.when(~F.col("_is_point"), 1)), _best=running_min(F.col("_rank")))
+    return (
+        swept.rows.where("_is_point")
+        .groupBy(*keys, "_point")
+        .agg(total("_count").alias("enclosing"), F.min("_best").alias("best"))
+        .select(*keys, "_point.*", "enclosing", "best")
+    )
+
+
+def _pieces(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each interval once per cell it touches, at the position from which it holds in the sweep's direction."""
+    first, last = F.col("_first"), F.col("_last")
     reaches_end = F.col("_cell") < _cell_of(last + 1)
-    pieces = spans.withColumn("_cell", F.explode(F.sequence(_cell_of(first), _cell_of(last)))).select(
+    return spans.withColumn("_cell", F.explode(F.sequence(_cell_of(first), _cell_of(last)))).select(
         *keys,
         "_grid",
         "_cell",
@@ -48,36 +63,20 @@ def enclosing_intervals(
         F.lit(False).alias("_is_point"),
         "_rank",
     )
+
+
+def _probes(points: DataFrame, keys: Sequence[str], at: str, grids: list[int]) -> DataFrame:
+    """Each point in its cell of every grid, once for either direction of the sweep."""
     time = F.col("_time")
-    probes = (
-        checkpoint(points)
-        .select(*keys, F.struct(*points.drop(*keys).columns).alias("_point"))
+    position = F.when(F.col("_forward"), time).otherwise(-time)
+    return (
+        points.select(*keys, F.struct(*points.drop(*keys).columns).alias("_point"))
         .withColumn("_time", epoch_micros(F.col("_point")[at]))
-        .withColumn("_grid", F.explode(F.lit(sorted(seen["grids"]) or [0])))
+        .withColumn("_grid", F.explode(F.lit(grids)))
         .withColumn("_forward", F.explode(F.lit([True, False])))
-        .withColumns(
-            {
-                "_cell": _cell_of(time),
-                "_position": F.when(F.col("_forward"), time).otherwise(-time),
-                "_is_point": F.lit(True),
-            }
-        )
+        .withColumns({"_cell": _cell_of(time), "_position": position, "_is_point": F.lit(True)})
         .drop("_time")
     )
-    swept = OrderedGroups.of(
-        pieces.unionByName(probes, allowMissingColumns=True),
-        [*keys, "_grid", "_cell", "_forward"],
-        ["_position", "_is_point"],
-    ).with_columns(
-        _count=running_sum(F.when(~F.col("_is_point"), 1)),
-        _best=running_min(F.col("_rank")),
-    )
-    return (
-        swept.rows.where("_is_point")
-        .groupBy(*keys, "_point")
-        .agg(total("_count").alias("enclosing"), F.min("_best").alias("best"))
-        .select(*keys, "_point.*", "enclosing", "best")
-    )
 
 
 def _cell_of(micros: Column) -> Column:

@@ -72,22 +72,8 @@ def merge_changes(
     """
     incoming = _as_inserted(source, spec, run_at)
     row_type = incoming.schema["_row"].dataType
-    if target is None:
-        target = empty_frame(source.sparkSession, row_type)
-    stored = target.select(*spec.keys, F.struct(*row_type.names).alias("old"))
-
+    steps = _pair_up(incoming, empty_frame(source.sparkSession, row_type) if target is None else target, spec.keys)
     run, row, old = F.col("_run"), F.col("_row"), F.col("old")
-    runs = Window.partitionBy(*spec.keys).orderBy("_run")
-    key_is_clean = (
-        F.when(_any_null(*spec.keys, "_run"), _refuse("has a null key or run", spec.keys))
-        .when(F.col("_earlier_run") == run, _refuse("has a key twice in one run", spec.keys))
-        .otherwise(True)
-    )
-    steps = (
-        incoming.join(stored, list(spec.keys), "left")
-        .withColumns({"_earlier_run": F.lag(run).over(runs), "_earlier_row": F.lag(row).over(runs)})
-        .where(key_is_clean)
-    )
     before = F.when(F.isnull("_earlier_run"), old).otherwise(F.col("_earlier_row")) if spec.run_column else old
     if spec.skip_unchanged:
         watched = _watched_fields(row_type, source, spec)
@@ -134,6 +120,23 @@ def _as_inserted(source: DataFrame, spec: MergeSpec, run_at: datetime | None) ->
     return source.select(*spec.keys, run.alias("_run"), row.alias("_row"))
 
 
+def _pair_up(incoming: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each incoming row its stored row as `old`, and the `_earlier_run` and `_earlier_row` of its key."""
+    stored = target.select(*keys, F.struct(*incoming.schema["_row"].dataType.names).alias("old"))
+    runs = Window.partitionBy(*keys).orderBy("_run")
+    # This is a filter because the optimiser would drop a check in a column that nothing reads.
+    key_is_clean = (
+        F.when(_any_null(*keys, "_run"), _refuse("has a null key or run", keys))
+        .when(F.col("_earlier_run") == F.col("_run"), _refuse("has a key twice in one run", keys))
+        .otherwise(True)
+    )
+    return (
+        incoming.join(stored, list(keys), "left")
+        .withColumns({"_earlier_run": F.lag("_run").over(runs), "_earlier_row": F.lag("_row").over(runs)})
+        .where(key_is_clean)
+    )
+
+
 def _sum_up_runs(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: the row that was written last, the last run that inserted it, and its rewrites since then."""
     run, last_insert = F.col("_run"), F.max("_inserted_in")

@@ -83,10 +83,12 @@ class OrderedGroups:
         return self.ordinary if self.chunked is None else self.ordinary.unionByName(self.chunked.drop("_chunk"))
 
     def where(self, condition: Column) -> "OrderedGroups":
+        """Keep some rows, in the chunks they are in."""
         chunked = None if self.chunked is None else self.chunked.where(condition)
         return replace(self, ordinary=self.ordinary.where(condition), chunked=chunked)
 
     def with_columns(self, **scans: Scan) -> "OrderedGroups":
+        """Add a column for each scan, calculated over the whole of every group."""
         group = Window.partitionBy(*self.keys).orderBy(*self.order)
         ordinary = self.ordinary.withColumns({name: scan.within_chunk(group) for name, scan in scans.items()})
         return replace(self, ordinary=ordinary, chunked=None if self.chunked is None else self._by_chunk(scans))

@@ -1,6 +1,6 @@
 """The daily build of the warehouse from the CRM extracts and the billing feed."""
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,13 @@ ACCOUNTS = Model(
     contract=ACCOUNT_CONTRACT,
     checks=[checks.unique("account_id_unique", "account_id"), checks.not_null("account_has_segment", "segment")],
 )
+HISTORY = Model(
+    "snap_accounts",
+    Snapshot(["account_id"], "extracted_at"),
+    contract=ACCOUNT_CONTRACT,
+    checks=[checks.unique("account_version_unique", "account_id", "valid_from")],
+    resource_type="snapshot",
+)
 LINES = Model(
     "fct_invoice_lines",
     Incremental(MergeSpec(LINE, skip_unchanged=True, delete_column="is_deleted"), sequence="change_id"),
@@ -71,7 +78,7 @@ def daily_warehouse_build(
     with BuildRun(dataset, PROJECT, full_refresh=full_refresh, capture=capture) as run:
         update_base_tables(run, extracts, changes)
         run.build(REVENUE, segment_revenue(dataset.read(ACCOUNTS.name), dataset.read(LINES.name)))
-        run.test_models(ACCOUNTS, LINES, REVENUE)
+        run.test_models(ACCOUNTS, HISTORY, LINES, REVENUE)
     return dataset.read(REVENUE.name)
 
 
@@ -88,13 +95,12 @@ def update_base_tables(run: BuildRun, extracts: DataFrame, changes: DataFrame) -
             new_rows, marks = unread(run.table(LINES), changes, "received_at", reread_late=True)
         run.build(LINES, new_rows.drop("payer_email", "product", "changed_at", "received_at"), marks)
 
-    history = Model(
-        "snap_accounts",
-        Snapshot(["account_id"], "extracted_at", runs=extracts),
-        contract=ACCOUNT_CONTRACT,
-        resource_type="snapshot",
-    )
-    concurrently(run.spark, dimension, fact, partial(run.build, history, deliveries(extracts)))
+    def snapshot() -> None:
+        # A night of nothing but keyless rows is still a run, and closes every version.
+        strategy = replace(HISTORY.strategy, runs=extracts)
+        run.build(replace(HISTORY, strategy=strategy), deliveries(extracts))
+
+    concurrently(run.spark, dimension, fact, snapshot)
 
 
 def segment_revenue(accounts: DataFrame, lines: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ class Dataset:
         rows.createOrReplaceTempView(self.view_name(name))
 
     def drop_view(self, name: str) -> None:
+        """Forget a view, if there is one."""
         self.spark.catalog.dropTempView(self.view_name(name))
 
     def read(self, name: str) -> DataFrame:

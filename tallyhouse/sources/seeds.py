@@ -31,9 +31,11 @@ class Seed:
         return StructType.fromDDL(self.columns)
 
     def owns_line(self) -> Column:
+        """Whether a line is in one of this seed's files."""
         return F.col("path").endswith(f"/{self.file_name}")
 
     def is_header(self) -> Column:
+        """Whether a line opens one of this seed's files with exactly the declared names."""
         return self.owns_line() & (F.col("line_no") == 1) & (F.col("line") == ",".join(self.schema.names))
 
     def parsed_line(self) -> Column:

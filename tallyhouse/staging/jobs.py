@@ -13,6 +13,7 @@ def label(key: str) -> Column:
 
 
 def labels(*keys: str) -> list[Column]:
+    """Several labels, each under its own name."""
     return [label(key) for key in keys]
 
 
@@ -27,6 +28,7 @@ def job_date() -> Column:
 
 
 def failed() -> Column:
+    """Whether a job ended in an error. It is paid for all the same."""
     return F.isnotnull("error_reason").alias("failed")
 
 

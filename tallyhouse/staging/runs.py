@@ -36,8 +36,10 @@ def changed_no_row() -> Column:
 
 
 def duration_ms() -> Column:
+    """How long a run or a result took; null if it lacks a start or an end."""
     return millis_between(F.col("started_at"), F.col("ended_at")).alias("duration_ms")
 
 
 def run_date() -> Column:
+    """The day a run started, under which all its results are filed."""
     return F.to_date("started_at").alias("run_date")

@@ -5,6 +5,7 @@ from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.operators.calendar import RunCalendar, with_run_in_force
 from tallyhouse.operators.history import CLOSED_PARTITION, as_of, update_snapshot
+from tallyhouse.sources.table import DefinitionChanged
 from tests.support import frame, records
 
 NIGHT = {day: datetime(2025, 3, day, 2) for day in range(1, 7)}
@@ -49,6 +50,11 @@ def test_a_key_twice_in_one_extract_is_refused(history):
         apply(history, (NIGHT[3], 1, "Rome"), (NIGHT[3], 1, "Bern"))
 
 
+def test_a_new_column_needs_a_full_refresh(spark, history):
+    with pytest.raises(DefinitionChanged, match="town"):
+        update_snapshot(history, frame(spark, "night timestamp_ntz, id int, city string, town string"), ["id"], "night")
+
+
 def test_a_version_holds_from_its_start_up_to_its_end(history):
     versions = records(as_of(history.read(), [datetime(2025, 3, 1), NIGHT[1], NIGHT[2]]), "as_of", "id", "city")
     assert versions == [(NIGHT[1], 1, "Oslo"), (NIGHT[1], 2, None), (NIGHT[2], 1, "OSLO")]
