@@ -12,8 +12,9 @@ from tallyhouse.operators.merge import MergeSpec
 from tallyhouse.session import concurrently, union_all
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.scratch import checkpoint_observed
 from tallyhouse.sources.table import Layout
-from tallyhouse.staging.billing import LINE, line_totals, live_lines, received_before, received_since
+from tallyhouse.staging.billing import LINE, deciding_since, line_totals, live_lines, received_before, received_since
 
 INVOICE_STRATEGIES = {
     "table": Rebuild(),
@@ -44,7 +45,9 @@ def replace_partitions(
         build(received_before(changes, batch_from), None, None)
     batch = received_since(changes, batch_from)
     stored_in = dataset.read(name).join(batch.select(*LINE).distinct(), list(LINE), "left_semi")
-    build(changes, batch.select("booked_on").union(stored_in.select("booked_on")), batch_from)
+    days = batch.select("booked_on").union(stored_in.select("booked_on")).distinct()
+    days, seen = checkpoint_observed(days, earliest=F.min("booked_on"))
+    build(deciding_since(changes, seen["earliest"]), days, batch_from)
     return dataset.read(name).withColumn("replaced", F.col("batch_from").eqNullSafe(batch_from)).drop("batch_from")
 
 

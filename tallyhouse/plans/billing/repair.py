@@ -13,7 +13,7 @@ from tallyhouse.operators.changes import DELETE, INSERT, UPDATE, compare_rows
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.table import Layout
-from tallyhouse.staging.billing import LINE, line_totals, received_before
+from tallyhouse.staging.billing import LINE, deciding_since, line_totals, received_before
 
 FACT_KEY = ("booked_on", "account_id")
 LAST_BUILT_ON = date(2025, 3, 27)
@@ -46,9 +46,12 @@ def fact_self_repair(
         fact = line_totals(source, *FACT_KEY).withColumn("repaired_since", F.lit(repaired_since).cast("date"))
         materialize(dataset, model, fact, full_refresh)
 
-    if not full_refresh and not dataset.table(model.name).exists:
-        build(received_before(changes, last_built_on), None)
-    build(changes, None if full_refresh else since)
+    if full_refresh:
+        build(changes, None)
+    else:
+        if not dataset.table(model.name).exists:
+            build(received_before(changes, last_built_on), None)
+        build(deciding_since(changes, since), since)
     repaired = F.col("repaired_since").eqNullSafe(since)
     return dataset.read(model.name).select(*FACT_KEY, "lines", "amount_cents", repaired.alias("repaired"))
 

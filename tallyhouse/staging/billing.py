@@ -22,6 +22,16 @@ def received_since(changes: DataFrame, day: date) -> DataFrame:
     return changes.where(F.col("received_at") >= F.lit(day).cast("timestamp_ntz"))
 
 
+def deciding_since(changes: DataFrame, booked_since: date | None) -> DataFrame:
+    """Enough of the feed to tell which lines are booked on or after a day; nothing if there is no such day.
+
+    Only a change with a greater id can overrule one that is booked then. So all ids below the least of those can
+    be left out, which lets the scan skip the feed's older files.
+    """
+    least_id = changes.where(F.col("booked_on") >= booked_since).agg(F.min("change_id")).first()[0]
+    return changes.where(F.col("change_id") >= least_id)
+
+
 def live_lines(changes: DataFrame, *columns: str) -> DataFrame:
     """Each line as its newest change has it, unless that change deletes it."""
     versions = latest(changes.select(*LINE, "change_id", "is_deleted", *columns), LINE, ["change_id"])

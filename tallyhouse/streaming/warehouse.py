@@ -1,5 +1,7 @@
 """The billing fact and the account history, kept current from streams."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tallyhouse.operators.merge import MergeSpec
 from tallyhouse.operators.reconcile import replace_groups
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import stream_input
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.table import Layout, hash_layout
 from tallyhouse.staging.accounts import deliveries
 from tallyhouse.staging.billing import LINE
@@ -38,16 +41,22 @@ def stream_account_snapshot(spark: SparkSession, data_dir: str, warehouse: str |
 
 
 def update_segment_history(dataset: Dataset, segments: DataFrame) -> None:
-    """Store one batch of extract rows, then redo the history of the accounts that it touches.
+    """Store one batch of extract rows, then redo the history of its accounts from its earliest night on.
 
-    A late row can split a version at any delivery, so all deliveries are kept, and not just the versions.
+    A late row can split a version at any delivery, so all deliveries are kept. But for the nights before the
+    batch, the stored versions say all that is needed, and those deliveries are not read.
     """
-    by_account = hash_layout(dataset.spark, ["account_id"])
-    ledger = dataset.table("segment_deliveries", by_account)
-    batch, buckets = remember(ledger, latest(segments, ["account_id", "extracted_at"], ["row_id"]), ["row_id"])
-
+    ledger = dataset.table("segment_deliveries", Layout("_night", "to_date(extracted_at)"))
+    history = dataset.table("segment_history", hash_layout(dataset.spark, ["account_id"]))
+    batch, nights = remember(ledger, latest(segments, ["account_id", "extracted_at"], ["row_id"]), ["row_id"])
+
+    since = min(nights, default=str(date.max))
+    timeline = deliveries(ledger.read([night for night in ledger.writes if night >= since]), ["segment"])
+    if history.exists:
+        earlier = history.read().where(F.col("valid_from") < since)
+        timeline = timeline.union(earlier.select("account_id", "valid_from", "segment"))
     touched = batch.select("account_id").distinct()
-    timeline = deliveries(ledger.read(buckets), ["segment"]).join(touched, "account_id", "left_semi")
-    history = history_from_changes(timeline, ["account_id"], "extracted_at", "extracted_at", ["segment"])
-    versions = history.select("account_id", "valid_from", "valid_to", "is_current", "segment")
-    replace_groups(dataset.table("segment_history", by_account), versions, ["account_id", "valid_from"], touched)
+    timeline = checkpoint(timeline.join(touched, "account_id", "left_semi"))
+    versions = history_from_changes(timeline, ["account_id"], "extracted_at", "extracted_at", ["segment"])
+    columns = ["account_id", "valid_from", "valid_to", "is_current", "segment"]
+    replace_groups(history, versions.select(*columns), ["account_id", "valid_from"], touched)

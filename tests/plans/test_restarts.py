@@ -158,6 +158,14 @@ def test_a_stream_waits_for_input_and_takes_it_in_batches(spark, dataset, odd_ta
     assert dataset.table("live_lines").version == 4
 
 
+def test_a_late_night_corrects_the_streamed_history_around_it(spark, dataset, odd_tables, tmp_path):
+    job = streaming.stream_account_snapshot
+    first, late, last = instalments(odd_tables, in_order=True)
+    for part in (first, last, late, {}):
+        data_dir = write_inputs(tmp_path, **part)
+        assert_matches_sql(job(spark, data_dir, dataset.path), definition_sql(job), data_dir)
+
+
 def test_rows_without_a_key_are_quarantined_once(spark, dataset, odd_dir, odd_tables):
     for _ in range(2):
         JOBS["merge_collated_key"](spark, odd_dir, dataset.path)
