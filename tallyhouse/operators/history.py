@@ -122,12 +122,13 @@ def _carried_over(versions: DataFrame, deliveries: DataFrame, first_run: str | N
 def _version_changes(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join up each key's adjoining, equal deliveries into versions. A key has at most one per run."""
     state = row_state(F.col("row"), deliveries.schema["row"].dataType)
-    timeline = Window.partitionBy("key").orderBy("since")
+    key_columns = {f"_{key}": F.col("row")[key] for key in keys}
+    timeline = Window.partitionBy(*key_columns).orderBy("since")
     until_before = F.lag("until").over(timeline)
     continues = until_before.eqNullSafe(F.col("since")) & F.lag(state).over(timeline).eqNullSafe(state)
     twice = F.lag("since").over(timeline) == F.col("since")
     starts = F.when(twice, F.raise_error("an extract holds a key twice")).otherwise(~continues)
-    marked = deliveries.withColumn("key", F.struct(*[F.col("row")[key] for key in keys])).withColumns(
+    marked = deliveries.withColumns(key_columns).withColumns(
         {"starts": starts, "until_before": until_before, "is_last": F.lead("since").over(timeline).isNull()}
     )
     # A version ends where the delivery before the next version does, or else where the key's last delivery does.

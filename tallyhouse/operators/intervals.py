@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import total
 from tallyhouse.functions.times import epoch_micros
 from tallyhouse.operators.ordered import OrderedGroups, running_min, running_sum
+from tallyhouse.operators.skew import narrowed_to
 from tallyhouse.sources.scratch import checkpoint, checkpoint_observed
 
 # Cell lengths, in microseconds, are the powers of 2 ** GRID_BITS.
@@ -29,6 +30,8 @@ def enclosing_intervals(
     `best` is the least `rank` among those intervals. Both ends belong to an interval. A null key or
     time matches nothing.
     """
+    points = checkpoint(points)
+    intervals = narrowed_to(intervals, checkpoint(points.select(*keys).distinct()), keys)
     first, last = F.col("_first"), F.col("_last")
     bits = F.length(F.bin(last - first + 1)) - 1
     spans, seen = checkpoint_observed(
@@ -38,9 +41,10 @@ def enclosing_intervals(
         .select(*keys, first, last, rank.alias("_rank"), (bits - bits % GRID_BITS).alias("_grid")),
         grids=F.collect_set("_grid"),
     )
-    probes = _probes(checkpoint(points), keys, at, sorted(seen["grids"]) or [0])
+    probes = _probes(points, keys, at, sorted(seen["grids"]) or [0])
     events = _pieces(spans, keys).unionByName(probes, allowMissingColumns=True)
-    sweeps = OrderedGroups.of(events, [*keys, "_grid", "_cell", "_forward"], ["_position", "_is_point"])
+    # Spark sorts fastest when the first column is the one that varies most.
+    sweeps = OrderedGroups.of(events, ["_cell", "_grid", "_forward", *keys], ["_position", "_is_point"])
     swept = sweeps.with_columns(_count=running_sum(F.when(~F.col("_is_point"), 1)), _best=running_min(F.col("_rank")))
     return (
         swept.rows.where("_is_point")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.collation import case_insensitive_columns
-from tallyhouse.operators.skew import is_small
+from tallyhouse.operators.skew import is_small, narrowed_to
 from tallyhouse.sources.scratch import checkpoint_observed
 from tallyhouse.sources.table import Table, partition_names
 
@@ -27,6 +27,4 @@ def stored_candidates(table: Table, batch: DataFrame, keys: Sequence[str], same_
     wanted, seen = checkpoint_observed(
         batch.select(*keys, partition.alias("_partition")), partitions=partition_names(F.col("_partition"))
     )
-    if prunes:
-        stored = table.read(seen["partitions"])
-    return stored.join(F.broadcast(wanted), list(keys), "left_semi") if is_small(wanted) else stored
+    return narrowed_to(table.read(seen["partitions"]) if prunes else stored, wanted, keys)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.collation import case_insensitive_columns
-from tallyhouse.functions.compare import comparable, row_state
+from tallyhouse.functions.compare import comparable
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint
 
@@ -80,6 +80,14 @@ def skew_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only the rows with a `wanted` key if those are few enough to broadcast, and else all rows.
+
+    Ahead of a join on the same keys, this spares a shuffle the rows that would match nothing.
+    """
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if is_small(wanted) else rows
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than cores before heavy per-row work. Larger scans stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -90,12 +98,11 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 def _join_by_spelling(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Hashes heed case. So match the distinct spellings first, then join the rows on their exact spelling."""
-    spelling = row_state(F.struct(*keys), [left.schema[key] for key in keys])
-    spelled = checkpoint(left.withColumn("_spelling", spelling))
-    spellings = spelled.select("_spelling").distinct()
-    as_keys = {key: F.col("_spelling")[key].cast(left.schema[key].dataType) for key in keys}
-    partners = spellings.withColumns(as_keys).join(right, list(keys)).drop(*keys)
-    return skew_join(spelled, partners, ["_spelling"], how).drop("_spelling")
+    spellings = {f"_{key}": comparable(F.col(key), left.schema[key].dataType) for key in keys}
+    spelled = checkpoint(left.withColumns(spellings))
+    as_keys = {key: F.col(f"_{key}").cast(left.schema[key].dataType) for key in keys}
+    partners = spelled.select(*spellings).distinct().withColumns(as_keys).join(right, list(keys)).drop(*keys)
+    return skew_join(spelled, partners, list(spellings), how).drop(*spellings)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

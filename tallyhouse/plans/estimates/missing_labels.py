@@ -79,5 +79,5 @@ def _classify(training: DataFrame, jobs: DataFrame, kinds: list[str]) -> DataFra
     kind_number = F.array_position(F.lit(kinds), F.col("known_type")) - 1
     examples = training.groupBy("terms", kind_number.alias("label")).count()
     model = NaiveBayes(smoothing=0.01, weightCol="count").fit(with_features(examples))
-    scored = model.transform(with_features(jobs))
+    scored = model.setRawPredictionCol("").setProbabilityCol("").transform(with_features(jobs))
     return scored.withColumn("predicted_type", F.get(F.lit(kinds), F.col("prediction").cast("int")))
