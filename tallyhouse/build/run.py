@@ -133,6 +133,8 @@ class BuildRun:
                 result.status = "fail" if result.failures else "pass"
         except (PySparkException, Py4JJavaError, FileNotFoundError):
             log.error("test %s could not run: %s", check.name, result.message)
+        if result.failures:
+            log.warning("test %s found %d failures", check.name, result.failures)
         return result
 
     @contextmanager

@@ -22,6 +22,7 @@ from tallyhouse.plans.cost.spend import (
     label_coverage,
     model_total_cost,
     slot_usage_hourly,
+    weekly_cost_change,
 )
 from tallyhouse.plans.cost.waste import cost_anomalies, wasted_cost
 
@@ -49,4 +50,5 @@ __all__ = [
     "unread_tables",
     "unreported_job_cost",
     "wasted_cost",
+    "weekly_cost_change",
 ]

@@ -8,7 +8,7 @@ from tallyhouse.functions.times import MICROS_PER_HOUR, epoch_micros, from_epoch
 from tallyhouse.labels import LABELS
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, checkpoint_observed
 from tallyhouse.staging.jobs import each_job, job_date, label, labels, shown_labels
 from tallyhouse.staging.runs import each_result
 
@@ -111,6 +111,37 @@ def costliest_models_weekly(spark: SparkSession, data_dir: str, places: int = 20
     return top.join(week_totals, "week").select("week", "place", *model, "bytes_billed", share, "previous_bytes")
 
 
+def weekly_cost_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each project's cost differs from the week before, in four parts that add up to the difference.
+
+    `from_new` and `from_retired` are the tables, tests and hooks that ran in only one of the weeks. For the others,
+    `from_volume` prices their additional jobs at the earlier mean, and `from_size` is what remains.
+    """
+    week = F.col("week")
+    job_log = read_input(spark, data_dir, "job_log")
+    weekly, span = checkpoint_observed(
+        each_job(job_log, week_start(job_date()).alias("week"), *shown_labels(*PIECE), "bytes_billed")
+        .groupBy("week", *PIECE)
+        .agg(F.count("*").alias("jobs"), *totals("bytes_billed")),
+        first=F.min(week),
+        last=F.max(week),
+    )
+    earlier = weekly.withColumn("week", F.date_add(week, 7)).toDF("week", *PIECE, "previous_jobs", "previous_bytes")
+    added_jobs = F.col("jobs") - F.col("previous_jobs")
+    return (
+        weekly.join(earlier, ["week", *PIECE], "full")
+        .where((week > span["first"]) & (week <= span["last"]))
+        .groupBy("week", "project")
+        .agg(
+            *totals("bytes_billed", "previous_bytes"),
+            total("bytes_billed", F.isnull("previous_jobs")).alias("from_new"),
+            (-total("previous_bytes", F.isnull("jobs"))).alias("from_retired"),
+            total(added_jobs * F.expr("previous_bytes div previous_jobs")).alias("from_volume"),
+        )
+        .withColumn("from_size", F.expr("bytes_billed - previous_bytes - from_new - from_retired - from_volume"))
+    )
+
+
 def slot_usage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute load per clock hour and env, sharing each job's slot time out over the hours in which it ran."""
     timed = read_input(spark, data_dir, "job_log").where(

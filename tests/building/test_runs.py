@@ -38,12 +38,13 @@ def test_a_hook_has_labels_but_no_result(spark, dataset):
     assert results == [("model.shop.orders", "success", 3)]
 
 
-def test_a_failing_or_broken_test_stops_no_other(spark, dataset):
+def test_a_failing_or_broken_test_stops_no_other(spark, dataset, caplog):
     suite = [checks.not_null("broken", "absent"), checks.row_count_between("many", 5), checks.unique("once", "id")]
     with BuildRun(dataset, "shop") as run:
         run.test(spark.range(3), suite)
     results = records(dataset.read("meta_test_results"), "model_name", "status", "failures")
     assert results == [("broken", "error", None), ("many", "fail", 1), ("once", "pass", 0)]
+    assert "broken could not run" in caplog.text and "many found 1" in caplog.text
 
 
 def test_a_failed_run_is_logged_and_its_retry_is_not_logged_twice(spark, dataset):

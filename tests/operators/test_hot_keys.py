@@ -43,6 +43,11 @@ def test_a_salted_join_evens_out_its_tasks(spark, skewed):
     assert largest_share(joined, F.spark_partition_id()) < 0.2
 
 
+def test_rows_that_spark_cannot_hash_are_salted_too(spark, skewed):
+    labelled = skewed.withColumn("labels", F.create_map("id", "value"))
+    assert skew_join(labelled, spark.range(500).toDF("key"), ["key"], "left").count() == ROWS
+
+
 def test_spellings_of_a_hot_key_still_meet(spark, as_if_large):
     left = collate_columns(frame(spark, "key string", *zip(["a"] * 20 + ["A"] * 20 + ["b", None])), ["key"])
     right = collate_columns(frame(spark, "key string, n int", ("A", 1), ("a", 2)), ["key"])
@@ -66,6 +71,11 @@ def test_windows_over_chunks_equal_plain_windows(skewed):
     assert largest_share(ordered.chunked, F.col("_chunk")) < 0.1
 
 
+def test_groups_that_ignore_case_cannot_be_cut(spark):
+    with pytest.raises(ValueError, match="compare exactly"):
+        OrderedGroups.of(collate_columns(frame(spark, "key string, id int"), ["key"]), ["key"], ["id"])
+
+
 def test_rows_are_numbered_without_gaps(skewed):
     numbered = number_rows(skewed, ["key", "id"], "position")
     assert [row[-1] for row in records(numbered)] == list(range(1, ROWS + 1))
