@@ -74,14 +74,14 @@ def apply_changes(
         return WriteReport(inserted=count, rows_written=count).logged(table)
 
     with scratch.temporary():
-        images, seen = _changed_images(table, changes)
+        images, seen = _changed_images(table, changes, keys)
         losing = tuple(sorted(seen["losing"]))
         written = 0
         if losing or seen[INSERT]:
-            leaving = images.where("_leaves").select(F.struct(*keys).alias("_gone"))
-            same_key = [F.col(key).eqNullSafe(F.col("_gone")[key]) for key in keys]
+            same_key = [F.col(key).eqNullSafe(F.col("_leaving")[key]) for key in keys]
+            leaving = images.select("_leaving").where(F.isnotnull("_leaving"))
             staying = table.read(losing).join(leaving, same_key, "left_anti")
-            arriving = images.where(~F.col("_leaves")).drop("_leaves")
+            arriving = images.where(F.isnotnull("_arriving")).select("_arriving.*")
             written = table.append(staying.unionByName(arriving), marks, replacing=losing)
         else:
             table.set_marks(marks)
@@ -89,8 +89,8 @@ def apply_changes(
     return WriteReport(*counts, rows_written=written, partitions_replaced=losing).logged(table)
 
 
-def _changed_images(table: Table, changes: DataFrame) -> tuple[DataFrame, dict]:
-    """Store the rows that leave or enter the table, counting actions and partitions in the same pass."""
+def _changed_images(table: Table, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict]:
+    """Store the keys `_leaving` the table and the rows `_arriving`, counting actions and partitions on the way."""
     action, leaves = F.col("_action"), F.col("_leaves")
     images = (
         changes.select("action", F.posexplode(F.array("old", "new")).alias("side", "row"))
@@ -104,4 +104,8 @@ def _changed_images(table: Table, changes: DataFrame) -> tuple[DataFrame, dict]:
         *[F.count_if(leaves & (action == name)).alias(name) for name in (UPDATE, DELETE, UNCHANGED)],
         partition_names(table.layout.partition(), leaves & (action != UNCHANGED)).alias("losing"),
     )
-    return scratch.checkpoint(observed.where(action != UNCHANGED).drop("_action")), seen.get
+    changed = observed.where(action != UNCHANGED).select(
+        F.when(leaves, F.struct(*keys)).alias("_leaving"),
+        F.when(~leaves, F.struct(*changes.schema["new"].dataType.names)).alias("_arriving"),
+    )
+    return scratch.checkpoint(changed), seen.get

@@ -73,7 +73,7 @@ def merge_changes(
     incoming = _as_inserted(source, spec, run_at)
     row_type = incoming.schema["_row"].dataType
     steps = _pair_up(incoming, empty_frame(source.sparkSession, row_type) if target is None else target, spec.keys)
-    run, row, old = F.col("_run"), F.col("_row"), F.col("old")
+    run, row, old = F.col("_run"), F.col("_row"), F.col("_old")
     before = F.when(F.isnull("_earlier_run"), old).otherwise(F.col("_earlier_row")) if spec.run_column else old
     if spec.skip_unchanged:
         watched = _watched_fields(row_type, source, spec)
@@ -86,11 +86,11 @@ def merge_changes(
     )
     if spec.run_column:
         outcome = _sum_up_runs(outcome, spec.keys)
-    new = F.when(F.col("_written"), _with_lifetime_audit(row, spec)).otherwise(old)
+    written, new = F.col("_written"), F.col("_new")
     return (
-        outcome.withColumn("new", new)
+        outcome.withColumn("_new", F.when(written, _with_lifetime_audit(row, spec)).otherwise(old))
         .where(old.isNotNull() | row.isNotNull())
-        .select(action_of(old, F.col("new"), F.col("_written")).alias("action"), "old", "new")
+        .select(action_of(old, new, written).alias("action"), old.alias("old"), new.alias("new"))
     )
 
 
@@ -121,8 +121,8 @@ def _as_inserted(source: DataFrame, spec: MergeSpec, run_at: datetime | None) ->
 
 
 def _pair_up(incoming: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each incoming row its stored row as `old`, and the `_earlier_run` and `_earlier_row` of its key."""
-    stored = target.select(*keys, F.struct(*incoming.schema["_row"].dataType.names).alias("old"))
+    """Give each incoming row its stored row as `_old`, and the `_earlier_run` and `_earlier_row` of its key."""
+    stored = target.select(*keys, F.struct(*incoming.schema["_row"].dataType.names).alias("_old"))
     runs = Window.partitionBy(*keys).orderBy("_run")
     # This is a filter because the optimiser would drop a check in a column that nothing reads.
     key_is_clean = (
@@ -146,7 +146,7 @@ def _sum_up_runs(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("_rewrites", F.when(superseded, 0).otherwise(F.col("_rewrites")))
         .groupBy(*keys)
         .agg(
-            F.first("old").alias("old"),
+            F.first("_old").alias("_old"),
             F.max("_written").alias("_written"),
             F.max_by("_row", F.when(F.col("_written"), run)).alias("_row"),
             last_insert.alias("_inserted_in"),
@@ -157,7 +157,7 @@ def _sum_up_runs(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _with_lifetime_audit(row: Column, spec: MergeSpec) -> Column:
     """Correct the audit columns that depend on the row's past, unless it was inserted anew."""
-    old, inserted_in = F.col("old"), F.col("_inserted_in")
+    old, inserted_in = F.col("_old"), F.col("_inserted_in")
     if spec.created_column:
         row = row.withField(spec.created_column, F.coalesce(inserted_in, old[spec.created_column]))
     if spec.rewrites_column:

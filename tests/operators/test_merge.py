@@ -73,6 +73,34 @@ def test_senseless_settings_are_refused(spark, cities):
         merge_into(cities, frame(spark, COLUMNS), replace(AWARE, compare=["town"]))
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        "map('k', n)",
+        "parse_json(string(n))",
+        "array(named_struct('k', string(n) COLLATE UNICODE_CI))",
+        "cast(n AS decimal(30, 2))",
+        "binary(string(n))",
+    ],
+)
+def test_columns_of_any_type_and_in_any_order_are_merged(spark, dataset, value):
+    def merge(*rows, columns):
+        source = frame(spark, "id int, n int", *rows).selectExpr(*columns)
+        return merge_into(dataset.table("values"), source, MergeSpec(["id"], skip_unchanged=True))
+
+    merge((1, 1), (2, 2), columns=["id", f"{value} AS value"])
+    report = merge((1, 1), (2, 3), columns=[f"{value} AS value", "id"])
+    assert (report.unchanged, report.updated, dataset.read("values").count()) == (1, 1, 2)
+
+
+@pytest.mark.parametrize("name", ["id", "old", "new", "action", "row", "order id"])
+def test_a_table_may_hold_nothing_but_a_key_of_any_name(spark, dataset, name):
+    table = dataset.table("keys")
+    for size in (1, 3):
+        report = merge_into(table, spark.range(size).toDF(name), MergeSpec([name], skip_unchanged=True))
+    assert (report.inserted, report.unchanged) == (2, 1)
+
+
 def test_a_new_spelling_of_a_key_replaces_the_old_one(spark, dataset, any_size):
     table, spec = dataset.table("contacts", Layout.by_hash(["email"], 16)), MergeSpec(["email"], skip_unchanged=True)
     for emails in (["a@x", "b@x", "é@x"], ["A@X", "b@x", "e@x"]):
@@ -140,6 +168,7 @@ class TestChangeFeed:
         assert records(fact.read()) == [(1, self.MARCH)]
 
     def test_a_row_that_moves_leaves_its_old_partition(self, fact, any_size):
+        self.apply(fact, (0, 1, None, False))
         self.apply(fact, (1, 1, self.MARCH, False))
         self.apply(fact, (2, 1, self.APRIL, False))
         assert list(fact.writes) == ["2025-04-01"]
