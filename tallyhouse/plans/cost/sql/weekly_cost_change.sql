@@ -11,7 +11,8 @@ WITH pieces AS (
            sum(bytes_before)::BIGINT AS previous_bytes,
            coalesce(sum(bytes) FILTER (n_before = 0), 0)::BIGINT AS from_new,
            -coalesce(sum(bytes_before) FILTER (n = 0), 0)::BIGINT AS from_retired,
-           coalesce(sum((n - n_before) * (bytes_before // nullif(n_before, 0))) FILTER (n > 0), 0)::BIGINT AS from_volume
+           coalesce(sum((n - n_before) * (bytes_before // nullif(n_before, 0))) FILTER (n > 0), 0)::BIGINT
+               AS from_volume
     FROM pieces
     WHERE week > (SELECT min(job_date) FROM jobs) AND week <= (SELECT max(job_date) FROM jobs)
     GROUP BY ALL

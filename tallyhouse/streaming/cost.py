@@ -15,7 +15,7 @@ from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import stream_input
 from tallyhouse.sources.scratch import checkpoint
-from tallyhouse.sources.table import Layout, hash_layout
+from tallyhouse.sources.table import Layout
 from tallyhouse.staging.jobs import each_job, failed, job_date, label, shown_labels
 from tallyhouse.streaming.runner import catch_up, remember
 
@@ -59,7 +59,7 @@ def match_results(dataset: Dataset, arrivals: DataFrame) -> None:
     Matches are stored before they leave `waiting_results`, so a stop in between loses none.
     """
     is_result = F.isnotnull("run_id")
-    jobs = dataset.table("job_costs", hash_layout(dataset.spark, ["job_id"]))
+    jobs = dataset.table("job_costs")
     append_missing(jobs, each_job(arrivals.where(~is_result), *COSTS), ["job_id"])
 
     waiting = dataset.table("waiting_results")
@@ -69,9 +69,8 @@ def match_results(dataset: Dataset, arrivals: DataFrame) -> None:
     costs = stored_candidates(jobs, results, ["job_id"]).withColumn("matched", F.lit(True))
     paired = checkpoint(skew_join(results.distinct(), costs, ["job_id"], "left", like=results))
 
-    key = ["run_id", "node_id"]
     matches = paired.where("matched").select(*RESULT_COLUMNS, *COSTS)
-    append_missing(dataset.table("result_costs", hash_layout(dataset.spark, key)), matches, key)
+    append_missing(dataset.table("result_costs"), matches, ["run_id", "node_id"])
     waiting.overwrite(paired.where(F.isnull("matched")).select(*RESULT_COLUMNS))
 
 

@@ -1,7 +1,7 @@
 """Running a stream until it has caught up, and remembering what it has seen.
 
 No row may be dropped for being late, so no watermark could ever free Spark's own state store. What a
-job must remember is kept in a partitioned table instead, of which a batch reads only its own part.
+job must remember is kept in a narrow table instead, partitioned by day where its rows have one.
 """
 
 from collections.abc import Callable, Sequence
