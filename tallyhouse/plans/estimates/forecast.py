@@ -1,6 +1,6 @@
 """Each project's cost trend, carried forward."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
@@ -19,19 +19,20 @@ def learn_cost_forecast(spark: SparkSession, data_dir: str, horizon_days: int =
     days = (last_day - first_day).days + 1 if first_day else 1
     end = F.lit(last_day).cast("date")
 
-    # Twice a day's distance from the middle of the history is a whole number, which keeps the sums exact.
-    twice_offset = 2 * F.datediff("job_date", end) + (days - 1)
+    def twice_offset(day: str) -> Column:
+        """Twice a day's distance from the middle of the history. It is whole, so all is exact up to one division."""
+        return 2 * F.datediff(day, end) + (days - 1)
+
     cost = F.col("bytes_billed").cast("decimal(19, 0)")
-    squared_offsets = days * (days**2 - 1) / 12
-    slope = total(cost * twice_offset).cast("double") / (2 * squared_offsets) if days > 1 else F.lit(0.0)
-    lines = (
+    sums = (
         each_job(job_log, label("project"), job_date(), "bytes_billed")
         .where(F.isnotnull("project"))
         .groupBy("project")
-        .agg((total(cost).cast("double") / days).alias("mean"), slope.alias("slope"))
+        .agg(total(cost).alias("level"), total(cost * twice_offset("job_date")).alias("tilt"))
     )
-    ahead = F.col("ahead")
-    forecast = F.greatest(F.col("mean") + F.col("slope") * (ahead + (days - 1) / 2), F.lit(0.0))
-    return lines.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))).select(
-        "project", F.date_add(end, ahead).alias("forecast_date"), forecast.alias("forecast_bytes")
+    spread = max(days**2 - 1, 1)
+    line = (F.col("level") * spread + F.col("tilt") * 3 * twice_offset("forecast_date")).cast("double")
+    dates = F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days))
+    return sums.withColumn("forecast_date", F.explode(dates)).select(
+        "project", "forecast_date", F.greatest(line / (days * spread), F.lit(0.0)).alias("forecast_bytes")
     )

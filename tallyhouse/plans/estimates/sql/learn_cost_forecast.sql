@@ -1,17 +1,18 @@
-WITH span AS (
-    SELECT max(job_date) AS last_day, max(job_date) - min(job_date) AS reach FROM jobs
-), grid AS (
-    SELECT project, unnest(generate_series(-(SELECT reach FROM span), 0)) AS day
+WITH history AS (
+    SELECT min(job_date) AS first_day, max(job_date) AS last_day FROM jobs
+), days AS (
+    SELECT project, unnest(generate_series((SELECT first_day - last_day FROM history), 0)) AS x
     FROM (SELECT DISTINCT project FROM jobs WHERE project IS NOT NULL)
-), history AS (
-    SELECT project, day, coalesce(sum(bytes_billed), 0) AS value
-    FROM grid LEFT JOIN (SELECT *, job_date - (SELECT last_day FROM span) AS day FROM jobs) USING (project, day)
+), series AS (
+    SELECT project, x, coalesce(sum(bytes_billed), 0) AS y
+    FROM days LEFT JOIN (SELECT *, job_date - (SELECT last_day FROM history) AS x FROM jobs) USING (project, x)
     GROUP BY ALL
-), fitted AS (
-    SELECT project, avg(value) AS mean_value, avg(day) AS mean_day,
-           CASE WHEN count(*) > 1 THEN regr_slope(value, day) ELSE 0 END AS slope, unnest(range(1, 8)) AS ahead
-    FROM history GROUP BY project
+), sums AS (
+    SELECT project, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(x * y) AS sxy
+    FROM series GROUP BY project
 )
-SELECT project, (SELECT last_day FROM span) + ahead::INT AS forecast_date,
-       greatest(mean_value + slope * (ahead - mean_day), 0) AS forecast_bytes
-FROM fitted
+SELECT project, (SELECT last_day FROM history) + ahead::INT AS forecast_date,
+       greatest(CASE WHEN n = 1 THEN sy
+                     ELSE (sy * sxx - sx * sxy + ahead * (n * sxy - sx * sy)) / (n * sxx - sx * sx)
+                END, 0)::DOUBLE AS forecast_bytes
+FROM (SELECT *, unnest(range(1, 8)) AS ahead FROM sums)

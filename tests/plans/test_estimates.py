@@ -12,7 +12,7 @@ import pytest
 
 from tallyhouse.plans import estimates
 from tallyhouse.plans.estimates.missing_labels import RESOURCE_TYPES
-from tests.support import database, records
+from tests.support import database, records, write_inputs
 
 TRAINING_END = datetime(2025, 3, 24)
 
@@ -107,6 +107,21 @@ def test_change_rates_of_many_accounts_hold_also_where_nights_share_few(spark, t
     assert rates != exact
 
 
+@pytest.mark.parametrize(
+    ("daily_bytes", "forecast"),
+    [([5], [5, 5]), ([1, 3, 5], [7, 9]), ([10**15 + 1, 0, 10**15 + 1, 0], [0, 0])],
+    ids=["one day", "rising", "reaching zero"],
+)
+def test_forecasts_are_exact(spark, tmp_path, daily_bytes, forecast):
+    labels = [{"key": "project", "value": "shop"}]
+    jobs = [
+        {"job_id": day, "created_at": datetime(2025, 3, day), "labels": labels, "bytes_billed": billed}
+        for day, billed in enumerate(daily_bytes, 1)
+    ]
+    rows = records(estimates.learn_cost_forecast(spark, write_inputs(tmp_path, job_log=jobs), horizon_days=2))
+    assert [row[-1] for row in rows] == forecast
+
+
 def test_slot_cost_halves_the_error_of_guessing_the_mean(spark, sample_dir, dataset):
     measured = [job for job in jobs_in(sample_dir) if None not in (job["slot_ms"], job["bytes_processed"])]
     guess = fmean(math.log1p(job["slot_ms"]) for job in measured if job["created_at"] < TRAINING_END)
