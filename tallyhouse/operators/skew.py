@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.collation import case_insensitive_columns
 from tallyhouse.functions.compare import comparable
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import shuffle_partitions, unused_name
 from tallyhouse.sources.scratch import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyMinRows"
@@ -71,13 +71,13 @@ def skew_join(
         return left.join(right, list(keys), how)
 
     tasks = shuffle_partitions(left.sparkSession)
-    crowded = is_hot(keys, hot)
+    crowded, salt = is_hot(keys, hot), unused_name(left, *right.columns)
     row_hash = F.hash(*[comparable(F.col(field.name), field.dataType) for field in left.schema])
-    dealt = left.withColumn("_salt", F.when(crowded, F.pmod(row_hash, F.lit(tasks))).otherwise(0))
+    dealt = left.withColumn(salt, F.when(crowded, F.pmod(row_hash, F.lit(tasks))).otherwise(0))
     # Equal values of different types hash differently.
     right = right.withColumns({key: F.col(key).try_cast(left.schema[key].dataType) for key in keys})
-    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(crowded, tasks - 1).otherwise(0))))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    repeated = right.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(crowded, tasks - 1).otherwise(0))))
+    return dealt.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

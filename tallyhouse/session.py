@@ -1,8 +1,11 @@
 """Creating a Spark session, and small helpers that need one."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -25,6 +28,10 @@ SETTINGS = {
 
 MAX_CONCURRENT_STEPS = 8
 
+_switching = Lock()
+_switch_users: Counter[tuple[SparkSession, str]] = Counter()
+_switched_from: dict[tuple[SparkSession, str], str] = {}
+
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on `cores` local threads or, without `cores`, wherever spark-submit points."""
@@ -34,6 +41,24 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Hold a boolean setting true inside the block. It gets its old value back when the last such block ends."""
+    key = spark, setting
+    with _switching:
+        _switched_from.setdefault(key, spark.conf.get(setting))
+        _switch_users[key] += 1
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        with _switching:
+            _switch_users[key] -= 1
+            if not _switch_users[key]:
+                del _switch_users[key]
+                spark.conf.set(setting, _switched_from.pop(key))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -54,6 +79,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def unused_name(rows: DataFrame, *taken: str) -> str:
+    """A name for a working column that is neither a column of `rows` nor otherwise `taken`."""
+    return "_" * (1 + max(map(len, [*rows.columns, *taken]), default=0))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimiser drops from joins and unions."""
     return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
