@@ -31,9 +31,13 @@ SAMPLE_BYTES = 16 << 20
 # What a sampled text counts for at least, which bounds their number too.
 SAMPLE_ROW_BYTES = 256
 FOLDS = 4
-DISCOUNT = 0.9
+# What modified Kneser-Ney takes off a count of 0, 1, 2 and more. High values keep chance from looking like evidence.
+DISCOUNTS = np.array([0, 0.95, 1.7, 2.2])
 TELLING_WORDS = 3
 RIDGE = 1.0
+NEWTON_STEPS = 100
+# The share of texts taken to be labelled against what they show, as when the offending part was cut off.
+LABEL_NOISE = 0.005
 
 # An n-gram is its bytes, the latest lowest, in one 64-bit integer. No byte is 0, so its size tells its order.
 ORDER = 8
@@ -90,12 +94,32 @@ class LikelihoodRatios:
         return np.column_stack(columns)
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """A logistic curve from evidence to a probability, on which a higher ratio never makes a text less toxic."""
+
+    intercept: float
+    weights: np.ndarray
+
+    @classmethod
+    def fit(cls, evidence: np.ndarray, toxic: np.ndarray, sampled_shares: list[float]) -> "Calibration":
+        """Fit the curve, leaving out ratios that would count negatively, and undo the sampling of the classes."""
+        centred = evidence - evidence.mean(axis=0)
+        while (curve := _regress(centred, toxic))[2:].min() < 0:
+            centred[:, 1 + curve[2:].argmin()] = 0
+        sampling = np.log(sampled_shares[0] / sampled_shares[1])
+        return cls(curve[0] + sampling - evidence.mean(axis=0) @ curve[1:], curve[1:])
+
+    def probabilities(self, evidence: np.ndarray) -> np.ndarray:
+        return _logistic(self.intercept + evidence @ self.weights)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two models' ratios, and the intercept and weights of the curve; no curve if a class had no example."""
+    """The two models' ratios, and their calibration, which is missing if a class had no example."""
 
     ratios: LikelihoodRatios
-    curve: np.ndarray | None
+    calibration: Calibration | None
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> "ToxicityModel":
@@ -114,8 +138,8 @@ class ToxicityModel:
                 for fold in range(FOLDS)
             ]
         evidence, toxic = map(np.concatenate, zip(*held_out))
-        curve = _fit_curve(evidence, toxic, shares) if 0 < toxic.sum() < len(toxic) else None
-        return cls(LikelihoodRatios.of(ngrams, *totals), curve)
+        calibration = Calibration.fit(evidence, toxic, shares) if 0 < toxic.sum() < len(toxic) else None
+        return cls(LikelihoodRatios.of(ngrams, *totals), calibration)
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
         """Add the probability that each `text` is toxic, in place of a column of that name.
@@ -133,10 +157,10 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The scores of one batch."""
-        if self.curve is None:
+        if self.calibration is None:
             return np.zeros(len(texts))
         evidence = self.ratios.evidence(texts)
-        return np.where(evidence[:, 0] > 0, _logistic(self.curve[0] + evidence @ self.curve[1:]), 0)
+        return np.where(evidence[:, 0] > 0, self.calibration.probabilities(evidence), 0)
 
 
 def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -152,9 +176,9 @@ def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _interpolate(context: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each n-gram's probability by absolute discounting, and the weight that each context gives the lower order."""
-    totals, kinds = np.bincount(context, counts), np.bincount(context, counts > 0)
-    weights = np.where(totals > 0, DISCOUNT * kinds / np.maximum(totals, 1), 1)
-    return np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)[context] + weights[context] * lower, weights
+    totals, freed = np.bincount(context, counts), DISCOUNTS.take(counts, mode="clip")
+    weights = np.where(totals > 0, np.bincount(context, freed) / np.maximum(totals, 1), 1)
+    return (counts - freed) / np.maximum(totals, 1)[context] + weights[context] * lower, weights
 
 
 def _shared_probabilities(ngrams: np.ndarray) -> np.ndarray:
@@ -240,17 +264,21 @@ def _evidence_lists(ratios: Broadcast, texts: pa.Array) -> Columns:
     return {"evidence": list(ratios.value.evidence(texts))}
 
 
-def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, sampled_shares: list[float]) -> np.ndarray:
-    """Ridge logistic regression by Newton's method; the intercept is then set right for the classes' sampling."""
-    inputs = np.column_stack([np.ones(len(evidence)), evidence - evidence.mean(axis=0)])
-    penalty = np.diag([1e-6, *[RIDGE] * evidence.shape[1]])
-    curve = np.zeros(inputs.shape[1])
-    for _ in range(100):
+def _regress(inputs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The intercept and weights of a ridge logistic regression, by Newton's method.
+
+    Each step fits the chance that a text is toxic given both the curve so far and its noisy label (an EM step), so a
+    few labels that nothing in the text explains cannot flatten the curve.
+    """
+    inputs = np.column_stack([np.ones(len(inputs)), inputs])
+    penalty = np.diag([1e-6, *[RIDGE] * (inputs.shape[1] - 1)])
+    if_toxic, curve = np.where(toxic, 1 - LABEL_NOISE, LABEL_NOISE), np.zeros(inputs.shape[1])
+    for _ in range(NEWTON_STEPS):
         fitted = _logistic(inputs @ curve)
+        believed = fitted * if_toxic / (fitted * if_toxic + (1 - fitted) * (1 - if_toxic))
         curvature = (inputs.T * (fitted * (1 - fitted))) @ inputs + penalty
-        step = np.linalg.solve(curvature, inputs.T @ (toxic - fitted) - penalty @ curve)
+        step = np.linalg.solve(curvature, inputs.T @ (believed - fitted) - penalty @ curve)
         curve += step / max(1, np.abs(step).max())
-    curve[0] += np.log(sampled_shares[0] / sampled_shares[1]) - evidence.mean(axis=0) @ curve[1:]
     return curve
 
 

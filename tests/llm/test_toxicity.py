@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import jobs, toxicity
-from tallyhouse.llm.toxicity import DISCOUNT, ORDER, LikelihoodRatios, ToxicityModel
+from tallyhouse.llm.toxicity import DISCOUNTS, ORDER, LikelihoodRatios, ToxicityModel
 from tests.llm.support import CLASHING_COLUMNS, documents, odd_rows, prose, read_rows
 from tests.support import assert_same_rows, frame, records
 
@@ -38,7 +38,8 @@ def test_ratios_are_those_of_two_normalised_kneser_ney_models():
         followers = [count for other, count in counts.items() if other[:-1] == ngram[:-1]]
         if not followers:
             return lower
-        return (max(counts[ngram] - DISCOUNT, 0) + DISCOUNT * len(followers) * lower) / sum(followers)
+        own, *freed = (DISCOUNTS[min(count, 3)] for count in [counts[ngram], *followers])
+        return (counts[ngram] - own + sum(freed) * lower) / sum(followers)
 
     seen = {*ordinary, *toxic}
     assert sum(probability(toxic, seen, b" gru" + bytes([value])) for value in range(256)) == pytest.approx(1)
