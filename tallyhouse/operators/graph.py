@@ -11,25 +11,29 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import hot_keys, is_small, skew_join
+from tallyhouse.operators.skew import fits_broadcast, hot_keys, measured_bytes, skew_join
 from tallyhouse.session import union_all
-from tallyhouse.sources.scratch import checkpoint_observed
+from tallyhouse.sources.scratch import checkpoint, checkpoint_observed
 
 HOPS_PER_PASS = 4
 
 
 class Hop:
-    """Moves a frontier from `node` to `next_node`. The links of hubs are found once and spread over all tasks."""
+    """Moves a frontier from `node` to `next_node` along links, which it stores and measures.
+
+    Few links are broadcast. Otherwise the links of hubs, and the frontier at nodes where it is crowded, are spread
+    over all tasks.
+    """
 
     def __init__(self, links: DataFrame, keys: Sequence[str]):
-        self.keys = keys
-        links = without_nulls(links)
-        small = is_small(links)
-        self.links = F.broadcast(links) if small else links
-        self.hubs = [] if small else hot_keys(links, keys)
-
-    def __call__(self, frontier: DataFrame) -> DataFrame:
-        moved = skew_join(self.links, frontier, self.keys, hot=self.hubs)
+        links, seen = checkpoint_observed(without_nulls(links), size=measured_bytes(links.columns))
+        self.keys, self.is_empty = keys, not seen["size"]
+        self.is_broadcast = fits_broadcast(links.sparkSession, seen["size"])
+        self.links = F.broadcast(without_nulls(links)) if self.is_broadcast else without_nulls(links)
+        self.hubs = [] if self.is_broadcast else hot_keys(links, keys)
+
+    def __call__(self, frontier: DataFrame, crowded: Sequence[int] = ()) -> DataFrame:
+        moved = skew_join(self.links, frontier, self.keys, hot=self.hubs, hot_right=crowded)
         return moved.drop("node").withColumnRenamed("next_node", "node")
 
 
@@ -72,22 +76,24 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
 
     `links` lead from `node` to `next_node`. `starts` has `node` and columns that name the start. Any
     further column of the links, such as a run, must be among those and confines the walk. Null leads nowhere.
+
+    Each pass stores only the pairs that are new. Over broadcast links it takes several hops; over shuffled ones
+    just one, so that the frontier can be measured for crowds before each.
     """
-    links, seen = checkpoint_observed(links, links=F.count("*"))
-    reached = starts.withColumn("distance", F.lit(0))
-    if not seen["links"]:
-        return reached.distinct()
+    pair = starts.columns
     hop = Hop(links, [name for name in links.columns if name != "next_node"])
-    frontier, distance = starts.distinct(), 0
-    while True:
-        layers, frontier = [reached], without_nulls(frontier)
-        for _ in range(HOPS_PER_PASS):
-            frontier, distance = hop(frontier).select(*starts.columns).distinct(), distance + 1
+    frontier = checkpoint(starts.distinct())
+    reached, distance = [frontier.withColumn("distance", F.lit(0))], 0
+    while not hop.is_empty:
+        crowded = [] if hop.is_broadcast else hot_keys(frontier, hop.keys)
+        layers, frontier = [], without_nulls(frontier)
+        for _ in range(HOPS_PER_PASS if hop.is_broadcast else 1):
+            frontier, distance = hop(frontier, crowded).select(*pair).distinct(), distance + 1
             layers.append(frontier.withColumn("distance", F.lit(distance)))
-        reached, seen = checkpoint_observed(
-            union_all(layers).groupBy(*starts.columns).agg(F.min("distance").alias("distance")),
-            farthest=F.max("distance"),
-        )
+        nearest = union_all(layers).groupBy(*pair).agg(F.min("distance").alias("distance"))
+        new, seen = checkpoint_observed(nearest.join(union_all(reached), pair, "left_anti"), farthest=F.max("distance"))
+        reached.append(new)
         if seen["farthest"] != distance:
-            return reached
-        frontier = reached.where(F.col("distance") == distance).drop("distance")
+            break
+        frontier = new.where(F.col("distance") == distance).drop("distance")
+    return union_all(reached)

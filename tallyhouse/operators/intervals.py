@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import total
 from tallyhouse.functions.times import epoch_micros
 from tallyhouse.operators.ordered import OrderedGroups, running_min, running_sum
-from tallyhouse.operators.skew import narrowed_to
+from tallyhouse.operators.skew import KeySet
 from tallyhouse.sources.scratch import checkpoint, checkpoint_observed
 
 # Cell lengths, in microseconds, are the powers of 2 ** GRID_BITS.
@@ -31,7 +31,7 @@ def enclosing_intervals(
     time matches nothing.
     """
     points = checkpoint(points)
-    intervals = narrowed_to(intervals, checkpoint(points.select(*keys).distinct()), keys)
+    intervals = KeySet.of(points, keys).narrow(intervals)
     first, last = F.col("_first"), F.col("_last")
     bits = F.length(F.bin(last - first + 1)) - 1
     spans, seen = checkpoint_observed(

@@ -5,23 +5,69 @@ de-duplicated or aggregated side does not. So hot keys are found by counting, an
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.collation import case_insensitive_columns
 from tallyhouse.functions.compare import comparable
+from tallyhouse.functions.measures import total
 from tallyhouse.session import shuffle_partitions, unused_name
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, checkpoint_observed
 
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyMinRows"
 HOT_KEY_ROWS = 20_000
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the size of the rows is within the session's threshold for broadcasting."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether Spark takes the rows to be within its threshold for broadcasting. That is a guess, and forces nothing."""
+    return fits_broadcast(rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether so many bytes are within the session's threshold for broadcasting."""
+    return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def measured_bytes(columns: Sequence[str]) -> Column:
+    """An aggregate: about what some columns take in memory, however well their files compress."""
+    return total(F.octet_length(F.concat_ws("", *[F.col(name).cast("string") for name in columns])) + 8 * len(columns))
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """Distinct keys, stored and measured, by which a large table can be thinned out before a join."""
+
+    rows: DataFrame
+    size: int
+    in_range: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "KeySet":
+        is_number = isinstance(rows.schema[keys[0]].dataType, IntegralType)
+        leading = F.col(keys[0]) if is_number else F.lit(0)
+        distinct, seen = checkpoint_observed(
+            rows.select(*keys).distinct(), size=measured_bytes(keys), least=F.min(leading), most=F.max(leading)
+        )
+        return cls(distinct, seen["size"], leading.between(seen["least"], seen["most"]))
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys, and perhaps others.
+
+        A scan skips what lies outside the keys' range, and keys that are few enough are broadcast as a filter.
+        """
+        rows = rows.where(self.in_range)
+        if not fits_broadcast(rows.sparkSession, self.size):
+            return rows
+        return rows.join(F.broadcast(self.rows), self.rows.columns, "left_semi").select(*rows.columns)
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that have one of the keys."""
+        if fits_broadcast(rows.sparkSession, self.size):
+            return self.narrow(rows)
+        return skew_join(self.narrow(rows), self.rows, self.rows.columns, "left_semi").select(*rows.columns)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -38,7 +84,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [group.key for group in largest if group.key is not None and group.size > too_many]
 
 
-def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
+def is_hot(keys: Sequence[Column | str], hot: Sequence[int]) -> Column:
     """Whether a row has one of the keys that `hot_keys` found."""
     return _key_hash(keys).isin(list(hot))
 
@@ -51,41 +97,40 @@ def skew_join(
     *,
     like: DataFrame | None = None,
     hot: Sequence[int] | None = None,
+    hot_right: Sequence[int] = (),
 ) -> DataFrame:
     """An equi-join in which a key, or null, may hold any share of the left rows.
 
-    A small right side is left to Spark to broadcast. Otherwise the left rows of each hot key are dealt
-    out over all tasks, and only that key's right rows are repeated for each. The salt is a hash of the
-    row, so a retried task deals its rows the same way.
+    A small right side is left to Spark to broadcast. Otherwise the left rows of each hot key are dealt out over all
+    tasks, and only that key's right rows are repeated for each. Keys in `hot_right` get the same the other way round.
+    Keys must be of the same type on both sides, or integers on both.
 
     Counting the keys takes a pass over the left side. `like` names rows with the same keys that are
     cheaper to read, such as those before de-duplication; loops pass `hot` so as to count only once.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in (("inner", "left") if hot_right else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"a {how} join cannot be salted")
-    if hot is None and not is_small(right):
-        if case_insensitive_columns(left.schema).intersection(keys):
-            return _join_by_spelling(left, right, keys, how)
-        hot = hot_keys(left if like is None else like, keys)
-    if not hot:
-        return left.join(right, list(keys), how)
-
-    tasks = shuffle_partitions(left.sparkSession)
-    crowded, salt = is_hot(keys, hot), unused_name(left, *right.columns)
-    row_hash = F.hash(*[comparable(F.col(field.name), field.dataType) for field in left.schema])
-    dealt = left.withColumn(salt, F.when(crowded, F.pmod(row_hash, F.lit(tasks))).otherwise(0))
-    # Equal values of different types hash differently.
-    right = right.withColumns({key: F.col(key).try_cast(left.schema[key].dataType) for key in keys})
-    repeated = right.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(crowded, tasks - 1).otherwise(0))))
-    return dealt.join(repeated, [*keys, salt], how).drop(salt)
-
-
-def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Only the rows with a `wanted` key if those are few enough to broadcast, and else all rows.
-
-    Ahead of a join on the same keys, this spares a shuffle the rows that would match nothing.
-    """
-    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if is_small(wanted) else rows
+    for key in keys:
+        types = left.schema[key].dataType, right.schema[key].dataType
+        if len({own.simpleString() for own in types}) > 1 and not all(isinstance(own, IntegralType) for own in types):
+            raise ValueError(f"the key {key} is {types[0].simpleString()} on one side only")
+    if hot is None and case_insensitive_columns(left.schema).intersection(keys):
+        return _join_by_spelling(left, right, keys, how, like)
+    if hot is None:
+        hot = [] if is_small(right) else hot_keys(left if like is None else like, keys)
+
+    salts = []
+    if hot:
+        salts.append(unused_name(left, *right.columns))
+        left, right = _salted(left, right, keys, hot, salts[-1])
+    if not (hot_right := sorted(set(hot_right) - set(hot))):
+        return left.join(right, [*keys, *salts], how).drop(*salts)
+    salts.append(unused_name(left, *right.columns))
+    matched = unused_name(left, *salts)
+    is_repeated = is_hot(_typed_like(right, keys), hot_right) & ~_any_null(keys)
+    right, left = _salted(right.withColumn(matched, F.lit(True)), left, keys, hot_right, salts[-1])
+    # A repeated left row has partners, so those of its copies that met none are not results.
+    return left.join(right, [*keys, *salts], how).where(F.col(matched) | ~is_repeated).drop(*salts, matched)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -96,14 +141,46 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if few_splits and len(rows.inputFiles()) < cores else rows
 
 
-def _join_by_spelling(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Hashes heed case. So match the distinct spellings first, then join the rows on their exact spelling."""
+def _salted(
+    crowded: DataFrame, other: DataFrame, keys: Sequence[str], hot: Sequence[int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal out one side's rows of the hot keys, and repeat the other's.
+
+    The salt is a hash of the row and of the task that holds it, so even exact copies are spread, and a task that
+    runs again deals its rows the same way.
+    """
+    tasks = shuffle_partitions(crowded.sparkSession)
+    row = [comparable(F.col(f"`{field.name}`"), field.dataType) for field in crowded.schema]
+    lane = F.when(is_hot(keys, hot), F.pmod(F.hash(F.spark_partition_id(), *row), F.lit(tasks))).otherwise(0)
+    last_lane = F.when(is_hot(_typed_like(crowded, keys), hot) & ~_any_null(keys), tasks - 1).otherwise(0)
+    return crowded.withColumn(salt, lane), other.withColumn(salt, F.explode(F.sequence(F.lit(0), last_lane)))
+
+
+def _join_by_spelling(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, like: DataFrame | None
+) -> DataFrame:
+    """Compare by collation once for each distinct spelling; the rows then join on plain bytes, which can be salted."""
     spellings = {f"_{key}": comparable(F.col(key), left.schema[key].dataType) for key in keys}
-    spelled = checkpoint(left.withColumns(spellings))
+    spelled = (left if like is None else like).withColumns(spellings)
     as_keys = {key: F.col(f"_{key}").cast(left.schema[key].dataType) for key in keys}
-    partners = spelled.select(*spellings).distinct().withColumns(as_keys).join(right, list(keys)).drop(*keys)
-    return skew_join(spelled, partners, list(spellings), how).drop(*spellings)
+    distinct = spelled.select(*spellings).distinct()
+    if not is_small(right):
+        # With both sides stored, Spark itself splits a key that many right rows share.
+        distinct, right = checkpoint(distinct), checkpoint(right)
+    partners = checkpoint(right.join(distinct.withColumns(as_keys), list(keys)).drop(*keys))
+    shared = [] if is_small(partners) or how not in ("inner", "left") else hot_keys(partners, list(spellings))
+    joined = skew_join(left.withColumns(spellings), partners, list(spellings), how, like=spelled, hot_right=shared)
+    return joined.select(*keys, *joined.drop(*keys, *spellings).columns)
+
+
+def _typed_like(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Equal integers of different widths hash differently."""
+    return [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+
+
+def _any_null(keys: Sequence[str]) -> Column:
+    return F.greatest(F.lit(False), *[F.isnull(key) for key in keys])
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
+def _key_hash(keys: Sequence[Column | str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")

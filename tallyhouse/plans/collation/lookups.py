@@ -39,13 +39,14 @@ def upper_filter(spark: SparkSession, data_dir: str, cities: Sequence[str] = CIT
 
 def ci_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live invoice line with every account whose email is its payer's in any case; unmatched lines stay."""
-    lines = live_lines(read_input(spark, data_dir, "billing_changes"), "payer_email")
+    changes, address = read_input(spark, data_dir, "billing_changes"), ignoring_case(F.col("payer_email"))
     accounts = current_accounts(read_input(spark, data_dir, "crm_accounts"), ["email"])
     matched = skew_join(
-        lines.withColumn("address", ignoring_case(F.col("payer_email"))),
+        live_lines(changes, "payer_email").withColumn("address", address),
         accounts.select("account_id", "email", ignoring_case(F.col("email")).alias("address")),
         ["address"],
         "left",
+        like=changes.select(address.alias("address")),
     )
     return matched.select(*LINE, F.col("account_id").alias("matched_account_id"), "payer_email", "email")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.collation import collate_columns
 from tallyhouse.operators.latest import latest
 from tallyhouse.operators.ordered import OrderedGroups, next_row, number_rows, previous_row, running_min, running_sum
-from tallyhouse.operators.skew import hot_keys, skew_join
+from tallyhouse.operators.skew import KeySet, hot_keys, skew_join
 from tests.support import assert_same_rows, frame, physical_plan, records, settings
 
 ROWS = 3000
@@ -54,6 +54,30 @@ def test_spellings_of_a_hot_key_still_meet(spark, as_if_large):
     assert_same_rows(skew_join(left, right, ["key"], "left").collect(), left.join(right, "key", "left").collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_hot_on_the_right_is_spread_too(spark, skewed, how):
+    left = frame(spark, "key int", (0,), (2,), (None,), (777,))
+    joined = skew_join(left, skewed, ["key"], how, hot=[], hot_right=hot_keys(skewed, ["key"]))
+    assert_same_rows(joined.collect(), left.join(skewed, "key", how).collect())
+    assert largest_share(joined, F.spark_partition_id()) < 0.15
+
+
+def test_exact_copies_of_a_row_are_spread(spark, skewed):
+    copies = spark.range(ROWS, numPartitions=32).select((F.col("id") * 0).alias("key"))
+    assert largest_share(skew_join(copies, spark.range(500).toDF("key"), ["key"]), F.spark_partition_id()) < 0.4
+
+
+def test_keys_of_unlike_types_are_refused_at_any_size(spark, any_size):
+    with pytest.raises(ValueError, match="one side only"):
+        skew_join(frame(spark, "key int", (1,), (1,)), frame(spark, "key double", (1.5,)), ["key"])
+
+
+def test_only_few_distinct_keys_are_broadcast_however_well_they_compress(spark):
+    assert KeySet.of(spark.range(5_000_000).select((F.col("id") * 0).alias("id")), ["id"]).rows.count() == 1
+    long_keys = spark.range(3000).select(F.lpad(F.col("id").cast("string"), 5000, "0").alias("key"))
+    assert "hint" not in str(KeySet.of(long_keys, ["key"]).narrow(long_keys)._jdf.queryExecution().analyzed()).lower()
+
+
 def test_a_full_join_cannot_be_salted(skewed):
     with pytest.raises(ValueError, match="full join"):
         skew_join(skewed, skewed, ["key"], "full")
