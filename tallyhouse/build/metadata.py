@@ -5,12 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.build.run_log import LOG_TABLES, create_log_tables, logged_results
-from tallyhouse.functions.measures import totals
-from tallyhouse.operators.latest import latest
+from tallyhouse.build.run_log import LOG_TABLES, create_log_tables
+from tallyhouse.operators.skew import skew_join
 from tallyhouse.session import concurrently
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.staging.nodes import dependencies, paired_columns
+from tallyhouse.staging.nodes import paired_columns
 from tallyhouse.staging.runs import FAILED_STATUSES
 
 NODE_KINDS = ("seed", "model", "snapshot", "test")
@@ -19,70 +18,97 @@ MANIFEST_TABLES = {
     "meta_nodes": """
         node_id string, project string, model_name string, resource_type string, strategy string,
         table_name string, contract_enforced boolean""",
-    "meta_dependencies": "node_id string, parent_id string",
+    "meta_source_tables": "node_id string, project string, source_name string, table_name string",
+    "meta_dependencies": "node_id string, parent_id string, resource_type string",
     "meta_columns": """
-        node_id string, column_name string, declared_type string, declared_collation string,
-        built_type string, built_collation string""",
+        node_id string, column_name string, is_declared boolean, declared_type string, declared_collation string,
+        is_built boolean, built_type string, built_collation string""",
 }
 
 METADATA_TABLES = (*LOG_TABLES, *MANIFEST_TABLES)
 
+_WORK = f"""
+    count(*) AS results, count_if(status IN {FAILED_STATUSES}) AS failed_results,
+    coalesce(sum(rows_inserted), 0) AS rows_inserted, coalesce(sum(rows_updated), 0) AS rows_updated,
+    coalesce(sum(duration_ms), 0) AS duration_ms"""
 
-def create_metadata_tables(dataset: Dataset) -> None:
-    """Create whichever metadata tables are missing, empty and under their declared schemas."""
+# Each view comes after those that it reads.
+METADATA_VIEWS = {
+    "meta_results": "SELECT * FROM {dataset}.meta_node_results UNION ALL SELECT * FROM {dataset}.meta_test_results",
+    "meta_failures": f"SELECT * FROM {{dataset}}.meta_results WHERE status IN {FAILED_STATUSES}",
+    "meta_daily_work": f"SELECT run_date, project, env, {_WORK} FROM {{dataset}}.meta_results GROUP BY ALL",
+    "meta_run_summaries": f"""
+        SELECT * FROM {{dataset}}.meta_invocations
+        LEFT JOIN (SELECT run_id, {_WORK} FROM {{dataset}}.meta_results GROUP BY run_id) USING (run_id)""",
+    "meta_current_nodes": """
+        SELECT nodes.*, newest.* FROM {dataset}.meta_nodes AS nodes LEFT JOIN (
+            SELECT node_id, max(struct(run_date, started_at, run_id, status)) AS newest
+            FROM {dataset}.meta_results GROUP BY node_id
+        ) USING (node_id)""",
+    "meta_sources": "SELECT *, 'source' AS resource_type FROM {dataset}.meta_source_tables",
+    "meta_catalogue": """
+        WITH nodes AS (
+            SELECT node_id, project, resource_type, table_name FROM {dataset}.meta_nodes
+            UNION ALL SELECT node_id, project, resource_type, table_name FROM {dataset}.meta_sources
+        ), upward AS (
+            SELECT node_id, count(*) AS parents FROM {dataset}.meta_dependencies GROUP BY node_id
+        ), downward AS (
+            SELECT parent_id AS node_id, count(*) AS children, count_if(resource_type = 'test') AS tests
+            FROM {dataset}.meta_dependencies GROUP BY parent_id
+        ), declared AS (
+            SELECT node_id, count_if(is_declared) AS column_count FROM {dataset}.meta_columns GROUP BY node_id
+        )
+        SELECT nodes.*, coalesce(parents, 0) AS parents, coalesce(children, 0) AS children, coalesce(tests, 0) AS tests,
+            int(coalesce(column_count, 0)) AS column_count
+        FROM nodes
+        LEFT JOIN upward USING (node_id) LEFT JOIN downward USING (node_id) LEFT JOIN declared USING (node_id)""",
+    **{
+        name: f"SELECT * FROM {{dataset}}.{source} WHERE resource_type = '{kind}'"
+        for kind in NODE_KINDS
+        for name, source in ((f"meta_{kind}s", "meta_nodes"), (f"meta_{kind}_executions", "meta_results"))
+    },
+}
+
+
+def create_metadata(dataset: Dataset) -> None:
+    """Create whichever tables are missing, empty and under their declared schemas, and the lasting views on them."""
     create_log_tables(dataset)
     for name, columns in MANIFEST_TABLES.items():
         dataset.table(name).create_if_missing(columns)
+    for name, query in METADATA_VIEWS.items():
+        dataset.create_view(name, query)
 
 
-def capture_manifest(dataset: Dataset, nodes: DataFrame) -> None:
-    """Replace the manifest tables by the current manifest."""
-    columns = nodes.select("node_id", F.inline(paired_columns())).select(
-        "node_id",
-        F.col("name").alias("column_name"),
-        F.col("declared.data_type").alias("declared_type"),
-        F.col("declared.collation_name").alias("declared_collation"),
-        F.col("built.data_type").alias("built_type"),
-        F.col("built.collation_name").alias("built_collation"),
-    )
+def capture_manifest(dataset: Dataset, nodes: DataFrame, sources: DataFrame) -> None:
+    """Replace the manifest tables by the current manifest.
+
+    A source that has the id of a node does not count. A dependency is stored once, and only between known nodes.
+    """
+    sources = sources.join(nodes, "node_id", "left_anti").withColumn("resource_type", F.lit("source"))
+    known = nodes.select("node_id", "resource_type").union(sources.select("node_id", "resource_type"))
+    named = nodes.select("node_id", F.explode("depends_on")).union(sources.select(F.explode("used_by"), "node_id"))
+    named = named.toDF("node_id", "parent_id")
+    links = skew_join(named.distinct(), known.select("node_id").toDF("parent_id"), ["parent_id"], like=named)
+    sides = [
+        column
+        for side in ("declared", "built")
+        for column in (
+            F.isnotnull(side).alias(f"is_{side}"),
+            F.col(f"{side}.data_type").alias(f"{side}_type"),
+            F.col(f"{side}.collation_name").alias(f"{side}_collation"),
+        )
+    ]
+    columns = nodes.select("node_id", F.inline(paired_columns())).withColumnRenamed("name", "column_name")
+    contents = {
+        "meta_nodes": nodes,
+        "meta_source_tables": sources,
+        "meta_dependencies": skew_join(links, known, ["node_id"], like=named),
+        "meta_columns": columns.select("node_id", "column_name", *sides),
+    }
 
-    def store(name: str, rows: DataFrame) -> None:
+    def store(name: str) -> None:
         table = dataset.table(name)
         table.create_if_missing(MANIFEST_TABLES[name])
-        table.overwrite(rows.select(*table.schema.names))
-
-    contents = {"meta_nodes": nodes, "meta_dependencies": dependencies(nodes), "meta_columns": columns}
-    concurrently(dataset.spark, *[partial(store, name, rows) for name, rows in contents.items()])
-
+        table.overwrite(contents[name].select(*table.schema.names))
 
-def create_metadata_views(dataset: Dataset) -> list[str]:
-    """Define the views over the metadata tables as they are now, and return their names."""
-    nodes = dataset.table("meta_nodes").read()
-    results = logged_results(dataset)
-    failures = results.where(F.col("status").isin(*FAILED_STATUSES))
-    last_results = latest(
-        results.select("node_id", "run_date", "started_at", "run_id", "status"),
-        ["node_id"],
-        ["run_date", "started_at", "run_id"],
-    )
-    work = [
-        F.count("*").alias("results"),
-        F.count_if(F.col("status").isin(*FAILED_STATUSES)).alias("failed_results"),
-        *totals("rows_inserted", "rows_updated", "duration_ms"),
-    ]
-    views = {
-        "meta_results": results,
-        "meta_failures": failures,
-        "meta_current_nodes": nodes.join(last_results, "node_id", "left"),
-        "meta_daily_work": results.groupBy("run_date", "project", "env").agg(*work),
-        "meta_run_summaries": dataset.table("meta_invocations")
-        .read()
-        .join(results.groupBy("run_id").agg(*work), "run_id", "left"),
-    }
-    for kind in NODE_KINDS:
-        of_kind = F.col("resource_type") == kind
-        views[f"meta_{kind}s"] = nodes.where(of_kind)
-        views[f"meta_{kind}_executions"] = results.where(of_kind)
-    for name, rows in views.items():
-        dataset.create_view(name, rows)
-    return list(views)
+    concurrently(dataset.spark, *[partial(store, name) for name in contents])

@@ -12,7 +12,8 @@ from tallyhouse.operators.changes import WriteReport
 from tallyhouse.operators.checks import Check
 from tallyhouse.operators.contracts import Contract
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.table import Layout, Marks
+from tallyhouse.sources.layout import Layout
+from tallyhouse.sources.table import Marks
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,7 @@ class Model:
     """The settings of one table. Everything beyond a plain rebuild is opted into per table.
 
     ignore_case: text columns that compare without regard to case by the table's definition.
+    contract: what the stored table promises, with the columns that its strategy adds and without those it consumes.
     post_hooks: called with the run and the model after each build.
     checks: the table's data tests.
     """
@@ -37,23 +39,28 @@ class Model:
 
 
 def materialize(
-    dataset: Dataset, model: Model, rows: DataFrame, full_refresh: bool = False, marks: Marks | None = None
+    dataset: Dataset, model: Model, query: DataFrame | str, full_refresh: bool = False, marks: Marks | None = None
 ) -> WriteReport:
-    """Build a model from `rows`. If the contract or the write fails, the old table stays readable.
+    """Build a model from a frame, or from SQL in which `{dataset}` names the dataset, and then store `marks`.
 
-    An incremental run keeps the stored definition: a changed `ignore_case` takes effect only with a
-    `full_refresh`, and until then the report lists the columns that await one.
+    The query is computed once. If the contract or the write fails, the old table stays readable. An incremental run
+    keeps the stored definition: a changed `ignore_case` takes effect only with a `full_refresh`, and until then the
+    report lists the columns that await one.
     """
-    rows = collate_columns(rows, model.ignore_case)
-    if model.contract:
-        rows = model.contract.enforce(rows)
+    rows = collate_columns(dataset.sql(query) if isinstance(query, str) else query, model.ignore_case)
     if isinstance(model.strategy, View):
-        dataset.create_view(model.name, rows)
+        rows = model.contract.enforce(rows) if model.contract else rows
+        shown = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in rows.dtypes)
+        is_shaped = model.contract or model.ignore_case
+        lasting = f"SELECT {shown} FROM ({query})" if is_shaped else query
+        dataset.create_view(model.name, lasting if isinstance(query, str) else rows)
         return WriteReport()
 
     table = dataset.table(model.name, model.layout, full_refresh or model.strategy.rebuilds)
-    report = model.strategy.write(table, rows, marks)
-    dataset.drop_view(model.name)
+    table.guard = model.contract and model.contract.enforce
+    report = model.strategy.write(table, rows)
+    table.set_marks(marks)
+    dataset.drop_session_view(model.name)
     pending = sorted(case_insensitive_columns(rows.schema) ^ case_insensitive_columns(table.schema))
     if pending:
         log.warning("%s: the changed collation of %s awaits a full refresh", model.name, ", ".join(pending))

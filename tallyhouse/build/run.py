@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tallyhouse.build.model import Model, materialize
-from tallyhouse.build.run_log import capture_runs, create_log_tables
+from tallyhouse.build.run_log import capture_runs, create_log_tables, first_start
 from tallyhouse.labels import JobLabels, labelled
 from tallyhouse.operators.changes import WriteReport
 from tallyhouse.operators.checks import Check, Tables, count_failures
@@ -48,6 +48,9 @@ class BuildRun:
 
     At its end, also after a failure, the results are captured in the dataset's log tables, unless `capture`
     is off. Post-hooks are no nodes: they leave no result and show only in the job labels.
+
+    A run under the `run_id` of a logged one is its retry. It keeps the first start, and the log shows for each node
+    how its latest attempt ended.
     """
 
     def __init__(
@@ -72,6 +75,7 @@ class BuildRun:
         self.results: list[NodeResult] = []
         self.labels_by_tag: dict[str, JobLabels] = {}
         self._own_labels = ExitStack()
+        self._may_be_retry = run_id is not None
 
     def __enter__(self) -> "BuildRun":
         create_log_tables(self.dataset)
@@ -83,13 +87,16 @@ class BuildRun:
         self._own_labels.close()
         if not self.capture:
             return
-        names = ("run_id", "project", "env", "command", "started_at", "full_refresh", "capture")
-        run = {name: getattr(self, name) for name in names} | {"ended_at": _now()}
+        names = ("run_id", "project", "env", "command", "full_refresh", "capture")
         with self.working_on("operation", "capture_run"):
+            earlier_start = first_start(self.dataset, self.run_id) if self._may_be_retry else None
+            times = {"started_at": earlier_start or self.started_at, "ended_at": _now()}
+            run = {name: getattr(self, name) for name in names} | times
             capture_runs(
                 self.dataset,
                 small_frame(self.spark, [run], SCHEMAS["build_runs"]),
                 small_frame(self.spark, [asdict(result) for result in self.results], SCHEMAS["run_results"]),
+                retried=earlier_start is not None,
             )
 
     @contextmanager
@@ -104,10 +111,10 @@ class BuildRun:
         """A model's table as this run will find it: absent in a full refresh."""
         return self.dataset.table(model.name, model.layout, self.full_refresh)
 
-    def build(self, model: Model, rows: DataFrame, marks: Marks | None = None) -> WriteReport:
+    def build(self, model: Model, query: DataFrame | str, marks: Marks | None = None) -> WriteReport:
         """Materialize a model, then run its post-hooks."""
         with self._node(model.resource_type, model.name, model.strategy.name) as result:
-            report = materialize(self.dataset, model, rows, self.full_refresh, marks)
+            report = materialize(self.dataset, model, query, self.full_refresh, marks)
             result.status, result.rows_inserted, result.rows_updated = "success", report.inserted, report.updated
             if report.awaiting_full_refresh:
                 result.message = f"awaiting a full refresh: {', '.join(report.awaiting_full_refresh)}"

@@ -1,14 +1,17 @@
 """The log tables in which runs and their results are captured."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.increments import append_missing
+from tallyhouse.operators.merge import MergeSpec, merge_into
 from tallyhouse.session import concurrently
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.table import Layout, Table
+from tallyhouse.sources.layout import Layout
+from tallyhouse.sources.table import Table
 from tallyhouse.staging.runs import duration_ms, results_of, run_date
 
 _FROM_RUN = ("run_date", "project", "env")
@@ -34,8 +37,11 @@ def create_log_tables(dataset: Dataset) -> list[Table]:
     return tables
 
 
-def capture_runs(dataset: Dataset, build_runs: DataFrame, run_results: DataFrame) -> None:
-    """Append the runs whose `capture` flag is true, and their results. What is logged already is left out."""
+def capture_runs(dataset: Dataset, build_runs: DataFrame, run_results: DataFrame, retried: bool = False) -> None:
+    """Append the runs whose `capture` flag is true, and their results. What is logged already is left out.
+
+    If the runs were `retried`, what they report now takes the place of what they reported before.
+    """
     invocations, node_results, test_results = create_log_tables(dataset)
     runs = build_runs.where("capture").withColumn("run_date", run_date()).select(*invocations.schema.names).distinct()
     reported = run_results.withColumn("duration_ms", duration_ms())
@@ -43,17 +49,26 @@ def capture_runs(dataset: Dataset, build_runs: DataFrame, run_results: DataFrame
     results = results_of(runs.select("run_id", *_FROM_RUN), reported, *columns)
     is_test = F.col("resource_type") == "test"
 
-    def append(table: Table, rows: DataFrame, *keys: str) -> None:
-        append_missing(table, rows.select(*table.schema.names), keys)
+    def store(table: Table, rows: DataFrame, *keys: str) -> None:
+        rows, keys = rows.select(*table.schema.names), [*keys, "run_date"]
+        if retried:
+            merge_into(table, rows, MergeSpec(keys))
+        else:
+            append_missing(table, rows, keys)
 
     concurrently(
         dataset.spark,
-        partial(append, invocations, runs, "run_id"),
-        partial(append, node_results, results.where(~is_test), "run_id", "node_id"),
-        partial(append, test_results, results.where(is_test), "run_id", "node_id"),
+        partial(store, invocations, runs, "run_id"),
+        partial(store, node_results, results.where(~is_test), "run_id", "node_id"),
+        partial(store, test_results, results.where(is_test), "run_id", "node_id"),
     )
 
 
+def first_start(dataset: Dataset, run_id: str) -> datetime | None:
+    """When a logged run began; None if it is not logged."""
+    return dataset.read("meta_invocations").where(F.col("run_id") == run_id).agg(F.min("started_at")).first()[0]
+
+
 def logged_results(dataset: Dataset) -> DataFrame:
     """All captured results, of tests and of other nodes."""
     return dataset.table("meta_node_results").read().unionByName(dataset.table("meta_test_results").read())

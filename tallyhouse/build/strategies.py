@@ -13,7 +13,7 @@ from tallyhouse.operators.changes import WriteReport
 from tallyhouse.operators.history import update_snapshot
 from tallyhouse.operators.merge import MergeSpec, merge_into
 from tallyhouse.operators.reconcile import repair, replace_partitions
-from tallyhouse.sources.table import Marks, Table
+from tallyhouse.sources.table import Table
 
 
 class Strategy(ABC):
@@ -23,12 +23,12 @@ class Strategy(ABC):
     rebuilds = False
 
     @abstractmethod
-    def write(self, table: Table, rows: DataFrame, marks: Marks | None) -> WriteReport:
-        """Bring `table` up to date from `rows`, and store `marks` no earlier than the rows."""
+    def write(self, table: Table, rows: DataFrame) -> WriteReport:
+        """Bring `table` up to date from `rows`."""
 
 
 class View:
-    """Store no rows; the query runs whenever the model is read."""
+    """Store no rows; the query runs whenever the model is read. Given as SQL, the view outlasts the session."""
 
     name = "view"
 
@@ -39,8 +39,8 @@ class Rebuild(Strategy):
     name = "table"
     rebuilds = True
 
-    def write(self, table: Table, rows: DataFrame, marks: Marks | None) -> WriteReport:
-        count = table.overwrite(rows, marks)
+    def write(self, table: Table, rows: DataFrame) -> WriteReport:
+        count = table.overwrite(rows)
         return WriteReport(inserted=count, rows_written=count).logged(table)
 
 
@@ -55,10 +55,10 @@ class Incremental(Strategy):
     def name(self) -> str:
         return "merge_when_changed" if self.merge.skip_unchanged else "merge"
 
-    def write(self, table: Table, rows: DataFrame, marks: Marks | None) -> WriteReport:
+    def write(self, table: Table, rows: DataFrame) -> WriteReport:
         if self.sequence:
-            return apply_change_feed(table, rows, self.merge, self.sequence, marks)
-        return merge_into(table, rows, self.merge, marks=marks)
+            return apply_change_feed(table, rows, self.merge, self.sequence)
+        return merge_into(table, rows, self.merge)
 
 
 @dataclass(frozen=True)
@@ -70,8 +70,8 @@ class Snapshot(Strategy):
     runs: DataFrame | None = None
     name = "snapshot"
 
-    def write(self, table: Table, rows: DataFrame, marks: Marks | None) -> WriteReport:
-        return update_snapshot(table, rows, self.keys, self.run_column, self.runs, marks)
+    def write(self, table: Table, rows: DataFrame) -> WriteReport:
+        return update_snapshot(table, rows, self.keys, self.run_column, self.runs)
 
 
 @dataclass(frozen=True)
@@ -81,14 +81,11 @@ class SelfRepairing(Strategy):
     keys: Sequence[str]
     date_column: str
     since: date
-    ignore: Sequence[str] = ()
     name = "self_repairing"
 
-    def write(self, table: Table, rows: DataFrame, marks: Marks | None) -> WriteReport:
+    def write(self, table: Table, rows: DataFrame) -> WriteReport:
         window = F.col(self.date_column) >= self.since if table.exists else F.lit(True)
-        report = repair(table, rows, self.keys, window, self.ignore)
-        table.set_marks(marks)
-        return report
+        return repair(table, rows, self.keys, window)
 
 
 @dataclass(frozen=True)
@@ -98,5 +95,5 @@ class ReplacePartitions(Strategy):
     touched: DataFrame | None = None
     name = "replace_partitions"
 
-    def write(self, table: Table, rows: DataFrame, marks: Marks | None) -> WriteReport:
-        return replace_partitions(table, rows, self.touched, marks)
+    def write(self, table: Table, rows: DataFrame) -> WriteReport:
+        return replace_partitions(table, rows, self.touched)

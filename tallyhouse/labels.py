@@ -61,19 +61,29 @@ def labelled(spark: SparkSession, labels: JobLabels) -> Iterator[str]:
         _switch(context, own, outer)
 
 
-def usage_by_tag(spark: SparkSession, tags: Sequence[str]) -> dict[str, Usage]:
-    """Count the jobs and tasks that ran under each tag, while the application is still running.
+def run_marker(spark: SparkSession) -> str:
+    """Run a tiny job that marks this moment among Spark's records of jobs, and return its tag."""
+    with labelled(spark, JobLabels.of_operation("usage_marker")) as tag:
+        spark.range(1, numPartitions=1).collect()
+    return tag
+
 
-    Spark remembers only its latest jobs (`spark.ui.retainedJobs`); the event log has them all, and their cost.
+def usage_by_tag(spark: SparkSession, tags: Sequence[str], since: str) -> dict[str, Usage]:
+    """Count the jobs and tasks that ran under each tag after the `run_marker` `since`, while the application runs.
+
+    Spark forgets its oldest jobs and stages first. If it has forgotten the marker's, the counts could fall short, and
+    `LookupError` is raised. The event log has all jobs, and their cost.
     """
     context = spark.sparkContext
     tracker = context.statusTracker()
     _await_job_status(spark)
     usage = {}
-    for tag in tags:
+    for tag in [*tags, since]:
         jobs = [job for job in map(tracker.getJobInfo, _jobs_tagged(context, tag)) if job]
         stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
         usage[tag] = Usage(len(jobs), sum(s.numCompletedTasks + s.numFailedTasks for s in stages if s))
+    if not usage.pop(since).tasks:
+        raise LookupError("Spark has forgotten jobs of this work; raise spark.ui.retainedJobs and retainedStages")
     return usage
 
 
@@ -92,8 +102,7 @@ def _jobs_tagged(context: SparkContext, tag: str) -> list[int]:
 
 def _await_job_status(spark: SparkSession) -> None:
     """Job status lags behind but keeps its order: once a marker job shows, all earlier work does."""
-    with labelled(spark, JobLabels.of_operation("usage_marker")) as tag:
-        spark.range(1, numPartitions=1).collect()
+    tag = run_marker(spark)
     deadline = time.monotonic() + _STATUS_WAIT_SECONDS
     while not _jobs_tagged(spark.sparkContext, tag):
         if time.monotonic() > deadline:

@@ -12,9 +12,13 @@ from tallyhouse.sources.scratch import checkpoint_observed
 
 @dataclass(frozen=True)
 class RunCalendar:
-    """`runs` holds each run in `column`, and the one after it as `next_run`. `first` and `last` are text."""
+    """`runs` holds each run in `column`, and the one after it as `next_run`. `first` and `last` are text.
+
+    `sizes` holds each run with its number of rows.
+    """
 
     runs: DataFrame
+    sizes: DataFrame
     column: str
     first: str | None
     last: str | None
@@ -23,10 +27,12 @@ class RunCalendar:
     def of(cls, rows: DataFrame, column: str) -> "RunCalendar":
         """The calendar of the distinct values of a column."""
         runs, seen = checkpoint_observed(
-            rows.select(column).distinct(), first=F.min(column).cast("string"), last=F.max(column).cast("string")
+            rows.groupBy(column).agg(F.count("*").alias("_size")),
+            first=F.min(column).cast("string"),
+            last=F.max(column).cast("string"),
         )
         ordered = OrderedGroups.of(runs, [], [column]).with_columns(_next=next_row(column))
-        return cls(ordered.rows.select(column, F.col("_next")[column].alias("next_run")), column, **seen)
+        return cls(ordered.rows.select(column, F.col("_next")[column].alias("next_run")), runs, column, **seen)
 
 
 def with_run_in_force(rows: DataFrame, time: str, calendar: RunCalendar) -> DataFrame:

@@ -3,42 +3,67 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import WriteReport
+from tallyhouse.operators.changes import WriteReport, apply_changes, compare_rows
 from tallyhouse.operators.latest import latest
 from tallyhouse.operators.lookup import stored_candidates
-from tallyhouse.operators.merge import MergeSpec, merge_into
+from tallyhouse.operators.merge import MergeSpec, merge_changes, merge_into, merged_rows
 from tallyhouse.sources import scratch
-from tallyhouse.sources.table import Marks, Table
+from tallyhouse.sources.layout import Layout, partition_names
+from tallyhouse.sources.table import Table
 
 
-def apply_change_feed(
-    table: Table, feed: DataFrame, spec: MergeSpec, sequence: str, marks: Marks | None = None
-) -> WriteReport:
+def apply_change_feed(table: Table, feed: DataFrame, spec: MergeSpec, sequence: str) -> WriteReport:
     """Merge a change feed in which a key's later version has the greater `sequence`.
 
-    An older or repeated version never wins, not even over a deletion. The greatest sequence seen per key
-    is therefore remembered, in a narrow append-only table next to the target, so that a version that
-    changes nothing rewrites no target row and a deleted row is really gone. The target is published
-    first: after a stop in between, the same versions are merged again and end in the same rows.
+    An older or repeated version never wins, not even over a deletion. The versions that were the newest when they
+    came are therefore kept in an append-only ledger beside the target, laid out by key. It also tells in which
+    partitions a key's row can lie, so a batch reads only its own part of both tables.
+
+    With a run column, a key's row follows from its ledger alone, audit columns included, so runs may come in any order
+    and in pieces. The target is written first: after a stop in between, the same batch ends in the same rows.
     """
-    ledger = table.companion("sequences")
+    ledger, keys = table.companion("sequences"), list(spec.keys)
     feed = table.conform(feed)
+    versions = feed.withColumn("_logged", F.lit(False))
     with scratch.temporary():
-        report = merge_into(table, _winners(feed, ledger, spec, sequence).drop(sequence), spec)
-    ledger.append(feed.groupBy(*spec.keys).agg(F.max(sequence).alias(sequence)))
-    table.set_marks(marks)
+        if ledger.exists:
+            ledger.require_columns(feed.schema)
+            logged = stored_candidates(ledger, feed, keys).withColumn("_logged", F.lit(True))
+            versions = versions.unionByName(logged)
+        is_located = table.exists and table.layout.follows(feed.columns)
+        place = partition_names(table.layout.partition() if is_located else F.lit(0))
+        versions, seen = scratch.checkpoint_observed(_weighed(versions, spec, sequence), partitions=place)
+        winners = versions.where("_wins").select(*feed.columns)
+        news = versions.where("_wins AND NOT _logged").select(*feed.columns)
+
+        if not table.exists:
+            report = merge_into(table, winners.drop(sequence), spec)
+        else:
+            stored = stored_candidates(table, versions, keys, seen["partitions"] if is_located else None)
+            if spec.run_column:
+                stored = stored.join(winners, keys, "left_semi").select(*table.schema.names)
+                changes = compare_rows(stored, merged_rows(winners.drop(sequence), spec), keys)
+            else:
+                changes = merge_changes(stored, news.drop(sequence), spec)
+            report = apply_changes(table, changes, keys)
+        ledger.layout = ledger.layout or Layout.by_key(news, keys)
+        ledger.append(news)
     return report
 
 
-def _winners(feed: DataFrame, ledger: Table, spec: MergeSpec, sequence: str) -> DataFrame:
-    """Per key and run, the newest version, if it is newer than all that came before."""
-    keys = list(spec.keys)
-    is_news = F.coalesce(F.col(sequence) > F.col("_seen"), F.lit(True))
-    winners = latest(feed, [*keys, spec.run_column] if spec.run_column else keys, [sequence])
-    if spec.run_column:
-        earlier = Window.partitionBy(*keys).orderBy(spec.run_column).rowsBetween(Window.unboundedPreceding, -1)
-        winners = winners.withColumn("_seen", F.max(sequence).over(earlier)).where(is_news).drop("_seen")
-    if ledger.exists:
-        seen = stored_candidates(ledger, feed, keys).groupBy(*keys).agg(F.max(sequence).alias("_seen"))
-        winners = winners.join(seen, keys, "left").where(is_news).drop("_seen")
-    return winners
+def _weighed(versions: DataFrame, spec: MergeSpec, sequence: str) -> DataFrame:
+    """For the batch's keys, the newest logged and unlogged version of each run, and whether it `_wins`.
+
+    A version wins if it is the newest of its run and newer than all of earlier runs.
+    """
+    keys, run = list(spec.keys), [spec.run_column] if spec.run_column else []
+    of_key = Window.partitionBy(*keys).orderBy(*run, F.desc(sequence), F.desc("_logged"))
+    before = of_key.rowsBetween(Window.unboundedPreceding, -1)
+    throughout = of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    wins = F.coalesce(F.col(sequence) > F.max(sequence).over(before), F.lit(True))
+    return (
+        latest(versions, [*keys, *run, "_logged"], [sequence])
+        .withColumns({"_wins": wins, "_untouched": F.min("_logged").over(throughout)})
+        .where("NOT _untouched")
+        .drop("_untouched")
+    )

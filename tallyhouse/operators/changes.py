@@ -6,7 +6,7 @@ work out a change set and leave the writing to `apply_changes`.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.compare import row_state
 from tallyhouse.sources import scratch
-from tallyhouse.sources.table import Layout, Marks, Table, hash_layout, partition_names
+from tallyhouse.sources.layout import partition_names
+from tallyhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -44,49 +45,43 @@ def action_of(old: Column, new: Column, changed: Column) -> Column:
     return F.when(old.isNull(), INSERT).when(new.isNull(), DELETE).when(changed, UPDATE).otherwise(UNCHANGED)
 
 
-def compare_rows(
-    stored: DataFrame, wanted: DataFrame, keys: Sequence[str], ignore: Collection[str] = ()
-) -> DataFrame:
+def compare_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The change set that turns `stored` into `wanted`. Keys are unique on each side and may be null."""
     old, new = F.col("old"), F.col("new")
-    fields = [field for field in stored.schema if field.name not in ignore]
     paired = stored.select(F.struct(*stored.columns).alias("old")).join(
         wanted.select(F.struct(*stored.columns).alias("new")),
         [old[key].eqNullSafe(new[key]) for key in keys],
         "full",
     )
-    changed = ~row_state(old, fields).eqNullSafe(row_state(new, fields))
+    changed = ~row_state(old, stored.schema).eqNullSafe(row_state(new, stored.schema))
     return paired.select(action_of(old, new, changed).alias("action"), "old", "new")
 
 
-def apply_changes(
-    table: Table, changes: DataFrame, keys: Sequence[str], marks: Marks | None = None, layout: Layout | None = None
-) -> WriteReport:
-    """Write a change set, all of it or nothing.
+def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> WriteReport:
+    """Write a change set. Without real changes nothing is written.
 
-    Only partitions that lose a row are rewritten; one that only gains rows gets a further file, and
-    without real changes nothing is written. A new table takes the layout it was opened with, else
-    `layout`, else hash buckets of the keys.
+    The partitions that an update or a delete touches are rewritten in one job, so a row that moves leaves and arrives
+    together. One that only gains new keys gets a further file. A new table takes the layout it was opened with.
     """
     if not table.exists:
-        layout = table.layout or layout or hash_layout(table.spark, keys)
-        count = table.overwrite(changes.where(F.col("new").isNotNull()).select("new.*"), marks, layout)
+        count = table.overwrite(changes.where(F.col("new").isNotNull()).select("new.*"))
         return WriteReport(inserted=count, rows_written=count).logged(table)
 
     with scratch.temporary():
         images, seen = _changed_images(table, changes, keys)
-        losing = tuple(sorted(seen["losing"]))
-        written = 0
-        if losing or seen[INSERT]:
-            same_key = [F.col(key).eqNullSafe(F.col("_leaving")[key]) for key in keys]
-            leaving = images.select("_leaving").where(F.isnotnull("_leaving"))
-            staying = table.read(losing).join(leaving, same_key, "left_anti")
-            arriving = images.where(F.isnotnull("_arriving")).select("_arriving.*")
-            written = table.append(staying.unionByName(arriving), marks, replacing=losing)
-        else:
-            table.set_marks(marks)
+        rewritten, written = tuple(sorted(seen["rewritten"])), 0
+        arriving = images.where(F.isnotnull("_arriving")).select("_arriving.*")
+        with table.admitted(arriving):
+            is_rewritten = table.layout.holds_row(rewritten)
+            if rewritten:
+                same_key = [F.col(key).eqNullSafe(F.col("_leaving")[key]) for key in keys]
+                leaving = images.select("_leaving").where(F.isnotnull("_leaving"))
+                staying = table.read(rewritten).join(leaving, same_key, "left_anti")
+                written += table.replace(staying.unionByName(arriving.where(is_rewritten)), rewritten)
+            if not set(seen["gaining"]) <= set(rewritten):
+                written += table.append(arriving.where(~is_rewritten))
     counts = [seen[action] for action in (INSERT, UPDATE, DELETE, UNCHANGED)]
-    return WriteReport(*counts, rows_written=written, partitions_replaced=losing).logged(table)
+    return WriteReport(*counts, rows_written=written, partitions_replaced=rewritten).logged(table)
 
 
 def _changed_images(table: Table, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict]:
@@ -102,7 +97,8 @@ def _changed_images(table: Table, changes: DataFrame, keys: Sequence[str]) -> tu
         seen,
         F.count_if(action == INSERT).alias(INSERT),
         *[F.count_if(leaves & (action == name)).alias(name) for name in (UPDATE, DELETE, UNCHANGED)],
-        partition_names(table.layout.partition(), leaves & (action != UNCHANGED)).alias("losing"),
+        partition_names(table.layout.partition(), action.isin(UPDATE, DELETE)).alias("rewritten"),
+        partition_names(table.layout.partition(), action == INSERT).alias("gaining"),
     )
     changed = observed.where(action != UNCHANGED).select(
         F.when(leaves, F.struct(*keys)).alias("_leaving"),

@@ -5,51 +5,56 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from tallyhouse.functions.compare import row_state
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.calendar import RunCalendar
-from tallyhouse.operators.changes import WriteReport, action_of, apply_changes
+from tallyhouse.operators.changes import WriteReport, action_of, apply_changes, compare_rows
 from tallyhouse.operators.ordered import OrderedGroups, next_row, previous_row
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources import scratch
-from tallyhouse.sources.table import Layout, Marks, Table, hash_layout
+from tallyhouse.sources.layout import Layout
+from tallyhouse.sources.table import Table
 
-CLOSED_PARTITION = "-1"
+VERSION_GROUP = "version_group"
 
 
 def update_snapshot(
-    table: Table,
-    extracts: DataFrame,
-    keys: Sequence[str],
-    run_column: str,
-    runs: DataFrame | None = None,
-    marks: Marks | None = None,
+    table: Table, extracts: DataFrame, keys: Sequence[str], run_column: str, runs: DataFrame | None = None
 ) -> WriteReport:
     """Apply full extracts, one row per key and run, to a stored history.
 
-    Runs up to the last one applied are skipped, so a repeat changes nothing. `runs` lists the runs where
-    that is cheaper than deriving them from `extracts`, or where a run may have delivered no row. Closed
-    versions go to a partition of their own that is only ever appended to, and never read here.
+    The extracts must hold every run from their first one on, whole. If that reaches back to runs applied before, the
+    history is worked out anew from there and only the versions that differ are written, so a repeat changes nothing.
+    It is refused if one of those runs has fewer rows than it had, as after old input has expired. `runs` lists the runs
+    where that is cheaper than deriving them from `extracts`, or where a run may have delivered no row.
+
+    Closed versions lie in a partition for the day on which they ended, which later runs neither read nor write.
     """
-    runs = extracts if runs is None else runs
-    if "last_run" in table.marks:
-        is_new = F.col(run_column) > F.lit(table.marks["last_run"]).cast(runs.schema[run_column].dataType)
-        extracts, runs = extracts.where(is_new), runs.where(is_new)
-    buckets = hash_layout(table.spark, keys)
-    layout = Layout(expression=f"CASE WHEN is_current THEN {buckets.expression} ELSE {CLOSED_PARTITION} END")
     with scratch.temporary():
-        calendar = RunCalendar.of(runs, run_column)
-        if calendar.last is not None:
-            marks = {**(marks or {}), "last_run": calendar.last}
+        calendar = RunCalendar.of(extracts if runs is None else runs, run_column)
+        sizes = dict(calendar.sizes.select(F.col(run_column).cast("string"), "_size").collect())
+        applied = table.marks.get("runs", {})
         deliveries = _deliveries(table.conform(extracts), calendar)
-        if table.exists:
-            validity = [table.schema[name] for name in ("valid_from", "valid_to", "is_current")]
-            table.require_columns(StructType([*deliveries.schema["row"].dataType, *validity]))
-            open_versions = table.read(table.writes.keys() - {CLOSED_PARTITION})
-            deliveries = deliveries.unionByName(_carried_over(open_versions, deliveries, calendar.first))
-        return apply_changes(table, _version_changes(deliveries, keys), [*keys, "valid_from"], marks, layout)
+        if not table.exists:
+            deliveries = scratch.checkpoint(deliveries)
+            table.layout = table.layout or _history_layout(deliveries, keys)
+            table.marks = {"runs": sizes}
+            return apply_changes(table, _version_changes(deliveries, keys), keys)
+
+        validity = [table.schema[name] for name in ("valid_from", "valid_to", "is_current")]
+        table.require_columns(StructType([*deliveries.schema["row"].dataType, *validity]))
+        if not sizes:
+            return WriteReport().logged(table)
+        order = float if isinstance(validity[0].dataType, NumericType) else str
+        repeated = [run for run in applied if order(run) >= order(calendar.first)]
+        if short := [run for run in repeated if sizes.get(run, 0) < applied[run]]:
+            raise ValueError(f"{table.name} cannot go back to {calendar.first}, as rows of {min(short)} are gone")
+        # Noted beforehand, so that a rerun after a stop knows that it may find these runs partly applied.
+        table.set_marks({"runs": applied | sizes})
+        changes = (_redone_versions if repeated else _continued_versions)(table, deliveries, keys, calendar.first)
+        return apply_changes(table, changes, [*keys, "valid_from"])
 
 
 def history_from_extracts(extracts: DataFrame, keys: Sequence[str], calendar: RunCalendar) -> DataFrame:
@@ -98,6 +103,32 @@ def as_of(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     )
 
 
+def _history_layout(deliveries: DataFrame, keys: Sequence[str]) -> Layout:
+    """Open versions are laid out by key. Closed ones get negative numbers, by their last day if runs are times."""
+    open_by = Layout.by_key(deliveries.select("row.*"), keys).expression
+    is_timed = deliveries.schema["until"].dataType.typeName().startswith(("date", "timestamp"))
+    closed_by = "-1 - abs(unix_date(date(valid_to)))" if is_timed else "-1"
+    return Layout(VERSION_GROUP, f"CASE WHEN is_current THEN {open_by} ELSE {closed_by} END")
+
+
+def _continued_versions(table: Table, deliveries: DataFrame, keys: Sequence[str], first_run: str) -> DataFrame:
+    """The change set for runs that come after all that were applied."""
+    by_state = table.layout.column == VERSION_GROUP
+    stored = table.read([name for name in table.partitions() if not (by_state and name.startswith("-"))])
+    carried = _carried_over(stored.where("is_current"), deliveries, first_run)
+    return _version_changes(deliveries.unionByName(carried), keys)
+
+
+def _redone_versions(table: Table, deliveries: DataFrame, keys: Sequence[str], first_run: str) -> DataFrame:
+    """The change set for runs that reach back: what was open just before them is continued a second time."""
+    first = F.lit(first_run).cast(deliveries.schema["since"].dataType)
+    reached = table.read().where(F.col("is_current") | (F.col("valid_to") >= first))
+    open_then = reached.where(F.col("valid_from") < first).dropDuplicates(list(keys))
+    carried = _carried_over(open_then, deliveries, first_run)
+    wanted = _version_changes(deliveries.unionByName(carried), keys).select("new.*")
+    return compare_rows(reached, wanted, [*keys, "valid_from"])
+
+
 def _deliveries(extracts: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Each delivered `row` with the time it vouches for: `since` its run, `until` the next."""
     run_column = calendar.column
@@ -111,7 +142,7 @@ def _deliveries(extracts: DataFrame, calendar: RunCalendar) -> DataFrame:
 
 def _carried_over(versions: DataFrame, deliveries: DataFrame, first_run: str | None) -> DataFrame:
     """Open versions as deliveries that vouch for the time up to the first new run."""
-    return versions.where("is_current").select(
+    return versions.select(
         F.struct(*deliveries.schema["row"].dataType.names).alias("row"),
         F.col("valid_from").alias("since"),
         F.lit(first_run).cast(deliveries.schema["until"].dataType).alias("until"),

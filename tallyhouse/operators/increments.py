@@ -1,8 +1,13 @@
-"""Loading only what a table has not seen yet, so that a rerun or a restart adds nothing twice."""
+"""Loading only what a table has not seen yet, so that a rerun adds nothing twice and a late file is never missed.
+
+A table remembers which input files it has read, by path, size and time of change. Any other file is new, whenever its
+rows claim to have arrived, and files that expire change nothing. Spark skips the known ones without opening them.
+"""
 
-import logging
 from collections.abc import Sequence
-from datetime import datetime, time, timedelta
+from dataclasses import dataclass, replace
+from datetime import datetime, time
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,42 +17,81 @@ from tallyhouse.operators.lookup import stored_candidates
 from tallyhouse.sources import scratch
 from tallyhouse.sources.table import Marks, Table
 
-log = logging.getLogger(__name__)
+FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
-def unread(table: Table, source: DataFrame, arrival: str, reread_late: bool = False) -> tuple[DataFrame, Marks]:
-    """The source rows that arrived since the table was last loaded, and the marks to store with them.
+@dataclass(frozen=True)
+class Increment:
+    """What is new in a `source` whose column `arrival` says when each row came.
 
-    Rows that have turned up behind the stored mark are noticed by their count. With `reread_late`, meant
-    for loads to which repeats do no harm, the whole source is then returned. Without, they are reported
-    by every run until a full refresh.
+    `first` and `last` are the new rows' extreme arrivals, as text. The increment `is_late` if rows that arrived at or
+    after `first` were loaded before. `marks` are to be stored once it is loaded.
     """
-    arrived = F.col(arrival)
-    mark = F.lit(table.marks.get("read_through")).cast(source.schema[arrival].dataType)
-    newest, rows, behind = source.agg(F.max(arrived).cast("string"), F.count("*"), F.count_if(arrived <= mark)).first()
-    marks = {"rows_read": rows} if rows == behind else {"rows_read": rows, "read_through": newest}
-    late = behind - table.marks.get("rows_read", behind)
-    if "read_through" not in table.marks or (late > 0 and reread_late):
-        return source, marks
-    if late > 0:
-        log.warning("%s: %d rows came behind what was loaded; a full refresh would take them in", table.name, late)
-        marks["rows_read"] -= late
-    return source.where(arrived > mark), marks
-
-
-def daily_loads(
-    table: Table, source: DataFrame, arrival: str, reread_late: bool = False
-) -> list[tuple[DataFrame, Marks]]:
+
+    source: DataFrame
+    arrival: str
+    is_new: Column
+    first: str | None
+    last: str | None
+    is_late: bool
+    marks: Marks
+
+    @property
+    def rows(self) -> DataFrame:
+        """The new rows."""
+        return self.source.where(self.is_new)
+
+    def has_expired(self) -> bool:
+        """Whether the earliest rows that were ever loaded are gone from the source."""
+        earliest = F.lit(self.marks["read_from"]).cast(self.source.schema[self.arrival].dataType)
+        return self.source.where(F.col(self.arrival) <= earliest).isEmpty()
+
+    @property
+    def onward(self) -> DataFrame:
+        """The new rows together with all that arrived since the first of them, for loads to which order matters."""
+        return self.source.where(self._arrived_since(self.first)) if self.is_late else self.rows
+
+    def latest_day_apart(self) -> list["Increment"]:
+        """All days before the latest, and then that day."""
+        if self.last is None:
+            return [self]
+        midnight = str(datetime.combine(datetime.fromisoformat(self.last), time.min))
+        latest = self._arrived_since(midnight)
+        earlier = replace(self, is_new=self.is_new & ~latest, marks={"read_through": midnight})
+        return [earlier, replace(self, is_new=self.is_new & latest, first=midnight)]
+
+    def _arrived_since(self, moment: str) -> Column:
+        return F.col(self.arrival) >= F.lit(moment).cast(self.source.schema[self.arrival].dataType)
+
+
+def unread(table: Table, source: DataFrame, arrival: str) -> Increment:
+    """The rows of the files that a table has not read. `source` is a scan of files, perhaps with added columns."""
+    present = {_file_name(path) for path in source.inputFiles()}
+    known = {file: name for file, name in table.marks.get("files", {}).items() if name in present}
+    file = F.expr(FILE_ID)
+    is_new = F.expr(f"{FILE_ID} NOT IN ({', '.join(known)})") if known else F.lit(True)
+    extremes = [extreme(arrival).cast("string") for extreme in (F.min, F.max)]
+    files = source.where(is_new).groupBy(file, "_metadata.file_name").agg(*extremes).collect()
+    first = min((row[2] for row in files if row[2]), default=None)
+    last = max((row[3] for row in files if row[3]), default=None)
+    read_through = table.marks.get("read_through")
+    marks = {
+        "files": known | {str(row[0]): _file_name(row[1]) for row in files},
+        "read_from": min(filter(None, [table.marks.get("read_from"), first]), default=None),
+        "read_through": max(filter(None, [read_through, last]), default=None),
+    }
+    # A table that exists without marks was stopped before it could store them.
+    is_late = first is not None and (first <= read_through if read_through else table.exists)
+    return Increment(source, arrival, is_new, first, last, is_late, marks)
+
+
+def daily_loads(table: Table, source: DataFrame, arrival: str) -> list[Increment]:
     """Like `unread`, but a new table is first backfilled with all days before the latest.
 
     So the latest day is always a load of its own, whose report shows what a day costs.
     """
-    rows, marks = unread(table, source, arrival, reread_late)
-    if table.exists or "read_through" not in marks:
-        return [(rows, marks)]
-    eve = datetime.combine(datetime.fromisoformat(marks["read_through"]) - timedelta(days=1), time.max)
-    is_earlier = F.col(arrival) <= F.lit(str(eve)).cast(source.schema[arrival].dataType)
-    return [(rows.where(is_earlier), {"read_through": str(eve)}), (rows.where(~is_earlier), marks)]
+    increment = unread(table, source, arrival)
+    return [increment] if table.exists else increment.latest_day_apart()
 
 
 def last_run(source: DataFrame, run: Column) -> Column:
@@ -56,13 +100,17 @@ def last_run(source: DataFrame, run: Column) -> Column:
     return F.lit(greatest.select(F.col("run").cast("string")).first()[0]).cast(greatest.schema["run"].dataType)
 
 
-def append_missing(table: Table, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> WriteReport:
+def append_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> WriteReport:
     """Append the rows, unique by key, whose key is not stored yet. Stored rows are never touched.
 
-    A key must always fall in the same partition, as only the partitions of the rows are searched for it.
+    If the keys include the columns that the table is laid out by, only the partitions of the rows are searched.
     """
     with scratch.temporary():
-        if table.writes:
-            rows = rows.join(stored_candidates(table, rows, keys, same_partition=True), list(keys), "left_anti")
-        count = table.append(rows, marks)
+        if table.exists and table.partitions():
+            rows = rows.join(stored_candidates(table, rows, keys), list(keys), "left_anti")
+        count = table.append(rows)
     return WriteReport(inserted=count, rows_written=count).logged(table)
+
+
+def _file_name(path: str) -> str:
+    return unquote(path.rpartition("/")[2])

@@ -1,30 +1,25 @@
 """Reading no more of a large table than a batch can match."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.collation import case_insensitive_columns
-from tallyhouse.operators.skew import is_small, narrowed_to
-from tallyhouse.sources.scratch import checkpoint_observed
-from tallyhouse.sources.table import Table, partition_names
+from tallyhouse.operators.skew import KeySet, is_small
+from tallyhouse.sources.layout import partition_names
+from tallyhouse.sources.table import Table
 
 
-def stored_candidates(table: Table, batch: DataFrame, keys: Sequence[str], same_partition: bool = False) -> DataFrame:
+def stored_candidates(
+    table: Table, batch: DataFrame, keys: Sequence[str], partitions: Collection[str] | None = None
+) -> DataFrame:
     """All stored rows that have a key of `batch`, and perhaps others.
 
-    If a key cannot move between partitions, because the layout follows the key or `same_partition` says so,
-    only the batch's partitions are read. If the batch's keys are few enough to broadcast, they filter the
-    table as it is read, so that it is not shuffled for their sake.
+    Only the batch's partitions are read if the layout follows the keys, or if the caller knows in which `partitions`
+    those rows lie. The keys filter the table as it is read, so that it is not shuffled for the sake of a few.
     """
-    stored = table.read()
-    if is_small(stored):
-        return stored
-    exact_keys = set(keys) - case_insensitive_columns(table.schema)
-    prunes = same_partition or table.layout.follows(exact_keys)
-    partition = table.layout.partition() if prunes else F.lit(0)
-    wanted, seen = checkpoint_observed(
-        batch.select(*keys, partition.alias("_partition")), partitions=partition_names(F.col("_partition"))
-    )
-    return narrowed_to(table.read(seen["partitions"]) if prunes else stored, wanted, keys)
+    prunes = partitions is None and table.layout.follows(set(keys) - case_insensitive_columns(table.schema))
+    if prunes and len(table.partitions()) > 1:
+        partitions = batch.agg(partition_names(table.layout.partition())).first()[0]
+    stored = table.read(partitions)
+    return stored if is_small(stored) else KeySet.of(batch, keys).narrow(stored)

@@ -1,43 +1,43 @@
 """Bringing part of a stored table in line with what it should hold."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import DELETE, UNCHANGED, WriteReport, apply_changes, compare_rows
+from tallyhouse.operators.lookup import stored_candidates
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources import scratch
-from tallyhouse.sources.table import Marks, Table, partition_names
+from tallyhouse.sources.layout import partition_names
+from tallyhouse.sources.table import Table
 
 
-def repair(
-    table: Table, recomputed: DataFrame, keys: Sequence[str], window: Column, ignore: Collection[str] = ()
-) -> WriteReport:
+def repair(table: Table, recomputed: DataFrame, keys: Sequence[str], window: Column) -> WriteReport:
     """Within `window`, a condition on the keys, insert missing rows, correct stale and remove surplus ones.
 
-    Rows outside the window stay as they are. Differences in the `ignore` columns alone are no fault.
+    Rows outside the window stay as they are.
     """
     wanted = table.conform(recomputed).where(window)
-    return apply_changes(table, compare_rows(_stored(table, wanted).where(window), wanted, keys, ignore), keys)
+    return apply_changes(table, compare_rows(_stored(table, wanted).where(window), wanted, keys), keys)
 
 
 def replace_groups(table: Table, recomputed: DataFrame, keys: Sequence[str], groups: DataFrame) -> WriteReport:
     """Make `recomputed` the rows of the listed groups, writing only what differs."""
-    stored = skew_join(_stored(table, recomputed), groups, groups.columns, "left_semi")
+    stored = _stored(table, recomputed)
+    if table.exists:
+        stored = skew_join(stored_candidates(table, groups, groups.columns), groups, groups.columns, "left_semi")
     return apply_changes(table, compare_rows(stored, recomputed, keys), keys)
 
 
-def replace_partitions(
-    table: Table, rows: DataFrame, touched: DataFrame | None = None, marks: Marks | None = None
-) -> WriteReport:
+def replace_partitions(table: Table, rows: DataFrame, touched: DataFrame | None = None) -> WriteReport:
     """Replace whole partitions by their share of `rows`, and leave all others unwritten.
 
     The partitions are those of the rows in `touched`, by default of `rows` themselves. One that is left
     without rows is removed. A table that does not exist yet is created from all the rows.
     """
     if not table.exists:
-        count = table.overwrite(rows, marks)
+        count = table.overwrite(rows)
         return WriteReport(inserted=count, rows_written=count).logged(table)
     partitions = partition_names(table.layout.partition())
     with scratch.temporary():
@@ -47,7 +47,7 @@ def replace_partitions(
         else:
             names = sorted(touched.agg(partitions).first()[0])
             rows = rows.where(table.layout.holds_row(names))
-        count = table.append(rows, marks, replacing=names)
+        count = table.replace(rows, names)
     return WriteReport(inserted=count, rows_written=count, partitions_replaced=tuple(names)).logged(table)
 
 

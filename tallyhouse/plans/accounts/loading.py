@@ -5,25 +5,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.increments import daily_loads, unread
+from tallyhouse.operators.increments import Increment, append_missing, daily_loads, unread
 from tallyhouse.session import concurrently
-from tallyhouse.sources.table import Marks, Table
+from tallyhouse.sources.table import Table
 
 
-def load_extracts(table: Table, extracts: DataFrame, key: str, load: Callable[[DataFrame, Marks], object]) -> DataFrame:
-    """Hand the nights that a table has not seen to `load`, and return the table's rows.
+def load_extracts(table: Table, extracts: DataFrame, key: str, load: Callable[[Increment], object]) -> DataFrame:
+    """Hand the rows that a table has not seen to `load`, and return the table's rows.
 
     Rows without a key are kept, each once, in the table `<name>_quarantine`.
     """
     quarantine = table.companion("quarantine")
 
-    def load_new_nights() -> None:
-        for nights, marks in daily_loads(table, extracts, "extracted_at"):
-            load(nights, marks)
+    def load_new_rows() -> None:
+        for increment in daily_loads(table, extracts, "extracted_at"):
+            load(increment)
+            table.set_marks(increment.marks)
 
     def quarantine_keyless_rows() -> None:
-        nights, marks = unread(quarantine, extracts, "extracted_at")
-        quarantine.append(nights.where(F.isnull(key)).dropDuplicates(["row_id"]), marks)
+        increment = unread(quarantine, extracts, "extracted_at")
+        append_missing(quarantine, increment.rows.where(F.isnull(key)).dropDuplicates(["row_id"]), ["row_id"])
+        quarantine.set_marks(increment.marks)
 
-    concurrently(table.spark, load_new_nights, quarantine_keyless_rows)
+    concurrently(table.spark, load_new_rows, quarantine_keyless_rows)
     return table.read()

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.collation import as_spelled, collate_columns, ignoring_case
-from tallyhouse.operators.increments import last_run, unread
-from tallyhouse.operators.merge import MergeSpec, merge_into
+from tallyhouse.operators.increments import Increment, last_run, unread
+from tallyhouse.operators.merge import MergeSpec, merge_into, merge_late_rows
 from tallyhouse.operators.reconcile import plan_removal, remove_unexpected
 from tallyhouse.operators.rejects import source_rejects
+from tallyhouse.operators.skew import KeySet
 from tallyhouse.plans.accounts.loading import load_extracts
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.table import Marks, Table
-from tallyhouse.staging.accounts import ATTRIBUTES, current_accounts, deliveries
+from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.table import Table
+from tallyhouse.staging.accounts import ATTRIBUTES, delivered_accounts, deliveries
 
 
 def merge_when_changed(
@@ -78,26 +80,33 @@ def sync_delete(
     """
     extracts = read_input(spark, data_dir, "crm_accounts")
     table = Dataset(spark, warehouse).table("active_accounts")
-    new_rows, marks = unread(table, extracts, "extracted_at", reread_late=True)
-    accounts = current_accounts(new_rows, ["segment"]).select(
+    increment = unread(table, extracts, "extracted_at")
+    accounts = delivered_accounts(increment, ["segment"]).select(
         "account_id", "segment", F.col("extracted_at").alias("last_extracted_at")
     )
-    merge_into(table, accounts, MergeSpec(["account_id"]), marks=marks)
+    merge_into(table, accounts, MergeSpec(["account_id"]))
+    table.set_marks(increment.marks)
 
     night = F.col("extracted_at")
     expected = extracts.where(night == last_run(extracts, night))
     scope = ~ignoring_case(F.col("segment")).eqNullSafe(protected_segment)
-    decisions = plan_removal(table.read(), expected, ["account_id"], scope)
+    decisions = checkpoint(plan_removal(table.read(), expected, ["account_id"], scope))
     remove_unexpected(table, expected, ["account_id"], scope)
     return decisions
 
 
 def merge_extracts(table: Table, extracts: DataFrame, columns: Sequence[str], spec: MergeSpec) -> DataFrame:
-    """Merge the nights that a table has not seen yet, and return its rows."""
+    """Merge the rows that a table has not seen yet, also of nights that it has, and return its rows."""
     [key] = spec.keys
 
-    def merge(nights: DataFrame, marks: Marks) -> None:
-        merge_into(table, deliveries(nights, columns, key), spec, marks=marks)
+    def merge(increment: Increment) -> None:
+        if not increment.is_late:
+            merge_into(table, deliveries(increment.rows, columns, key), spec)
+            return
+        keys = KeySet.of(increment.rows, [key])
+        merged_before = deliveries(keys.select(extracts.where(~increment.is_new)), columns, key)
+        all_nights = deliveries(keys.select(extracts), columns, key)
+        merge_late_rows(table, keys, all_nights, spec, merged_before if increment.has_expired() else None)
 
     return load_extracts(table, extracts, key, merge)
 

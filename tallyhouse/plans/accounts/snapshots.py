@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.calendar import RunCalendar
 from tallyhouse.operators.history import as_of, history_from_extracts, update_snapshot
+from tallyhouse.operators.increments import Increment
 from tallyhouse.plans.accounts.loading import load_extracts
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.table import Marks
 from tallyhouse.staging.accounts import ATTRIBUTES, deliveries
 
 REPORTING_MOMENTS = (datetime(2025, 3, 10), datetime(2025, 3, 20, 12), datetime(2025, 3, 30, 2))
@@ -24,8 +24,8 @@ def account_snapshot(
     """Keep every version of every account. A version ends when a value changes or an extract lacks the account."""
     table = Dataset(spark, warehouse).table("account_history", full_refresh=full_refresh)
 
-    def apply_extracts(nights: DataFrame, marks: Marks) -> None:
-        update_snapshot(table, deliveries(nights), ["account_id"], "extracted_at", runs=nights, marks=marks)
+    def apply_extracts(increment: Increment) -> None:
+        update_snapshot(table, deliveries(increment.onward), ["account_id"], "extracted_at", runs=increment.onward)
 
     history = load_extracts(table, read_input(spark, data_dir, "crm_accounts"), "account_id", apply_extracts)
     return history.select("account_id", "valid_from", "valid_to", "is_current", *ATTRIBUTES)

@@ -11,7 +11,8 @@ from tallyhouse.operators.merge import MergeSpec
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.table import Layout
+from tallyhouse.sources.layout import Layout
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.staging.accounts import deliveries
 from tallyhouse.staging.billing import LINE, live_lines
 
@@ -27,8 +28,9 @@ def billing_merge_changes(
     fact = Dataset(spark, warehouse).table("invoice_lines", Layout.by_week("booked_on"), full_refresh)
     feed = read_input(spark, data_dir, "billing_changes").withColumn("received_on", F.to_date("received_at"))
     columns = [*LINE, "account_id", "status", "amount_cents", "booked_on", "change_id", "is_deleted", "received_on"]
-    for changes, marks in daily_loads(fact, feed, "received_at", reread_late=True):
-        apply_change_feed(fact, changes.select(*columns), DAILY_MERGE, "change_id", marks)
+    for increment in daily_loads(fact, feed, "received_at"):
+        apply_change_feed(fact, increment.rows.select(*columns), DAILY_MERGE, "change_id")
+        fact.set_marks(increment.marks)
     return fact.read()
 
 
@@ -45,7 +47,7 @@ def billing_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live line with the segment that its account had when the line last changed, not today's."""
     extracts = read_input(spark, data_dir, "crm_accounts")
     lines = live_lines(read_input(spark, data_dir, "billing_changes"), "account_id", "amount_cents", "changed_at")
-    dated = with_run_in_force(lines, "changed_at", RunCalendar.of(extracts, "extracted_at"))
+    dated = checkpoint(with_run_in_force(lines, "changed_at", RunCalendar.of(extracts, "extracted_at")))
     accounts = deliveries(extracts, ["segment"]).withColumn("held", F.lit(True))
     return skew_join(dated, accounts, ["account_id", "extracted_at"], "left").select(
         *LINE,

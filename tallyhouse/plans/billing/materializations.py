@@ -12,8 +12,8 @@ from tallyhouse.operators.merge import MergeSpec
 from tallyhouse.session import concurrently, union_all
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.layout import Layout
 from tallyhouse.sources.scratch import checkpoint_observed
-from tallyhouse.sources.table import Layout
 from tallyhouse.staging.billing import LINE, deciding_since, line_totals, live_lines, received_before, received_since
 
 INVOICE_STRATEGIES = {

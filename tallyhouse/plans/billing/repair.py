@@ -12,8 +12,9 @@ from tallyhouse.functions.measures import ratio, total
 from tallyhouse.operators.changes import DELETE, INSERT, UPDATE, compare_rows
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.table import Layout
-from tallyhouse.staging.billing import LINE, deciding_since, line_totals, received_before
+from tallyhouse.sources.layout import Layout
+from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.staging.billing import LINE, deciding_since, line_totals, received_before, received_since
 
 FACT_KEY = ("booked_on", "account_id")
 LAST_BUILT_ON = date(2025, 3, 27)
@@ -31,29 +32,29 @@ def fact_self_repair(
     """Recompute the daily fact from `lookback_days` before its last build, and put right what differs.
 
     Earlier days are neither read nor written, so their faults stay until a `full_refresh`. A new fact is first
-    built as it stood on `last_built_on`. `repaired` marks the rows that this repair inserted or corrected.
+    built as it stood on `last_built_on`; from then on, its last build is the day up to which it had the feed.
+    `repaired` marks the rows that this run inserted or corrected.
     """
     changes = read_input(spark, data_dir, "billing_changes")
-    dataset = Dataset(spark, warehouse)
-    since = last_built_on - timedelta(lookback_days)
-    model = Model(
-        "daily_billing",
-        SelfRepairing(FACT_KEY, "booked_on", since, ignore=["repaired_since"]),
-        Layout.by_date("booked_on"),
-    )
+    dataset, name = Dataset(spark, warehouse), "daily_billing"
+    built_on = date.fromisoformat(dataset.table(name).marks.get("built_on", str(last_built_on)))
+    since = built_on - timedelta(lookback_days)
+    model = Model(name, SelfRepairing(FACT_KEY, "booked_on", since), Layout.by_date("booked_on"))
+    newest = received_since(changes, built_on).agg(F.max(F.to_date("received_at"))).first()[0] or built_on
 
-    def build(source: DataFrame, repaired_since: date | None) -> None:
-        fact = line_totals(source, *FACT_KEY).withColumn("repaired_since", F.lit(repaired_since).cast("date"))
-        materialize(dataset, model, fact, full_refresh)
+    def build(source: DataFrame, as_of: date) -> None:
+        materialize(dataset, model, line_totals(source, *FACT_KEY), full_refresh, {"built_on": str(as_of)})
 
     if full_refresh:
-        build(changes, None)
-    else:
-        if not dataset.table(model.name).exists:
-            build(received_before(changes, last_built_on), None)
-        build(deciding_since(changes, since), since)
-    repaired = F.col("repaired_since").eqNullSafe(since)
-    return dataset.read(model.name).select(*FACT_KEY, "lines", "amount_cents", repaired.alias("repaired"))
+        build(changes, newest)
+        return dataset.read(name).withColumn("repaired", F.lit(False))
+    if not dataset.table(name).exists:
+        build(received_before(changes, built_on), built_on)
+    in_window, row = F.col("booked_on") >= since, F.struct(*FACT_KEY, "lines", "amount_cents")
+    before = checkpoint(dataset.read(name).where(in_window).select(row.alias("before")))
+    build(deciding_since(changes, since), newest)
+    compared = dataset.read(name).join(before, row == F.col("before"), "left")
+    return compared.withColumn("repaired", in_window & F.isnull("before")).drop("before")
 
 
 def fact_drift_report(

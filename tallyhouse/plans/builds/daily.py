@@ -12,32 +12,33 @@ from tallyhouse.build.strategies import Incremental, Snapshot
 from tallyhouse.functions.measures import total, totals
 from tallyhouse.operators import checks
 from tallyhouse.operators.contracts import Contract
-from tallyhouse.operators.increments import unread
+from tallyhouse.operators.increments import Increment, unread
 from tallyhouse.operators.merge import MergeSpec
 from tallyhouse.session import concurrently
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.table import Layout
-from tallyhouse.staging.accounts import current_accounts, deliveries
+from tallyhouse.sources.layout import Layout
+from tallyhouse.staging.accounts import delivered_accounts, deliveries
 from tallyhouse.staging.billing import LINE, STATUSES
 
 PROJECT = "accounts"
 
-ACCOUNT_CONTRACT = Contract(
-    """account_id bigint, extracted_at timestamp_ntz, account_name string, email string, city string,
-    segment string, score double, tags array<string>""",
-    not_null=["account_id"],
-)
+ACCOUNT_COLUMNS = """
+    account_id bigint, account_name string, email string, city string, segment string, score double,
+    tags array<string>"""
 ACCOUNTS = Model(
     "dim_accounts",
     Incremental(MergeSpec(["account_id"], skip_unchanged=True, run_column="extracted_at")),
-    contract=ACCOUNT_CONTRACT,
+    contract=Contract(ACCOUNT_COLUMNS, not_null=["account_id"]),
     checks=[checks.unique("account_id_unique", "account_id"), checks.not_null("account_has_segment", "segment")],
 )
 HISTORY = Model(
     "snap_accounts",
     Snapshot(["account_id"], "extracted_at"),
-    contract=ACCOUNT_CONTRACT,
+    contract=Contract(
+        f"{ACCOUNT_COLUMNS}, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean",
+        not_null=["account_id", "valid_from", "is_current"],
+    ),
     checks=[checks.unique("account_version_unique", "account_id", "valid_from")],
     resource_type="snapshot",
 )
@@ -46,9 +47,8 @@ LINES = Model(
     Incremental(MergeSpec(LINE, skip_unchanged=True, delete_column="is_deleted"), sequence="change_id"),
     Layout.by_week("booked_on"),
     contract=Contract(
-        """invoice_id bigint, line_no int, account_id bigint, status string, amount_cents bigint, booked_on date,
-        change_id bigint, is_deleted boolean""",
-        not_null=[*LINE, "booked_on", "change_id", "is_deleted"],
+        "invoice_id bigint, line_no int, account_id bigint, status string, amount_cents bigint, booked_on date",
+        not_null=[*LINE, "booked_on"],
     ),
     checks=[
         checks.accepted_values("line_status_accepted", "status", STATUSES),
@@ -85,20 +85,23 @@ def daily_warehouse_build(
 def update_base_tables(run: BuildRun, extracts: DataFrame, changes: DataFrame) -> None:
     """Bring dimension, snapshot and fact up to date. None depends on another, so they run side by side."""
 
+    def new_input(model: Model, source: DataFrame, arrival: str) -> Increment:
+        with run.working_on(model.resource_type, model.name):
+            return unread(run.table(model), source, arrival)
+
     def dimension() -> None:
-        with run.working_on("model", ACCOUNTS.name):
-            new_rows, marks = unread(run.table(ACCOUNTS), extracts, "extracted_at", reread_late=True)
-        run.build(ACCOUNTS, current_accounts(new_rows), marks)
+        increment = new_input(ACCOUNTS, extracts, "extracted_at")
+        run.build(ACCOUNTS, delivered_accounts(increment), increment.marks)
 
     def fact() -> None:
-        with run.working_on("model", LINES.name):
-            new_rows, marks = unread(run.table(LINES), changes, "received_at", reread_late=True)
-        run.build(LINES, new_rows.drop("payer_email", "product", "changed_at", "received_at"), marks)
+        increment = new_input(LINES, changes, "received_at")
+        run.build(LINES, increment.rows.drop("payer_email", "product", "changed_at", "received_at"), increment.marks)
 
     def snapshot() -> None:
+        increment = new_input(HISTORY, extracts, "extracted_at")
         # A night of nothing but keyless rows is still a run, and closes every version.
-        strategy = replace(HISTORY.strategy, runs=extracts)
-        run.build(replace(HISTORY, strategy=strategy), deliveries(extracts))
+        strategy = replace(HISTORY.strategy, runs=increment.onward)
+        run.build(replace(HISTORY, strategy=strategy), deliveries(increment.onward), increment.marks)
 
     concurrently(run.spark, dimension, fact, snapshot)
 

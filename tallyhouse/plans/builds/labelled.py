@@ -10,7 +10,7 @@ from tallyhouse.build.model import Model
 from tallyhouse.build.run import BuildRun
 from tallyhouse.build.run_log import logged_results
 from tallyhouse.functions.measures import totals
-from tallyhouse.labels import LABELS, usage_by_tag
+from tallyhouse.labels import LABELS, run_marker, usage_by_tag
 from tallyhouse.operators import checks
 from tallyhouse.session import small_frame
 from tallyhouse.sources.dataset import Dataset
@@ -31,6 +31,7 @@ def labelled_build_cost(spark: SparkSession, data_dir: str, warehouse: str | Non
         return read_input(spark, data_dir, table).select("account_id").where(F.isnotnull("account_id")).distinct()
 
     dataset = Dataset(spark, warehouse and f"{warehouse}/labelled")
+    start = run_marker(spark)
     with BuildRun(dataset, "accounts") as run:
         run.build(ACCOUNT_IDS, account_ids("crm_accounts"))
         run.test(account_ids("billing_changes"), [KNOWN_ACCOUNTS])
@@ -48,14 +49,14 @@ def labelled_build_cost(spark: SparkSession, data_dir: str, warehouse: str | Non
     )
     return (
         nodes.union(hook)
-        .join(run_usage(run), piece)
+        .join(run_usage(run, start), piece)
         .select(*piece, "app", "project", "env", "result_rows", "in_artifacts", "jobs", "tasks")
     )
 
 
-def run_usage(run: BuildRun) -> DataFrame:
+def run_usage(run: BuildRun, since: str) -> DataFrame:
     """The five labels of each piece of a finished run, with the `jobs` and `tasks` that ran under them."""
-    usage = usage_by_tag(run.spark, list(run.labels_by_tag))
+    usage = usage_by_tag(run.spark, list(run.labels_by_tag), since)
     records = [asdict(labels) | asdict(usage[tag]) for tag, labels in run.labels_by_tag.items()]
     columns = ", ".join([*[f"{label} string" for label in LABELS], "jobs bigint", "tasks bigint"])
     return small_frame(run.spark, records, columns).groupBy(*LABELS).agg(*totals("jobs", "tasks"))

@@ -1,5 +1,6 @@
 """A project that needs no source tables: seed files stand in for the CRM and the billing system."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,15 @@ INVOICES = Model(
         checks.relationship("invoice_account_known", "account_ref", ACCOUNTS.name, "account_ref"),
     ],
 )
+HISTORY = Model(
+    "snap_seeded_accounts",
+    Snapshot(["account_ref"], "taken_at"),
+    contract=Contract(
+        f"{ACCOUNTS.contract.columns}, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean",
+        not_null=["account_ref", "valid_from", "is_current"],
+    ),
+    resource_type="snapshot",
+)
 REVENUE = Model(
     "mart_seeded_revenue",
     contract=Contract(
@@ -121,8 +131,8 @@ def _build_from_seed(
 
 def _snapshot_accounts(run: BuildRun, accounts: DataFrame) -> None:
     taken_at = moment(run.started_at).alias("taken_at")
-    strategy = Snapshot(["account_ref"], "taken_at", runs=run.spark.range(1, numPartitions=1).select(taken_at))
-    run.build(Model("snap_seeded_accounts", strategy, resource_type="snapshot"), accounts.select("*", taken_at))
+    strategy = replace(HISTORY.strategy, runs=run.spark.range(1, numPartitions=1).select(taken_at))
+    run.build(replace(HISTORY, strategy=strategy), accounts.select("*", taken_at))
 
 
 def _revenue(accounts: DataFrame, invoices: DataFrame) -> DataFrame:

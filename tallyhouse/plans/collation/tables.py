@@ -16,6 +16,7 @@ from tallyhouse.operators.merge import MergeSpec
 from tallyhouse.session import union_all
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.staging.jobs import each_job
 
 TEXT_COLUMNS = ("account_name", "email", "city", "segment")
@@ -66,12 +67,13 @@ def collation_full_refresh(
     def phase(name: str, model: Model, source: DataFrame, full_refresh: bool) -> DataFrame:
         materialize(dataset, model, source.select("row_id", "city").distinct(), full_refresh)
         stored = dataset.read(model.name)
-        return stored.agg(
+        measured = stored.agg(
             F.lit(name).alias("phase"),
             F.lit("city" in case_insensitive_columns(stored.schema)).alias("ignores_case"),
             F.count("*").alias("row_count"),
             F.count_if(F.col("city") == probe_city).alias("matches"),
         )
+        return checkpoint(measured)
 
     return union_all(
         [

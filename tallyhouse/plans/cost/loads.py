@@ -12,41 +12,37 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources import event_log, scratch
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.table import Layout
-from tallyhouse.sources.text_lines import read_lines
+from tallyhouse.sources.layout import Layout
 from tallyhouse.staging.jobs import each_job, failed, job_date, labels, shown_labels
 
 
 def job_log_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the job export into a table with one row per job and the five labels as columns.
 
-    Only new exports are read. Each job is appended once, under the day it was created.
+    Only new export files are read, however late they come. Each job is appended once, under the day it was created.
     """
     jobs = Dataset(spark, warehouse).table("jobs", Layout.by_date("job_date"))
-    for exports, marks in daily_loads(jobs, read_input(spark, data_dir, "job_log"), "exported_at", reread_late=True):
-        clean = each_job(exports, job_date(), *labels(*LABELS), failed(), "bytes_billed", "slot_ms")
-        append_missing(jobs, clean, ["job_id"], marks)
+    for increment in daily_loads(jobs, read_input(spark, data_dir, "job_log"), "exported_at"):
+        clean = each_job(increment.rows, job_date(), *labels(*LABELS), failed(), "bytes_billed", "slot_ms")
+        append_missing(jobs, clean, ["job_id", "job_date"])
+        jobs.set_marks(increment.marks)
     return jobs.read()
 
 
 def feed_cost(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the report's feed of daily cost by the five labels. Unlabelled jobs are kept, so it adds up."""
-    jobs = each_job(
-        read_input(spark, data_dir, "job_log"),
-        job_date(),
-        *shown_labels(*LABELS),
-        failed(),
-        "cache_hit",
-        "bytes_billed",
-        "slot_ms",
-    )
-    feed = jobs.groupBy("job_date", *LABELS).agg(
+    return Dataset(spark, warehouse).save("feed_cost", cost_feed(read_input(spark, data_dir, "job_log")))
+
+
+def cost_feed(job_log: DataFrame) -> DataFrame:
+    """The rows of `feed_cost`."""
+    jobs = each_job(job_log, job_date(), *shown_labels(*LABELS), failed(), "cache_hit", "bytes_billed", "slot_ms")
+    return jobs.groupBy("job_date", *LABELS).agg(
         F.count("*").alias("jobs"),
         F.count_if("failed").alias("failed_jobs"),
         F.count_if("cache_hit").alias("cached_jobs"),
         *totals("bytes_billed", "slot_ms"),
     )
-    return Dataset(spark, warehouse).save("feed_cost", feed)
 
 
 def event_log_cost(
@@ -54,30 +50,31 @@ def event_log_cost(
 ) -> DataFrame:
     """Jobs, tasks, CPU, time and bytes per labelled table, test and hook, from the event logs of builds.
 
-    The logs are the files below `log_dir`, each one application's and uncompressed, or else those whose lines
-    the input table `event_log_lines` holds.
+    The logs are those in `log_dir`, rolled and compressed or plain, or else those whose lines the input table
+    `event_log_lines` holds.
     """
-    if log_dir:
-        lines = read_lines(spark, log_dir).withColumnRenamed("path", "log_file")
-    else:
-        lines = read_input(spark, data_dir, "event_log_lines")
-    return cost_from_event_logs(Dataset(spark, warehouse), lines)
+    lines = event_log.read_logs(spark, log_dir) if log_dir else read_input(spark, data_dir, "event_log_lines")
+    piece = ["project", "resource_type", "model_name"]
+    return (
+        load_event_logs(Dataset(spark, warehouse), lines)
+        .fillna(UNLABELLED, piece)
+        .groupBy(*piece)
+        .agg(F.count("job_id").alias("jobs"), *totals("tasks", *event_log.TASK_METRICS))
+    )
 
 
-def cost_from_event_logs(dataset: Dataset, lines: DataFrame) -> DataFrame:
-    """Store the cost of each application's jobs, quarantine unreadable lines, and sum up by label."""
+def load_event_logs(dataset: Dataset, lines: DataFrame) -> DataFrame:
+    """Replace `spark_job_costs` by the cost of each application's jobs, and return it.
+
+    Lines that cannot be read are kept in `event_log_quarantine`.
+    """
     with scratch.temporary():
         # Parsing is the costly part, and three steps need its few resulting columns.
         events = scratch.checkpoint(event_log.parse_events(lines))
-        unreadable = events.select("log_file", "line_no", "unreadable_line").where(F.isnotnull("unreadable_line"))
+        unreadable = events.select("log_file", "position.*", "unreadable_line").where(F.isnotnull("unreadable_line"))
         jobs, _ = concurrently(
             dataset.spark,
             partial(dataset.save, "spark_job_costs", event_log.job_costs(events)),
             partial(dataset.save, "event_log_quarantine", unreadable),
         )
-    piece = ["project", "resource_type", "model_name"]
-    return (
-        jobs.fillna(UNLABELLED, piece)
-        .groupBy(*piece)
-        .agg(F.count("job_id").alias("jobs"), *totals("tasks", *event_log.TASK_METRICS))
-    )
+    return jobs

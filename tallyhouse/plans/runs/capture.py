@@ -10,6 +10,7 @@ from tallyhouse.build.run_log import capture_runs, logged_results
 from tallyhouse.session import concurrently, small_frame, union_all
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.scratch import checkpoint
 
 
 def run_artifact_capture(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -19,6 +20,20 @@ def run_artifact_capture(spark: SparkSession, data_dir: str, warehouse: str | No
     return logged_results(dataset).drop("started_at", "job_id", "message")
 
 
+def manifest_capture(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, capture: bool = True
+) -> DataFrame:
+    """Store the nodes, sources, links and columns of all projects, and list each node with its links and columns.
+
+    With `capture` off, the tables and views are created and nothing is stored in them.
+    """
+    dataset, read = Dataset(spark, warehouse), partial(read_input, spark, data_dir)
+    metadata.create_metadata(dataset)
+    if capture:
+        metadata.capture_manifest(dataset, read("project_nodes"), read("project_sources"))
+    return dataset.read("meta_catalogue")
+
+
 def metadata_bootstrap(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, capture: bool = True
 ) -> DataFrame:
@@ -28,22 +43,20 @@ def metadata_bootstrap(
     """
     dataset = Dataset(spark, warehouse)
     read = partial(read_input, spark, data_dir)
-    metadata.create_metadata_tables(dataset)
-    views = metadata.create_metadata_views(dataset)
-    kinds = dict.fromkeys(metadata.METADATA_TABLES, "table") | dict.fromkeys(views, "view")
+    metadata.create_metadata(dataset)
+    kinds = dict.fromkeys(metadata.METADATA_TABLES, "table") | dict.fromkeys(metadata.METADATA_VIEWS, "view")
 
     def row_counts(column: str) -> DataFrame:
         rows = union_all(dataset.read(name).select(F.lit(name).alias("object_name")) for name in kinds)
         return rows.groupBy("object_name").agg(F.count("*").alias(column))
 
-    bootstrapped = row_counts("rows_after_bootstrap")
+    bootstrapped = checkpoint(row_counts("rows_after_bootstrap"))
     if capture:
         concurrently(
             spark,
-            partial(metadata.capture_manifest, dataset, read("project_nodes")),
+            partial(metadata.capture_manifest, dataset, read("project_nodes"), read("project_sources")),
             partial(capture_runs, dataset, read("build_runs"), read("run_results")),
         )
-        metadata.create_metadata_views(dataset)
     records = [{"object_name": name, "object_kind": kind} for name, kind in kinds.items()]
     return (
         small_frame(spark, records, "object_name string, object_kind string")

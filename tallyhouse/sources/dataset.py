@@ -1,23 +1,50 @@
-"""A folder of stored tables that belong together, and the session's views on them."""
+"""A folder of tables and views that belong together, which is a database in Spark's catalog."""
 
+import re
+from graphlib import TopologicalSorter
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import names_in, qualified
+from tallyhouse.sources.layout import Layout
 from tallyhouse.sources.scratch import new_folder
-from tallyhouse.sources.table import Layout, Table
+from tallyhouse.sources.table import Table, claim_folder, read_definition, sql_text, write_definition
+
+# How a view's SQL names the dataset's database, whatever that is called where the view is read.
+OWN_DATABASE = "{dataset}"
 
 
 class Dataset:
-    """The tables under `path`. Without a path, a fresh folder that lasts as long as the application."""
+    """The tables under `path`. Without a path, a fresh folder that lasts as long as the application.
+
+    Opening a dataset lists in the catalog whatever that lacks. The `database` is named after the path, so it is the
+    same in every session.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/") if path else new_folder(spark, "dataset")
+        location = qualified(spark, self.path)
+        folder = re.sub("[^a-z0-9]+", "_", location.rpartition("/")[2].lower())[:40].strip("_")
+        self.database = f"{folder}_{sha256(location.encode()).hexdigest()[:8]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(location)}")
+        if path:
+            self._list_missing()
+
+    def sql_name(self, name: str) -> str:
+        """The name by which SQL and `spark.table` find a table or lasting view of this dataset."""
+        return f"{self.database}.`{name}`"
+
+    def sql(self, query: str) -> DataFrame:
+        """Run a query in which `{dataset}` stands for this database."""
+        return self.spark.sql(query.replace(OWN_DATABASE, self.database))
 
     def table(self, name: str, layout: Layout | None = None, full_refresh: bool = False) -> Table:
         """Open a table as it is now; it need not exist yet."""
-        return Table(self.spark, f"{self.path}/{name}", layout, full_refresh)
+        if not re.fullmatch(r"\w+", name, re.ASCII):
+            raise ValueError(f"a name may have only letters, digits and underscores, unlike {name!r}")
+        return Table(self.spark, f"{self.path}/{name}", self.database, layout, full_refresh)
 
     def save(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace a table by `rows` and return them as stored."""
@@ -25,19 +52,67 @@ class Dataset:
         table.overwrite(rows)
         return table.read()
 
-    def view_name(self, name: str) -> str:
-        """The name by which SQL finds a view of this dataset, apart from those of other datasets."""
-        return f"{name}_{sha256(self.path.encode()).hexdigest()[:10]}"
+    def create_view(self, name: str, query: str | DataFrame) -> None:
+        """Name a query without storing its rows. It always shows what its tables hold when it is read.
 
-    def create_view(self, name: str, rows: DataFrame) -> None:
-        """Name a query for the rest of the session without storing its rows."""
-        rows.createOrReplaceTempView(self.view_name(name))
+        A view given as SQL, as for `sql`, is kept with the dataset. One given as a frame lasts for the session.
+        """
+        if isinstance(query, DataFrame):
+            query.createOrReplaceTempView(self._session_name(name))
+            return
+        table = self.table(name)
+        if (stored := read_definition(self.spark, table.path)) != {"view": query}:
+            if stored is None:
+                claim_folder(self.spark, table.path)
+            if table.exists:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table.sql_name}")
+            self._list_view(name, query)
+            write_definition(self.spark, table.path, {"view": query})
+        self.drop_session_view(name)
 
-    def drop_view(self, name: str) -> None:
-        """Forget a view, if there is one."""
-        self.spark.catalog.dropTempView(self.view_name(name))
+    def drop_session_view(self, name: str) -> None:
+        """Forget a view that was given as a frame, if there is one."""
+        self.spark.catalog.dropTempView(self._session_name(name))
 
     def read(self, name: str) -> DataFrame:
-        """The rows of the view or else the table of that name."""
-        view = self.view_name(name)
-        return self.spark.table(view) if self.spark.catalog.tableExists(view) else self.table(name).read()
+        """The present rows of the view or table of that name."""
+        if self.spark.catalog.tableExists(self._session_name(name)):
+            self.spark.catalog.refreshTable(self._session_name(name))
+            return self.spark.table(self._session_name(name))
+        table = self.table(name)
+        if table.exists or not self.spark.catalog.tableExists(table.sql_name):
+            return table.read()
+        self._refresh(name)
+        return self.spark.table(table.sql_name)
+
+    def _refresh(self, name: str) -> None:
+        """Make the session list the files of the tables beneath a view anew, as another may have written them."""
+        definition = read_definition(self.spark, f"{self.path}/{name}") or {}
+        if "columns" in definition:
+            self.spark.catalog.refreshTable(self.sql_name(name))
+        for parent in _parents(definition.get("view", "")):
+            self._refresh(parent)
+
+    def _session_name(self, name: str) -> str:
+        return f"{self.database}_{name}"
+
+    def _list_view(self, name: str, query: str) -> None:
+        self.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} WITH SCHEMA EVOLUTION AS {query}")
+
+    def _list_missing(self) -> None:
+        names = [name for name in names_in(self.spark, self.path) if re.fullmatch(r"\w+", name, re.ASCII)]
+        listed = {row.tableName for row in self.sql(f"SHOW TABLES IN {self.database}").collect()} if names else ()
+        views = {}
+        for name in (name for name in names if name.lower() not in listed):
+            definition = read_definition(self.spark, f"{self.path}/{name}") or {}
+            if "columns" in definition:
+                self.table(name).register()
+            elif "view" in definition:
+                views[name] = definition["view"]
+        for name in TopologicalSorter({name: _parents(query) for name, query in views.items()}).static_order():
+            if name in views:
+                self._list_view(name, views[name])
+
+
+def _parents(query: str) -> set[str]:
+    return set(re.findall(rf"{re.escape(OWN_DATABASE)}\.`?(\w+)", query))

@@ -1,12 +1,20 @@
 """Spark's own event logs as a source of cost per labelled job."""
 
-from pyspark.sql import DataFrame
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_values import with_json_object
 from tallyhouse.functions.measures import totals
 from tallyhouse.labels import LABEL_PREFIX, LABELS
 
+# How Spark names the log of a running application, the marker of a rolled one, and the parts of that.
+UNFINISHED = ".inprogress"
+_MARKER = r"appstatus_(.*)\.inprogress"
+_PART = r"^events_(\d+)_(.*?)(?:\.zstd)?$"
+
 _LABEL_PROPERTIES = ", ".join(f"`{LABEL_PREFIX}{label}`: string" for label in LABELS)
 EVENT_SCHEMA = f"""struct<
     Event: string, `Job ID`: bigint, `Stage IDs`: array<bigint>, `Stage ID`: bigint,
@@ -27,15 +35,40 @@ TASK_METRICS = {
 }
 
 
+def read_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every `line` of the logs below a folder, with its application as `log_file` and columns that order its lines.
+
+    A log is a single file or, as Spark writes it by default, a folder of numbered parts with a status marker. Either
+    may be plain or compressed with zstd. Files of applications that have not finished are not opened, as their
+    compressed stream may break off.
+    """
+    files = spark.read.text(folder, recursiveFileLookup=True)
+    markers = [re.fullmatch(_MARKER, unquote(path.rpartition("/")[2])) for path in files.inputFiles()]
+    unfinished = [marker[1] for marker in markers if marker]
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    part, rolled_application = (F.regexp_extract(name, _PART, group) for group in (1, 2))
+    lines = files.where(~name.endswith(UNFINISHED) & ~rolled_application.isin(unfinished))
+    return lines.select(
+        F.when(part == "", name).otherwise(rolled_application).alias("log_file"),
+        F.coalesce(part.try_cast("bigint"), F.lit(1)).alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
+    )
+
+
 def parse_events(lines: DataFrame) -> DataFrame:
-    """The events of finished applications. A line that is no whole JSON object is kept in `unreadable_line`."""
-    finished = lines.where(~F.col("log_file").endswith(".inprogress"))
+    """The events of finished applications. A line that is no whole JSON object is kept in `unreadable_line`.
+
+    The columns besides `log_file` and `line` order an application's lines, and become the struct `position`.
+    """
+    finished = lines.where(~F.col("log_file").endswith(UNFINISHED))
     return (
         with_json_object(finished, "line", "json")
         .withColumn("json", F.try_variant_get("json", "$", EVENT_SCHEMA))
         .select(
             "log_file",
-            "line_no",
+            F.struct(*lines.drop("log_file", "line").columns).alias("position"),
             F.when(F.isnull("json"), F.col("line")).alias("unreadable_line"),
             F.col("json.Event").alias("event"),
             F.col("json.Job ID").alias("job_id"),
@@ -58,7 +91,7 @@ def job_costs(events: DataFrame) -> DataFrame:
     jobs = (
         events.where((F.col("event") == "SparkListenerJobStart") & F.isnotnull("job_id"))
         .groupBy(*job)
-        .agg(F.min_by(F.struct("stage_ids", *LABELS), "line_no").alias("start"))
+        .agg(F.min_by(F.struct("stage_ids", *LABELS), "position").alias("start"))
         .select(*job, "start.*")
     )
     owners = (

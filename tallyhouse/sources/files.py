@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves no `_SUCCESS` marker, for folders that nobody learns of before they are complete."""
+    """A writer that leaves no `_SUCCESS` marker."""
     return rows.write.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
@@ -16,21 +16,32 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def read_last(spark: SparkSession, pattern: str) -> str | None:
-    """The text of the last file, in name order, that matches a glob; None if there is none."""
-    system, location = locate(spark, pattern)
-    matches = system.globStatus(location)
-    if not matches:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders, in order; none if it does not exist."""
+    system, location = locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if there is none."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
         return None
-    stream = system.open(matches[-1].getPath())
+    stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
-def create_file(spark: SparkSession, path: str, text: str) -> None:
-    """Make a new file appear whole or not at all. An existing file is never replaced."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file new content, which appears whole or not at all."""
     system, location = locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
@@ -38,5 +49,10 @@ def create_file(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    # Unlike local ones, distributed file systems rename onto an existing file only through this other interface.
+    if not system.rename(draft, location):
+        option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        context.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)

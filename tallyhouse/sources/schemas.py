@@ -29,6 +29,10 @@ SCHEMAS = {
         node_id string, project string, model_name string, resource_type string, strategy string,
         table_name string, depends_on array<string>, contract_enforced boolean,
         declared_columns {_COLUMN_LIST}, built_columns {_COLUMN_LIST}""",
+    # The raw tables that projects declare, and the nodes that say they read them. Exactly one row per node_id.
+    "project_sources": "node_id string, project string, source_name string, table_name string, used_by array<string>",
+    # The access audit: a row for each time that a build job opened a table. It has no identity.
+    "job_reads": "job_id bigint, table_name string, read_at timestamp_ntz",
     # Nightly full extracts of the CRM. By row_id, which rises in the order of reading.
     "crm_accounts": """
         row_id bigint, extracted_at timestamp_ntz, account_id bigint, account_name string, email string,

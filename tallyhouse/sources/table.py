@@ -1,135 +1,118 @@
-"""Parquet tables that are written first and published afterwards.
+"""Ordinary partitioned Parquet tables, written by Spark and listed in its catalog.
 
-Spark writes each batch of rows to a new folder. A small JSON file, created last, then names the
-folders that make up the table. So a job that stops half way leaves the table as it was, a lost task
-can always reread its input, and a table can be rebuilt from itself. Stored data is never deleted.
+A table's folder holds exactly its current rows, for any reader. Spark replaces partitions by a dynamic overwrite,
+which writes the new files aside and moves them in only when the whole job has succeeded. So a write that fails leaves
+the table as it was, and a table can be rebuilt from itself. The move itself is not atomic across partitions.
+
+Beside the rows lies `_definition.json`, with the columns and the layout, so that a session without a lasting metastore
+can list the table again, and with the progress of its loads.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from uuid import uuid4
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import asdict
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.collation import plain_type
 from tallyhouse.session import empty_frame
-from tallyhouse.sources.files import create_file, parquet_writer, read_last
+from tallyhouse.sources import scratch
+from tallyhouse.sources.files import names_in, parquet_writer, qualified, read_text, write_text
+from tallyhouse.sources.layout import NULL_PARTITION, Layout, partition_names
 
-Marks = Mapping[str, str | int]
+Marks = Mapping[str, Any]
 
-BUCKETS_SETTING = "spark.tallyhouse.buckets"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+DEFINITION_FILE = "_definition.json"
 
 
 class DefinitionChanged(ValueError):
     """The rows have other columns or types than the stored table; it needs a full refresh."""
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How rows are divided into partitions, the unit in which a table is rewritten.
-
-    `expression` is SQL that yields a date or an integer, and `sources` are the columns it uses, if known.
-    """
-
-    column: str = "_bucket"
-    expression: str = "0"
-    sources: Sequence[str] = field(default=(), compare=False)
-
-    @classmethod
-    def by_date(cls, column: str) -> "Layout":
-        """One partition per value of a date column: best where changes cluster in time."""
-        return cls(column, f"`{column}`", [column])
-
-    @classmethod
-    def by_week(cls, column: str) -> "Layout":
-        """One partition per calendar week of a date column, for changes that reach back by weeks."""
-        return cls("_week", f"date_sub(`{column}`, weekday(`{column}`))", [column])
-
-    @classmethod
-    def by_hash(cls, keys: Sequence[str], buckets: int) -> "Layout":
-        """A fixed number of equally large partitions."""
-        quoted = ", ".join(f"`{key}`" for key in keys)
-        return cls(expression=f"pmod(xxhash64({quoted}), {buckets})", sources=list(keys))
-
-    def follows(self, columns: Collection[str]) -> bool:
-        """Whether these columns alone decide a row's partition."""
-        return bool(self.sources) and set(self.sources) <= set(columns)
+def read_definition(spark: SparkSession, path: str) -> dict | None:
+    """What the folder of a table or view says about it; None if this library did not make the folder."""
+    text = read_text(spark, f"{path}/{DEFINITION_FILE}")
+    return None if text is None else json.loads(text)
 
-    def partition(self) -> Column:
-        """The date or integer that decides a row's partition."""
-        return F.expr(self.expression)
 
-    def holds_row(self, partitions: Collection[str]) -> Column:
-        """Whether a row belongs to one of the named partitions."""
-        return F.coalesce(self.partition().cast("string"), F.lit(NULL_PARTITION)).isin(*partitions)
+def claim_folder(spark: SparkSession, path: str) -> None:
+    """Mark a new or empty folder as this library's. One with other content is refused, and so is never overwritten."""
+    if not all(name.startswith(DEFINITION_FILE) for name in names_in(spark, path)):
+        raise FileExistsError(f"{path} holds files that are not a table of this library")
+    write_definition(spark, path, {})
 
 
-def partition_names(partition: Column, where: Column | None = None) -> Column:
-    """An aggregate: the names of the partitions that the rows, or some of them, belong to."""
-    where = F.lit(True) if where is None else where
-    names = F.collect_set(F.when(where, partition)).cast("array<string>")
-    return F.when(F.max(where & partition.isNull()), F.array_append(names, NULL_PARTITION)).otherwise(names)
+def write_definition(spark: SparkSession, path: str, definition: dict) -> None:
+    """Store the definition of a folder that has been claimed."""
+    write_text(spark, f"{path}/{DEFINITION_FILE}", json.dumps(definition, sort_keys=True))
 
 
-def hash_layout(spark: SparkSession, keys: Sequence[str]) -> Layout:
-    """Hash buckets of the keys: as many as the session's setting says, else one for each core of the cluster."""
-    return Layout.by_hash(keys, int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism))))
+def sql_text(value: str) -> str:
+    """A string as an SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class Table:
-    """A stored table, as of the moment it was opened plus the writes made through this object.
+    """A stored table, which one writer at a time may change. SQL knows it as `sql_name`.
 
-    `layout` applies when the table is created; an existing table keeps its definition. With
-    `full_refresh` the table is treated as absent, and the first write replaces it, definition and all.
-    `marks` are notes on progress that are published together with the rows they describe.
-    A write fails with `FileExistsError` if another writer published in the meantime.
+    `layout` applies when the table is created; an existing table keeps its definition. With `full_refresh` the
+    table is treated as absent, and the first write replaces it, definition and all. `marks` are notes on progress.
+    They are stored after the rows that they describe, so a load must be able to bear being repeated.
+    A `guard` sees all new rows, stored once, before any is written, and raises to refuse them or orders their columns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout | None = None, full_refresh: bool = False
+        self, spark: SparkSession, path: str, database: str, layout: Layout | None = None, full_refresh: bool = False
     ):
-        published = json.loads(read_last(spark, f"{path}/published/*.json") or "{}")
-        kept = {} if full_refresh else published
-        self.spark = spark
-        self.path = path
-        self.version: int = published.get("version", 0)
+        self.spark, self.path, self.database = spark, path, database
+        self._stored = read_definition(spark, path)
+        kept = self._stored if self._stored and "columns" in self._stored and not full_refresh else {}
+        self.version: int = (self._stored or {}).get("version", 0)
         self.schema: StructType | None = StructType.fromDDL(kept["columns"]) if kept else None
         self.layout: Layout | None = Layout(**kept["layout"]) if kept else layout
-        self.writes: dict[str, list[str]] = kept.get("writes", {})
         self.marks: Marks = kept.get("marks", {})
+        self.guard: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def sql_name(self) -> str:
+        return f"{self.database}.`{self.name}`"
+
+    @property
+    def location(self) -> str:
+        """The folder to read as Parquet. Even an undivided table is one partition, to be replaced as safely."""
+        return self._folder("0") if self.layout == Layout() else self.path
+
     @property
     def exists(self) -> bool:
         return self.schema is not None
 
     def companion(self, purpose: str) -> "Table":
         """A table beside this one, such as its quarantine, which starts afresh whenever this one does."""
-        return Table(self.spark, f"{self.path}_{purpose}", full_refresh=not self.exists)
+        return Table(self.spark, f"{self.path}_{purpose}", self.database, full_refresh=not self.exists)
 
-    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the rows of some partitions, or of all."""
-        return [
-            f"{self.path}/data/_write={write}/{self.layout.column}={partition}"
-            for partition in sorted(self.writes if partitions is None else set(partitions))
-            for write in self.writes.get(partition, [])
-        ]
+    def partitions(self) -> list[str]:
+        """The names of the partitions that have held rows, in order."""
+        prefix = f"{self.layout.column}="
+        return [name.removeprefix(prefix) for name in names_in(self.spark, self.path) if name.startswith(prefix)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of some partitions, or of all. Later writes do not affect the frame."""
+        """The rows of some partitions, or of all. The frame is good until one of them is next replaced."""
         if not self.exists:
             raise FileNotFoundError(f"no table at {self.path}")
-        folders = self.folders(partitions)
+        folders = [self.path]
+        if partitions is not None:
+            folders = [self._folder(name) for name in set(partitions).intersection(self.partitions())]
         if not folders:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -153,56 +136,130 @@ class Table:
 
     def create_if_missing(self, columns: str) -> None:
         """Create the table without rows from a DDL column list."""
-        if not self.exists:
-            self._publish(StructType.fromDDL(columns), self.layout or Layout(), {}, None)
-
-    def overwrite(self, rows: DataFrame, marks: Marks | None = None, layout: Layout | None = None) -> int:
+        if self._stored is None:
+            claim_folder(self.spark, self.path)
+            self.schema, self.layout = StructType.fromDDL(columns), self.layout or Layout()
+            self._define()
+        elif not self.exists:
+            self.overwrite(empty_frame(self.spark, StructType.fromDDL(columns)))
+
+    def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> int:
         """Make `rows` the whole table, with their columns as its definition. Returns their number."""
-        layout = layout or self.layout or Layout()
-        count, writes = self._write(rows, layout, {})
-        self._publish(rows.schema.toNullable(), layout, writes, marks)
+        with scratch.temporary():
+            rows = self._guarded(rows)
+            if self._stored is None:
+                claim_folder(self.spark, self.path)
+                self._stored = {}
+            self.layout = layout or self.layout or Layout()
+            earlier = self.partitions()
+            if sum("=" in name for name in names_in(self.spark, self.path)) > len(earlier):
+                # A dynamic overwrite would leave the folders of another layout, so the rows are made safe first.
+                count, _ = self._write(scratch.checkpoint(rows), "overwrite", "static")
+            else:
+                count, written = self._write(rows, "overwrite")
+                self._clear(set(earlier) - written)
+        self.schema = rows.schema.toNullable()
+        self._define()
         return count
 
-    def append(self, rows: DataFrame, marks: Marks | None = None, replacing: Collection[str] = ()) -> int:
-        """Add `rows`, in place of all that the partitions in `replacing` held. Returns their number.
+    def append(self, rows: DataFrame) -> int:
+        """Add `rows` as further files. Returns their number."""
+        return self._change(rows, "append", ())
+
+    def replace(self, rows: DataFrame, partitions: Collection[str]) -> int:
+        """Make `rows` all that the named partitions, and any other that they fall in, hold. Returns their number."""
+        return self._change(rows, "overwrite", partitions)
+
+    @contextmanager
+    def admitted(self, rows: DataFrame) -> Iterator[None]:
+        """Show the guard all new rows at once, so that none of the writes inside the block can be refused halfway."""
+        guard = self.guard
+        if guard:
+            guard(rows)
+        self.guard = None
+        try:
+            yield
+        finally:
+            self.guard = guard
 
-        A replaced partition that receives no row is gone afterwards.
-        """
+    def set_marks(self, marks: Marks | None) -> None:
+        """Record progress."""
+        if (merged := {**self.marks, **(marks or {})}) != self.marks:
+            self.marks = merged
+            self._store_definition()
+
+    def register(self) -> None:
+        """List the table in the session's catalog, as an external one: dropping it there touches no file."""
+        columns, divided_by = self.schema, ""
+        if self.layout != Layout():
+            columns = empty_frame(self.spark, columns).withColumn(self.layout.column, self.layout.partition()).schema
+            divided_by = f"PARTITIONED BY (`{self.layout.column}`)"
+        location = sql_text(qualified(self.spark, self.location))
+        definition = f"({columns.toNullable().toDDL()}) USING parquet {divided_by} LOCATION {location}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.sql_name} {definition}")
+        self._list_partitions(self.partitions(), ())
+
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.layout.column}={partition}"
+
+    def _guarded(self, rows: DataFrame) -> DataFrame:
+        return self.guard(scratch.checkpoint(rows)) if self.guard else rows
+
+    def _change(self, rows: DataFrame, mode: str, replaced: Collection[str]) -> int:
         if not self.exists:
-            return self.overwrite(rows, marks)
+            return self.overwrite(rows)
         self.require_columns(rows.schema)
-        kept = {partition: self.writes[partition] for partition in self.writes.keys() - set(replacing)}
-        count, writes = self._write(self.conform(rows).select(*self.schema.names), self.layout, kept)
-        self._publish(self.schema, self.layout, writes, marks)
+        with scratch.temporary():
+            count, written = self._write(self._guarded(self.conform(rows)).select(*self.schema.names), mode)
+        emptied = set(replaced) - written
+        self._clear(emptied and emptied.intersection(self.partitions()))
+        if count or emptied:
+            self.version += 1
+            self._list_partitions(written, emptied)
+            self._store_definition()
         return count
 
-    def set_marks(self, marks: Marks | None) -> None:
-        """Record progress that changed no row."""
-        self._publish(self.schema, self.layout, self.writes, marks)
-
-    def _write(
-        self, rows: DataFrame, layout: Layout, kept: dict[str, list[str]]
-    ) -> tuple[int, dict[str, list[str]]]:
-        write = f"v{self.version + 1}-{uuid4().hex[:12]}"
-        rows = rows.withColumn(layout.column, F.expr(layout.expression))
-        if dict(rows.dtypes)[layout.column] not in ("date", "int", "bigint"):
-            raise ValueError(f"partitions must be dates or integers, unlike {layout.expression}")
-        if layout != Layout():
+    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "dynamic") -> tuple[int, set[str]]:
+        column = self.layout.column
+        rows = rows.withColumn(column, self.layout.partition())
+        if dict(rows.dtypes)[column] not in ("date", "int", "bigint"):
+            raise ValueError(f"partitions must be dates or integers, unlike {self.layout.expression}")
+        if self.layout != Layout():
             # Unlike repartition, rebalance splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", layout.column)
+            rows = rows.hint("rebalance", column)
         written = Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"), partition_names(F.col(layout.column)).alias("names"))
-        parquet_writer(rows).partitionBy(layout.column).save(f"{self.path}/data/_write={write}")
-        seen = written.get
-        return seen["rows"], kept | {name: [*kept.get(name, []), write] for name in seen["names"]}
-
-    def _publish(
-        self, schema: StructType, layout: Layout, writes: dict[str, list[str]], marks: Marks | None
-    ) -> None:
-        marks = {**self.marks, **(marks or {})}
-        if (schema, layout, writes, marks) == (self.schema, self.layout, self.writes, self.marks):
+        rows = rows.observe(written, F.count("*").alias("rows"), partition_names(F.col(column)).alias("names"))
+        parquet_writer(rows).partitionBy(column).save(self.path, mode=mode, partitionOverwriteMode=overwrite_mode)
+        return written.get["rows"], set(written.get["names"])
+
+    def _clear(self, partitions: Collection[str]) -> None:
+        """Overwrite partitions with no rows, which a dynamic overwrite cannot do."""
+        for partition in partitions:
+            nothing = empty_frame(self.spark, StructType.fromDDL("value int, part int"))
+            writer = parquet_writer(nothing).partitionBy("part").option("partitionOverwriteMode", "static")
+            writer.save(self._folder(partition), mode="overwrite")
+
+    def _list_partitions(self, added: Collection[str], dropped: Collection[str]) -> None:
+        def listed(partitions: Collection[str]) -> list[str]:
+            values = ["null" if name == NULL_PARTITION else sql_text(name) for name in sorted(partitions)]
+            return [f"PARTITION (`{self.layout.column}` = {value})" for value in values]
+
+        if self.layout == Layout():
+            self.spark.catalog.refreshTable(self.sql_name)
             return
-        version = self.version + 1
-        state = dict(version=version, columns=schema.toDDL(), layout=asdict(layout), writes=writes, marks=marks)
-        create_file(self.spark, f"{self.path}/published/{version:012d}.json", json.dumps(state, sort_keys=True))
-        self.version, self.schema, self.layout, self.writes, self.marks = version, schema, layout, writes, marks
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {' '.join(listed(added))}")
+        if dropped:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {', '.join(listed(dropped))}")
+
+    def _define(self) -> None:
+        kind = "VIEW" if "view" in (self._stored or {}) else "TABLE"
+        self.version += 1
+        self._store_definition()
+        self.spark.sql(f"DROP {kind} IF EXISTS {self.sql_name}")
+        self.register()
+
+    def _store_definition(self) -> None:
+        shape = {"columns": self.schema.toDDL(), "layout": asdict(self.layout)}
+        write_definition(self.spark, self.path, stored := shape | {"version": self.version, "marks": self.marks})
+        self._stored = stored

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.increments import Increment
 from tallyhouse.operators.latest import latest
+from tallyhouse.operators.skew import KeySet
 
 # What describes an account. `last_seen_at` is left out, as it moves without any real change.
 ATTRIBUTES = ("account_name", "email", "city", "segment", "score", "tags")
@@ -22,3 +24,11 @@ def current_accounts(extracts: DataFrame, columns: Sequence[str] = ATTRIBUTES) -
     """Every account ever seen, as its last delivery has it, with that delivery's `extracted_at`."""
     keyed = extracts.where(F.isnotnull("account_id")).select("account_id", "extracted_at", "row_id", *columns)
     return latest(keyed, ["account_id"], ["extracted_at", "row_id"]).drop("row_id")
+
+
+def delivered_accounts(increment: Increment, columns: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """`current_accounts` for those that have a new row. A late row counts only if no later night has its account."""
+    rows = increment.rows
+    if increment.is_late:
+        rows = KeySet.of(rows, ["account_id"]).select(increment.onward)
+    return current_accounts(rows, columns)

@@ -9,13 +9,14 @@ from tallyhouse.functions.measures import totals
 from tallyhouse.functions.times import hour_start
 from tallyhouse.operators.increments import append_missing
 from tallyhouse.operators.lookup import stored_candidates
+from tallyhouse.operators.merge import MergeSpec, merge_into
 from tallyhouse.operators.ordered import OrderedGroups, running_sum
 from tallyhouse.operators.reconcile import replace_groups
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import stream_input
+from tallyhouse.sources.layout import Layout
 from tallyhouse.sources.scratch import checkpoint
-from tallyhouse.sources.table import Layout
 from tallyhouse.staging.jobs import each_job, failed, job_date, label, shown_labels
 from tallyhouse.streaming.runner import catch_up, remember
 
@@ -42,7 +43,7 @@ def update_hourly_cost(dataset: Dataset, exports: DataFrame) -> None:
         .groupBy("job_date", "hour", "project", "resource_type")
         .agg(F.count("*").alias("jobs"), F.count_if("failed").alias("failed_jobs"), *totals(*COSTS))
     )
-    dataset.table("hourly_cost", by_day).append(hourly, replacing=days)
+    dataset.table("hourly_cost", by_day).replace(hourly, days)
 
 
 def stream_job_attribution(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -54,24 +55,27 @@ def stream_job_attribution(spark: SparkSession, data_dir: str, warehouse: str |
 
 
 def match_results(dataset: Dataset, arrivals: DataFrame) -> None:
-    """Store one batch's jobs, then look up its results and those still waiting. A job has no `run_id`.
+    """Store one batch's jobs, then look up its results and those that waited for them. A job has no `run_id`.
 
+    All three tables are laid out by ranges of job ids, so a batch reads and writes only around its own jobs.
     Matches are stored before they leave `waiting_results`, so a stop in between loses none.
     """
-    is_result = F.isnotnull("run_id")
+    is_result, result_key = F.isnotnull("run_id"), ["job_id", "run_id", "node_id"]
     jobs = dataset.table("job_costs")
+    jobs.layout = jobs.layout or Layout.by_key(arrivals, ["job_id"])
     append_missing(jobs, each_job(arrivals.where(~is_result), *COSTS), ["job_id"])
 
-    waiting = dataset.table("waiting_results")
+    waiting = dataset.table("waiting_results", jobs.layout)
     results = arrivals.where(is_result).select(*RESULT_COLUMNS)
     if waiting.exists:
-        results = results.unionByName(waiting.read())
+        results = results.unionByName(stored_candidates(waiting, arrivals.where(~is_result), ["job_id"]))
     costs = stored_candidates(jobs, results, ["job_id"]).withColumn("matched", F.lit(True))
     paired = checkpoint(skew_join(results.distinct(), costs, ["job_id"], "left", like=results))
 
     matches = paired.where("matched").select(*RESULT_COLUMNS, *COSTS)
-    append_missing(dataset.table("result_costs"), matches, ["run_id", "node_id"])
-    waiting.overwrite(paired.where(F.isnull("matched")).select(*RESULT_COLUMNS))
+    append_missing(dataset.table("result_costs", jobs.layout), matches, result_key)
+    still_waiting = MergeSpec(result_key, skip_unchanged=True, delete_column="matched")
+    merge_into(waiting, paired.select(*RESULT_COLUMNS, "matched"), still_waiting)
 
 
 def stream_budget_alerts(

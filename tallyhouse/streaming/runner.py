@@ -12,7 +12,8 @@ from tallyhouse.operators.increments import append_missing
 from tallyhouse.session import empty_frame
 from tallyhouse.sources import scratch
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.table import Table, partition_names
+from tallyhouse.sources.layout import partition_names
+from tallyhouse.sources.table import Table
 
 
 def catch_up(
@@ -37,5 +38,5 @@ def catch_up(
 def remember(ledger: Table, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Add the rows of a batch, unique by key, that a ledger lacks. Returns the batch and the partitions it is in."""
     batch, seen = scratch.checkpoint_observed(batch, partitions=partition_names(ledger.layout.partition()))
-    append_missing(ledger, batch, keys)
+    append_missing(ledger, batch, [*keys, *ledger.layout.sources])
     return batch, seen["partitions"]

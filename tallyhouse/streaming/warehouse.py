@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.change_feed import apply_change_feed
 from tallyhouse.operators.history import history_from_changes
 from tallyhouse.operators.latest import latest
+from tallyhouse.operators.lookup import stored_candidates
 from tallyhouse.operators.merge import MergeSpec
 from tallyhouse.operators.reconcile import replace_groups
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import stream_input
+from tallyhouse.sources.layout import Layout
 from tallyhouse.sources.scratch import checkpoint
-from tallyhouse.sources.table import Layout, hash_layout
 from tallyhouse.staging.accounts import deliveries
 from tallyhouse.staging.billing import LINE
 from tallyhouse.streaming.runner import catch_up, remember
@@ -46,14 +47,15 @@ def update_segment_history(dataset: Dataset, segments: DataFrame) -> None:
     A late row can split a version at any delivery, so all deliveries are kept. But for the nights before the
     batch, the stored versions say all that is needed, and those deliveries are not read.
     """
-    ledger = dataset.table("segment_deliveries", Layout("_night", "to_date(extracted_at)"))
-    history = dataset.table("segment_history", hash_layout(dataset.spark, ["account_id"]))
+    ledger = dataset.table("segment_deliveries", Layout("night", "to_date(extracted_at)", ["extracted_at"]))
     batch, nights = remember(ledger, latest(segments, ["account_id", "extracted_at"], ["row_id"]), ["row_id"])
+    history = dataset.table("segment_history")
+    history.layout = history.layout or Layout.by_key(batch, ["account_id"])
 
     since = min(nights, default=str(date.max))
-    timeline = deliveries(ledger.read([night for night in ledger.writes if night >= since]), ["segment"])
+    timeline = deliveries(ledger.read([night for night in ledger.partitions() if night >= since]), ["segment"])
     if history.exists:
-        earlier = history.read().where(F.col("valid_from") < since)
+        earlier = stored_candidates(history, batch, ["account_id"]).where(F.col("valid_from") < since)
         timeline = timeline.union(earlier.select("account_id", "valid_from", "segment"))
     touched = batch.select("account_id").distinct()
     timeline = checkpoint(timeline.join(touched, "account_id", "left_semi"))

@@ -8,6 +8,7 @@ from tallyhouse.build.strategies import Incremental, Strategy, View
 from tallyhouse.operators.changes import WriteReport
 from tallyhouse.operators.contracts import Contract, ContractViolation
 from tallyhouse.operators.merge import MergeSpec
+from tallyhouse.plans.builds import daily, seeded
 from tallyhouse.plans.quality.contract_checks import offer_candidates
 from tests.support import frame, records
 
@@ -28,6 +29,38 @@ def test_a_refused_build_leaves_the_old_table(spark, dataset):
     assert records(dataset.read("numbers")) == [(0,)]
 
 
+def test_a_contract_binds_the_stored_table_and_not_its_input(spark, dataset):
+    merge = Incremental(MergeSpec(["id"], run_column="run", updated_column="updated"))
+    model = Model("cities", merge, contract=Contract("updated int, id int, city string", not_null=["city"]))
+    columns = "run int, id int, city string"
+    with pytest.raises(ContractViolation) as refusal:
+        materialize(dataset, replace(model, contract=Contract(columns)), frame(spark, columns, (1, 1, "Oslo")))
+    assert (refusal.value.faults.missing_columns, refusal.value.faults.extra_columns) == (("run",), ("updated",))
+
+    materialize(dataset, model, frame(spark, columns, (1, 1, None), (2, 1, "Oslo")))
+    with pytest.raises(ContractViolation):
+        materialize(dataset, model, frame(spark, columns, (3, 1, "Bern"), (3, 2, None)))
+    assert records(dataset.read("cities")) == [(2, 1, "Oslo")]
+
+
+def test_a_model_with_a_contract_is_computed_once(spark, dataset):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        return batches
+
+    materialize(dataset, GUARDED, spark.range(5, numPartitions=1).mapInArrow(counted, "id bigint"))
+    assert passes.value == 1
+
+
+@pytest.mark.parametrize("project", [daily, seeded], ids=["daily", "seeded"])
+def test_every_stored_table_of_a_build_meets_its_contract(spark, dataset, odd_dir, project):
+    (daily.daily_warehouse_build if project is daily else seeded.seed_and_build)(spark, odd_dir, dataset.path)
+    models = [model for model in vars(project).values() if isinstance(model, Model)]
+    assert len(models) == 4 and not any(model.contract.faults(dataset.read(model.name)) for model in models)
+
+
 def test_each_candidate_gets_a_verdict(spark, dataset):
     verdicts = offer_candidates(dataset, GUARDED, {"fit": spark.range(2), "unfit": frame(spark, "id int", (None,))})
     assert records(verdicts) == [("fit", 0, 0, 0, 0, True, 2), ("unfit", 0, 0, 1, 1, False, 0)]
@@ -52,8 +85,8 @@ def test_a_project_can_bring_its_own_strategy(spark, dataset):
     class AppendOnly(Strategy):
         name = "append"
 
-        def write(self, table, rows, marks):
-            return WriteReport(inserted=table.append(rows, marks))
+        def write(self, table, rows):
+            return WriteReport(inserted=table.append(rows))
 
     for _ in range(2):
         materialize(dataset, Model("numbers", AppendOnly()), spark.range(1))

@@ -1,4 +1,5 @@
 from dataclasses import astuple, replace
+from datetime import timedelta
 
 import pytest
 
@@ -6,7 +7,7 @@ from tallyhouse.build.metadata import METADATA_TABLES
 from tallyhouse.build.model import Model
 from tallyhouse.build.run import BuildRun
 from tallyhouse.build.run_log import logged_results
-from tallyhouse.labels import LABELS, JobLabels, labelled
+from tallyhouse.labels import LABELS, JobLabels, labelled, usage_by_tag
 from tallyhouse.operators import checks
 from tallyhouse.operators.contracts import Contract, ContractViolation
 from tallyhouse.plans.builds import labelled_build_cost
@@ -54,6 +55,21 @@ def test_a_failed_run_is_logged_and_its_retry_is_not_logged_twice(spark, dataset
     assert records(logged_results(dataset), "run_id", "status") == [("nightly", "error")]
 
 
+def test_a_successful_retry_on_the_next_day_is_logged_as_a_success_of_the_first(spark, dataset, any_size):
+    with pytest.raises(ContractViolation), BuildRun(dataset, "shop", run_id="nightly") as first:
+        first.started_at -= timedelta(days=1)
+        first.build(Model("orders", contract=Contract("id int")), spark.range(3))
+    with BuildRun(dataset, "shop", run_id="nightly") as retry:
+        retry.build(Model("orders"), spark.range(3))
+    assert records(logged_results(dataset), "run_date", "status") == [(first.started_at.date(), "success")]
+    assert records(dataset.read("meta_invocations"), "started_at") == [(first.started_at,)]
+
+
+def test_usage_is_not_reported_once_spark_has_forgotten_its_beginning(spark):
+    with pytest.raises(LookupError, match="forgotten"):
+        usage_by_tag(spark, [], since="a-tag-whose-job-is-gone")
+
+
 def test_without_capture_the_log_tables_exist_and_stay_empty(spark, dataset):
     with BuildRun(dataset, "shop", capture=False) as run:
         run.build(Model("orders"), spark.range(3))

@@ -33,6 +33,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
+            "spark.ui.retainedJobs": "5000",
+            "spark.ui.retainedStages": "10000",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },

@@ -141,6 +141,17 @@ class OddRows:
             for number in range(24)
         ]
 
+    def project_sources(self) -> list[dict]:
+        users = [*(f"node-{number}" for number in range(26)), "source-1", None]
+        return [
+            dict(node_id=name, project="shop", source_name=name, table_name=table, used_by=self._list(*users))
+            for name, table in zip(["node-3", *(f"source-{number}" for number in range(13))], TABLES * 2)
+        ]
+
+    def job_reads(self) -> list[dict]:
+        reads = [(self._random.randrange(450), self._any(*TABLES, "raw.hidden")) for _ in range(400)]
+        return self._with_copies([{"job_id": job, "table_name": table, "read_at": START} for job, table in reads])
+
     def crm_accounts(self) -> list[dict]:
         choices = {
             "account_name": NAMES,

@@ -4,9 +4,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.operators.calendar import RunCalendar, with_run_in_force
-from tallyhouse.operators.history import CLOSED_PARTITION, as_of, update_snapshot
+from tallyhouse.operators.history import as_of, update_snapshot
 from tallyhouse.sources.table import DefinitionChanged
-from tests.support import frame, records
+from tests.support import data_files, frame, records
 
 NIGHT = {day: datetime(2025, 3, day, 2) for day in range(1, 7)}
 
@@ -24,7 +24,7 @@ def history(dataset):
 
 
 def test_versions_end_with_a_change_or_an_absence_and_are_then_left_alone(history, any_size):
-    closed = history.folders([CLOSED_PARTITION])
+    closed = data_files(history, "-*")
     apply(history, (NIGHT[4], 1, "OSLO"), (NIGHT[4], 2, None), (NIGHT[5], 2, None))
     assert records(history.read(), "id", "valid_from", "valid_to", "is_current", "city") == [
         (1, NIGHT[1], NIGHT[2], False, "Oslo"),
@@ -32,7 +32,7 @@ def test_versions_end_with_a_change_or_an_absence_and_are_then_left_alone(histor
         (2, NIGHT[1], NIGHT[2], False, None),
         (2, NIGHT[4], None, True, None),
     ]
-    assert set(closed) < set(history.folders([CLOSED_PARTITION]))
+    assert closed and closed < data_files(history, "-*")
 
 
 def test_a_repeated_run_changes_nothing(history):
@@ -40,6 +40,17 @@ def test_a_repeated_run_changes_nothing(history):
     assert history.version == 1
 
 
+def test_the_rest_of_a_run_reopens_what_its_first_part_closed(history):
+    apply(history, (NIGHT[2], 1, "OSLO"), (NIGHT[2], 2, None))
+    assert records(history.read(), "id", "valid_to") == [(1, None), (1, NIGHT[2]), (2, None)]
+
+
+def test_going_back_is_refused_once_rows_of_those_runs_are_gone(history):
+    with pytest.raises(ValueError, match="are gone"):
+        apply(history, (NIGHT[1], 3, "Bern"), (NIGHT[2], 1, "OSLO"))
+    assert history.read().count() == 3
+
+
 def test_an_empty_extract_closes_every_version(spark, history):
     apply(history, runs=frame(spark, "night timestamp_ntz", (NIGHT[3],)))
     assert records(history.read(), "valid_to") == [(NIGHT[2],), (NIGHT[2],), (NIGHT[3],)]

@@ -1,16 +1,19 @@
+from collections import defaultdict
 from dataclasses import replace
 from datetime import date, datetime
 from random import Random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.collation import collate_columns
 from tallyhouse.operators.change_feed import apply_change_feed
 from tallyhouse.operators.lookup import stored_candidates
 from tallyhouse.operators.merge import MergeSpec, merge_into
-from tallyhouse.sources.table import DefinitionChanged, Layout
-from tests.support import frame, physical_plan, records, settings
+from tallyhouse.sources.layout import PARTITION_BYTES_SETTING, Layout
+from tallyhouse.sources.table import DefinitionChanged, Table
+from tests.support import data_files, frame, physical_plan, records, settings
 
 COLUMNS = "id int, city string"
 MONDAY, TUESDAY = datetime(2025, 3, 3), datetime(2025, 3, 4)
@@ -21,19 +24,19 @@ AWARE = replace(PLAIN, skip_unchanged=True)
 @pytest.fixture
 def cities(spark, dataset):
     """Three rows, each in a partition of its own."""
-    table = dataset.table("cities", Layout("_id", "id", ["id"]))
+    table = dataset.table("cities", Layout("part", "id", ["id"]))
     merge_into(table, frame(spark, COLUMNS, (1, "Oslo"), (2, None), (3, "Bern")), PLAIN, MONDAY)
     return table
 
 
 def test_only_real_changes_are_written(spark, cities, any_size):
-    untouched = cities.folders(["1", "3"])
+    untouched = data_files(cities, "1", "3")
     report = merge_into(cities, frame(spark, COLUMNS, (1, "Oslo"), (2, "Rome"), (4, None)), AWARE, TUESDAY)
 
     rows = records(cities.read())
     assert rows == [(1, "Oslo", MONDAY), (2, "Rome", TUESDAY), (3, "Bern", MONDAY), (4, None, TUESDAY)]
     assert (report.inserted, report.updated, report.unchanged, report.rows_written) == (1, 1, 1, 2)
-    assert cities.folders(["1", "3"]) == untouched
+    assert data_files(cities, "1", "3") == untouched
 
 
 def test_a_run_without_changes_writes_nothing(spark, cities):
@@ -171,4 +174,22 @@ class TestChangeFeed:
         self.apply(fact, (0, 1, None, False))
         self.apply(fact, (1, 1, self.MARCH, False))
         self.apply(fact, (2, 1, self.APRIL, False))
-        assert list(fact.writes) == ["2025-04-01"]
+        assert data_files(fact) == data_files(fact, "2025-04-01")
+        assert records(fact.spark.sql(f"SHOW PARTITIONS {fact.sql_name}")) == [("day=2025-04-01",)]
+
+    def test_a_small_batch_reads_a_small_part_of_the_ledger_and_of_the_fact(self, spark, fact, monkeypatch):
+        day = F.date_add(F.lit(self.MARCH), F.expr("int(id div 200)")).alias("day")
+        lines = spark.range(4000).select(F.col("id").cast("int"), day, F.lit(False).alias("deleted"))
+        with settings(spark, {PARTITION_BYTES_SETTING: "2600"}):
+            apply_change_feed(fact, lines.withColumn("sequence", F.col("id")), self.SPEC, "sequence")
+
+        opened, read = defaultdict(set), Table.read
+
+        def watched(table, partitions=None):
+            opened[table.name].update((rows := read(table, partitions)).inputFiles())
+            return rows
+
+        monkeypatch.setattr(Table, "read", watched)
+        assert self.apply(fact, (5000, 2100, self.APRIL, False)).updated == 1
+        assert len(data_files(fact.companion("sequences"))) > 10 and len(data_files(fact)) > 20
+        assert {name: len(files) for name, files in opened.items()} == {"fact": 1, "fact_sequences": 1}

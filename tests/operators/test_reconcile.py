@@ -3,10 +3,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.increments import append_missing, unread
+from tallyhouse.operators.increments import append_missing
 from tallyhouse.operators.reconcile import remove_unexpected, repair, replace_groups, replace_partitions
-from tallyhouse.sources.table import Layout
-from tests.support import frame, records
+from tallyhouse.sources.layout import Layout
+from tests.support import data_files, frame, records
 
 COLUMNS = "day date, account int, cents int"
 KEYS = ["day", "account"]
@@ -19,9 +19,9 @@ def fact(spark, dataset):
     """A table whose first day no test may rewrite."""
     table = dataset.table("fact", Layout.by_date("day"))
     table.overwrite(frame(spark, COLUMNS, *STORED))
-    first_day = table.folders([str(FIRST)])
+    first_day = data_files(table, str(FIRST))
     yield table
-    assert table.folders([str(FIRST)]) == first_day
+    assert data_files(table, str(FIRST)) == first_day
 
 
 def test_a_repair_puts_its_window_right_and_then_finds_nothing(spark, fact):
@@ -57,21 +57,12 @@ def test_unexpected_rows_are_removed_within_the_scope_only(spark, fact):
 
 
 def test_only_missing_keys_are_appended(spark, fact, any_size):
-    before = fact.folders()
+    before = data_files(fact)
     append_missing(fact, frame(spark, COLUMNS, (FIRST, 1, 99), (THIRD, 2, 50)), KEYS)
     assert records(fact.read()) == [*STORED, (THIRD, 2, 50)]
-    assert set(before) < set(fact.folders())
+    assert before < data_files(fact)
 
 
-def test_rows_behind_the_mark_are_reread_or_reported(spark, fact, caplog):
-    def arrivals(*days):
-        return frame(spark, "day date", *zip(days))
-
-    fact.set_marks(unread(fact, arrivals(SECOND), "day")[1])
-    assert records(unread(fact, arrivals(SECOND, THIRD), "day", reread_late=True)[0]) == [(THIRD,)]
-    assert "behind" not in caplog.text
-
-    with_late_row = arrivals(FIRST, SECOND, THIRD)
-    assert unread(fact, with_late_row, "day", reread_late=True)[0].count() == 3
-    assert records(unread(fact, with_late_row, "day")[0]) == [(THIRD,)]
-    assert "a full refresh would take them in" in caplog.text
+def test_a_stored_key_is_found_in_another_partition_at_any_size(spark, fact, any_size):
+    append_missing(fact, frame(spark, COLUMNS, (THIRD, 9, 10), (THIRD, 9, 11)), ["cents"])
+    assert records(fact.read()) == [*STORED, (THIRD, 9, 11)]

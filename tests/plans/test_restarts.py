@@ -1,9 +1,9 @@
 """Jobs that keep tables end in the same rows however their input is cut up and wherever they are stopped."""
 
+import json
 from collections import Counter
 from contextlib import suppress
-from datetime import datetime
-from pathlib import Path
+from datetime import date, datetime
 from random import Random
 
 import pytest
@@ -22,6 +22,7 @@ from tests.support import (
     AS_IF_LARGE,
     add_input_file,
     assert_matches_sql,
+    data_files,
     records,
     run_selected,
     settings,
@@ -60,6 +61,8 @@ STOPPED = [
     "replace_partitions",
     "sync_delete",
     "stale_output_removal",
+    "report_refresh",
+    "manifest_capture",
     *streaming.__all__,
 ]
 
@@ -91,13 +94,13 @@ class TestInstalments:
         def load_in_parts(name: str) -> None:
             folder = root / name
             job, dataset = JOBS[name], Dataset(spark, str(folder / "warehouse"))
-            for part in instalments(odd_tables, in_order=name in LOADS):
+            for part in instalments(odd_tables, in_order=False):
                 data_dir = write_inputs(folder / "inputs", **part)
                 assert_matches_sql(job(spark, data_dir, dataset.path), definition_sql(job), data_dir)
             if name in LOADS:
-                stored = dataset.table(LOADS[name]).folders()
+                stored = data_files(dataset.table(LOADS[name]))
                 assert_matches_sql(job(spark, data_dir, dataset.path), definition_sql(job), data_dir)
-                assert stored and dataset.table(LOADS[name]).folders() == stored
+                assert stored and data_files(dataset.table(LOADS[name])) == stored
 
         with settings(spark, AS_IF_LARGE):
             return run_selected(request, load_in_parts)
@@ -113,11 +116,13 @@ class TestStops:
     def outcomes(request, spark, odd_tables, tmp_path_factory):
         root, attempts = tmp_path_factory.mktemp("stops"), Counter()
 
-        def publish_at_second_attempt(session, path: str, text: str) -> None:
-            attempts[path] += 1
-            if attempts[path] == 1 and int(Path(path).stem) <= 2:
+        def note_at_second_attempt(session, path: str, text: str) -> None:
+            """Stops once after the rows of each of a table's first two writes, before anything records them."""
+            version = json.loads(text).get("version")
+            attempts[path, version] += 1
+            if attempts[path, version] == 1 and version in (1, 2):
                 raise Stopped(path)
-            files.create_file(session, path, text)
+            files.write_text(session, path, text)
 
         def run_until_done(job, data_dir: str, warehouse: str):
             for _ in range(40):
@@ -131,10 +136,12 @@ class TestStops:
             for part in parts:
                 data_dir = write_inputs(folder / "inputs", **part)
                 result = run_until_done(JOBS[name], data_dir, str(folder / "warehouse"))
-                assert_matches_sql(result, definition_sql(JOBS[name]), data_dir)
+                # What a stopped run has repaired is right in the table, and no news to the run that completes it.
+                lasting = f"SELECT COLUMNS(lambda name: name <> 'repaired') FROM ({definition_sql(JOBS[name])})"
+                assert_matches_sql(result.drop("repaired"), lasting, data_dir)
 
         with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(table, "create_file", publish_at_second_attempt)
+            patch.setattr(table, "write_text", note_at_second_attempt)
             return run_selected(request, stop_at_every_write)
 
     @pytest.mark.parametrize("name", STOPPED)
@@ -173,21 +180,30 @@ def test_rows_without_a_key_are_quarantined_once(spark, dataset, odd_dir, odd_ta
     assert records(dataset.read("contacts_quarantine"), "row_id") == sorted(keyless)
 
 
-def test_a_late_extract_is_reported_until_a_full_refresh_takes_it_in(spark, dataset, odd_tables, tmp_path, caplog):
-    job = JOBS["account_snapshot"]
-    first, late, last = instalments(odd_tables, in_order=True)
-    for part in (first, last, late, {}):
-        caplog.clear()
-        job(spark, write_inputs(tmp_path, **part), dataset.path)
-        assert ("full refresh" in caplog.text) == (part in (late, {}))
-    assert_matches_sql(job(spark, str(tmp_path), dataset.path, full_refresh=True), definition_sql(job), tmp_path)
+def test_a_second_repair_finds_nothing_and_its_window_has_moved_on(spark, dataset, odd_tables, tmp_path):
+    data_dir = write_inputs(tmp_path, **odd_tables)
+    assert fact_self_repair(spark, data_dir, dataset.path).where("repaired").count() > 0
+    assert fact_self_repair(spark, data_dir, dataset.path).where("repaired").count() == 0
+
+    arrived = {"line_no": 1, "is_deleted": False, "account_id": 7, "received_at": datetime(2025, 3, 31)}
+    late = [{"change_id": 900 + day, "invoice_id": 900 + day, "booked_on": date(2025, 3, day)} for day in (21, 25)]
+    add_input_file(tmp_path, "billing_changes", [change | arrived for change in late])
+    repaired = fact_self_repair(spark, data_dir, dataset.path).where("repaired")
+    assert records(repaired, "booked_on") == [(date(2025, 3, 25),)]
+
+
+def test_the_feeds_hold_only_their_current_rows_for_any_reader(spark, dataset, odd_dir):
+    JOBS["report_refresh"](spark, odd_dir, dataset.path)
+    for name in ("feed_cost", "feed_runs", "feed_checks"):
+        for rows in (spark.table(dataset.sql_name(name)), spark.read.parquet(dataset.table(name).location)):
+            assert_matches_sql(rows, definition_sql(JOBS[name]), odd_dir)
 
 
 def test_a_full_refresh_of_the_daily_build_gives_the_same_rows(spark, dataset, odd_dir):
     built = records(daily_warehouse_build(spark, odd_dir, dataset.path))
-    stored = dataset.table("fct_invoice_lines").folders()
+    stored = data_files(dataset.table("fct_invoice_lines"))
     assert records(daily_warehouse_build(spark, odd_dir, dataset.path, full_refresh=True)) == built
-    assert set(dataset.table("fct_invoice_lines").folders()).isdisjoint(stored)
+    assert data_files(dataset.table("fct_invoice_lines")).isdisjoint(stored)
     assert records(dataset.read("meta_invocations"), "full_refresh") == [(False,), (True,)]
 
 

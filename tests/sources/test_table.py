@@ -3,51 +3,78 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.collation import collate_columns
 from tallyhouse.sources import scratch
-from tallyhouse.sources.table import Layout
-from tests.support import frame, records
+from tallyhouse.sources.layout import PARTITION_BYTES_SETTING, Layout
+from tests.support import frame, records, reopened, settings
+
+
+def assert_all_readers_find(table, expected: list[tuple]) -> None:
+    by_name, by_files = table.spark.table(table.sql_name), table.spark.read.parquet(table.location)
+    for rows in (table.read(), by_name, by_files):
+        assert records(rows, *table.schema.names) == expected
+    assert pq.read_table(table.path, partitioning=None).num_rows == len(expected)
 
 
 def test_definition_layout_and_marks_are_found_again(spark, dataset):
     rows = collate_columns(frame(spark, "day date, city string", (date(2025, 3, 5), "Oslo"), (None, "OSLO")), ["city"])
-    dataset.table("cities", Layout.by_week("day")).overwrite(rows, {"read_through": "2025-03-05"})
+    dataset.save("cities", rows, Layout.by_week("day"))
+    dataset.table("cities").set_marks({"read_through": "2025-03-05"})
 
-    table = dataset.table("cities")
+    table = reopened(dataset).table("cities")
     assert (table.layout, table.marks) == (Layout.by_week("day"), {"read_through": "2025-03-05"})
-    assert table.read().where(F.col("city") == "oslo").count() == 2
+    assert table.spark.sql(f"SELECT * FROM {table.sql_name} WHERE city = 'oslo'").count() == 2
+    assert ("city", "string collate UNICODE_CI", None) in records(table.spark.sql(f"DESCRIBE {table.sql_name}"))
     assert records(table.read(["2025-03-03"]), "city") == [("Oslo",)]
 
 
-def test_a_table_can_be_rebuilt_from_itself_while_others_read_it(spark, dataset):
-    table = dataset.table("numbers")
-    table.append(spark.range(2), {"rows_read": 2})
-    table.append(spark.range(2, 3))
-    earlier = table.read()
-    table.overwrite(earlier.where("id > 0"))
+@pytest.mark.parametrize("layout", [Layout(), Layout("third", "nullif(id % 3, 0)")], ids=["undivided", "partitioned"])
+def test_every_reader_finds_exactly_the_current_rows(spark, dataset, layout):
+    table = dataset.table("numbers", layout)
+    table.append(spark.range(2))
+    table.append(spark.range(2, 4))
+    assert_all_readers_find(table, [(0,), (1,), (2,), (3,)])
+    table.overwrite(table.read().where("id != 1"))
+    assert_all_readers_find(table, [(0,), (2,), (3,)])
+    table.replace(spark.range(7, 8), table.partitions())
+    assert_all_readers_find(table, [(7,)])
+
 
-    assert (len(table.folders()), table.marks) == (1, {"rows_read": 2})
-    assert records(table.read()) == [(1,), (2,)]
-    assert earlier.count() == 3
+def test_a_full_refresh_may_change_columns_and_layout(spark, dataset):
+    dataset.save("numbers", spark.range(4), Layout.by_range("id", 2))
+    dataset.save("numbers", dataset.read("numbers").selectExpr("string(id) AS name").where("name > '1'"))
+    assert_all_readers_find(dataset.table("numbers"), [("2",), ("3",)])
+    assert spark.table(dataset.sql_name("numbers")).columns == ["name"]
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, dataset):
+@pytest.mark.parametrize("layout", [None, Layout.by_range("id", 50)], ids=["same layout", "other layout"])
+def test_a_failed_write_leaves_the_table_as_it_was(spark, dataset, layout):
     dataset.save("numbers", spark.range(2))
     with pytest.raises(SparkRuntimeException):
-        dataset.save("numbers", spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()))
-    assert records(dataset.read("numbers")) == [(0,), (1,)]
+        dataset.save("numbers", spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()), layout)
+    assert_all_readers_find(dataset.table("numbers"), [(0,), (1,)])
 
 
-def test_the_slower_of_two_writers_is_refused(spark, dataset):
-    faster, slower = dataset.table("numbers"), dataset.table("numbers")
-    faster.append(spark.range(1))
+def test_a_folder_with_foreign_files_is_never_written(spark, dataset):
+    spark.range(3).withColumn("table_part", F.lit(0)).write.partitionBy("table_part").parquet(f"{dataset.path}/theirs")
     with pytest.raises(FileExistsError):
-        slower.append(spark.range(5))
-    assert dataset.read("numbers").count() == 1
+        dataset.save("theirs", spark.range(1))
+    with pytest.raises(ValueError, match="only letters"):
+        dataset.save("../outside", spark.range(1))
+    assert spark.read.parquet(f"{dataset.path}/theirs").count() == 3
+
+
+def test_partitions_by_key_follow_the_size_of_the_rows(spark):
+    ids = spark.range(0, 300_000, 3)
+    with settings(spark, {PARTITION_BYTES_SETTING: "80000"}):
+        for rows in (ids, ids.select(F.col("id").cast("double"))):
+            assert 5 <= rows.select(Layout.by_key(rows, ["id"]).partition()).distinct().count() <= 20
+    assert ids.select(Layout.by_key(ids, ["id"]).partition()).distinct().count() == 1
 
 
 def test_a_missing_table_cannot_be_read_but_an_empty_one_can(dataset):

@@ -19,7 +19,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyhouse.session import small_frame
+from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.sources.table import Table
 
 # Makes small inputs take the paths of large ones: nothing is broadcast, and any uneven key is hot.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "1"}
@@ -73,13 +75,27 @@ def database(data_dir: str | Path):
     return connection
 
 
-def add_input_file(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> None:
-    """Add one Parquet file to an input table. Columns that a row leaves out are null."""
+def add_input_file(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> Path:
+    """Add one Parquet file to an input table, and return its path. Columns that a row leaves out are null."""
     if not isinstance(rows, pa.Table):
         rows = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{uuid4().hex}.parquet")
+    pq.write_table(rows, path := folder / f"{uuid4().hex}.parquet")
+    return path
+
+
+def data_files(table: Table, *partitions: str) -> set[Path]:
+    """The files of a table, or of those of its partitions that match some patterns."""
+    return {path for name in partitions or "*" for path in Path(table.path).glob(f"*={name}/*.parquet")}
+
+
+def reopened(dataset: Dataset) -> Dataset:
+    """A dataset as a new application finds it: by a session whose catalog lists nothing of it."""
+    for entry in dataset.spark.catalog.listTables(dataset.database):
+        if not entry.isTemporary:
+            dataset.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {dataset.sql_name(entry.name)}")
+    return Dataset(dataset.spark.newSession(), dataset.path)
 
 
 def write_inputs(data_dir: Path, **tables: Iterable[Mapping]) -> str:

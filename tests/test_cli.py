@@ -25,13 +25,7 @@ def test_help_lists_the_jobs():
 def test_the_event_log_of_a_real_build_gives_the_cost_that_the_build_counted(spark, data_root, tmp_path):
     data_dir, logs, result = str(data_root / "sf0.001"), tmp_path / "logs", str(tmp_path / "result")
     logs.mkdir()
-    conf = {
-        "eventLog.enabled": "true",
-        "eventLog.dir": logs,
-        "eventLog.compress": "false",
-        "eventLog.rolling.enabled": "false",
-        "checkpoint.dir": tmp_path / "checkpoints",
-    }
+    conf = {"eventLog.enabled": "true", "eventLog.dir": logs, "checkpoint.dir": tmp_path / "checkpoints"}
     submit = " ".join(f"--conf spark.{key}={value}" for key, value in conf.items())
     subprocess.run(
         [sys.executable, "-m", "tallyhouse", "labelled_build_cost", data_dir, "--cores", "2", "--output", result],
@@ -41,6 +35,7 @@ def test_the_event_log_of_a_real_build_gives_the_cost_that_the_build_counted(spa
         timeout=300,
     )
 
+    assert list(logs.glob("eventlog_v2_*/events_1_*.zstd"))
     usage = ("resource_type", "model_name", "jobs", "tasks")
     logged = event_log_cost(spark, data_dir, log_dir=str(logs)).where("resource_type != 'operation' AND cpu_ns > 0")
     assert records(logged, *usage) == records(spark.read.parquet(result), *usage)
