@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total, totals
 from tallyhouse.functions.times import epoch_micros
-from tallyhouse.operators.graph import nearest_marked_ancestor, reachable
+from tallyhouse.operators.graph import nearest_marked_ancestor
 from tallyhouse.operators.intervals import enclosing_intervals
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.scratch import checkpoint, checkpoint_observed
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.staging.jobs import each_job, label, labels
 from tallyhouse.staging.runs import each_run, named_jobs, results_of
+from tallyhouse.staging.scripts import ScriptCosts
 
 RUN_MEASURES = ("jobs", "bytes_billed", "slot_ms")
 
@@ -100,23 +101,10 @@ def cost_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     costs no more when many runs name it.
     """
     results = read_input(spark, data_dir, "run_results")
-    jobs = checkpoint(
-        each_job(read_input(spark, data_dir, "job_log"), "parent_job_id", "bytes_billed", "slot_ms")
-        .join(named_jobs(results).withColumn("marked", F.lit(True)), "job_id", "left")
-        .withColumns({"marked": F.isnotnull("marked"), "jobs": F.lit(1)})
-        .withColumnsRenamed({"job_id": "node", "parent_job_id": "parent"})
-    )
-    beneath = nearest_marked_ancestor(jobs).where(F.isnotnull("ancestor"))
-    statements = beneath.where(~F.col("marked")).select("ancestor", *RUN_MEASURES)
-    sums = _summed_by_node(jobs.where("marked").select("node", *RUN_MEASURES).union(statements))
+    scripts = ScriptCosts.of(read_input(spark, data_dir, "job_log"), results, ["bytes_billed", "slot_ms"])
     named = results.where(F.isnotnull("job_id")).select("run_id", F.col("job_id").alias("node"))
-    main_jobs = named.distinct().withColumn("outermost", F.lit(True))
-
-    nesting, seen = checkpoint_observed(beneath.where("marked").select("node", "ancestor"), links=F.count("*"))
-    if seen["links"]:
-        main_jobs, sums = _allow_for_nesting(main_jobs, sums, nesting)
     costs = (
-        skew_join(main_jobs, sums, ["node"], like=named)
+        skew_join(_mark_outermost(named.distinct(), scripts.above), scripts.sums, ["node"], like=named)
         .groupBy("run_id")
         .agg(F.count("*").alias("main_jobs"), *[total(name, F.col("outermost")).alias(name) for name in RUN_MEASURES])
     )
@@ -124,28 +112,18 @@ def cost_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.join(costs, "run_id", "left").fillna(0, ["main_jobs", *RUN_MEASURES])
 
 
-def _allow_for_nesting(main_jobs: DataFrame, sums: DataFrame, nesting: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add each named job's sum to the named jobs above it, and let a run count only its outermost jobs."""
+def _mark_outermost(main_jobs: DataFrame, above: DataFrame | None) -> DataFrame:
+    """Mark the jobs that lie beneath no other job of the same run. Only their sums count for it."""
+    if above is None:
+        return main_jobs.withColumn("outermost", F.lit(True))
     node, outer = F.col("node"), F.col("outer")
-    above = reachable(nesting.toDF("inner", "node"), nesting.toDF("node", "next_node")).select(
-        F.col("inner").alias("node"), node.alias("outer")
-    )
-    sums = checkpoint(sums)
-    passed_up = skew_join(above.where(node != outer), sums, ["node"]).select("outer", *RUN_MEASURES)
-
     # The jobs of a cycle are all above each other; the one with the least id stands for them.
     looping = above.where(node == outer).select("node", F.lit(True).alias("loops"))
     enclosed = above.join(looping, "node", "left").where(F.isnull("loops") | (outer < node))
-    main_jobs = main_jobs.select("run_id", "node")
     covered = (
         skew_join(main_jobs, enclosed, ["node"])
         .join(main_jobs.toDF("run_id", "outer"), ["run_id", "outer"], "left_semi")
         .select("run_id", "node", F.lit(False).alias("outermost"))
         .distinct()
     )
-    flagged = main_jobs.join(covered, ["run_id", "node"], "left").fillna({"outermost": True})
-    return flagged, _summed_by_node(sums.union(passed_up))
-
-
-def _summed_by_node(costs: DataFrame) -> DataFrame:
-    return costs.groupBy("node").agg(*totals(*RUN_MEASURES))
+    return main_jobs.join(covered, ["run_id", "node"], "left").fillna({"outermost": True})

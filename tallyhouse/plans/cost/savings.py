@@ -1,6 +1,6 @@
 """What building less would save, and has saved: skipping unchanged rows, refreshes and whole nodes.
 
-A result's cost is that of the job it names and of that job's direct statements.
+A result's cost is that of the job it names and of all statements beneath that, unless stated otherwise.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +13,19 @@ from tallyhouse.sources.scratch import checkpoint, checkpoint_observed
 from tallyhouse.staging.jobs import each_job
 from tallyhouse.staging.nodes import awaits_full_refresh, dependencies
 from tallyhouse.staging.runs import changed_no_row, each_result, each_run, results_of
+from tallyhouse.staging.scripts import ScriptCosts
 
 MERGE_STRATEGIES = {"plain": "merge", "aware": "merge_when_changed"}
 INCREMENTAL_STRATEGIES = (*MERGE_STRATEGIES.values(), "replace_partitions")
 
 
 def merge_opt_in_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For tables that ran under both merges in production: mean rows rewritten and slot time under each."""
-    return _merge_means(spark, data_dir).where((F.col("plain_runs") > 0) & (F.col("aware_runs") > 0))
+    """For tables that ran under both merges in production: mean rows rewritten and slot time under each.
+
+    Slot time is that of the merge itself: the named job and its direct statements.
+    """
+    costs = _direct_costs(read_input(spark, data_dir, "job_log"), "slot_ms")
+    return _merge_means(spark, data_dir, costs).where((F.col("plain_runs") > 0) & (F.col("aware_runs") > 0))
 
 
 def merge_opt_in_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +35,8 @@ def merge_opt_in_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     switched = F.isnotnull("plain_slot_ms") & F.isnotnull("aware_slot_ms")
     saved_share = 1 - ratio(total("aware_slot_ms", switched), total("plain_slot_ms", switched))
-    means, seen = checkpoint_observed(_merge_means(spark, data_dir), saved_share=saved_share)
+    costs = _whole_costs(spark, data_dir, "slot_ms")
+    means, seen = checkpoint_observed(_merge_means(spark, data_dir, costs), saved_share=saved_share)
     still_plain = read_input(spark, data_dir, "project_nodes").where(F.col("strategy") == MERGE_STRATEGIES["plain"])
     saving = F.col("plain_runs") * F.col("plain_slot_ms") * seen["saved_share"]
     return (
@@ -45,7 +51,8 @@ def full_refresh_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `awaits_refresh` marks the tables whose changed collation needs one, which this puts a price on.
     """
-    results = _production_builds(spark, data_dir, F.col("strategy").isin(*INCREMENTAL_STRATEGIES), "bytes_billed")
+    costs = _whole_costs(spark, data_dir, "bytes_billed")
+    results = _production_builds(spark, data_dir, F.col("strategy").isin(*INCREMENTAL_STRATEGIES), costs)
     refreshed, cost = F.col("full_refresh"), F.col("bytes_billed")
     means = results.groupBy("node_id").agg(
         F.count_if(refreshed).alias("refreshes"),
@@ -75,7 +82,7 @@ def needless_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.bool_and(F.isnotnull("idle")).alias("needless"))
         .where("needless")
     )
-    costs = _result_costs(read_input(spark, data_dir, "job_log"), "bytes_billed", "slot_ms")
+    costs = _whole_costs(spark, data_dir, "bytes_billed", "slot_ms")
     return (
         skew_join(reruns, costs, ["job_id"], "left", like=executed)
         .groupBy("node_id")
@@ -83,9 +90,9 @@ def needless_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _merge_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def _merge_means(spark: SparkSession, data_dir: str, costs: DataFrame) -> DataFrame:
     """Per table and kind of merge: its incremental runs, and their mean rows rewritten and slot time."""
-    merges = _production_builds(spark, data_dir, F.col("strategy").isin(*MERGE_STRATEGIES.values()), "slot_ms")
+    merges = _production_builds(spark, data_dir, F.col("strategy").isin(*MERGE_STRATEGIES.values()), costs)
     measures = {"runs": (F.count, "run_id"), "rows": (F.avg, "rows_updated"), "slot_ms": (F.avg, "slot_ms")}
     per_kind = [
         aggregate(F.when(F.col("strategy") == strategy, F.col(column))).alias(f"{kind}_{measure}")
@@ -95,17 +102,22 @@ def _merge_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.where(~F.col("full_refresh")).groupBy("node_id").agg(*per_kind)
 
 
-def _production_builds(spark: SparkSession, data_dir: str, wanted: Column, measure: str) -> DataFrame:
+def _production_builds(spark: SparkSession, data_dir: str, wanted: Column, costs: DataFrame) -> DataFrame:
     """The `wanted` successful results in production, with their cost and whether the run was a `full_refresh`."""
     builds = read_input(spark, data_dir, "run_results").where((F.col("status") == "success") & wanted)
     production = read_input(spark, data_dir, "build_runs").where(F.col("env") == "prod")
     runs = each_run(production, F.col("full_refresh").eqNullSafe(True).alias("full_refresh"))
     results = results_of(runs, builds, "strategy", "job_id", "rows_updated")
-    costs = _result_costs(read_input(spark, data_dir, "job_log"), measure)
     return skew_join(results, costs, ["job_id"], "left", like=builds)
 
 
-def _result_costs(job_log: DataFrame, *measures: str) -> DataFrame:
+def _whole_costs(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    """Per named `job_id`, sums over that job and its statements at any depth; null where no value is found."""
+    job_log, results = read_input(spark, data_dir, "job_log"), read_input(spark, data_dir, "run_results")
+    return ScriptCosts.of(job_log, results, measures).sums.select(F.col("node").alias("job_id"), *measures)
+
+
+def _direct_costs(job_log: DataFrame, *measures: str) -> DataFrame:
     """Per `job_id`, sums over that job and its direct statements; null where no value is found."""
     return (
         each_job(job_log, "parent_job_id", *measures)

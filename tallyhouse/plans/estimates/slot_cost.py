@@ -9,9 +9,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, checkpoint_observed
 from tallyhouse.staging.jobs import each_job, job_date
 
 log = logging.getLogger(__name__)
@@ -21,46 +22,40 @@ SIZE_STEP = 0.05
 LARGEST_LOG = 43.7
 # Where the curve of log slot time over log bytes may bend: from about 20 kB to about 200 GB.
 KNOTS = (10, 13, 15, 17, 19, 22, 26)
-# The commonest statement types get a curve of their own; rarer and unseen ones use the common curve.
-OWN_CURVES = 16
 RIDGE_PENALTY = 0.1
+FITTING_ROUNDS = 2
 
 
 @dataclass(frozen=True)
 class SlotCostModel:
-    """A ridge regression of ln(1 + slot_ms) about its `mean`, piecewise linear in ln(1 + bytes_processed)."""
+    """ln(1 + slot_ms) as a curve over ln(1 + bytes_processed) for all jobs, plus a line for each statement type.
+
+    The curve is piecewise linear, with the `weights` of `_features`. `lines` has each `kind` with its `level` and
+    `slope`, however many kinds there are; an unseen one has the curve alone.
+    """
 
-    statement_types: Sequence[str]
     weights: Sequence[float]
-    mean: float
+    lines: DataFrame
 
     @classmethod
     def fit(cls, jobs: DataFrame) -> "SlotCostModel":
-        """Sum up the jobs that have equal features, then solve for those sums, of which there are under 30,000.
+        """Sum up the jobs that have equal traits, then fit curve and lines in turn, each to what the other leaves.
 
-        The logs are summed as decimals, so the model does not depend on the order in which tasks finish.
+        Sums are taken as decimals, so the model does not depend on the order in which tasks finish.
         """
-        kinds = jobs.groupBy("statement_type").count().orderBy(F.desc("count"), "statement_type").take(OWN_CURVES)
-        types = [kind.statement_type for kind in kinds if kind.statement_type is not None]
-        cells = sorted(
-            jobs.groupBy(*_traits(types))
-            .agg(F.count("*").alias("jobs"), F.sum(F.log1p("slot_ms").cast("decimal(12, 6)")).alias("logs"))
-            .select(F.array(*_features(types)), "jobs", F.col("logs").cast("double"))
-            .collect()
-        )
-        if not cells:
-            return cls(types, [], 0.0)
-        features, counts, logs = map(np.array, zip(*cells))
-        mean = logs.sum() / counts.sum()
-        gram = (features.T * counts) @ features + RIDGE_PENALTY * np.eye(features.shape[1])
-        weights = np.linalg.solve(gram, features.T @ (logs - mean * counts))
-        return cls(types, weights.tolist(), float(mean))
+        logs = _exact_sum(F.log1p("slot_ms")).alias("logs")
+        cells = checkpoint(jobs.groupBy(*_traits()).agg(F.count("*").alias("jobs"), logs))
+        described = cells.withColumns({"level": F.lit(0.0), "slope": F.lit(0.0)})
+        for _ in range(FITTING_ROUNDS):
+            weights = _fit_curve(described, F.col("logs") - F.col("jobs") * _line())
+            lines = checkpoint(_fit_lines(cells, F.col("logs") - F.col("jobs") * _curve(weights)))
+            described = skew_join(cells, lines, ["kind"], "left")
+        return cls(weights, lines)
 
     def predict(self, jobs: DataFrame) -> DataFrame:
         """Add `predicted_slot_ms`, which is finite and not negative."""
-        terms = [weight * feature for weight, feature in zip(self.weights, _features(self.statement_types))]
-        bounded = F.least(F.greatest(sum(terms, F.lit(self.mean)), F.lit(0.0)), F.lit(LARGEST_LOG))
-        described = jobs.select("*", *_traits(self.statement_types))
+        bounded = F.least(F.greatest(_curve(self.weights) + _line(), F.lit(0.0)), F.lit(LARGEST_LOG))
+        described = skew_join(jobs.select("*", *_traits()), self.lines, ["kind"], "left")
         return described.select(*jobs.columns, F.expm1(bounded).alias("predicted_slot_ms"))
 
 
@@ -73,30 +68,63 @@ def learn_slot_cost(
     """
     measured = read_input(spark, data_dir, "job_log").where((F.col("slot_ms") >= 0) & (F.col("bytes_processed") >= 0))
     trains = (job_date() < train_before).alias("trains")
-    jobs = checkpoint(each_job(measured, trains, "statement_type", "cache_hit", "bytes_processed", "slot_ms"))
+    jobs, seen = checkpoint_observed(
+        each_job(measured, trains, "statement_type", "cache_hit", "bytes_processed", "slot_ms"),
+        mean=F.avg(F.when(F.col("trains"), F.log1p("slot_ms"))),
+    )
     model = SlotCostModel.fit(jobs.where("trains"))
     scored = model.predict(jobs.where(~F.col("trains"))).select("job_id", "slot_ms", "predicted_slot_ms")
     errors = scored.agg(
         F.count("*").alias("jobs"),
         F.avg(F.abs(F.log1p("slot_ms") - F.log1p("predicted_slot_ms"))).alias("error"),
-        F.avg(F.abs(F.log1p("slot_ms") - model.mean)).alias("baseline_error"),
+        F.avg(F.abs(F.log1p("slot_ms") - seen["mean"])).alias("baseline_error"),
     )
     log.info("slot time of later jobs: %s", Dataset(spark, warehouse).save("slot_cost_errors", errors).first())
     return scored
 
 
-def _traits(statement_types: Sequence[str]) -> list[Column]:
+def _traits() -> list[Column]:
     """All that the model sees of a job."""
     return [
-        F.when(F.col("statement_type").isin(*statement_types), F.col("statement_type")).alias("kind"),
+        F.col("statement_type").alias("kind"),
         F.col("cache_hit").eqNullSafe(True).alias("cached"),
         (F.rint(F.log1p("bytes_processed") / SIZE_STEP) * SIZE_STEP).alias("size"),
     ]
 
 
-def _features(statement_types: Sequence[str]) -> list[Column]:
-    """The common curve, and a line of their own on top of it for cache hits and for each kind."""
-    size = F.col("size")
-    groups = [F.lit(True), F.col("cached"), *[F.col("kind").eqNullSafe(kind) for kind in statement_types]]
-    levels = [group.cast("double") for group in groups]
-    return [*levels, *[level * size for level in levels], *[F.greatest(size - knot, F.lit(0.0)) for knot in KNOTS]]
+def _features() -> list[Column]:
+    """The terms of the common curve, in which cache hits have a line of their own."""
+    size, cached = F.col("size"), F.col("cached").cast("double")
+    return [F.lit(1.0), size, cached, cached * size, *[F.greatest(size - knot, F.lit(0.0)) for knot in KNOTS]]
+
+
+def _curve(weights: Sequence[float]) -> Column:
+    return sum((weight * feature for weight, feature in zip(weights, _features())), F.lit(0.0))
+
+
+def _line() -> Column:
+    return F.coalesce(F.col("level") + F.col("slope") * F.col("size"), F.lit(0.0))
+
+
+def _fit_curve(cells: DataFrame, residual: Column) -> list[float]:
+    """A ridge regression on the sums by size and cache use, of which there are under 2,000."""
+    sums = cells.groupBy("cached", "size").agg(F.sum("jobs").alias("jobs"), _exact_sum(residual).alias("residual"))
+    rows = sorted(sums.select(F.array(*_features()), "jobs", "residual").collect())
+    if not rows:
+        return []
+    features, counts, residuals = map(np.array, zip(*rows))
+    gram = (features.T * counts) @ features + RIDGE_PENALTY * np.eye(features.shape[1])
+    return np.linalg.solve(gram, features.T @ residuals).tolist()
+
+
+def _fit_lines(cells: DataFrame, residual: Column) -> DataFrame:
+    """A ridge regression for each kind, solved in closed form from five sums."""
+    jobs, size = F.col("jobs"), F.col("size")
+    n, x, xx = _exact_sum(jobs) + RIDGE_PENALTY, _exact_sum(jobs * size), _exact_sum(jobs * size * size) + RIDGE_PENALTY
+    y, xy = _exact_sum(residual), _exact_sum(residual * size)
+    level, slope = (xx * y - x * xy) / (n * xx - x * x), (n * xy - x * y) / (n * xx - x * x)
+    return cells.groupBy("kind").agg(level.alias("level"), slope.alias("slope"))
+
+
+def _exact_sum(value: Column) -> Column:
+    return F.sum(value.cast("decimal(28, 6)")).cast("double")

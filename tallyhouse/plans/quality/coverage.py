@@ -1,12 +1,16 @@
 """What the data tests cannot see: models that have none, and days on which a source delivered nothing."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import millis_between
-from tallyhouse.session import union_all
+from tallyhouse.operators.graph import reachable
+from tallyhouse.session import small_frame, union_all
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint_observed
+from tallyhouse.staging.nodes import dependencies
 
 # For each upstream table, the columns that say when a row came about and when it arrived.
 SOURCE_TIMES = {
@@ -17,27 +21,27 @@ SOURCE_TIMES = {
 
 
 def untested_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models that no test depends on, whether a contract guards them, and how many nodes rely on them."""
+    """The models that no test depends on, whether a contract guards them, and how many nodes rely on them.
+
+    `dependents` counts the other nodes downstream at any depth.
+    """
     nodes = read_input(spark, data_dir, "project_nodes")
-    children = (
-        nodes.select("resource_type", F.explode(F.array_distinct("depends_on")).alias("node_id"))
-        .groupBy("node_id")
-        .agg(F.count("*").alias("dependents"), F.count_if(F.col("resource_type") == "test").alias("tests"))
-    )
-    return (
+    tested = nodes.where(F.col("resource_type") == "test").select(F.explode("depends_on").alias("node_id")).distinct()
+    models = (
         nodes.where(F.col("resource_type") == "model")
         .select("node_id", "project", F.col("contract_enforced").eqNullSafe(True).alias("has_contract"))
-        .join(children, "node_id", "left")
-        .fillna(0)
-        .where(F.col("tests") == 0)
-        .drop("tests")
+        .join(tested, "node_id", "left_anti")
     )
+    downward = dependencies(nodes).select("parent_id", "node_id").toDF("node", "next_node")
+    downstream = reachable(models.withColumn("node", F.col("node_id")), downward)
+    return downstream.groupBy(*models.columns).agg(F.count_if(F.col("distance") > 0).alias("dependents"))
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each source and day from its first delivery to its last: the rows that arrived, and the longest delay.
+def source_freshness(spark: SparkSession, data_dir: str, until: date | None = None) -> DataFrame:
+    """For each source and day from its first delivery on: the rows that arrived, and the longest delay.
 
-    A day without a delivery shows with no rows, so a missed extract stands out.
+    A day without a delivery shows with no rows, so a missed extract or a source that has stopped stands out. All
+    sources run up to `until`, by default the latest delivery of any. One that never delivered starts with the others.
     """
 
     def arrivals(source: str) -> DataFrame:
@@ -49,11 +53,16 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     day = ["source", "arrived_on"]
-    delivered = checkpoint(
+    delivered, span = checkpoint_observed(
         union_all(map(arrivals, SOURCE_TIMES))
         .groupBy(*day)
-        .agg(F.count("*").alias("row_count"), F.max("delay_ms").alias("max_delay_ms"))
+        .agg(F.count("*").alias("row_count"), F.max("delay_ms").alias("max_delay_ms")),
+        first=F.min("arrived_on"),
+        last=F.max("arrived_on"),
     )
-    spans = delivered.groupBy("source").agg(F.sequence(F.min("arrived_on"), F.max("arrived_on")).alias("days"))
-    expected = spans.select("source", F.explode("days").alias("arrived_on"))
+    sources = small_frame(spark, [{"source": source} for source in SOURCE_TIMES], "source string")
+    last = F.lit(until or span["last"]).cast("date")
+    first = F.coalesce(F.min("arrived_on"), F.lit(span["first"]), last).alias("first")
+    starts = sources.join(delivered, "source", "left").groupBy("source").agg(first).where(F.col("first") <= last)
+    expected = starts.select("source", F.explode(F.sequence("first", last)).alias("arrived_on"))
     return expected.join(delivered, day, "left").fillna(0, ["row_count"])

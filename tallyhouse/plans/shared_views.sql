@@ -14,8 +14,12 @@ WITH jobs AS (
     SELECT DISTINCT * FROM run_results
 ), costed_results AS (
     SELECT * FROM results LEFT JOIN (
+        WITH RECURSIVE beneath(named, job_id) AS (
+            SELECT job_id, job_id FROM jobs
+            UNION SELECT named, j.job_id FROM beneath b JOIN job_log j ON j.parent_job_id = b.job_id
+        )
         SELECT named AS job_id, sum(bytes_billed) AS bytes_billed, sum(slot_ms) AS slot_ms
-        FROM (SELECT *, unnest(list_distinct([job_id, parent_job_id])) AS named FROM jobs)
+        FROM beneath JOIN jobs USING (job_id)
         GROUP BY named
     ) USING (job_id)
 ), edges AS (
