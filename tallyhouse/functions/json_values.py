@@ -3,22 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import switched_on
+
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant column `name`: column `text` parsed, or null if it is not one whole JSON object.
 
     Of a key that an object repeats, the last value counts. Spark offers this only as a session
-    setting, which is therefore switched on here.
+    setting, which is on while the expression is resolved and then gets its old value back.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Inside a list, whatever trails the object is an error or
     # a second element, and either is refused.
     enclosed = F.when(F.col(text).rlike(r"\A[ \t\r\n]*+\{"), F.concat(F.lit("["), text, F.lit(",[]]")))
     parsed = F.col(name)
     alone = as_list(parsed, "$[1]").isNotNull() & member(parsed, "$[2]").isNull()
-    return rows.withColumn(name, F.try_parse_json(enclosed)).withColumn(
-        name, F.when(alone, member(parsed, "$[0]"))
-    )
+    with switched_on(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys"):
+        rows = rows.withColumn(name, F.try_parse_json(enclosed))
+    return rows.withColumn(name, F.when(alone, member(parsed, "$[0]")))
 
 
 def member(value: Column, path: str) -> Column:

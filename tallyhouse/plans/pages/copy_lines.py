@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_values import as_list, as_string
+from tallyhouse.functions.lists import concat_lists
 from tallyhouse.functions.templates import fill_template
 from tallyhouse.functions.text import escape_text, wrap_text
 from tallyhouse.plans.pages.facts import all_facts
 from tallyhouse.plans.pages.markup import CAPTION_WIDTH, CARD_WIDTH, SUBTITLE_WIDTH
-from tallyhouse.plans.pages.specs import parsed_specs, spec_items
+from tallyhouse.plans.pages.specs import line_text, parsed_specs, spec_items
 
 # The fields that each section shows, with the width they are wrapped to, if any. Those of a strip are on its cards.
 SHOWN_FIELDS = {
@@ -16,18 +17,19 @@ SHOWN_FIELDS = {
     "cta": {"label": None, "sublabel": None},
     "banners": {"body": CAPTION_WIDTH},
     "casts": {"command": None, "caption": None},
-    "strips": {"title": None, "body": CARD_WIDTH, "stat": None},
+    "strips": {"icon": None, "title": None, "body": CARD_WIDTH, "stat": None},
 }
-UPPER_CASE_FIELD = "eyebrow"
+UPPER_CASE_FIELD, UNFILLED_FIELD, CAST_FIELD = "eyebrow", "icon", "lines"
 
 
 def spec_copy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shown field of every spec, filled from the page's facts, wrapped and escaped, line by line.
 
-    `card` numbers the cards of a strip and is 0 elsewhere. A field that cannot be filled gives one row with its
-    `fault` and no line.
+    `card` numbers the cards of a strip and is 0 elsewhere. The `lines` of a cast keep their places, empty ones too.
+    A card's icon is shown as it is. A text that cannot be filled gives one row with its `fault` and no line.
     """
-    item, text = F.col("item"), F.col("filled.text")
+    item, field, template, text = map(F.col, ("item", "field", "template", "filled.text"))
+    shown = F.when(field == UNFILLED_FIELD, template).when(field == UPPER_CASE_FIELD, F.upper(text))
     holders = F.when(F.col("section") == "strips", as_list(item, "$.cards")).otherwise(F.array(item))
     place = ["spec_id", "section", "position", "card", "field"]
     return (
@@ -35,23 +37,29 @@ def spec_copy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("spec_id", all_facts().alias("facts"), F.inline(spec_items(F.col("spec"))))
         .select("*", F.posexplode(holders).alias("card", "holder"))
         .select("*", F.inline(_shown_texts(F.col("section"), F.col("holder"))))
-        .where(F.col("template") != "")
-        .withColumn("filled", fill_template(F.col("template"), F.col("facts")))
-        .withColumn("text", F.when(F.col("field") == UPPER_CASE_FIELD, F.upper(text)).otherwise(text))
-        .select(*place, F.posexplode(_lines(F.col("text"), F.col("width"))).alias("line_no", "line"), "filled.fault")
-        .withColumn("line", escape_text(F.col("line")))
+        .where(template.isNotNull() & ((template != "") | (field == CAST_FIELD)))
+        .withColumn("filled", fill_template(F.when(field != UNFILLED_FIELD, template), F.col("facts")))
+        .withColumn("text", shown.otherwise(text))
+        .select("*", F.posexplode(_lines(F.col("text"), F.col("width"))).alias("line_no", "line"))
+        .withColumns({"line_no": F.col("first_line") + F.col("line_no"), "line": escape_text(F.col("line"))})
+        .select(*place, "line_no", "line", "filled.fault")
     )
 
 
 def _shown_texts(section: Column, holder: Column) -> Column:
-    """A list of (`field`, `template`, `width`) for an item or a card."""
+    """A list of (`field`, `template`, `width`, `first_line`) for an item or a card."""
 
-    def entry(field: str, width: int | None) -> Column:
-        template = as_string(holder, f"$.{field}").alias("template")
-        return F.struct(F.lit(field).alias("field"), template, F.lit(width).cast("int").alias("width"))
+    def entry(field: str, template: Column, width: int | None, first_line: Column) -> Column:
+        parts = dict(field=F.lit(field), template=template, width=F.lit(width).cast("int"), first_line=first_line)
+        return F.struct(*[part.alias(name) for name, part in parts.items()])
 
-    lists = {name: F.array(*map(entry, fields, fields.values())) for name, fields in SHOWN_FIELDS.items()}
-    return F.coalesce(*[F.when(section == name, entries) for name, entries in lists.items()])
+    lists = {
+        name: [entry(field, as_string(holder, f"$.{field}"), width, F.lit(0)) for field, width in fields.items()]
+        for name, fields in SHOWN_FIELDS.items()
+    }
+    fields = F.coalesce(*[F.when(section == name, F.array(*entries)) for name, entries in lists.items()])
+    lines = F.when(section == "casts", as_list(holder, f"$.{CAST_FIELD}"))
+    return concat_lists(fields, F.transform(lines, lambda line, at: entry(CAST_FIELD, line_text(line), None, at)))
 
 
 def _lines(text: Column, width: Column) -> Column:

@@ -13,7 +13,7 @@ from tallyhouse.operators.latest import latest
 from tallyhouse.operators.merge import MergeSpec, merge_into
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.plans.pages.facts import all_facts
-from tallyhouse.plans.pages.theme import palette_entries, read_theme
+from tallyhouse.plans.pages.theme import Theme, palette_entries
 from tallyhouse.session import concurrently
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
@@ -28,7 +28,7 @@ LIGHT_ONLY_KIND = "banner"
 
 def variant_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that each template yields, and whether a later template of the same name overwrites them."""
-    variants = F.map_keys(read_theme(spark, data_dir))
+    variants = Theme.read(spark, data_dir).variants
     files = output_files(read_input(spark, data_dir, "asset_templates"), variants).where("wanted")
     files = files.select("template_id", "variant", *FILE)
     winners = files.groupBy(*FILE).agg(F.max("template_id").alias("winner"))
@@ -53,7 +53,7 @@ def stale_output_removal(spark: SparkSession, data_dir: str, warehouse: str | No
         F.when(wanted & published, "rewrite").when(wanted, "create").when(~wanted, "delete").otherwise("keep")
     )
     decisions = checkpoint(
-        _file_verdicts(read_input(spark, data_dir, "asset_templates"))
+        file_verdicts(read_input(spark, data_dir, "asset_templates"))
         .join(listing.withColumn("published", F.lit(True)), FILE, "full")
         .where(wanted | published)
         .withColumn("action", action)
@@ -74,7 +74,7 @@ def asset_publish(spark: SparkSession, data_dir: str, warehouse: str | None = No
     """
     templates = read_input(spark, data_dir, "asset_templates")
     published = read_input(spark, data_dir, "published_files").select(*FILE)
-    rendered = render_assets(templates, read_input(spark, data_dir, "page_specs"), read_theme(spark, data_dir))
+    rendered = render_assets(templates, read_input(spark, data_dir, "page_specs"), Theme.read(spark, data_dir))
     rendered, seen = checkpoint_observed(rendered, unfilled=F.count("fault"))
 
     dataset = Dataset(spark, warehouse)
@@ -82,7 +82,7 @@ def asset_publish(spark: SparkSession, data_dir: str, warehouse: str | None = No
     if not assets.exists:
         merge_into(assets, published.withColumn("content", F.lit(None).cast("string")), MergeSpec(FILE))
     finished = rendered.where(F.isnull("fault")).select(*FILE, "content")
-    stale = _file_verdicts(templates).where(~F.col("wanted")).select(*FILE, F.lit(True).alias("is_stale"))
+    stale = file_verdicts(templates).where(~F.col("wanted")).select(*FILE, F.lit(True).alias("is_stale"))
     updates = finished.unionByName(stale, allowMissingColumns=True)
     unfilled = rendered.where(F.isnotnull("fault")).select("template_id", *FILE, "fault")
     report, _ = concurrently(
@@ -108,14 +108,14 @@ def output_files(templates: DataFrame, variants: Column) -> DataFrame:
     )
 
 
-def render_assets(templates: DataFrame, specs: DataFrame, theme: Column) -> DataFrame:
+def render_assets(templates: DataFrame, specs: DataFrame, theme: Theme) -> DataFrame:
     """Per file, its newest template filled and painted as `content`, or else the `fault`."""
     files = output_files(templates, F.lit([LIGHT, DARK])).where("wanted")
     winners = latest(files.select(*FILE, "variant", "template_id", "template"), FILE, ["template_id"])
-    variant = F.col("variant")
-    tokens = overlay_pairs(F.try_element_at(theme, variant), palette_entries(variant))
+    pages = specs.select("spec_id", "palette", all_facts().alias("facts"))
+    tokens = overlay_pairs(F.col("tokens"), palette_entries(F.col("variant")))
     return (
-        skew_join(winners, specs.select("spec_id", "palette", all_facts().alias("facts")), ["spec_id"], "left")
+        theme.attach(skew_join(winners, pages, ["spec_id"], "left", like=files), like=files)
         .withColumn("filled", fill_template(F.col("template"), F.col("facts")))
         .select(
             *FILE,
@@ -126,6 +126,6 @@ def render_assets(templates: DataFrame, specs: DataFrame, theme: Column) -> Data
     )
 
 
-def _file_verdicts(templates: DataFrame) -> DataFrame:
+def file_verdicts(templates: DataFrame) -> DataFrame:
     """Every file that a template's name could have: `wanted` if any template yields it, else stale."""
     return output_files(templates, F.lit([LIGHT, DARK])).groupBy(*FILE).agg(F.max("wanted").alias("wanted"))

@@ -34,12 +34,12 @@ def normalise_cast_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         parsed_specs(spark, data_dir)
         .select("spec_id", F.posexplode(as_list(F.col("spec"), "$.casts")).alias("cast_no", "cast"))
         .select("spec_id", "cast_no", F.posexplode(as_list(F.col("cast"), "$.lines")).alias("line_no", "line"))
-        .where(is_object(line) | as_string(line).isNotNull())
+        .where(line_text(line).isNotNull())
         .select(
             "spec_id",
             "cast_no",
             "line_no",
-            F.coalesce(as_string(line, "$.t"), as_string(line), F.lit("")).alias("text"),
+            line_text(line).alias("text"),
             F.coalesce(as_string(line, "$.c"), F.lit(DEFAULT_ROLE)).alias("role"),
             is_true(line, "$.bold").alias("bold"),
         )
@@ -69,6 +69,11 @@ def parsed_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_json_object(read_input(spark, data_dir, "page_specs"), "sections", "spec")
 
 
+def line_text(line: Column) -> Column:
+    """The text of a cast's line, given as a string or as an object; null if it is neither."""
+    return F.coalesce(as_string(line, "$.t"), as_string(line), F.when(is_object(line), ""))
+
+
 def spec_items(spec: Column) -> Column:
     """The objects of all sections as a list of (`section`, `position`, `item`)."""
 

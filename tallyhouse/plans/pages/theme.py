@@ -1,6 +1,6 @@
 """The theme: for each variant, such as light and dark, an ordered dictionary of tokens."""
 
-import json
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,55 +8,58 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import text
 from tallyhouse.functions.lists import concat_lists
 from tallyhouse.operators.overlay import overlay
+from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.scratch import checkpoint_observed
 
-MAX_THEME_TOKENS = 10_000
+
+@dataclass(frozen=True)
+class Theme:
+    """`rows` has each `variant` with its `tokens`, as (key, value) in order of replacement; `variants` lists them."""
+
+    rows: DataFrame
+    variants: Column
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "Theme":
+        entries = F.sort_array(F.collect_list(F.struct("ordinal", F.col("token").alias("key"), "value")))
+        tokens = F.transform(entries, lambda entry: entry.dropFields("ordinal")).alias("tokens")
+        by_variant = read_input(spark, data_dir, "theme_tokens").groupBy("variant").agg(tokens)
+        rows, seen = checkpoint_observed(by_variant, variants=F.collect_set("variant"))
+        return cls(rows, F.lit(sorted(seen["variants"])).cast("array<string>"))
+
+    def attach(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Give each row the `tokens` of its `variant`; none if the theme lacks that. `like` is as for `skew_join`."""
+        themed = skew_join(rows, self.rows, ["variant"], "left", like=like)
+        return themed.withColumn("tokens", concat_lists(F.col("tokens")))
 
 
 def replace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each template once per variant, with the variant's tokens put in for their `__TOKEN__` holes."""
-    return (
-        read_input(spark, data_dir, "asset_templates")
-        .select("template_id", "template", F.explode(read_theme(spark, data_dir)).alias("variant", "tokens"))
-        .select("template_id", "variant", text.replace_tokens(F.col("template"), F.col("tokens")).alias("painted"))
-    )
+    theme, templates = Theme.read(spark, data_dir), read_input(spark, data_dir, "asset_templates")
+    themed = theme.attach(templates.select("template_id", "template", F.explode(theme.variants).alias("variant")))
+    painted = text.replace_tokens(F.col("template"), F.col("tokens")).alias("painted")
+    return themed.select("template_id", "variant", painted)
 
 
 def overlay_palette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's tokens per variant: the theme's default, the page's override, or one that the page added.
 
-    Only the pages' own entries are shuffled; the defaults that they leave alone are produced in place.
+    Only the pages' own entries are grouped; the defaults that they leave alone are produced in place.
     """
-    theme = read_theme(spark, data_dir)
-    specs = read_input(spark, data_dir, "page_specs")
-    variant, key = F.col("variant"), F.col("key")
-    palettes = specs.select("spec_id", "palette", F.explode(F.map_keys(theme)).alias("variant")).select(
-        "spec_id", "variant", palette_entries(variant).alias("entries")
-    )
+    theme, specs = Theme.read(spark, data_dir), read_input(spark, data_dir, "page_specs")
+    palettes = theme.attach(specs.select("spec_id", "palette", F.explode(theme.variants).alias("variant")))
+    palettes = palettes.withColumn("entries", palette_entries(F.col("variant")))
     defaults = (
-        palettes.select("spec_id", "variant", F.col("entries.key").alias("set_keys"), F.inline(theme[variant]))
-        .where(~F.array_contains("set_keys", key))
+        palettes.select("spec_id", "variant", F.col("entries.key").alias("set_keys"), F.inline("tokens"))
+        .where(~F.array_contains("set_keys", F.col("key")))
         .select("spec_id", "variant", "key", "value", F.lit("default").alias("origin"))
     )
-    numbered = palettes.select("spec_id", "variant", F.posexplode("entries").alias("position", "entry"))
-    entries = numbered.select("spec_id", "variant", "position", "entry.*")
-    own = overlay(entries, ["spec_id", "variant", "key"], "position")
-    origin = F.when(F.array_contains(theme[variant]["key"], key), "override").otherwise("added")
-    return defaults.unionByName(own.withColumn("origin", origin).drop("overridden")).withColumnRenamed("key", "token")
-
-
-def read_theme(spark: SparkSession, data_dir: str) -> Column:
-    """The theme as a constant map from variant to its (key, value) list in order of replacement.
-
-    A theme is a setting that every row needs whole, so its size is checked and it travels with the plan.
-    """
-    tokens = read_input(spark, data_dir, "theme_tokens").orderBy("ordinal", "token").take(MAX_THEME_TOKENS + 1)
-    if len(tokens) > MAX_THEME_TOKENS:
-        raise ValueError(f"a theme may have at most {MAX_THEME_TOKENS} tokens")
-    variants: dict[str, list] = {}
-    for token in tokens:
-        variants.setdefault(token.variant, []).append({"key": token.token, "value": token.value})
-    return F.from_json(F.lit(json.dumps(variants)), "map<string, array<struct<key: string, value: string>>>")
+    origin = F.when(F.array_contains("tokens.key", F.col("entry.key")), "override").otherwise("added")
+    numbered = palettes.select("*", F.posexplode("entries").alias("position", "entry"))
+    entries = numbered.select("spec_id", "variant", "position", "entry.*", origin.alias("origin"))
+    own = overlay(entries, ["spec_id", "variant", "key"], "position").drop("overridden")
+    return defaults.unionByName(own).withColumnRenamed("key", "token")
 
 
 def palette_entries(variant: Column) -> Column:

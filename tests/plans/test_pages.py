@@ -5,8 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans import pages
+from tallyhouse.plans.pages.releases import read_release, release_assets
+from tallyhouse.sources.folders import list_files, read_files, write_files
 from tests.brute_force import filled
-from tests.support import assert_same_rows, records, write_inputs
+from tests.support import assert_same_rows, frame, records, write_inputs
 
 
 class Site:
@@ -105,3 +107,79 @@ def test_copy_is_filled_then_wrapped_then_escaped(spark, tmp_path):
         ("strips", 0, 1, "body", 1, "&amp;", None),
         ("strips", 0, 1, "stat", 0, "1,200  runs", None),
     ]
+
+
+def test_the_lines_of_a_cast_keep_their_places_and_an_icon_is_not_filled(spark, tmp_path):
+    sections = {
+        "casts": [{"command": "run", "lines": ["  a < {n}", {"t": "{n} done", "c": "good"}, "", 7, {}, "{gone}"]}],
+        "strips": [{"cards": [{"icon": "{n}&"}], "lines": ["not a cast"]}],
+    }
+    specs = [{"spec_id": 1, "file_facts": [{"key": "n", "value": "3"}], "sections": json.dumps(sections)}]
+    lines = pages.spec_copy_lines(spark, write_inputs(tmp_path, page_specs=specs))
+    assert records(lines, "field", "line_no", "line", "fault") == [
+        ("command", 0, "run", None),
+        ("icon", 0, "{n}&amp;", None),
+        ("lines", 0, "  a &lt; 3", None),
+        ("lines", 1, "3 done", None),
+        ("lines", 2, "", None),
+        ("lines", 4, "", None),
+        ("lines", 5, None, "unknown_fact"),
+    ]
+
+
+def test_labels_are_filled_and_escaped_and_accents_get_their_default(spark, tmp_path):
+    sections = {
+        "hero": {"title": '"{team}" <{runs:,.1f}>', "accent": "good"},
+        "cta": {"label": "{gone}", "accent": "Good"},
+        "banners": [{"eyebrow": "a }", "title": "{{b}}", "accent": 3}, "loose", {"eyebrow": 1, "title": "b"}],
+        "casts": [{"command": "ls {team}"}, {}],
+        "strips": [{"label": "{team}", "cards": [{"colour": "cyan"}, {}, {"colour": "pink"}]}, {"cards": "none"}],
+    }
+    facts = [{"key": "team", "value": "r&d"}, {"key": "runs", "value": "1200.25"}]
+    specs = [{"spec_id": 1, "inline_facts": facts, "sections": json.dumps(sections)}, {"spec_id": 2, "sections": "{"}]
+    assert records(pages.asset_labels(spark, write_inputs(tmp_path, page_specs=specs)).drop("spec_id")) == [
+        ("banners", 0, "a } - {b}", ["primary"]),
+        ("banners", 2, None, ["primary"]),
+        ("casts", 0, "Captured terminal output of: ls r&amp;d", ["primary"]),
+        ("casts", 1, None, ["primary"]),
+        ("cta", 0, None, [None]),
+        ("hero", 0, "&quot;r&amp;d&quot; &lt;1,200.2&gt;", ["good"]),
+        ("strips", 0, "{team}", ["cyan", "primary", None]),
+        ("strips", 1, "Feature strip", []),
+    ]
+
+
+def test_a_theme_may_have_any_number_of_tokens(spark, tmp_path):
+    theme = [{"variant": "light", "ordinal": n, "token": f"t{n}", "value": f"__T{n + 1}__"} for n in range(12_000)]
+    data_dir = write_inputs(tmp_path, theme_tokens=theme, asset_templates=[{"template_id": 1, "template": "__T0__"}])
+    assert records(pages.replace_tokens(spark, data_dir)) == [(1, "light", "__T12000__")]
+
+
+def test_a_release_has_the_new_files_and_all_earlier_ones_but_the_stale(spark, site, tmp_path):
+    def on_disk(root) -> dict:
+        return {(int(path.parent.name), path.name): path.read_bytes().decode() for path in root.glob("*/*")}
+
+    earlier_dir, release_dir = tmp_path / "earlier", tmp_path / "new release"
+    for spec_id, name in site.published:
+        (earlier_dir / str(spec_id)).mkdir(parents=True, exist_ok=True)
+        (earlier_dir / str(spec_id) / name).write_text("earlier" * (spec_id % 2))
+    earlier, files = on_disk(earlier_dir), site.files()
+    stale = {(template["spec_id"], f"{template['name']}-dark.svg") for template in site.templates} - files.keys()
+    finished = {file: content for file, content in files.items() if content is not None}
+    expected = {file: content for file, content in earlier.items() if file not in stale} | finished
+
+    for _ in range(2):
+        release = release_assets(spark, site.data_dir, str(earlier_dir), str(release_dir))
+        assert (on_disk(release_dir), on_disk(earlier_dir)) == (expected, earlier)
+    assert (release.written, release.removed) == (len(finished), len(stale & site.published))
+    assert release.unfilled.count() == len(files) - len(finished)
+    listed = read_release(spark, str(release_dir)).collect()
+    assert_same_rows(listed, [(*file, content, len(content.encode())) for file, content in expected.items()])
+
+
+def test_no_name_leads_out_of_its_folder(spark, tmp_path):
+    files = [(folder, name, b"x") for folder in ("..", "a/b") for name in ("../up", "", ".", "100%2F", "_x.gz")]
+    root = str(tmp_path / "root")
+    assert write_files(frame(spark, "folder string, file_name string, content binary", *files), root) == len(files)
+    assert len(list(tmp_path.glob("root/*/*"))) == len(files)
+    assert records(read_files(list_files(spark, root), root)) == sorted(files)

@@ -10,7 +10,7 @@ from tests.support import AS_IF_LARGE, physical_plan, run_selected, settings
 
 REPORTS = [name for name, job in JOBS.items() if "warehouse" not in inspect.signature(job).parameters]
 READ_QUERY_TEXT = {"collation_candidates", "repeated_query_cost", "approx_table_readers", "approx_frequent_queries"}
-ROW_BY_ROW = {"contract_audit", "escape_markup", "replace_tokens", "spec_validate", "normalise_cast_lines"}
+ROW_BY_ROW = {"contract_audit", "escape_markup", "asset_labels", "spec_validate", "normalise_cast_lines"}
 
 
 @pytest.fixture(scope="module")
