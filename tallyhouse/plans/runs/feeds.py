@@ -14,9 +14,15 @@ TEST_OUTCOMES = {"pass": "passed", "warn": "warned", "fail": "failed", "error":
 
 def feed_runs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write one summary per run: duration, node counts, rows written, and whether it was stopped, failed or ok."""
+    runs, results = read_input(spark, data_dir, "build_runs"), read_input(spark, data_dir, "run_results")
+    return Dataset(spark, warehouse).save("feed_runs", runs_feed(runs, results))
+
+
+def runs_feed(build_runs: DataFrame, run_results: DataFrame) -> DataFrame:
+    """The rows of `feed_runs`."""
     status = F.col("status")
     work = (
-        each_result(read_input(spark, data_dir, "run_results"), "status", "rows_inserted", "rows_updated")
+        each_result(run_results, "status", "rows_inserted", "rows_updated")
         .groupBy("run_id")
         .agg(
             F.count("*").alias("nodes"),
@@ -25,18 +31,22 @@ def feed_runs(spark: SparkSession, data_dir: str, warehouse: str | None = None)
             (total("rows_inserted") + total("rows_updated")).alias("rows_written"),
         )
     )
-    runs = each_run(read_input(spark, data_dir, "build_runs"), "project", "env", "command", "started_at", duration_ms())
+    runs = each_run(build_runs, "project", "env", "command", "started_at", duration_ms())
     outcome = F.when(F.isnull("duration_ms"), "stopped").when(F.col("failed_nodes") > 0, "failed").otherwise("ok")
-    feed = runs.join(work, "run_id", "left").fillna(0, work.columns).withColumn("outcome", outcome)
-    return Dataset(spark, warehouse).save("feed_runs", feed)
+    return runs.join(work, "run_id", "left").fillna(0, work.columns).withColumn("outcome", outcome)
 
 
 def feed_checks(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write each test's outcomes per day and env. `pass_rate` is among the results that reached a verdict."""
-    tests = read_input(spark, data_dir, "run_results").where(F.col("resource_type") == "test")
-    runs = each_run(read_input(spark, data_dir, "build_runs"), run_date(), "env")
-    feed = (
-        results_of(runs, tests, "status", "failures")
+    runs, results = read_input(spark, data_dir, "build_runs"), read_input(spark, data_dir, "run_results")
+    return Dataset(spark, warehouse).save("feed_checks", checks_feed(runs, results))
+
+
+def checks_feed(build_runs: DataFrame, run_results: DataFrame) -> DataFrame:
+    """The rows of `feed_checks`."""
+    tests = run_results.where(F.col("resource_type") == "test")
+    return (
+        results_of(each_run(build_runs, run_date(), "env"), tests, "status", "failures")
         .groupBy("run_date", "env", "node_id")
         .agg(
             F.count("*").alias("results"),
@@ -45,4 +55,3 @@ def feed_checks(spark: SparkSession, data_dir: str, warehouse: str | None = None
         )
         .withColumn("pass_rate", ratio("passed", F.col("passed") + F.col("warned") + F.col("failed")))
     )
-    return Dataset(spark, warehouse).save("feed_checks", feed)

@@ -13,6 +13,13 @@ def dependencies(nodes: DataFrame) -> DataFrame:
     return skew_join(named, nodes.select(F.col("node_id").alias("parent_id")), ["parent_id"], "left_semi")
 
 
+def parent_tables(children: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `node_id` of some nodes with the `table_name` of each of their parents that has one."""
+    named = children.select("node_id", F.explode(F.array_distinct("depends_on")).alias("parent_id"))
+    tables = nodes.select("node_id", "table_name").dropna().toDF("parent_id", "table_name")
+    return skew_join(named, tables, ["parent_id"]).select("node_id", "table_name")
+
+
 def paired_columns() -> Column:
     """A node's columns as a list of (`name`, `declared`, `built`). Of a repeated name, the first entry counts."""
     declared, built = F.col("declared_columns"), F.col("built_columns")
