@@ -1,6 +1,8 @@
-"""Every job runs on sample, odd and empty tables, and gives the rows that its SQL gives, where it has any."""
+"""Every job runs on sample, odd and empty tables, and gives the shape and the rows that are stated for it."""
 
+import tomllib
 from concurrent.futures import Future
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +10,8 @@ from tallyhouse.jobs import JOBS
 from tallyhouse.plans.definitions import definition_sql
 from tests.support import AS_IF_LARGE, assert_same_rows, database, run_selected, settings
 
+SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
+
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
 def data_dir(request) -> str:
@@ -16,9 +20,9 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir, odd_dir) -> dict[str, Future]:
-    def run(name: str) -> tuple[list[str], list[tuple]]:
+    def run(name: str) -> tuple[dict[str, str], list[tuple]]:
         rows = JOBS[name](spark, data_dir)
-        return rows.columns, rows.collect()
+        return dict(rows.dtypes), rows.collect()
 
     with settings(spark, AS_IF_LARGE if data_dir == odd_dir else {}):
         return run_selected(request, run)
@@ -28,7 +32,10 @@ def outcomes(request, spark, data_dir, odd_dir) -> dict[str, Future]:
 def test_job(outcomes, data_dir, empty_dir, name):
     columns, rows = outcomes[name].result()
     assert rows or data_dir == empty_dir, "the tables give this job nothing to do"
+    if shape := SHAPES.get(name):
+        assert list(columns.items()) == [tuple(column.split()) for column in shape["columns"].split(",")]
+        assert len({tuple(row[column] for column in shape["key"]) for row in rows}) == len(rows)
     if sql := definition_sql(JOBS[name]):
         expected = database(data_dir).sql(sql)
-        assert columns == expected.columns
+        assert list(columns) == expected.columns
         assert_same_rows(rows, expected.fetchall())
