@@ -1,8 +1,6 @@
 """SentencePiece encoding and decoding, by a Viterbi search over many words at once.
 
-The distinct words of a batch are grouped by length. The words of a group advance together, a character at a time: the
-hashes of all substrings that end there probe the sorted piece keys, and one vectorised maximum picks each word's
-best last piece, which is kept as its backpointer. The ids are those of the `sentencepiece` package, which is used here
+Each distinct word of a batch is searched once. The ids are those of the `sentencepiece` package, which is used here
 only to read the model file and to normalise texts. All work is row by row, without a shuffle.
 """
 
@@ -21,12 +19,11 @@ from tallyhouse.llm.arrays import offsets_of, slices_within, sum_lists
 from tallyhouse.llm.piece_vocabulary import NO_PIECE, MergeVocabulary, PieceVocabulary
 from tallyhouse.llm.runtime import Columns, ship_library, with_text_columns
 from tallyhouse.llm.subwords import WordMemo
+from tallyhouse.llm.viterbi import INSIDE_PIECE, segment
 from tallyhouse.llm.words import code_points, cut_texts, utf8_bytes
 
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
-INSIDE_PIECE = -2
-STEP_CHARACTERS = 1 << 17
 DECODE_IDS = 1 << 21
 
 
@@ -116,13 +113,7 @@ class PieceCodec:
         """Words are first cut where no piece could span, which keeps them short even in scripts without spaces."""
         parts = cut_texts(words, self._seams)
         data, byte_offsets = utf8_bytes(parts.vocabulary)
-        characters, lengths = code_points(data), pc.utf8_length(parts.vocabulary).to_numpy()
-        starts, ending = offsets_of(lengths)[:-1], np.empty(len(characters), np.int32)
-        for length in np.unique(lengths):
-            alike = starts[lengths == length]
-            for group in slices_within(np.full(len(alike), length), STEP_CHARACTERS):
-                places = alike[group, None] + np.arange(length)
-                ending[places] = viterbi(self.vocabulary, characters[places])
+        ending = segment(self.vocabulary, code_points(data), pc.utf8_length(parts.vocabulary).to_numpy())
 
         # From here on byte by byte, as a character without a piece becomes one id for each of its bytes.
         is_first_byte = data >> 6 != 2
@@ -141,38 +132,6 @@ class PieceCodec:
         return pa.ListArray.from_arrays(offsets_of(kept)[offsets], ids[kept[:-1]])
 
 
-def viterbi(vocabulary: PieceVocabulary, words: np.ndarray) -> np.ndarray:
-    """Segment words of equal length, given as a matrix of code points.
-
-    Returns for each character the id of the piece that ends with it, `NO_PIECE` if it is unknown, else `INSIDE_PIECE`.
-    """
-    count, length = words.shape
-    rows = np.arange(count)
-    # Column j describes the best path through the first j characters: its score, its last piece, that piece's width.
-    best = np.zeros((count, length + 1))
-    last = np.full((count, length + 1), NO_PIECE, np.int32)
-    width = np.zeros((count, length + 1), np.int16)
-    hashes = np.zeros((count, 0), np.uint64)
-    for end in range(1, length + 1):
-        begin = max(end - vocabulary.longest, 0)
-        shorter = np.hstack([hashes, np.zeros((count, 1), np.uint64)])[:, begin - end :]
-        hashes = vocabulary.extend(shorter, words[:, end - 1, None])
-        pieces = vocabulary.probe(hashes)
-        possible = (pieces != NO_PIECE) | (np.arange(begin, end) == end - 1)
-        steps = np.full(pieces.shape, -np.inf)
-        steps[possible] = vocabulary.step_scores(last[:, begin:end][possible], pieces[possible])
-        paths = best[:, begin:end] + steps
-        choice = paths.argmax(axis=1)
-        best[:, end], last[:, end], width[:, end] = paths[rows, choice], pieces[rows, choice], end - begin - choice
-
-    ending, ends = np.full(words.shape, INSIDE_PIECE, np.int32), np.full(count, length)
-    while len(rows):
-        ending[rows, ends - 1] = last[rows, ends]
-        ends = ends - width[rows, ends]
-        rows, ends = rows[ends > 0], ends[ends > 0]
-    return ending
-
-
 def _encode_batch(shared: Broadcast, verify: bool, texts: pa.Array) -> Columns:
     codec: PieceCodec = shared.value
     ids = codec.encode(texts)

@@ -8,8 +8,9 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm import jobs
 from tallyhouse.llm.piece_vocabulary import PieceVocabulary
-from tallyhouse.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces, viterbi
+from tallyhouse.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
 from tallyhouse.llm.subwords import tokenizer_file
+from tallyhouse.llm.viterbi import viterbi
 from tests.llm.support import documents, odd_rows, read_rows
 from tests.support import assert_same_rows, frame, records
 
@@ -33,6 +34,13 @@ def test_jumbled_pieces_and_spaces_are_cut_as_the_package_cuts_them(path, packag
     assert PieceCodec(path).encode(pa.array(texts)).to_pylist() == package.encode(texts)
 
 
+def test_very_long_words_are_cut_as_the_package_cuts_them(path, package):
+    draw = random.Random(2)
+    texts = ["a" * 200_001, " " * 5000, f"x{'-' * 5003}", "".join(draw.choices("acgt", k=100_000))]
+    texts += ["".join(draw.choice("aeinst") * draw.randint(1, most) for _ in range(600)) for most in (1, 3, 40)]
+    assert PieceCodec(path).encode(pa.array(texts)).to_pylist() == package.encode(texts)
+
+
 def test_a_unigram_model_gets_the_path_with_the_best_score():
     draw = random.Random(1)
     pieces = ["a", "b", "ab", "ba", "aa", "aba", "bab", "abab", "bbb"]
