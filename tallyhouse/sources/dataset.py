@@ -18,8 +18,8 @@ OWN_DATABASE = "{dataset}"
 class Dataset:
     """The tables under `path`. Without a path, a fresh folder that lasts as long as the application.
 
-    Opening a dataset lists in the catalog whatever that lacks. The `database` is named after the path, so it is the
-    same in every session.
+    Opening a dataset lists whatever tables, partitions and views the catalog lacks. The `database` is named after the
+    path, so it is the same in every session.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -103,11 +103,11 @@ class Dataset:
         names = [name for name in names_in(self.spark, self.path) if re.fullmatch(r"\w+", name, re.ASCII)]
         listed = {row.tableName for row in self.sql(f"SHOW TABLES IN {self.database}").collect()} if names else ()
         views = {}
-        for name in (name for name in names if name.lower() not in listed):
+        for name in names:
             definition = read_definition(self.spark, f"{self.path}/{name}") or {}
             if "columns" in definition:
                 self.table(name).register()
-            elif "view" in definition:
+            elif "view" in definition and name.lower() not in listed:
                 views[name] = definition["view"]
         for name in TopologicalSorter({name: _parents(query) for name, query in views.items()}).static_order():
             if name in views:

@@ -12,7 +12,8 @@ import pytest
 
 from tallyhouse.plans import estimates
 from tallyhouse.plans.estimates.missing_labels import RESOURCE_TYPES
-from tests.support import database, records, write_inputs
+from tallyhouse.plans.estimates.slot_cost import SlotCostModel
+from tests.support import database, frame, records, write_inputs
 
 TRAINING_END = datetime(2025, 3, 24)
 
@@ -134,6 +135,14 @@ def test_slot_cost_halves_the_error_of_guessing_the_mean(spark, sample_dir, data
     assert records(estimates.learn_slot_cost(spark, sample_dir)) == scored
 
 
+def test_every_statement_type_gets_a_line_of_its_own(spark):
+    columns = "statement_type string, cache_hit boolean, bytes_processed bigint, slot_ms bigint"
+    sizes = [10**power for power in range(5, 10)] * 4
+    jobs = frame(spark, columns, *[(f"kind {n}", False, size, size * n) for n in range(1, 60) for size in sizes])
+    for actual, predicted in records(SlotCostModel.fit(jobs).predict(jobs), "slot_ms", "predicted_slot_ms"):
+        assert predicted == pytest.approx(actual, rel=0.15)
+
+
 def test_missing_labels_make_a_third_of_the_errors_of_guessing(spark, sample_dir):
     earlier = [job["labels"].get("resource_type") for job in jobs_in(sample_dir) if job["created_at"] < TRAINING_END]
     guess = max(RESOURCE_TYPES, key=earlier.count)

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from contextlib import suppress
 from datetime import date, datetime
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -65,6 +66,12 @@ STOPPED = [
     "manifest_capture",
     *streaming.__all__,
 ]
+# What a stopped run has already done is no news to the run that completes it. So for these jobs the table is
+# compared, with what the report of an unbroken run says that it holds.
+REPORT_THEIR_OWN_WORK = {
+    "fact_self_repair": ("daily_billing", "SELECT * EXCLUDE repaired FROM ({})"),
+    "sync_delete": ("active_accounts", "SELECT * EXCLUDE action FROM ({}) WHERE action <> 'delete'"),
+}
 
 
 class Stopped(Exception):
@@ -136,9 +143,11 @@ class TestStops:
             for part in parts:
                 data_dir = write_inputs(folder / "inputs", **part)
                 result = run_until_done(JOBS[name], data_dir, str(folder / "warehouse"))
-                # What a stopped run has repaired is right in the table, and no news to the run that completes it.
-                lasting = f"SELECT COLUMNS(lambda name: name <> 'repaired') FROM ({definition_sql(JOBS[name])})"
-                assert_matches_sql(result.drop("repaired"), lasting, data_dir)
+                sql = definition_sql(JOBS[name])
+                if name in REPORT_THEIR_OWN_WORK:
+                    kept, rows = REPORT_THEIR_OWN_WORK[name]
+                    result, sql = Dataset(spark, str(folder / "warehouse")).read(kept), rows.format(sql)
+                assert_matches_sql(result, sql, data_dir)
 
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(table, "write_text", note_at_second_attempt)
@@ -158,11 +167,12 @@ def test_a_stream_waits_for_input_and_takes_it_in_batches(spark, dataset, odd_ta
         add_input_file(tmp_path, "billing_changes", part["billing_changes"])
     with settings(spark, {BATCH_BYTES_SETTING: "1"}):
         assert_matches_sql(job(spark, str(tmp_path), dataset.path), definition_sql(job), tmp_path)
-    assert dataset.table("live_lines").version == 4
+    assert len(list(Path(dataset.path).glob("_checkpoints/live_lines/commits/[0-9]"))) == 3
+    stored = data_files(dataset.table("live_lines"))
 
     add_input_file(tmp_path, "billing_changes", odd_tables["billing_changes"])
     job(spark, str(tmp_path), dataset.path)
-    assert dataset.table("live_lines").version == 4
+    assert data_files(dataset.table("live_lines")) == stored
 
 
 def test_a_late_night_corrects_the_streamed_history_around_it(spark, dataset, odd_tables, tmp_path):

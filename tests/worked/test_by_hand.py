@@ -227,7 +227,7 @@ class TestShop:
 
 def test_no_job_rests_on_its_sql_alone():
     stated = {name for name, job in JOBS.items() if definition_sql(job)}
-    assert stated == {*EXPECTED, "cost_anomalies", "source_freshness"}
+    assert stated == {*EXPECTED, "cost_anomalies", "learn_cost_forecast", "source_freshness"}
 
 
 def test_a_day_is_anomalous_only_far_above_the_median_of_its_series(spark, tmp_path):
@@ -240,6 +240,12 @@ def test_a_day_is_anomalous_only_far_above_the_median_of_its_series(spark, tmp_p
     assert anomalies(9, 10, 10, 10, 11, 99) == []
 
 
+def test_the_forecast_continues_the_line_through_days_without_jobs(spark, tmp_path):
+    days = [{"job_id": number, "created_at": at(number), "bytes_billed": cost} for number, cost in ((1, 6), (3, 12))]
+    data_dir = write_inputs(tmp_path, job_log=[TABLES["job_log"][0] | own for own in days])
+    assert records(JOBS["learn_cost_forecast"](spark, data_dir))[:2] == [("shop", day(4), 12.0), ("shop", day(5), 15.0)]
+
+
 def test_a_source_that_has_stopped_or_never_began_shows_its_empty_days(spark, tmp_path):
     changes = [{"changed_at": at(1), "received_at": at(1, 2)}]
     data_dir = write_inputs(tmp_path, billing_changes=changes, job_log=[{"created_at": at(3), "exported_at": at(3)}])
