@@ -43,7 +43,7 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return skew_join(edges, edges.groupBy("node").agg(F.min("root").alias("smallest")), ["node"])
+    return skew_join(edges, store(edges.groupBy("node").agg(F.min("root").alias("smallest"))), ["node"])
 
 
 def _are_stars(edges: DataFrame) -> bool:

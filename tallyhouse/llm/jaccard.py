@@ -133,7 +133,7 @@ def _groups(docs: DataFrame, rule: _Rule) -> DataFrame:
             .join(connected_components(links), "node", "left")
             .withColumn("root", F.coalesce("root", "node"))
         )
-        leaders = linked.groupBy("root").agg(F.min("first").alias("leader"))
+        leaders = store(linked.groupBy("root").agg(F.min("first").alias("leader")))
         led = skew_join(linked, leaders, ["root"]).select(*SET_KEY, "leader", "links")
         by_set = distinct.join(led, SET_KEY, "left").select(
             *SET_KEY,
@@ -210,17 +210,21 @@ def _tiles(distinct: DataFrame, rule: _Rule) -> DataFrame:
     order = ["anchor", "n_shingles", *SET_KEY]
     rows = distinct.where("widest_rare > copies").withColumns({"room": room, "anchor": F.array_min("shared")})
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        first = TaskContext.get().partitionId() << 36
-        nodes, used = 0, 0
+    def line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        used = 0
         for batch in batches:
             offsets = used + offsets_of(batch["room"].to_numpy())
-            numbers = {"tile": first + offsets[:-1] // rule.tile_room, "node": first + nodes + np.arange(len(batch))}
-            yield dict(zip(batch.schema.names, batch.columns)) | numbers
-            nodes, used = nodes + len(batch), offsets[-1]
+            place = {"part": np.full(len(batch), TaskContext.get().partitionId()), "offset": offsets[:-1]}
+            yield dict(zip(batch.schema.names, batch.columns)) | place
+            used = offsets[-1]
 
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return store(map_batches(ordered, number, f"{rows.schema.toNullable().toDDL()}, tile long, node long"))
+    placed = store(map_batches(ordered, line_up, f"{rows.schema.toNullable().toDDL()}, part int, offset long"))
+    # Tiles run on from one partition into the next. Otherwise more partitions would mean more tiles to visit.
+    rooms = dict(placed.groupBy("part").sum("room").collect())
+    starts = offsets_of(np.array([rooms.get(part, 0) for part in range(max(rooms, default=0))]))
+    node = F.from_json(F.lit(str(starts.tolist())), "array<long>")[F.col("part")] + F.col("offset")
+    return placed.withColumn("node", node).withColumn("tile", F.expr(f"node div {rule.tile_room}"))
 
 
 def _visits(tiles: DataFrame, rule: _Rule) -> DataFrame:
