@@ -6,15 +6,16 @@ work out a change set and leave the writing to `apply_changes`.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.compare import row_state
 from tallyhouse.sources import scratch
-from tallyhouse.sources.layout import partition_names
+from tallyhouse.sources.layout import Layout, partition_names
 from tallyhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -61,11 +62,10 @@ def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> Writ
     """Write a change set. Without real changes nothing is written.
 
     The partitions that an update or a delete touches are rewritten in one job, so a row that moves leaves and arrives
-    together. One that only gains new keys gets a further file. A new table takes the layout it was opened with.
+    together. One that only gains new keys gets a further file. A new table is by default laid out by key.
     """
     if not table.exists:
-        count = table.overwrite(changes.where(F.col("new").isNotNull()).select("new.*"))
-        return WriteReport(inserted=count, rows_written=count).logged(table)
+        return create_table(table, changes.where(F.isnotnull("new")).select("new.*"), partial(Layout.by_key, keys=keys))
 
     with scratch.temporary():
         images, seen = _changed_images(table, changes, keys)
@@ -84,6 +84,16 @@ def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> Writ
     return WriteReport(*counts, rows_written=written, partitions_replaced=rewritten).logged(table)
 
 
+def create_table(table: Table, rows: DataFrame, layout_for: Callable[[DataFrame], Layout]) -> WriteReport:
+    """Write a table's first rows. Unless it was opened with a layout, they are stored first, to find one that fits."""
+    if table.layout:
+        count = table.overwrite(rows)
+    else:
+        with scratch.temporary(), table.admitted(scratch.checkpoint(rows)) as stored:
+            count = table.overwrite(stored, layout_for(stored))
+    return WriteReport(inserted=count, rows_written=count).logged(table)
+
+
 def _changed_images(table: Table, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict]:
     """Store the keys `_leaving` the table and the rows `_arriving`, counting actions and partitions on the way."""
     action, leaves = F.col("_action"), F.col("_leaves")

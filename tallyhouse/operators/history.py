@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import NumericType, StructType
 from tallyhouse.functions.compare import row_state
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.calendar import RunCalendar
-from tallyhouse.operators.changes import WriteReport, action_of, apply_changes, compare_rows
+from tallyhouse.operators.changes import WriteReport, action_of, apply_changes, compare_rows, create_table
 from tallyhouse.operators.ordered import OrderedGroups, next_row, previous_row
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources import scratch
@@ -38,10 +39,9 @@ def update_snapshot(
         applied = table.marks.get("runs", {})
         deliveries = _deliveries(table.conform(extracts), calendar)
         if not table.exists:
-            deliveries = scratch.checkpoint(deliveries)
-            table.layout = table.layout or _history_layout(deliveries, keys)
             table.marks = {"runs": sizes}
-            return apply_changes(table, _version_changes(deliveries, keys), keys)
+            versions = _version_changes(deliveries, keys).select("new.*")
+            return create_table(table, versions, partial(_history_layout, keys=keys))
 
         validity = [table.schema[name] for name in ("valid_from", "valid_to", "is_current")]
         table.require_columns(StructType([*deliveries.schema["row"].dataType, *validity]))
@@ -103,10 +103,10 @@ def as_of(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     )
 
 
-def _history_layout(deliveries: DataFrame, keys: Sequence[str]) -> Layout:
+def _history_layout(versions: DataFrame, keys: Sequence[str]) -> Layout:
     """Open versions are laid out by key. Closed ones get negative numbers, by their last day if runs are times."""
-    open_by = Layout.by_key(deliveries.select("row.*"), keys).expression
-    is_timed = deliveries.schema["until"].dataType.typeName().startswith(("date", "timestamp"))
+    open_by = Layout.by_key(versions, keys).expression
+    is_timed = versions.schema["valid_to"].dataType.typeName().startswith(("date", "timestamp"))
     closed_by = "-1 - abs(unix_date(date(valid_to)))" if is_timed else "-1"
     return Layout(VERSION_GROUP, f"CASE WHEN is_current THEN {open_by} ELSE {closed_by} END")
 

@@ -4,10 +4,11 @@ A table remembers which input files it has read, by path, size and time of chang
 rows claim to have arrived, and files that expire change nothing. Spark skips the known ones without opening them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, time
-from urllib.parse import unquote
+from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,21 @@ from tallyhouse.sources.table import Marks, Table
 FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
+class InputFile(NamedTuple):
+    """A file that was read: its `FILE_ID`, and the first and the last arrival among its rows, as text."""
+
+    id: int
+    first: str
+    last: str
+
+
 @dataclass(frozen=True)
 class Increment:
     """What is new in a `source` whose column `arrival` says when each row came.
 
-    `first` and `last` are the new rows' extreme arrivals, as text. The increment `is_late` if rows that arrived at or
-    after `first` were loaded before. `marks` are to be stored once it is loaded.
+    `first` and `last` are the new rows' extreme arrivals. The increment `is_late` if rows that arrived at or after
+    `first` were loaded before, and the source `has_expired` if the earliest rows ever loaded are gone from it.
+    `marks` are to be stored once the increment is loaded.
     """
 
     source: DataFrame
@@ -34,6 +44,7 @@ class Increment:
     first: str | None
     last: str | None
     is_late: bool
+    has_expired: bool
     marks: Marks
 
     @property
@@ -41,15 +52,13 @@ class Increment:
         """The new rows."""
         return self.source.where(self.is_new)
 
-    def has_expired(self) -> bool:
-        """Whether the earliest rows that were ever loaded are gone from the source."""
-        earliest = F.lit(self.marks["read_from"]).cast(self.source.schema[self.arrival].dataType)
-        return self.source.where(F.col(self.arrival) <= earliest).isEmpty()
-
     @property
     def onward(self) -> DataFrame:
         """The new rows together with all that arrived since the first of them, for loads to which order matters."""
-        return self.source.where(self._arrived_since(self.first)) if self.is_late else self.rows
+        if not self.is_late:
+            return self.rows
+        earlier = [file for file in self.marks["files"].values() if file.last < self.first]
+        return self.source.where(_outside(earlier) & self._arrived_since(self.first))
 
     def latest_day_apart(self) -> list["Increment"]:
         """All days before the latest, and then that day."""
@@ -66,23 +75,25 @@ class Increment:
 
 def unread(table: Table, source: DataFrame, arrival: str) -> Increment:
     """The rows of the files that a table has not read. `source` is a scan of files, perhaps with added columns."""
-    present = {_file_name(path) for path in source.inputFiles()}
-    known = {file: name for file, name in table.marks.get("files", {}).items() if name in present}
-    file = F.expr(FILE_ID)
-    is_new = F.expr(f"{FILE_ID} NOT IN ({', '.join(known)})") if known else F.lit(True)
-    extremes = [extreme(arrival).cast("string") for extreme in (F.min, F.max)]
-    files = source.where(is_new).groupBy(file, "_metadata.file_name").agg(*extremes).collect()
-    first = min((row[2] for row in files if row[2]), default=None)
-    last = max((row[3] for row in files if row[3]), default=None)
-    read_through = table.marks.get("read_through")
+    present = set(map(_plain_path, source.inputFiles()))
+    known = {path: InputFile(*file) for path, file in table.marks.get("files", {}).items() if path in present}
+    is_new = _outside(known.values())
+    by_file = source.where(is_new & F.isnotnull(arrival)).groupBy("_metadata.file_path", F.expr(FILE_ID))
+    spans = by_file.agg(F.min(arrival).cast("string"), F.max(arrival).cast("string"))
+    new = {_plain_path(path): InputFile(*file) for path, *file in spans.collect()}
+    first = min((file.first for file in new.values()), default=None)
+    last = max((file.last for file in new.values()), default=None)
+
+    read_from, read_through = table.marks.get("read_from"), table.marks.get("read_through")
     marks = {
-        "files": known | {str(row[0]): _file_name(row[1]) for row in files},
-        "read_from": min(filter(None, [table.marks.get("read_from"), first]), default=None),
+        "files": known | new,
+        "read_from": min(filter(None, [read_from, first]), default=None),
         "read_through": max(filter(None, [read_through, last]), default=None),
     }
     # A table that exists without marks was stopped before it could store them.
     is_late = first is not None and (first <= read_through if read_through else table.exists)
-    return Increment(source, arrival, is_new, first, last, is_late, marks)
+    has_expired = bool(read_from) and all(file.first > read_from for file in marks["files"].values())
+    return Increment(source, arrival, is_new, first, last, is_late, has_expired, marks)
 
 
 def daily_loads(table: Table, source: DataFrame, arrival: str) -> list[Increment]:
@@ -112,5 +123,9 @@ def append_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> WriteR
     return WriteReport(inserted=count, rows_written=count).logged(table)
 
 
-def _file_name(path: str) -> str:
-    return unquote(path.rpartition("/")[2])
+def _outside(files: Collection[InputFile]) -> Column:
+    return F.expr(f"{FILE_ID} NOT IN ({', '.join(str(file.id) for file in files)})") if files else F.lit(True)
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(urlparse(uri).path)

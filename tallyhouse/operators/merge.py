@@ -12,12 +12,9 @@ from tallyhouse.functions.collation import case_insensitive_columns
 from tallyhouse.functions.compare import differing_fields, row_state
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.changes import DELETE, UPDATE, WriteReport, action_of, apply_changes, compare_rows
-from tallyhouse.operators.latest import latest
 from tallyhouse.operators.lookup import stored_candidates
-from tallyhouse.operators.skew import KeySet
 from tallyhouse.session import empty_frame
 from tallyhouse.sources import scratch
-from tallyhouse.sources.layout import Layout
 from tallyhouse.sources.table import Table
 
 
@@ -30,7 +27,7 @@ class MergeSpec:
     compare: the columns to watch; all by default. A change in one of them rewrites the whole row.
     run_column: the source column that tells which run delivered a row. With it, any number of runs is
         merged in one pass, with the same result as merging them one by one. It is not stored. Runs
-        must come in order; `merge_late_rows` takes in what does not.
+        must come in order; `late_rows.merge_increment` takes in what does not.
     delete_column: a boolean source column that removes the row. It is not stored.
     created_column, updated_column: audit columns for the run that inserted the row and the last one
         that wrote it; with `skip_unchanged`, that is the last real change.
@@ -54,39 +51,16 @@ class MergeSpec:
 
 
 def merge_into(table: Table, source: DataFrame, spec: MergeSpec, run_at: datetime | None = None) -> WriteReport:
-    """Merge `source` into a stored table. Rows the source lacks stay. A new table is by default laid out by key."""
+    """Merge `source` into a stored table, creating it if need be. Rows the source lacks stay."""
     source = table.conform(source)
     with scratch.temporary():
         target = None
         if table.exists:
             table.require_columns(_as_inserted(source, spec, run_at).schema["_row"].dataType)
             target = stored_candidates(table, source, spec.keys)
-        elif table.layout is None:
-            source = scratch.checkpoint(source)
-            table.layout = Layout.by_key(source, spec.keys)
         return apply_changes(table, merge_changes(target, source, spec, run_at), spec.keys)
 
 
-def merge_late_rows(
-    table: Table, keys: KeySet, source: DataFrame, spec: MergeSpec, merged_before: DataFrame | None = None
-) -> WriteReport:
-    """Correct the rows of some keys after source rows have turned up for runs that were merged already.
-
-    `source` holds all runs of these keys. They are merged anew, and only rows that turn out different are written.
-    If early runs have expired from it, pass the part of it that was `merged_before`. A key's stored row then stands in
-    for those runs: as the delivery of the run that last wrote it, with its creation and its earlier rewrites.
-    """
-    names, source = list(spec.keys), table.conform(source)
-    with scratch.temporary():
-        table.require_columns(_as_inserted(source, spec, None).schema["_row"].dataType)
-        stored = keys.select(stored_candidates(table, keys.rows, names))
-        if merged_before is None:
-            wanted = merged_rows(source, spec)
-        else:
-            wanted = _merged_after_expiry(stored, source, table.conform(merged_before), spec)
-        return apply_changes(table, compare_rows(stored, wanted, names), names)
-
-
 def merged_rows(source: DataFrame, spec: MergeSpec) -> DataFrame:
     """What a table would hold that has had nothing but `source` merged into it."""
     return merge_changes(None, source, spec).where(F.isnotnull("new")).select("new.*")
@@ -196,29 +170,6 @@ def _with_lifetime_audit(row: Column, spec: MergeSpec) -> Column:
     return row
 
 
-def _merged_after_expiry(stored: DataFrame, source: DataFrame, merged_before: DataFrame, spec: MergeSpec) -> DataFrame:
-    keys, run = list(spec.keys), spec.run_column
-    now, was, old = F.col("_now"), F.col("_was"), F.col("_old")
-
-    def as_struct(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*keys, F.struct(*stored.columns).alias(name))
-
-    def replayed(rows: DataFrame) -> DataFrame:
-        if spec.updated_column:
-            stand_ins = stored.withColumns({run: F.col(spec.updated_column), "_delivered": F.lit(False)})
-            both = rows.withColumn("_delivered", F.lit(True)).unionByName(stand_ins, allowMissingColumns=True)
-            rows = latest(both.select(*rows.columns, "_delivered"), [*keys, run], ["_delivered"])
-        return merged_rows(rows.drop("_delivered"), spec)
-
-    paired, row = as_struct(replayed(source), "_now").join(as_struct(stored, "_old"), keys, "left"), now
-    if created := spec.created_column:
-        row = row.withField(created, F.least(old[created], now[created]))
-    if rewrites := spec.rewrites_column:
-        paired = paired.join(as_struct(replayed(merged_before), "_was"), keys, "left")
-        row = row.withField(rewrites, now[rewrites] + F.coalesce(old[rewrites] - was[rewrites], F.lit(0)))
-    return paired.select(row.alias("row")).select("row.*")
-
-
 def _watched_fields(row_type: StructType, source: DataFrame, spec: MergeSpec) -> list[StructField]:
     delivered = [name for name in row_type.names if name in source.columns]
     watched = set(delivered) - set(spec.keys) if spec.compare is None else set(spec.compare)

@@ -1,16 +1,17 @@
 """Tables that hold each account's present state, merged night by night."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.collation import as_spelled, collate_columns, ignoring_case
-from tallyhouse.operators.increments import Increment, last_run, unread
-from tallyhouse.operators.merge import MergeSpec, merge_into, merge_late_rows
+from tallyhouse.operators.increments import last_run, unread
+from tallyhouse.operators.late_rows import merge_increment
+from tallyhouse.operators.merge import MergeSpec, merge_into
 from tallyhouse.operators.reconcile import plan_removal, remove_unexpected
 from tallyhouse.operators.rejects import source_rejects
-from tallyhouse.operators.skew import KeySet
 from tallyhouse.plans.accounts.loading import load_extracts
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
@@ -98,17 +99,8 @@ def sync_delete(
 def merge_extracts(table: Table, extracts: DataFrame, columns: Sequence[str], spec: MergeSpec) -> DataFrame:
     """Merge the rows that a table has not seen yet, also of nights that it has, and return its rows."""
     [key] = spec.keys
-
-    def merge(increment: Increment) -> None:
-        if not increment.is_late:
-            merge_into(table, deliveries(increment.rows, columns, key), spec)
-            return
-        keys = KeySet.of(increment.rows, [key])
-        merged_before = deliveries(keys.select(extracts.where(~increment.is_new)), columns, key)
-        all_nights = deliveries(keys.select(extracts), columns, key)
-        merge_late_rows(table, keys, all_nights, spec, merged_before if increment.has_expired() else None)
-
-    return load_extracts(table, extracts, key, merge)
+    prepare = partial(deliveries, columns=columns, key=key)
+    return load_extracts(table, extracts, key, lambda increment: merge_increment(table, increment, prepare, spec))
 
 
 def _nightly(key: str, **settings) -> MergeSpec:

@@ -1,9 +1,13 @@
 """A folder of tables and views that belong together, which is a database in Spark's catalog."""
 
+import atexit
 import re
+from contextlib import suppress
 from graphlib import TopologicalSorter
 from hashlib import sha256
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import names_in, qualified
@@ -31,6 +35,8 @@ class Dataset:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(location)}")
         if path:
             self._list_missing()
+        elif spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self._unlist)
 
     def sql_name(self, name: str) -> str:
         """The name by which SQL and `spark.table` find a table or lasting view of this dataset."""
@@ -93,6 +99,11 @@ class Dataset:
         for parent in _parents(definition.get("view", "")):
             self._refresh(parent)
 
+    def _unlist(self) -> None:
+        """Leave no entry for a passing folder in a lasting metastore, unless the session has been stopped already."""
+        with suppress(Py4JError, PySparkException):
+            self.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
+
     def _session_name(self, name: str) -> str:
         return f"{self.database}_{name}"
 

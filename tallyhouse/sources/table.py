@@ -171,14 +171,11 @@ class Table:
         return self._change(rows, "overwrite", partitions)
 
     @contextmanager
-    def admitted(self, rows: DataFrame) -> Iterator[None]:
+    def admitted(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Show the guard all new rows at once, so that none of the writes inside the block can be refused halfway."""
-        guard = self.guard
-        if guard:
-            guard(rows)
-        self.guard = None
+        guard, self.guard = self.guard, None
         try:
-            yield
+            yield guard(rows) if guard else rows
         finally:
             self.guard = guard
 

@@ -89,6 +89,29 @@ class TestLateInput:
         outcomes[name].result()
 
 
+def ruin(file: Path, footer_too: bool = True) -> None:
+    """Make a file unreadable on purpose, in a way that its size and time of change do not show."""
+    stat = file.stat()
+    size = stat.st_size - (0 if footer_too else pq.read_metadata(file).serialized_size + 8)
+    file.write_bytes(bytes(size) + file.read_bytes()[size:])
+    os.utime(file, ns=(stat.st_atime_ns, stat.st_mtime_ns))
+
+
+@pytest.mark.parametrize("name", ["merge_when_changed", "merge_always", "account_snapshot"])
+def test_the_rest_of_a_night_is_applied_without_reading_earlier_nights(spark, dataset, tmp_path, name):
+    def deliver(day: int, account: int) -> Path:
+        row = {"row_id": 10 * day + account, "extracted_at": datetime(2025, 3, day), "account_id": account}
+        return add_input_file(tmp_path, "crm_accounts", [row | {"score": float(day)}])
+
+    earlier = [deliver(1, 1), deliver(1, 2)]
+    deliver(2, 1)
+    JOBS[name](spark, str(tmp_path), dataset.path)
+    for file in earlier:
+        ruin(file, footer_too=False)
+    deliver(2, 2)
+    assert records(JOBS[name](spark, str(tmp_path), dataset.path).where("score = 2"), "account_id") == [(1,), (2,)]
+
+
 def test_a_late_row_is_read_without_opening_any_other_file(spark, dataset, tmp_path):
     def export(job_id: int, day: int) -> list[dict]:
         return [{"job_id": job_id, "created_at": datetime(2025, 3, day), "exported_at": datetime(2025, 3, day)}]
@@ -96,10 +119,7 @@ def test_a_late_row_is_read_without_opening_any_other_file(spark, dataset, tmp_p
     first = add_input_file(tmp_path / "in put", "job_log", export(1, 5) + export(2, 9))
     first = first.rename(first.with_name("first export 100%.parquet"))
     JOBS["job_log_load"](spark, str(tmp_path / "in put"), dataset.path)
-    # The file that was read is ruined on purpose, in a way that its size and time of change do not show.
-    stat = first.stat()
-    first.write_bytes(bytes(stat.st_size))
-    os.utime(first, ns=(stat.st_atime_ns, stat.st_mtime_ns))
+    ruin(first)
 
     add_input_file(tmp_path / "in put", "job_log", export(3, 4))
     increment = unread(dataset.table("jobs"), read_input(spark, str(tmp_path / "in put"), "job_log"), "exported_at")
