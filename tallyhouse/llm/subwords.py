@@ -1,6 +1,7 @@
 """Encoding texts with a public tokenizer, which gets to see each distinct word only once."""
 
 import os
+import string
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
@@ -13,13 +14,14 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import slices_within
 from tallyhouse.llm.words import Words, cut_texts
 
-MEMO_BYTES = 24 << 20
+MEMO_BYTES = 40 << 20
 CALL_BYTES = 1 << 16
 
 _IS_BLANK = np.isin(np.arange(256), list(b" \t\n\r"))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # First bytes of UTF-8 characters that some tokenizer may take for white space.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's 12,345.\n\n  Two\twords -\r\n(Élan)  \u00a0x \u0301y!\nEnd "
+_PROBE = "It's 12,345.\n\n  Two,\twords. -\r\n(Élan)  \u00a0x \u0301y!\nEnd "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -71,7 +73,8 @@ class SubwordEncoder:
     def encode_parts(self, texts: pa.Array) -> tuple[Words, pa.ListArray]:
         """The texts cut at `pre_token_starts`, and the ids of each distinct part."""
         parts = cut_texts(texts, pre_token_starts, looks_ahead=True)
-        return parts, self._memo.ids(parts.vocabulary)
+        bare = cut_texts(parts.vocabulary, _closing_marks)
+        return parts, bare.concatenate(self._memo.ids(bare.vocabulary))
 
     def count(self, texts: list[str]) -> list[int]:
         """The number of tokens in each of a few short texts."""
@@ -102,3 +105,9 @@ def pre_token_starts(data: np.ndarray) -> np.ndarray:
     """The places of the last blank before each word. Whether a place is one depends on just those two characters."""
     blanks = np.flatnonzero(data[:-1] <= 0x20)
     return blanks[_IS_BLANK[data[blanks]] & ~_MAY_BE_SPACE[data[blanks + 1]]]
+
+
+def _closing_marks(data: np.ndarray) -> np.ndarray:
+    """The places of commas and full stops after a letter. Cutting there spares the memo a word's other forms."""
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    return marks[_IS_LETTER[data[marks]]] + 1
