@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import extend_hash, mix, offsets_of, owners, ranges, slices_within, sum_lists, take_or
 from tallyhouse.llm.blocks import Block, Corpus
 from tallyhouse.llm.components import connected_components, local_components
-from tallyhouse.llm.runtime import Columns, arrow_schema, map_batches, store, whole_text
+from tallyhouse.llm.runtime import Columns, arrow_schema, map_batches, store, store_observed, whole_text
 from tallyhouse.llm.words import split_words, term_counts
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.scratch import new_folder, temporary
@@ -49,6 +49,7 @@ SET_KEY = ["set_sum", "set_check"]
 SET_COLUMNS = """
     document struct<unnamed: boolean, doc_id: long, text_hash: long>, n_shingles long, set_sum long, set_check long,
     shared array<long>, n_rare int, widest_rare long"""
+LINK_COLUMNS = "node long, root long, links long"
 
 
 def near_duplicate_groups(
@@ -59,7 +60,7 @@ def near_duplicate_groups(
     `n_links` counts the other rows whose similarity is at least `threshold`. `component_id` is the smallest id
     that links lead to, the row's own included; it is null only if all of those are. No pair leaves its task.
     """
-    groups = _groups(docs, _Rule.of(threshold, shingle_words, tile_rows))
+    groups = _groups(docs, _Rule.of(threshold, shingle_words, tile_rows), _all_links)
     return groups.select("document.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
 
 
@@ -68,9 +69,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, with all its columns: that of the smallest `doc_id`, where null comes last.
 
-    Rows that agree in id and text are kept once at most, even if they have no words.
+    Rows that agree in id and text are kept once at most, even if they have no words. As no links are counted, sets
+    that are already connected are not compared, and even a huge group of near copies takes work in proportion.
     """
-    firsts = _groups(docs, _Rule.of(threshold, shingle_words, tile_rows)).where("document = first")
+    firsts = _groups(docs, _Rule.of(threshold, shingle_words, tile_rows), _connecting_links).where("document = first")
     distinct = docs.select(_document().alias("document"), F.struct("*").alias("row"))
     distinct = distinct.groupBy("document").agg(F.first("row").alias("row"))
     return distinct.join(firsts.select("document").distinct(), "document", "left_semi").select("row.*")
@@ -88,7 +90,7 @@ def similar_pairs(
     with temporary():
         tiles = _tiles(_distinct_sets(_sets(docs, rule)), rule)
         columns = "left_id long, right_id long, overlap long, similarity double"
-        return store(_multiply(tiles, rule, _list_links, columns), folder)
+        return store(_multiply(tiles, tiles, _all_visits(tiles, rule), rule, _list_links, columns), folder)
 
 
 @dataclass(frozen=True)
@@ -120,13 +122,13 @@ def _document() -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), text_hash.alias("text_hash"))
 
 
-def _groups(docs: DataFrame, rule: _Rule) -> DataFrame:
+def _groups(docs: DataFrame, rule: _Rule, find_links: Callable[[DataFrame, _Rule], DataFrame]) -> DataFrame:
     folder = new_folder(docs.sparkSession, "groups")
     with temporary():
         sets = _sets(docs, rule)
         distinct = _distinct_sets(sets)
         tiles = _tiles(distinct, rule)
-        links = store(_multiply(tiles, rule, _summarise_links, "node long, root long, links long"))
+        links = find_links(tiles, rule)
         linked = store(
             tiles.select(*SET_KEY, "node", "first")
             .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
@@ -227,14 +229,55 @@ def _tiles(distinct: DataFrame, rule: _Rule) -> DataFrame:
     return placed.withColumn("node", node).withColumn("tile", F.expr(f"node div {rule.tile_room}"))
 
 
-def _visits(tiles: DataFrame, rule: _Rule) -> DataFrame:
-    """Each `node` with every earlier `tile` that may hold a partner. The join is between tiles, not documents."""
-    rare = tiles.select("tile", "node", "n_shingles", F.explode(F.slice("shared", 1, F.col("n_rare"))).alias("shingle"))
+def _all_links(tiles: DataFrame, rule: _Rule) -> DataFrame:
+    """`LINK_COLUMNS` in which every link is counted once at either end."""
+    return store(_multiply(tiles, tiles, _all_visits(tiles, rule), rule, _summarise_links, LINK_COLUMNS))
+
+
+def _connecting_links(tiles: DataFrame, rule: _Rule) -> DataFrame:
+    """`LINK_COLUMNS` that give the same components as all links.
+
+    Each set first visits only the first tile that has a rare shingle of it, which connects nearly all of a crowd.
+    Then, of the sets with a shingle, only those outside its leading component visit its other tiles.
+    """
+    holders = _holders(tiles)
+    first_holder = F.min(F.struct("tile", "smallest", "largest")).alias("first")
+    firsts, seen = store_observed(
+        holders.groupBy("shingle").agg(first_holder, F.count("*").alias("tiles")), most_tiles=F.max("tiles")
+    )
+    visits = _visits(holders, firsts.select("shingle", "first.*"), F.col("host") < F.col("tile"), rule)
+    links = store(_multiply(tiles, tiles, visits, rule, _summarise_links, LINK_COLUMNS))
+    if seen["most_tiles"] <= 2:
+        return links
+
+    rooted = tiles.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    by_root = _holders(rooted, "root")
+    weights = by_root.groupBy("shingle", "root").agg(F.sum(F.size("nodes")).alias("sets"))
+    leading = store(weights.groupBy("shingle").agg(F.max(F.struct("sets", "root"))["root"].alias("root")))
+    strays = store(skew_join(by_root, leading, ["shingle", "root"], "left_anti"))
+    visits = _visits(strays, holders, F.col("host") != F.col("tile"), rule)
+    visited = tiles.join(visits.select("tile").distinct(), "tile")
+    return links.union(store(_multiply(visited, tiles, visits, rule, _summarise_links, LINK_COLUMNS)))
+
+
+def _holders(tiles: DataFrame, *by: str) -> DataFrame:
+    """For each rare `shingle` and `tile`, the `nodes` that have it, and the `smallest` and `largest` of their sets."""
+    rare = tiles.withColumn("shingle", F.explode(F.slice("shared", 1, F.col("n_rare"))))
     sizes = F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
-    holders = store(rare.groupBy("shingle", "tile").agg(F.collect_list("node").alias("nodes"), *sizes))
-    hosts = holders.drop("nodes").toDF("shingle", "host", "host_smallest", "host_largest")
-    meetings = skew_join(holders, hosts, ["shingle"]).where(
-        (F.col("host") < F.col("tile"))
+    return store(rare.groupBy("shingle", "tile", *by).agg(F.collect_list("node").alias("nodes"), *sizes))
+
+
+def _all_visits(tiles: DataFrame, rule: _Rule) -> DataFrame:
+    """Visits to all earlier tiles, by which every pair that could link meets exactly once."""
+    holders = _holders(tiles)
+    return _visits(holders, holders, F.col("host") < F.col("tile"), rule)
+
+
+def _visits(guests: DataFrame, hosts: DataFrame, wanted: Column, rule: _Rule) -> DataFrame:
+    """Each guest `node` with every `tile` that may hold a partner. The join is between tiles, not documents."""
+    hosts = hosts.selectExpr("shingle", "tile AS host", "smallest AS host_smallest", "largest AS host_largest")
+    meetings = skew_join(guests, hosts, ["shingle"]).where(
+        wanted
         & rule.reached(F.col("largest"), F.col("host_smallest"))
         & rule.reached(F.col("host_largest"), F.col("smallest"))
     )
@@ -243,25 +286,28 @@ def _visits(tiles: DataFrame, rule: _Rule) -> DataFrame:
     return store(by_tiles.select(F.col("host").alias("tile"), F.explode("nodes").alias("node")))
 
 
-def _multiply(tiles: DataFrame, rule: _Rule, report: Callable[..., Columns], columns: str) -> DataFrame:
-    """Call `report` with the rows of each block of the product, and the two ends and the overlap of its links.
+def _multiply(
+    hosts: DataFrame, guests: DataFrame, visits: DataFrame, rule: _Rule, report: Callable[..., Columns], columns: str
+) -> DataFrame:
+    """Multiply each tile of `hosts` with itself and with the `guests` that visit it.
 
+    `report` is called with the rows of each block of the product, and the two ends and the overlap of its links.
     A tile's visitors are dealt into lanes of about one tile each, so blocks are bounded whatever the size of a group.
     """
     schema = arrow_schema(columns)
     needed = ["node", F.col("first.doc_id"), "copies", "n_shingles", "shared"]
-    visitors = _visits(tiles, rule).join(tiles.drop("tile"), "node")
+    visitors = visits.join(guests.drop("tile"), "node")
     lanes = store(visitors.groupBy("tile").agg(F.ceil(F.sum("room") / rule.tile_room).alias("lanes")))
     one_lane = F.pmod(F.xxhash64("node"), F.col("lanes")).alias("lane")
     all_lanes = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)).alias("lane")
     away = skew_join(visitors, lanes, ["tile"]).select("tile", one_lane, F.lit(False).alias("home"), *needed)
-    at_home = tiles.join(lanes, "tile", "left").select("tile", all_lanes, F.lit(True).alias("home"), *needed)
+    at_home = hosts.join(lanes, "tile", "left").select("tile", all_lanes, F.lit(True).alias("home"), *needed)
 
     def multiply(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("node")
+        rows = rows.sort_by([("home", "descending"), ("node", "ascending")])
         sizes, homes = rows["n_shingles"].to_numpy(), int(rows["home"].to_numpy().sum())
         overlaps = _overlaps(rows["shared"].combine_chunks(), homes)
-        # Visitors have the higher numbers. Pairs within the tile count once, in its first lane.
+        # Pairs within the tile count once, in its first lane.
         overlaps[:homes] = np.tril(overlaps[:homes], -1) if rows["lane"][0].as_py() == 0 else 0
         left, right = np.nonzero(overlaps >= rule.least_overlap(sizes)[:, None])
         overlap = overlaps[left, right]

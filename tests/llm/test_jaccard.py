@@ -68,6 +68,13 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_same_rows(staying.collect(), [(*row, *CLASHING_COLUMNS) for row in kept])
 
 
+@pytest.mark.parametrize("tile_rows", [1, 6])
+def test_skipping_sets_that_are_already_connected_changes_no_group(spark, tile_rows):
+    rows = [row for row in tangled_rows() if (row[0] or 0) >= 100]
+    staying = drop_near_duplicates(documents(spark, rows), tile_rows=tile_rows)
+    assert records(staying, "doc_id") == sorted({(group,) for _, _, group, _ in brute_force_groups(rows)})
+
+
 def test_components_of_a_chain_and_a_hub(spark, as_if_large):
     chain = random.Random(0).sample(range(60), 60)
     edges = [*zip(chain, chain[1:]), *[(99, spoke) for spoke in range(70, 99)]]
