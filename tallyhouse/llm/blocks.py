@@ -7,6 +7,7 @@ The number of shards grows with the corpus, which keeps their size bounded. Noth
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +46,8 @@ class Block:
 
     def send(self, shards: Route, keys: np.ndarray, *values: np.ndarray) -> Columns:
         """Parcels that take sorted distinct keys to their shards, each of which owns a range of keys."""
-        owners, sizes = np.unique((keys >> 32) * np.uint64(shards.targets) >> 32, return_counts=True)
-        return shards.parcels(Runs(np.full(len(sizes), self.address), owners.astype(np.int64), sizes, [keys, *values]))
+        owners, sizes = np.unique(_shard_of(keys, shards), return_counts=True)
+        return shards.parcels(Runs(np.full(len(sizes), self.address), owners, sizes, [keys, *values]))
 
 
 @dataclass(frozen=True)
@@ -165,15 +166,21 @@ class Corpus:
             keys, values = unpack(shard["entries"][0]) if len(shard) else np.empty((2, 0), np.uint8)
             return pa.table(blocks.parcels(runs.reply(take_or(values, find(keys, runs.columns[0])))), schema)
 
-        requests = shards.deliver(self.map(lambda block: block.send(shards, keys_in(block)), PARCEL))
+        def ask(number: int, block: Block) -> Columns:
+            keys = keys_in(block)
+            return block.send(shards, keys[_shard_of(keys, shards) % passes == number])
+
         folder = new_folder(self.rows.sparkSession, "answers")
         for number in range(passes):
-            asked, asking = (
-                side.where(F.col("address") % passes == number).groupBy("address") for side in (table.rows, requests)
-            )
+            asking = shards.deliver(self.map(partial(ask, number), PARCEL)).groupBy("address")
+            asked = table.rows.where(F.col("address") % passes == number).groupBy("address")
             answers = store(asking.cogroup(asked).applyInArrow(answer, PARCEL), folder)
         return answers
 
 
+def _shard_of(keys: np.ndarray, shards: Route) -> np.ndarray:
+    return ((keys >> 32) * np.uint64(shards.targets) >> 32).view(np.int64)
+
+
 def _narrow(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.int32 if counts.max(initial=0) < 2**31 else np.int64)

@@ -105,8 +105,8 @@ class KatzModel:
         order, folder = self.discounts.order, new_folder(docs.sparkSession, "scores")
         with temporary():
             corpus = Corpus.of(docs, F.col("doc_id").cast("long"), split_words)
-            counts = corpus.look_up(lambda block: _count_ngrams(order, block)[0], self.counts, LOOKUP_PASSES)
-            backoffs = corpus.look_up(lambda block: _count_ngrams(order - 1, block)[0], self.backoffs)
+            counts = corpus.look_up(lambda block: _Ngrams(block, order).keys(), self.counts, LOOKUP_PASSES)
+            backoffs = corpus.look_up(lambda block: _Ngrams(block, order - 1).keys(), self.backoffs)
             return store(corpus.map(partial(_score_block, self.discounts), SCORE_COLUMNS, counts, backoffs), folder)
 
     def save(self, path: str) -> None:
@@ -134,20 +134,28 @@ class _Ngrams:
     def __init__(self, block: Block, order: int):
         self.sizes = block.sizes + 2
         self.position = ranges(0, self.sizes).astype(np.int32)
-        tokens = np.where(self.position == 0, START, END)
-        tokens[ranges(offsets_of(self.sizes)[:-1] + 1, block.sizes)] = (block.hashes & ~ORDER_BITS | 1)[block.codes]
-        by_order = [tokens]
+        words = np.append(block.hashes & ~ORDER_BITS | 1, [START, END])
+        self._codes = np.where(self.position == 0, np.int32(len(words) - 2), np.int32(len(words) - 1))
+        self._codes[ranges(offsets_of(self.sizes)[:-1] + 1, block.sizes)] = block.codes
+        # Single words stand here once each, and longer n-grams once for each occurrence.
+        listed, ngrams = [words], (tokens := words[self._codes])
         for length in range(2, order + 1):
-            by_order.append(extend_hash(np.roll(by_order[-1], 1), tokens) & ~ORDER_BITS | length)
-        self.occurrences = np.concatenate([keys[self.position >= before] for before, keys in enumerate(by_order)])
-        self.order = order
+            ngrams = extend_hash(np.roll(ngrams, 1), tokens) & ~ORDER_BITS | length
+            listed.append(ngrams[self.position >= length - 1])
+        self._listed, self._words, self.order = np.concatenate(listed), len(words), order
+
+    def keys(self) -> np.ndarray:
+        """The sorted distinct keys."""
+        ordered = np.sort(self._listed)
+        return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
     @cached_property
     def indexed(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted distinct keys, and by order and token the place of its n-gram there; -1 if none fits."""
-        keys, inverse = np.unique(self.occurrences, return_inverse=True)
+        """Those keys, and by order and token the place of its n-gram among them; -1 if none fits."""
+        keys, inverse = np.unique(self._listed, return_inverse=True)
         places = np.full((self.order, len(self.position)), -1, np.int32)
-        places[self.position >= np.arange(self.order)[:, None]] = inverse
+        places[0] = inverse[self._codes]
+        places[1:][self.position >= np.arange(1, self.order)[:, None]] = inverse[self._words :]
         return keys, places
 
     def ending(self, order: int) -> np.ndarray:
@@ -166,7 +174,8 @@ class _Ngrams:
 
 
 def _count_ngrams(order: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(_Ngrams(block, order).occurrences, return_counts=True)
+    keys, places = _Ngrams(block, order).indexed
+    return keys, np.bincount(places[places >= 0])
 
 
 def _counts_of_counts(counts: KeyTable, order: int) -> list[list[int]]:
