@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import fits_broadcast, hot_keys, measured_bytes, skew_join
@@ -71,27 +71,55 @@ def nearest_marked_ancestor(nodes: DataFrame) -> DataFrame:
         pointers = skew_join(pointers.where(searching), jumps, ["ancestor"], "left").withColumns(jumped).drop("onward")
 
 
-def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
+def reachable(starts: DataFrame, links: DataFrame, details: DataFrame | None = None) -> DataFrame:
     """Everything that can be reached from each start, itself included, with the least `distance`.
 
     `links` lead from `node` to `next_node`. `starts` has `node` and columns that name the start. Any
     further column of the links, such as a run, must be among those and confines the walk. Null leads nowhere.
+    `details` adds columns about the nodes reached, null where it has no row for one.
 
-    Each pass stores only the pairs that are new. Over broadcast links it takes several hops; over shuffled ones
-    just one, so that the frontier can be measured for crowds before each.
+    Starts walk in parties of 64, as the bits of one number, so all that pass through a hub share its rows, and a pass
+    stores only the bits that are new. Pairs are spelled out last and never stored; a sum over them shuffles none.
     """
-    pair = starts.columns
-    hop = Hop(links, [name for name in links.columns if name != "next_node"])
-    frontier = checkpoint(starts.distinct())
+    keys = [name for name in links.columns if name != "next_node"]
+    named = starts.select(F.struct(*starts.drop("node").columns).alias("_start"), *keys)
+    number = F.monotonically_increasing_id().alias("_number")
+    seats = checkpoint(named.select("_start").distinct().sortWithinPartitions("_start").select("_start", number))
+    seats = seats.selectExpr("_start", "_number div 64 AS _party", "shiftleft(1L, int(_number % 64)) AS _bits")
+
+    reached = _walk(skew_join(named, seats, ["_start"]), Hop(links, keys))
+    if details is not None:
+        reached = skew_join(reached, details, keys, "left")
+    parties = checkpoint(seats.groupBy("_party").agg(F.collect_list(F.struct("_bits", "_start")).alias("_seats")))
+    seated = skew_join(reached, parties, ["_party"]).withColumn("_seat", F.explode("_seats"))
+    return seated.where("_bits & _seat._bits != 0").select(
+        *[F.col(name if name == "node" else f"_seat._start.{name}") for name in starts.columns],
+        *reached.drop("_party", "_bits", *keys).columns,
+    )
+
+
+def _walk(frontier: DataFrame, hop: Hop) -> DataFrame:
+    """For each party, node and `distance`, the `_bits` of the starts that first get there in so many hops.
+
+    A pass takes several hops over broadcast links. Over shuffled ones it takes one, and first looks for crowds.
+    """
+    place = ["_party", *hop.keys]
+    nearer = Window.partitionBy(*place).orderBy("distance").rowsBetween(Window.unboundedPreceding, -1)
+    first_time = F.col("_bits").bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or("_bits").over(nearer), F.lit(0))))
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*place).agg(F.bit_or("_bits").alias("_bits"))
+
+    frontier = checkpoint(gathered(frontier))
     reached, distance = [frontier.withColumn("distance", F.lit(0))], 0
     while not hop.is_empty:
         crowded = [] if hop.is_broadcast else hot_keys(frontier, hop.keys)
-        layers, frontier = [], without_nulls(frontier)
+        layers, frontier, is_new = [], without_nulls(frontier), F.col("distance") > distance
         for _ in range(HOPS_PER_PASS if hop.is_broadcast else 1):
-            frontier, distance = hop(frontier, crowded).select(*pair).distinct(), distance + 1
+            frontier, distance = gathered(hop(frontier, crowded)), distance + 1
             layers.append(frontier.withColumn("distance", F.lit(distance)))
-        nearest = union_all(layers).groupBy(*pair).agg(F.min("distance").alias("distance"))
-        new, seen = checkpoint_observed(nearest.join(union_all(reached), pair, "left_anti"), farthest=F.max("distance"))
+        firsts = union_all(reached + layers).withColumn("_bits", first_time).where(is_new & (F.col("_bits") != 0))
+        new, seen = checkpoint_observed(firsts, farthest=F.max("distance"))
         reached.append(new)
         if seen["farthest"] != distance:
             break

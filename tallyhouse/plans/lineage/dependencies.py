@@ -36,17 +36,14 @@ def lineage_upstream_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna(0)
     )
     parents = nodes.select(family, "depends_on").select("family", F.explode("depends_on").alias("node"))
-    walked = reachable(parents, dependencies(nodes).withColumnsRenamed(UPWARD))
-    upstream = (
-        skew_join(walked, members.drop("family"), ["node"])
-        .groupBy("family")
-        .agg(F.count("*").alias("ancestors"), F.sum("own_bytes").alias("upstream_bytes"))
-    )
+    upward = dependencies(nodes).withColumnsRenamed(UPWARD)
+    walked = reachable(parents, upward, members.withColumnRenamed("family", "own_family")).dropna(subset="own_bytes")
+    upstream = walked.groupBy("family").agg(F.count("*").alias("ancestors"), F.sum("own_bytes").alias("upstream_bytes"))
     # A node that the walk of its own family reaches lies on a cycle, and is still not its own ancestor.
     itself = F.isnotnull("distance").cast("int")
     return (
         skew_join(members, upstream, ["family"], "left")
-        .join(walked, ["family", "node"], "left")
+        .join(walked.where("family = own_family").select("node", "distance"), "node", "left")
         .fillna(0, ["ancestors", "upstream_bytes"])
         .select(
             F.col("node").alias("node_id"),
@@ -62,10 +59,8 @@ def full_refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes = read_input(spark, data_dir, "project_nodes")
     pending = nodes.where(awaits_full_refresh()).select("node_id", "node_id").toDF("pending_node_id", "node")
     downward = dependencies(nodes).withColumnsRenamed(DOWNWARD)
-    affected = reachable(pending, downward).withColumnRenamed("node", "node_id")
-    return skew_join(affected, nodes.select("node_id", "resource_type"), ["node_id"]).select(
-        "pending_node_id", "node_id", "resource_type", "distance"
-    )
+    affected = reachable(pending, downward, nodes.select(F.col("node_id").alias("node"), "resource_type"))
+    return affected.select("pending_node_id", F.col("node").alias("node_id"), "resource_type", "distance")
 
 
 def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +87,7 @@ def failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     links = skew_join(each_result(skipped), parents, ["node_id"], like=skipped).withColumnsRenamed(DOWNWARD)
     kinds = skipped.select("run_id", node, "resource_type").distinct()
     return (
-        skew_join(reachable(failures, links), kinds, ["run_id", "node"], "left")
+        reachable(failures, links, kinds)
         .groupBy("run_id", "node_id")
         .agg(
             F.count_if(F.col("distance") > 0).alias("blocked"),

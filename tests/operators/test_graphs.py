@@ -36,14 +36,14 @@ def test_reachable_gives_least_distances(spark, any_size):
     links = {(node, (node + 1) % 11) for node in range(11)} | {(5, node) for node in range(20, 60)}
     links |= {(random.randrange(20, 70), random.randrange(20, 70)) for _ in range(40)}
     expected = []
-    for start in (0, 6, 25, 99):
+    for start in range(100):
         seen, layer, distance = set(), {start}, 0
         while layer:
             expected += [(start, node, distance) for node in layer]
             seen |= layer
             layer, distance = {target for source, target in links if source in layer} - seen, distance + 1
 
-    starts = frame(spark, "start int, node int", *[(node, node) for node in (0, 0, 6, 25, 99)])
+    starts = frame(spark, "start int, node int", *[(node, node) for node in (0, *range(100))])
     assert_same_rows(records(reachable(starts, frame(spark, "node int, next_node int", *links))), expected)
 
 
