@@ -4,7 +4,8 @@ With A the incidence matrix of documents by shingles, the product of A and its t
 computed block by block, after bounds that follow from the sizes of the sets have removed what cannot link:
 
 1. A set of n shingles needs an overlap of at least t * n. Shingles of one document alone add to no overlap, so
-   their columns go, and so do the rows that are then too short. Equal sets become one row.
+   their columns go, and so do the rows that are then too short. Sets of one size that are equal in what remains
+   link with the same others, and become one row: exact copies, and copies that differ only in words of their own.
 2. The remaining rows are ordered so that similar ones are neighbours, and cut into tiles of bounded size.
 3. Two sets that link share one of the n - ceil(t * n) + 1 rarest shingles of each. So a row visits only the tiles
    that hold such a shingle and a set of a fitting size. Passages that many texts share cause no visits.
@@ -48,7 +49,7 @@ DENSE_ADVANTAGE = 400
 SET_KEY = ["set_sum", "set_check"]
 SET_COLUMNS = """
     document struct<unnamed: boolean, doc_id: long, text_hash: long>, n_shingles long, set_sum long, set_check long,
-    shared array<long>, n_rare int, widest_rare long"""
+    shared array<long>, n_shared long, n_rare int, widest_rare long"""
 LINK_COLUMNS = "node long, root long, links long"
 
 
@@ -88,7 +89,7 @@ def similar_pairs(
     """
     rule, folder = _Rule.of(threshold, shingle_words, tile_rows), new_folder(docs.sparkSession, "pairs")
     with temporary():
-        tiles = _tiles(_distinct_sets(_sets(docs, rule)), rule)
+        tiles = _tiles(_distinct_sets(_sets(docs, rule, merges_alike=False)), rule)
         columns = "left_id long, right_id long, overlap long, similarity double"
         return store(_multiply(tiles, tiles, _all_visits(tiles, rule), rule, _list_links, columns), folder)
 
@@ -125,7 +126,7 @@ def _document() -> Column:
 def _groups(docs: DataFrame, rule: _Rule, find_links: Callable[[DataFrame, _Rule], DataFrame]) -> DataFrame:
     folder = new_folder(docs.sparkSession, "groups")
     with temporary():
-        sets = _sets(docs, rule)
+        sets = _sets(docs, rule, merges_alike=True)
         distinct = _distinct_sets(sets)
         tiles = _tiles(distinct, rule)
         links = find_links(tiles, rule)
@@ -137,18 +138,19 @@ def _groups(docs: DataFrame, rule: _Rule, find_links: Callable[[DataFrame, _Rule
         )
         leaders = store(linked.groupBy("root").agg(F.min("first").alias("leader")))
         led = skew_join(linked, leaders, ["root"]).select(*SET_KEY, "leader", "links")
+        alike_link = rule.reached(F.col("n_shared"), 2 * F.col("n_shingles") - F.col("n_shared"))
         by_set = distinct.join(led, SET_KEY, "left").select(
             *SET_KEY,
-            F.coalesce("leader", "first").alias("first"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+            F.coalesce("leader", F.when(alike_link, F.col("first"))).alias("first"),
+            (F.when(alike_link, F.col("copies") - 1).otherwise(0) + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
         rows = skew_join(sets.select("document", "n_shingles", *SET_KEY), store(by_set), SET_KEY, "left")
         first = F.coalesce("first", "document").alias("first")
         return store(rows.select("document", "n_shingles", first, "n_links").fillna({"n_links": 0}), folder)
 
 
-def _sets(docs: DataFrame, rule: _Rule) -> DataFrame:
-    """A row of `SET_COLUMNS` for each document."""
+def _sets(docs: DataFrame, rule: _Rule, merges_alike: bool) -> DataFrame:
+    """A row of `SET_COLUMNS` for each document. If it `merges_alike`, `SET_KEY` ignores shingles of no other."""
     folder = new_folder(docs.sparkSession, "shingle-sets")
 
     def document_counts(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +160,7 @@ def _sets(docs: DataFrame, rule: _Rule) -> DataFrame:
     with temporary():
         corpus = Corpus.of(docs, _document(), split_words)
         frequencies, _ = corpus.count(document_counts, corpus.shards())
-        return store(corpus.map(partial(_describe_sets, rule), SET_COLUMNS, frequencies), folder)
+        return store(corpus.map(partial(_describe_sets, rule, merges_alike), SET_COLUMNS, frequencies), folder)
 
 
 def _incidence(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,7 +175,7 @@ def _incidence(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray
     return shingles, *term_counts(places, counts)[:2]
 
 
-def _describe_sets(rule: _Rule, block: Block, frequencies: np.ndarray) -> Columns:
+def _describe_sets(rule: _Rule, merges_alike: bool, block: Block, frequencies: np.ndarray) -> Columns:
     """Size and fingerprint of each set and, if it could link, its shared shingles from the rarest on.
 
     A partner must have one of the first `n_rare` of those, and `widest_rare` documents have the last of them.
@@ -187,12 +189,14 @@ def _describe_sets(rule: _Rule, block: Block, frequencies: np.ndarray) -> Column
     wanted = is_shared & (n_rare > 0)[rows]
     kept = columns[wanted][np.lexsort((frequencies[columns[wanted]], rows[wanted]))]
     offsets = offsets_of(np.where(n_rare > 0, n_shared, 0))
+    telling = np.where(is_shared | (not merges_alike), shingles[columns], np.uint64(1))
     return {
         "document": block.ids,
         "n_shingles": sizes,
-        "set_sum": sum_lists(shingles[columns], sizes).view(np.int64),
-        "set_check": sum_lists(mix(shingles)[columns], sizes).view(np.int64),
+        "set_sum": sum_lists(telling, sizes).view(np.int64),
+        "set_check": sum_lists(mix(telling), sizes).view(np.int64),
         "shared": pa.ListArray.from_arrays(offsets, shingles[kept].view(np.int64)),
+        "n_shared": n_shared,
         "n_rare": n_rare,
         "widest_rare": take_or(frequencies[kept], np.where(n_rare > 0, offsets[:-1] + n_rare - 1, -1)),
     }
@@ -200,7 +204,7 @@ def _describe_sets(rule: _Rule, block: Block, frequencies: np.ndarray) -> Column
 
 def _distinct_sets(sets: DataFrame) -> DataFrame:
     """One row for each set that could link or has copies. Copies are merged before the shuffle."""
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "shared", "n_rare", "widest_rare")]
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "shared", "n_shared", "n_rare", "widest_rare")]
     by_set = sets.where("n_rare > 0").groupBy(*SET_KEY)
     return store(by_set.agg(F.min("document").alias("first"), F.count("*").alias("copies"), *alike))
 

@@ -35,6 +35,11 @@ def tangled_rows() -> list[tuple]:
     texts += [" ".join(chain[start : start + 90]) for start in range(0, 300, 10)]
     texts += [prose(3, 30), prose(3, 30).upper(), prose(3, 30).replace(" ", "\n"), "one", "TWO words"] * 3
     texts += [f"{prose(4, 60)} {prose(100 + number, number)}" for number in range(40)]
+    # Alike but for their own endings: linked with each other, only through a third text, or not at all.
+    for passage, own_words in ((4, 3), (5, 15), (6, 15)):
+        endings = [" ".join(f"{passage}/{copy}/{word}" for word in range(own_words)) for copy in range(3)]
+        texts += [f"{prose(passage, 60)} {ending}" for ending in endings]
+    texts.append(prose(5, 60))
     draw.shuffle(texts)
     return [*enumerate(texts, 100), *odd_rows(), (None, prose(3, 30)), (41, prose(40, 29_000))]
 
