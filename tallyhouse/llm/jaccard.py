@@ -7,8 +7,8 @@ computed block by block, after bounds that follow from the sizes of the sets hav
    their columns go, and so do the rows that are then too short. Sets of one size that are equal in what remains
    link with the same others, and become one row: exact copies, and copies that differ only in words of their own.
 2. The remaining rows are ordered so that similar ones are neighbours, and cut into tiles of bounded size.
-3. Two sets that link share one of the n - ceil(t * n) + 1 rarest shingles of each. So a row visits only the tiles
-   that hold such a shingle and a set of a fitting size. Passages that many texts share cause no visits.
+3. Two sets that link share one of the n - ceil(t * n) + 1 rarest shingles of each. A row visits only the tiles
+   that hold such a shingle and a set of a fitting size. So a passage beside enough other text causes no visits.
 4. Each tile is multiplied with itself and with its visitors, and overlaps below the pair's bound are discarded.
 
 Words are what stands between ASCII white space, with A-Z in lower case. A text with fewer words than a shingle is
@@ -16,41 +16,21 @@ one shingle; a null text, or one without words, has none and links with nothing.
 hash. Every row is a document, even if its `doc_id` is null or repeated. Other columns play no part.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import partial
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import extend_hash, mix, offsets_of, owners, ranges, slices_within, sum_lists, take_or
-from tallyhouse.llm.blocks import Block, Corpus
-from tallyhouse.llm.components import connected_components, local_components
-from tallyhouse.llm.runtime import Columns, arrow_schema, map_batches, store, store_observed, whole_text
-from tallyhouse.llm.words import split_words, term_counts
+from tallyhouse.llm.components import connected_components
+from tallyhouse.llm.runtime import store
+from tallyhouse.llm.shingles import SET_KEY, LinkRule, distinct_sets, document_identity, shingle_sets
+from tallyhouse.llm.tiled_product import all_links, connecting_links, lay_tiles, linked_pairs
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.scratch import new_folder, temporary
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 TILE_ROWS = 1024
-# A row takes the room of at least this many shingles, so a tile is bounded in rows and in shingles.
-ROW_SHINGLES = 512
-# The most numbers that one step of a tile's product expands at once.
-STEP_ENTRIES = 1 << 21
-# How many multiply-adds of a dense product cost as much as accumulating one overlap.
-DENSE_ADVANTAGE = 400
-
-SET_KEY = ["set_sum", "set_check"]
-SET_COLUMNS = """
-    document struct<unnamed: boolean, doc_id: long, text_hash: long>, n_shingles long, set_sum long, set_check long,
-    shared array<long>, n_shared long, n_rare int, widest_rare long"""
-LINK_COLUMNS = "node long, root long, links long"
 
 
 def near_duplicate_groups(
@@ -61,7 +41,7 @@ def near_duplicate_groups(
     `n_links` counts the other rows whose similarity is at least `threshold`. `component_id` is the smallest id
     that links lead to, the row's own included; it is null only if all of those are. No pair leaves its task.
     """
-    groups = _groups(docs, _Rule.of(threshold, shingle_words, tile_rows), _all_links)
+    groups = _groups(docs, LinkRule.of(threshold, shingle_words, tile_rows), all_links)
     return groups.select("document.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
 
 
@@ -73,8 +53,8 @@ def drop_near_duplicates(
     Rows that agree in id and text are kept once at most, even if they have no words. As no links are counted, sets
     that are already connected are not compared, and even a huge group of near copies takes work in proportion.
     """
-    firsts = _groups(docs, _Rule.of(threshold, shingle_words, tile_rows), _connecting_links).where("document = first")
-    distinct = docs.select(_document().alias("document"), F.struct("*").alias("row"))
+    firsts = _groups(docs, LinkRule.of(threshold, shingle_words, tile_rows), connecting_links).where("document = first")
+    distinct = docs.select(document_identity().alias("document"), F.struct("*").alias("row"))
     distinct = distinct.groupBy("document").agg(F.first("row").alias("row"))
     return distinct.join(firsts.select("document").distinct(), "document", "left_semi").select("row.*")
 
@@ -87,48 +67,19 @@ def similar_pairs(
     A set goes by the smallest id among the rows that have it. The result grows with the square of a group's size;
     `near_duplicate_groups` does not.
     """
-    rule, folder = _Rule.of(threshold, shingle_words, tile_rows), new_folder(docs.sparkSession, "pairs")
+    rule, folder = LinkRule.of(threshold, shingle_words, tile_rows), new_folder(docs.sparkSession, "pairs")
     with temporary():
-        tiles = _tiles(_distinct_sets(_sets(docs, rule, merges_alike=False)), rule)
-        columns = "left_id long, right_id long, overlap long, similarity double"
-        return store(_multiply(tiles, tiles, _all_visits(tiles, rule), rule, _list_links, columns), folder)
-
-
-@dataclass(frozen=True)
-class _Rule:
-    """The threshold as a fraction, so that pairs right at it are decided in whole numbers."""
-
-    threshold: Fraction
-    shingle_words: int
-    tile_room: int
-
-    @classmethod
-    def of(cls, threshold: float, shingle_words: int, tile_rows: int) -> "_Rule":
-        if not 0 < threshold <= 1 or shingle_words < 1 or tile_rows < 1:
-            raise ValueError("the threshold must be above 0 and at most 1, and shingles and tiles cannot be empty")
-        return cls(Fraction(threshold).limit_denominator(10**6), shingle_words, tile_rows * ROW_SHINGLES)
-
-    def reached(self, part, whole):
-        """Whether `part` is at least the threshold's share of `whole`; for arrays and for columns."""
-        return part * self.threshold.denominator >= whole * self.threshold.numerator
-
-    def least_overlap(self, sizes: np.ndarray) -> np.ndarray:
-        return -(-sizes * self.threshold.numerator // self.threshold.denominator)
-
+        tiles = lay_tiles(distinct_sets(shingle_sets(docs, rule, merges_alike=False)), rule)
+        return store(linked_pairs(tiles, rule), folder)
 
-def _document() -> Column:
-    """Tells rows apart even without an id or with a repeated one, and orders them by id with null last."""
-    doc_id = F.col("doc_id").cast("long")
-    text_hash = F.xxhash64(whole_text())
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), text_hash.alias("text_hash"))
 
-
-def _groups(docs: DataFrame, rule: _Rule, find_links: Callable[[DataFrame, _Rule], DataFrame]) -> DataFrame:
+def _groups(docs: DataFrame, rule: LinkRule, find_links: Callable[[DataFrame, LinkRule], DataFrame]) -> DataFrame:
+    """Each row's `document` and `n_shingles`, the `first` document of its group, and its `n_links` as found."""
     folder = new_folder(docs.sparkSession, "groups")
     with temporary():
-        sets = _sets(docs, rule, merges_alike=True)
-        distinct = _distinct_sets(sets)
-        tiles = _tiles(distinct, rule)
+        sets = shingle_sets(docs, rule, merges_alike=True)
+        distinct = distinct_sets(sets)
+        tiles = lay_tiles(distinct, rule)
         links = find_links(tiles, rule)
         linked = store(
             tiles.select(*SET_KEY, "node", "first")
@@ -147,223 +98,3 @@ def _groups(docs: DataFrame, rule: _Rule, find_links: Callable[[DataFrame, _Rule
         rows = skew_join(sets.select("document", "n_shingles", *SET_KEY), store(by_set), SET_KEY, "left")
         first = F.coalesce("first", "document").alias("first")
         return store(rows.select("document", "n_shingles", first, "n_links").fillna({"n_links": 0}), folder)
-
-
-def _sets(docs: DataFrame, rule: _Rule, merges_alike: bool) -> DataFrame:
-    """A row of `SET_COLUMNS` for each document. If it `merges_alike`, `SET_KEY` ignores shingles of no other."""
-    folder = new_folder(docs.sparkSession, "shingle-sets")
-
-    def document_counts(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        shingles, _, columns = _incidence(block, rule.shingle_words)
-        return shingles, np.bincount(columns)
-
-    with temporary():
-        corpus = Corpus.of(docs, _document(), split_words)
-        frequencies, _ = corpus.count(document_counts, corpus.shards())
-        return store(corpus.map(partial(_describe_sets, rule, merges_alike), SET_COLUMNS, frequencies), folder)
-
-
-def _incidence(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's sorted distinct shingles, and the row and column of each entry of its matrix."""
-    words = block.hashes[block.codes]
-    counts = np.where(block.sizes > 0, np.maximum(block.sizes - shingle_words + 1, 1), 0)
-    starts, lengths = ranges(offsets_of(block.sizes)[:-1], counts), np.repeat(block.sizes, counts)
-    hashes = words[starts]
-    for step in range(1, shingle_words):
-        hashes = np.where(step < lengths, extend_hash(hashes, words.take(starts + step, mode="clip")), hashes)
-    shingles, places = np.unique(hashes, return_inverse=True)
-    return shingles, *term_counts(places, counts)[:2]
-
-
-def _describe_sets(rule: _Rule, merges_alike: bool, block: Block, frequencies: np.ndarray) -> Columns:
-    """Size and fingerprint of each set and, if it could link, its shared shingles from the rarest on.
-
-    A partner must have one of the first `n_rare` of those, and `widest_rare` documents have the last of them.
-    """
-    shingles, rows, columns = _incidence(block, rule.shingle_words)
-    is_shared = frequencies[columns] > 1
-    sizes = np.bincount(rows, minlength=len(block.sizes))
-    n_shared = sum_lists(is_shared, sizes)
-    n_rare = np.where(sizes > 0, np.maximum(n_shared - rule.least_overlap(sizes) + 1, 0), 0)
-
-    wanted = is_shared & (n_rare > 0)[rows]
-    kept = columns[wanted][np.lexsort((frequencies[columns[wanted]], rows[wanted]))]
-    offsets = offsets_of(np.where(n_rare > 0, n_shared, 0))
-    telling = np.where(is_shared | (not merges_alike), shingles[columns], np.uint64(1))
-    return {
-        "document": block.ids,
-        "n_shingles": sizes,
-        "set_sum": sum_lists(telling, sizes).view(np.int64),
-        "set_check": sum_lists(mix(telling), sizes).view(np.int64),
-        "shared": pa.ListArray.from_arrays(offsets, shingles[kept].view(np.int64)),
-        "n_shared": n_shared,
-        "n_rare": n_rare,
-        "widest_rare": take_or(frequencies[kept], np.where(n_rare > 0, offsets[:-1] + n_rare - 1, -1)),
-    }
-
-
-def _distinct_sets(sets: DataFrame) -> DataFrame:
-    """One row for each set that could link or has copies. Copies are merged before the shuffle."""
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "shared", "n_shared", "n_rare", "widest_rare")]
-    by_set = sets.where("n_rare > 0").groupBy(*SET_KEY)
-    return store(by_set.agg(F.min("document").alias("first"), F.count("*").alias("copies"), *alike))
-
-
-def _tiles(distinct: DataFrame, rule: _Rule) -> DataFrame:
-    """The sets that share a rare shingle with more than their own copies, each with its `tile` and `node` number."""
-    room = F.greatest(F.size("shared"), F.lit(ROW_SHINGLES))
-    # Similar sets mostly agree in their smallest hash. Ranges still cut a crowd that shares it.
-    order = ["anchor", "n_shingles", *SET_KEY]
-    rows = distinct.where("widest_rare > copies").withColumns({"room": room, "anchor": F.array_min("shared")})
-
-    def line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        used = 0
-        for batch in batches:
-            offsets = used + offsets_of(batch["room"].to_numpy())
-            place = {"part": np.full(len(batch), TaskContext.get().partitionId()), "offset": offsets[:-1]}
-            yield dict(zip(batch.schema.names, batch.columns)) | place
-            used = offsets[-1]
-
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = store(map_batches(ordered, line_up, f"{rows.schema.toNullable().toDDL()}, part int, offset long"))
-    # Tiles run on from one partition into the next. Otherwise more partitions would mean more tiles to visit.
-    rooms = dict(placed.groupBy("part").sum("room").collect())
-    starts = offsets_of(np.array([rooms.get(part, 0) for part in range(max(rooms, default=0))]))
-    node = F.from_json(F.lit(str(starts.tolist())), "array<long>")[F.col("part")] + F.col("offset")
-    return placed.withColumn("node", node).withColumn("tile", F.expr(f"node div {rule.tile_room}"))
-
-
-def _all_links(tiles: DataFrame, rule: _Rule) -> DataFrame:
-    """`LINK_COLUMNS` in which every link is counted once at either end."""
-    return store(_multiply(tiles, tiles, _all_visits(tiles, rule), rule, _summarise_links, LINK_COLUMNS))
-
-
-def _connecting_links(tiles: DataFrame, rule: _Rule) -> DataFrame:
-    """`LINK_COLUMNS` that give the same components as all links.
-
-    Each set first visits only the first tile that has a rare shingle of it, which connects nearly all of a crowd.
-    Then, of the sets with a shingle, only those outside its leading component visit its other tiles.
-    """
-    holders = _holders(tiles)
-    first_holder = F.min(F.struct("tile", "smallest", "largest")).alias("first")
-    firsts, seen = store_observed(
-        holders.groupBy("shingle").agg(first_holder, F.count("*").alias("tiles")), most_tiles=F.max("tiles")
-    )
-    visits = _visits(holders, firsts.select("shingle", "first.*"), F.col("host") < F.col("tile"), rule)
-    links = store(_multiply(tiles, tiles, visits, rule, _summarise_links, LINK_COLUMNS))
-    if seen["most_tiles"] <= 2:
-        return links
-
-    rooted = tiles.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    by_root = _holders(rooted, "root")
-    weights = by_root.groupBy("shingle", "root").agg(F.sum(F.size("nodes")).alias("sets"))
-    leading = store(weights.groupBy("shingle").agg(F.max(F.struct("sets", "root"))["root"].alias("root")))
-    strays = store(skew_join(by_root, leading, ["shingle", "root"], "left_anti"))
-    visits = _visits(strays, holders, F.col("host") != F.col("tile"), rule)
-    visited = tiles.join(visits.select("tile").distinct(), "tile")
-    return links.union(store(_multiply(visited, tiles, visits, rule, _summarise_links, LINK_COLUMNS)))
-
-
-def _holders(tiles: DataFrame, *by: str) -> DataFrame:
-    """For each rare `shingle` and `tile`, the `nodes` that have it, and the `smallest` and `largest` of their sets."""
-    rare = tiles.withColumn("shingle", F.explode(F.slice("shared", 1, F.col("n_rare"))))
-    sizes = F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
-    return store(rare.groupBy("shingle", "tile", *by).agg(F.collect_list("node").alias("nodes"), *sizes))
-
-
-def _all_visits(tiles: DataFrame, rule: _Rule) -> DataFrame:
-    """Visits to all earlier tiles, by which every pair that could link meets exactly once."""
-    holders = _holders(tiles)
-    return _visits(holders, holders, F.col("host") < F.col("tile"), rule)
-
-
-def _visits(guests: DataFrame, hosts: DataFrame, wanted: Column, rule: _Rule) -> DataFrame:
-    """Each guest `node` with every `tile` that may hold a partner. The join is between tiles, not documents."""
-    hosts = hosts.selectExpr("shingle", "tile AS host", "smallest AS host_smallest", "largest AS host_largest")
-    meetings = skew_join(guests, hosts, ["shingle"]).where(
-        wanted
-        & rule.reached(F.col("largest"), F.col("host_smallest"))
-        & rule.reached(F.col("host_largest"), F.col("smallest"))
-    )
-    visitors = F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes")
-    by_tiles = meetings.groupBy("host", "tile").agg(visitors)
-    return store(by_tiles.select(F.col("host").alias("tile"), F.explode("nodes").alias("node")))
-
-
-def _multiply(
-    hosts: DataFrame, guests: DataFrame, visits: DataFrame, rule: _Rule, report: Callable[..., Columns], columns: str
-) -> DataFrame:
-    """Multiply each tile of `hosts` with itself and with the `guests` that visit it.
-
-    `report` is called with the rows of each block of the product, and the two ends and the overlap of its links.
-    A tile's visitors are dealt into lanes of about one tile each, so blocks are bounded whatever the size of a group.
-    """
-    schema = arrow_schema(columns)
-    needed = ["node", F.col("first.doc_id"), "copies", "n_shingles", "shared"]
-    visitors = visits.join(guests.drop("tile"), "node")
-    lanes = store(visitors.groupBy("tile").agg(F.ceil(F.sum("room") / rule.tile_room).alias("lanes")))
-    one_lane = F.pmod(F.xxhash64("node"), F.col("lanes")).alias("lane")
-    all_lanes = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)).alias("lane")
-    away = skew_join(visitors, lanes, ["tile"]).select("tile", one_lane, F.lit(False).alias("home"), *needed)
-    at_home = hosts.join(lanes, "tile", "left").select("tile", all_lanes, F.lit(True).alias("home"), *needed)
-
-    def multiply(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("home", "descending"), ("node", "ascending")])
-        sizes, homes = rows["n_shingles"].to_numpy(), int(rows["home"].to_numpy().sum())
-        overlaps = _overlaps(rows["shared"].combine_chunks(), homes)
-        # Pairs within the tile count once, in its first lane.
-        overlaps[:homes] = np.tril(overlaps[:homes], -1) if rows["lane"][0].as_py() == 0 else 0
-        left, right = np.nonzero(overlaps >= rule.least_overlap(sizes)[:, None])
-        overlap = overlaps[left, right]
-        links = rule.reached(overlap, sizes[left] + sizes[right] - overlap)
-        return pa.table(report(rows, left[links], right[links], overlap[links]), schema)
-
-    return at_home.unionByName(away).groupBy("tile", "lane").applyInArrow(multiply, columns)
-
-
-def _overlaps(sets: pa.ListArray, homes: int) -> np.ndarray:
-    """The product of an incidence matrix with the transpose of its first `homes` rows.
-
-    Sparse columns add their pairs one by one. Columns that many rows have go through a dense product.
-    """
-    _, columns = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    rows = owners(sets.value_lengths().to_numpy())
-    holders = np.bincount(columns)
-    home_holders = np.bincount(columns[rows < homes], minlength=len(holders))
-    rows, starts = rows[np.argsort(columns, kind="stable")], offsets_of(holders)
-    overlaps = np.zeros((len(sets), homes), np.int64)
-    pairs = np.where(holders > 1, holders * home_holders, 0)
-    is_dense = pairs * DENSE_ADVANTAGE > overlaps.size
-
-    sparse = np.flatnonzero(~is_dense & (pairs > 0))
-    for chosen in (sparse[part] for part in slices_within(pairs[sparse], STEP_ENTRIES)):
-        partners = np.repeat(home_holders[chosen], holders[chosen])
-        left = np.repeat(rows[ranges(starts[chosen], holders[chosen])], partners)
-        right = rows[ranges(np.repeat(starts[chosen], holders[chosen]), partners)]
-        np.add.at(overlaps.ravel(), left * homes + right, 1)
-
-    dense = np.flatnonzero(is_dense)
-    for chosen in (dense[part] for part in slices_within(np.full(len(dense), len(sets)), STEP_ENTRIES)):
-        matrix = np.zeros((len(sets), len(chosen)), np.float32)
-        matrix[rows[ranges(starts[chosen], holders[chosen])], owners(holders[chosen])] = 1
-        overlaps += (matrix @ matrix[:homes].T).astype(np.int32)
-    return overlaps
-
-
-def _summarise_links(rows: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> Columns:
-    """For each linked row, how many documents it links with here, and one edge that keeps it connected with them."""
-    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
-    roots, linked = local_components(len(rows), left, right), links > 0
-    return {"node": nodes[linked], "root": nodes[roots[linked]], "links": links[linked].astype(np.int64)}
-
-
-def _list_links(rows: pa.Table, left: np.ndarray, right: np.ndarray, overlap: np.ndarray) -> Columns:
-    sizes = rows["n_shingles"].to_numpy()
-    ends = rows["doc_id"].take(left), rows["doc_id"].take(right)
-    return {
-        "left_id": pc.min_element_wise(*ends),
-        "right_id": pc.max_element_wise(*ends, skip_nulls=False),
-        "overlap": overlap,
-        "similarity": overlap / (sizes[left] + sizes[right] - overlap),
-    }
