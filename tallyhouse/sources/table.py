@@ -151,15 +151,15 @@ class Table:
                 claim_folder(self.spark, self.path)
                 self._stored = {}
             self.layout = layout or self.layout or Layout()
-            earlier = self.partitions()
+            earlier, emptied = self.partitions(), set()
             if sum("=" in name for name in names_in(self.spark, self.path)) > len(earlier):
                 # A dynamic overwrite would leave the folders of another layout, so the rows are made safe first.
                 count, _ = self._write(scratch.checkpoint(rows), "overwrite", "static")
             else:
                 count, written = self._write(rows, "overwrite")
-                self._clear(set(earlier) - written)
+                self._clear(emptied := set(earlier) - written)
         self.schema = rows.schema.toNullable()
-        self._define()
+        self._define(emptied)
         return count
 
     def append(self, rows: DataFrame) -> int:
@@ -249,14 +249,22 @@ class Table:
         if dropped:
             self.spark.sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {', '.join(listed(dropped))}")
 
-    def _define(self) -> None:
-        kind = "VIEW" if "view" in (self._stored or {}) else "TABLE"
+    def _define(self, emptied: Collection[str] = ()) -> None:
+        """Record a whole new content. The catalog keeps its entry, without a gap, unless the definition has changed."""
+        earlier = self._stored or {}
+        if "view" in earlier:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.sql_name}")
+        elif any(earlier.get(part) != value for part, value in self._shape().items()):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
         self.version += 1
         self._store_definition()
-        self.spark.sql(f"DROP {kind} IF EXISTS {self.sql_name}")
         self.register()
+        self._list_partitions((), emptied)
+
+    def _shape(self) -> dict:
+        return {"columns": self.schema.toDDL(), "layout": asdict(self.layout) | {"sources": list(self.layout.sources)}}
 
     def _store_definition(self) -> None:
-        shape = {"columns": self.schema.toDDL(), "layout": asdict(self.layout)}
-        write_definition(self.spark, self.path, stored := shape | {"version": self.version, "marks": self.marks})
-        self._stored = stored
+        definition = self._shape() | {"version": self.version, "marks": self.marks}
+        write_definition(self.spark, self.path, definition)
+        self._stored = definition
