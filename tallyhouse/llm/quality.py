@@ -16,6 +16,7 @@ pool as a whole. If even the pool is too small, only the base rules apply to it.
 
 import math
 from dataclasses import dataclass
+from decimal import Decimal
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +36,8 @@ RULES = {
 }
 # Shares and cutoffs are whole numbers of these parts, so a rule has a bounded number of levels in any stratum.
 LEVELS = 1000
+# What it is worth to catch a bad text that the base rules catch anyway: something, but never the loss of a good one.
+TIE_BREAKER = Decimal("1e-12")
 
 
 @dataclass(frozen=True)
@@ -139,15 +142,16 @@ def _holdout(measured: DataFrame, labels: DataFrame, stratum_column: str, signal
 
 def _best_cutoffs(holdout: DataFrame, allowances: DataFrame) -> DataFrame:
     levels = F.create_map(*[part for rule in RULES for part in (F.lit(rule), _level(F.col("signals"), rule))])
+    worth = F.when(F.col("good"), -1).when(F.col("signals.base_failed"), TIE_BREAKER).otherwise(1).alias("worth")
     histogram = (
-        holdout.select(F.col("group").alias("own_group"), "good", F.explode(levels).alias("rule", "level"))
+        holdout.select(F.col("group").alias("own_group"), "good", worth, F.explode(levels).alias("rule", "level"))
         .groupBy("own_group", "rule", "level")
-        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+        .agg(F.count_if("good").alias("good"), F.sum("worth").alias("worth"))
     )
     downwards = Window.partitionBy("own_group", "rule").orderBy(F.desc("level"))
-    lost, caught = F.sum("good").over(downwards), F.sum("bad").over(downwards)
+    lost, gain = F.sum("good").over(downwards), F.sum("worth").over(downwards)
     halfway_down = F.floor((F.col("level") + F.lead("level").over(downwards) + 1) / 2)
-    options = histogram.withColumns({"lost": lost, "gain": caught - lost, "cutoff": halfway_down})
+    options = histogram.withColumns({"lost": lost, "gain": gain, "cutoff": halfway_down})
 
     is_safe = F.col("lost") < F.floor((F.col("allowance") + 1) / len(RULES))
     best = F.max(F.when(is_safe & (F.col("gain") > 0), F.struct("gain", "cutoff")))["cutoff"]
