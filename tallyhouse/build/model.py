@@ -11,6 +11,7 @@ from tallyhouse.functions.collation import case_insensitive_columns, collate_col
 from tallyhouse.operators.changes import WriteReport
 from tallyhouse.operators.checks import Check
 from tallyhouse.operators.contracts import Contract
+from tallyhouse.sources import scratch
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.layout import Layout
 from tallyhouse.sources.table import Marks
@@ -58,7 +59,8 @@ def materialize(
 
     table = dataset.table(model.name, model.layout, full_refresh or model.strategy.rebuilds)
     table.guard = model.contract and model.contract.enforce
-    report = model.strategy.write(table, rows)
+    with scratch.temporary():
+        report = model.strategy.write(table, scratch.checkpoint(rows) if model.strategy.rereads else rows)
     table.set_marks(marks)
     dataset.drop_session_view(model.name)
     pending = sorted(case_insensitive_columns(rows.schema) ^ case_insensitive_columns(table.schema))

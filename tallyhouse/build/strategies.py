@@ -17,10 +17,14 @@ from tallyhouse.sources.table import Table
 
 
 class Strategy(ABC):
-    """`name` is what run results show for it; one that `rebuilds` ignores what is stored."""
+    """`name` is what run results show for it; one that `rebuilds` ignores what is stored.
+
+    One that `rereads` its rows, for instance their keys first, gets them stored, so that the model is computed once.
+    """
 
     name: str
     rebuilds = False
+    rereads = False
 
     @abstractmethod
     def write(self, table: Table, rows: DataFrame) -> WriteReport:
@@ -50,6 +54,7 @@ class Incremental(Strategy):
 
     merge: MergeSpec
     sequence: str | None = None
+    rereads = True
 
     @property
     def name(self) -> str:
@@ -69,6 +74,7 @@ class Snapshot(Strategy):
     run_column: str
     runs: DataFrame | None = None
     name = "snapshot"
+    rereads = True
 
     def write(self, table: Table, rows: DataFrame) -> WriteReport:
         return update_snapshot(table, rows, self.keys, self.run_column, self.runs)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.build.model import Model, materialize
-from tallyhouse.build.strategies import Incremental, Strategy, View
+from tallyhouse.build.strategies import Incremental, Rebuild, Strategy, View
 from tallyhouse.operators.changes import WriteReport
 from tallyhouse.operators.contracts import Contract, ContractViolation
 from tallyhouse.operators.merge import MergeSpec
@@ -43,15 +43,18 @@ def test_a_contract_binds_the_stored_table_and_not_its_input(spark, dataset):
     assert records(dataset.read("cities")) == [(2, 1, "Oslo")]
 
 
-def test_a_model_with_a_contract_is_computed_once(spark, dataset):
+@pytest.mark.parametrize("strategy", [Rebuild(), Incremental(MergeSpec(["id"]))], ids=["rebuilt", "merged"])
+def test_a_model_with_a_contract_is_computed_once_in_each_run(spark, dataset, as_if_large, strategy):
     passes = spark.sparkContext.accumulator(0)
 
     def counted(batches):
         passes.add(1)
         return batches
 
-    materialize(dataset, GUARDED, spark.range(5, numPartitions=1).mapInArrow(counted, "id bigint"))
-    assert passes.value == 1
+    for runs in (1, 2):
+        rows = spark.range(5, numPartitions=1).mapInArrow(counted, "id bigint")
+        materialize(dataset, replace(GUARDED, strategy=strategy), rows)
+        assert passes.value == runs
 
 
 @pytest.mark.parametrize("project", [daily, seeded], ids=["daily", "seeded"])
