@@ -3,7 +3,7 @@
 Each partition keeps a fixed number of open windows. A document first fills whole sequences if it is that long. Its
 rest goes to the open window where it fits most tightly, and if it fits nowhere, the fullest window is emitted to make
 room for a new one (Csirik and Johnson, 1991). The windows still open at the end are merged with those of other
-partitions by the same rule, a bounded number of partitions at a time. Only these leftovers are ever shuffled.
+partitions by the same rule, a bounded number of windows at a time. Only these leftovers are ever shuffled.
 """
 
 from bisect import bisect_left, insort
@@ -26,7 +26,7 @@ from tallyhouse.operators.skew import use_all_cores
 from tallyhouse.session import union_all
 
 ID_TYPE = np.dtype("<u4")
-MERGED_PARTITIONS = 32
+MERGED_WINDOWS = 256
 
 PIECE_COLUMNS = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 _WORK_COLUMNS = f"{PIECE_COLUMNS}, packer long, is_open boolean"
@@ -67,7 +67,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, rules: PackingRules) ->
         rounds.append(pieces.where("NOT is_open").drop("packer", "is_open"))
         if not seen["leftovers"]:
             return union_all(rounds)
-        pieces = _merge_leftovers(pieces.where("is_open"), rules, len(rounds), seen["last_packer"] < MERGED_PARTITIONS)
+        pieces = _merge_leftovers(pieces.where("is_open"), rules, len(rounds), seen["last_packer"])
 
 
 def assemble_sequences(pieces: DataFrame, max_tokens: int, pad_id: int = 0) -> DataFrame:
@@ -121,12 +121,14 @@ class _Packer:
         for begin in range(0, document.length, self.rules.max_tokens):
             self._place(document.part(begin, begin + self.rules.max_tokens), self.rules.open_windows)
 
+    def pour_together(self) -> None:
+        """Fill one window after another from the open ones, until at most one is left."""
+        pieces, self.windows = [piece for window in self.windows for piece in window.pieces], []
+        for piece in pieces:
+            self._place(piece, 1)
+
     def finish(self, for_good: bool) -> None:
-        """Emit the open windows as leftovers or, in the last merge, pour them together so that one is short."""
-        if for_good:
-            pieces, self.windows = [piece for window in self.windows for piece in window.pieces], []
-            for piece in pieces:
-                self._place(piece, 1)
+        """Emit the open windows, as sequences or as leftovers."""
         while self.windows:
             self._emit(self.windows.pop(), is_open=not for_good)
 
@@ -178,15 +180,19 @@ def _pack_partition(encoder: Broadcast, rules: PackingRules, batches: Iterator[p
     yield packer.take_rows()
 
 
-def _merge_leftovers(leftovers: DataFrame, rules: PackingRules, merges: int, is_last: bool) -> DataFrame:
+def _merge_leftovers(leftovers: DataFrame, rules: PackingRules, merges: int, last_packer: int) -> DataFrame:
+    """A partition leaves all its open windows to the first merge, and a merge leaves one to the next."""
+    together = max(MERGED_WINDOWS // (rules.open_windows if merges == 1 else 1), 2)
+
     def merge(pieces: pa.Table) -> pa.Table:
         packer = _Packer(rules, merges, pieces["packer"][0].as_py())
         # Long pieces first pack best, and a total order makes a task that runs again do the same.
         ordered = pieces.sort_by([("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")])
         for row in ordered.to_pylist():
             packer.add(_Piece(row["doc_id"], row["doc_tokens"], row["start"], row["token_ids"]))
-        packer.finish(for_good=is_last)
+        packer.pour_together()
+        packer.finish(for_good=last_packer < together)
         return pa.table(packer.take_rows(), pieces.schema)
 
-    neighbours = leftovers.withColumn("packer", F.expr(f"packer div {MERGED_PARTITIONS}"))
+    neighbours = leftovers.withColumn("packer", F.expr(f"packer div {together}"))
     return neighbours.groupBy("packer").applyInArrow(merge, _WORK_COLUMNS)

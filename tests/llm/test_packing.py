@@ -35,7 +35,7 @@ def gapless_lengths(pieces: list, group: str, place: str) -> dict[int, int]:
 
 @pytest.mark.parametrize("open_windows", [1, 5])
 def test_every_id_lies_in_one_piece_through_several_merges(spark, path, monkeypatch, open_windows):
-    monkeypatch.setattr(packing, "MERGED_PARTITIONS", 2)
+    monkeypatch.setattr(packing, "MERGED_WINDOWS", 2)
     rows = odd_rows() + [(number, prose(number, number % 45)) for number in range(100, 400)]
     rules = PackingRules(end_id=1, max_tokens=100, open_windows=open_windows, max_padding=3)
     pieces = pack_documents(documents(spark, rows), path, rules).collect()
