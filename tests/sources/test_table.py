@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.collation import collate_columns
-from tallyhouse.sources import scratch
+from tallyhouse.sources import files, scratch
 from tallyhouse.sources.layout import PARTITION_BYTES_SETTING, Layout
 from tests.support import frame, records, reopened, settings
 
@@ -77,6 +77,17 @@ def test_partitions_by_key_follow_the_size_of_the_rows(spark):
     assert ids.select(Layout.by_key(ids, ["id"]).partition()).distinct().count() == 1
 
 
+def test_a_small_file_is_replaced_where_a_plain_rename_refuses(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "note.json")
+    system, location = files.locate(spark, path)
+    raw = system.getRawFileSystem()
+    refusing = SimpleNamespace(create=raw.create, getUri=raw.getUri, getConf=system.getConf, rename=lambda *_: False)
+    monkeypatch.setattr(files, "locate", lambda *_: (refusing, location))
+    for text in ("first", "second"):
+        files.write_text(spark, path, text)
+    assert [(file.name, file.read_text()) for file in tmp_path.iterdir()] == [("note.json", "second")]
+
+
 def test_a_missing_table_cannot_be_read_but_an_empty_one_can(dataset):
     table = dataset.table("numbers")
     with pytest.raises(FileNotFoundError):
