report_refresh: drop copies and sum up in one shuffle

Symptom: report_refresh shuffled 324 MB for 0.095 GB of input.
Evidence: the cost and runs feeds shuffled each row once to drop copies and again to sum up, 187 MB and 74 MB over both refreshes; their groups are so small that the second shuffle kept much of the first one's size.
Fix: gather jobs by day and project and results by run, in tasks a third the size, so both steps share a shuffle; hot keys keep the two-step plan, and undivided tables are no longer sorted by their constant partition, which keeps the task's memory down.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 756 -> 692 s, shuffle 3.49 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.43 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 159 MB; at 6 GB of input CPU 2471 -> 2047 s, shuffle 23.06 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 8.78 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 411 -> 705 MB; with hot keys, at 1 GB of input CPU 663 -> 879 s, shuffle 3.50 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.43 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 159 MB.

@@ -6,6 +6,7 @@ de-duplicated or aggregated side does not. So hot keys are found by counting, an
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from tallyhouse.functions.collation import case_insensitive_columns
 from tallyhouse.functions.compare import comparable
 from tallyhouse.functions.measures import total
 from tallyhouse.session import shuffle_partitions, unused_name
-from tallyhouse.sources.scratch import checkpoint, checkpoint_observed
+from tallyhouse.sources.scratch import checkpoint, checkpoint_observed, temporary
 
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyMinRows"
 HOT_KEY_ROWS = 20_000
+# A task of gathered rows holds them both to drop copies and to sum them up, so it gets a third of the usual share.
+GATHERED_TASKS_PER_PARTITION = 3
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -133,6 +136,26 @@ def skew_join(
     return left.join(right, [*keys, *salts], how).where(F.col(matched) | ~is_repeated).drop(*salts, matched)
 
 
+def gather(rows: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Bring each key's rows into one task, where copies can be dropped and groups summed without another shuffle.
+
+    Returns parts that share no key, each to be summed up by itself. Keys that would fill over a quarter of a task are
+    not gathered: they form a second part, which Spark spreads as usual. The shuffle partitions bound their number.
+    """
+    if is_small(rows):
+        return [rows]
+    spark = rows.sparkSession
+    least = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    with temporary():
+        sizes, seen = checkpoint_observed(rows.groupBy(_key_hash(keys).alias("key")).count(), size=total("count"))
+        share = max(least, ceil(seen["size"] / (GATHERED_TASKS_PER_PARTITION * shuffle_partitions(spark))), 1)
+        hot = [group.key for group in sizes.where(F.col("count") > max(least, share // 4)).collect()]
+    tasks = max(ceil(seen["size"] / share), 1)
+    if not hot:
+        return [rows.repartition(tasks, *keys)]
+    return [rows.where(~is_hot(keys, hot)).repartition(tasks, *keys), rows.where(is_hot(keys, hot))]
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than cores before heavy per-row work. Larger scans stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

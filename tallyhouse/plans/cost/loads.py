@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import totals
 from tallyhouse.labels import LABELS, UNLABELLED
 from tallyhouse.operators.increments import append_missing, daily_loads
-from tallyhouse.session import concurrently
+from tallyhouse.operators.skew import gather
+from tallyhouse.session import concurrently, union_all
 from tallyhouse.sources import event_log, scratch
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
@@ -36,12 +37,17 @@ def feed_cost(spark: SparkSession, data_dir: str, warehouse: str | None = None)
 
 def cost_feed(job_log: DataFrame) -> DataFrame:
     """The rows of `feed_cost`."""
-    jobs = each_job(job_log, job_date(), *shown_labels(*LABELS), failed(), "cache_hit", "bytes_billed", "slot_ms")
-    return jobs.groupBy("job_date", *LABELS).agg(
+    costs = ["bytes_billed", "slot_ms"]
+    jobs = job_log.select("job_id", job_date(), *shown_labels(*LABELS), failed(), "cache_hit", *costs)
+    measures = [
         F.count("*").alias("jobs"),
         F.count_if("failed").alias("failed_jobs"),
         F.count_if("cache_hit").alias("cached_jobs"),
-        *totals("bytes_billed", "slot_ms"),
+        *totals(*costs),
+    ]
+    return union_all(
+        each_job(part, *part.drop("job_id").columns).groupBy("job_date", *LABELS).agg(*measures)
+        for part in gather(jobs, ["job_date", "project"])
     )
 
 

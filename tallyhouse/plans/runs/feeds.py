@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ratio, total, totals
+from tallyhouse.operators.skew import gather
+from tallyhouse.session import union_all
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.staging.runs import FAILED_STATUSES, duration_ms, each_result, each_run, results_of, run_date
 
 # The feed's column for each status of a test.
@@ -18,19 +21,22 @@ def feed_runs(spark: SparkSession, data_dir: str, warehouse: str | None = None)
     return Dataset(spark, warehouse).save("feed_runs", runs_feed(runs, results))
 
 
+def work_per_run(run_results: DataFrame) -> DataFrame:
+    """The node counts and rows written of each `run_id`. They are stored, so that Spark joins them by their size."""
+    status, reported = F.col("status"), ["status", "rows_inserted", "rows_updated"]
+    measures = [
+        F.count("*").alias("nodes"),
+        F.count_if(status.isin(*FAILED_STATUSES)).alias("failed_nodes"),
+        F.count_if(status == "skipped").alias("skipped_nodes"),
+        (total("rows_inserted") + total("rows_updated")).alias("rows_written"),
+    ]
+    parts = gather(run_results.select("run_id", "node_id", *reported), ["run_id"])
+    return checkpoint(union_all(each_result(part, *reported).groupBy("run_id").agg(*measures) for part in parts))
+
+
 def runs_feed(build_runs: DataFrame, run_results: DataFrame) -> DataFrame:
     """The rows of `feed_runs`."""
-    status = F.col("status")
-    work = (
-        each_result(run_results, "status", "rows_inserted", "rows_updated")
-        .groupBy("run_id")
-        .agg(
-            F.count("*").alias("nodes"),
-            F.count_if(status.isin(*FAILED_STATUSES)).alias("failed_nodes"),
-            F.count_if(status == "skipped").alias("skipped_nodes"),
-            (total("rows_inserted") + total("rows_updated")).alias("rows_written"),
-        )
-    )
+    work = work_per_run(run_results)
     runs = each_run(build_runs, "project", "env", "command", "started_at", duration_ms())
     outcome = F.when(F.isnull("duration_ms"), "stopped").when(F.col("failed_nodes") > 0, "failed").otherwise("ok")
     return runs.join(work, "run_id", "left").fillna(0, work.columns).withColumn("outcome", outcome)

@@ -226,6 +226,9 @@ class Table:
             rows = rows.hint("rebalance", column)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"), partition_names(F.col(column)).alias("names"))
+        if self.layout == Layout():
+            # Spark sorts the rows by partition unless the last step shows that there is only one.
+            rows = rows.withColumn(column, self.layout.partition())
         parquet_writer(rows).partitionBy(column).save(self.path, mode=mode, partitionOverwriteMode=overwrite_mode)
         return written.get["rows"], set(written.get["names"])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.collation import collate_columns
 from tallyhouse.operators.latest import latest
 from tallyhouse.operators.ordered import OrderedGroups, next_row, number_rows, previous_row, running_min, running_sum
-from tallyhouse.operators.skew import KeySet, hot_keys, skew_join
+from tallyhouse.operators.skew import KeySet, gather, hot_keys, skew_join
 from tests.support import assert_same_rows, frame, physical_plan, records, settings
 
 ROWS = 3000
@@ -78,6 +78,14 @@ def test_only_few_distinct_keys_are_broadcast_however_well_they_compress(spark):
     assert "hint" not in str(KeySet.of(long_keys, ["key"]).narrow(long_keys)._jdf.queryExecution().analyzed()).lower()
 
 
+def test_hot_keys_are_not_gathered(skewed):
+    gathered, hot = gather(skewed, ["key"])
+    assert records(hot.select("key").distinct()) == [(None,), (0,)]
+    assert_same_rows(gathered.union(hot).collect(), skewed.collect())
+    assert largest_share(gathered, F.spark_partition_id()) < 1 / 16
+    assert "Exchange" not in physical_plan(hot)
+
+
 def test_a_full_join_cannot_be_salted(skewed):
     with pytest.raises(ValueError, match="full join"):
         skew_join(skewed, skewed, ["key"], "full")

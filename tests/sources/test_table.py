@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.collation import collate_columns
 from tallyhouse.sources import files, scratch
 from tallyhouse.sources.layout import PARTITION_BYTES_SETTING, Layout
-from tests.support import frame, records, reopened, settings
+from tests.support import frame, physical_plan, records, reopened, settings
 
 
 def assert_all_readers_find(table, expected: list[tuple]) -> None:
@@ -116,3 +116,15 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+def test_the_writer_sees_that_an_undivided_table_has_one_partition(spark, dataset, monkeypatch):
+    last_steps = []
+
+    def writer(rows):
+        last_steps.append(physical_plan(rows).splitlines()[1])
+        return files.parquet_writer(rows)
+
+    monkeypatch.setattr("tallyhouse.sources.table.parquet_writer", writer)
+    assert records(dataset.save("numbers", spark.range(2))) == [(0,), (1,)]
+    assert "0 AS table_part" in last_steps[0]
