report_refresh: reuse the first refresh's sums in the second

Symptom: report_refresh still shuffled 183 MB for 0.095 GB of input.
Evidence: the second refresh summed up the same run results again and shuffled all 1,101,653 job rows (43 MB), although only 312,003 lie on days with a later export.
Fix: sum up the results per run once for both refreshes, and in the second sum up again only the days that later exports fall on; the other days' rows come from the feed just published, and all three feeds are still written whole both times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 756 -> 692 s, shuffle 3.49 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.43 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 159 MB; at 6 GB of input CPU 2471 -> 2047 s, shuffle 23.06 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 8.78 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 411 -> 705 MB; with hot keys, at 1 GB of input CPU 663 -> 879 s, shuffle 3.50 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.43 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 159 MB.

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import totals
@@ -51,6 +51,20 @@ def cost_feed(job_log: DataFrame) -> DataFrame:
     )
 
 
+def updated_cost_feed(feed: DataFrame, job_log: DataFrame, since: Column) -> DataFrame:
+    """The rows of `cost_feed`, given the `feed` of those of the jobs that were exported before `since`.
+
+    A day that any other export falls on is summed up again as a whole, so a job exported on both sides counts once.
+    """
+    later = job_log.where(F.isnull("exported_at") | (F.col("exported_at") >= since))
+    days = later.agg(F.collect_set(F.unix_date(job_date()))).first()[0]
+
+    def is_touched(day: Column) -> Column:
+        return day.isNull() | F.unix_date(day).isin(days)
+
+    return feed.where(~is_touched(F.col("job_date"))).unionByName(cost_feed(job_log.where(is_touched(job_date()))))
+
+
 def event_log_cost(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, log_dir: str | None = None
 ) -> DataFrame:

@@ -34,9 +34,9 @@ def work_per_run(run_results: DataFrame) -> DataFrame:
     return checkpoint(union_all(each_result(part, *reported).groupBy("run_id").agg(*measures) for part in parts))
 
 
-def runs_feed(build_runs: DataFrame, run_results: DataFrame) -> DataFrame:
-    """The rows of `feed_runs`."""
-    work = work_per_run(run_results)
+def runs_feed(build_runs: DataFrame, run_results: DataFrame, work: DataFrame | None = None) -> DataFrame:
+    """The rows of `feed_runs`. `work` is the results' `work_per_run`, if that is at hand."""
+    work = work_per_run(run_results) if work is None else work
     runs = each_run(build_runs, "project", "env", "command", "started_at", duration_ms())
     outcome = F.when(F.isnull("duration_ms"), "stopped").when(F.col("failed_nodes") > 0, "failed").otherwise("ok")
     return runs.join(work, "run_id", "left").fillna(0, work.columns).withColumn("outcome", outcome)

@@ -3,12 +3,12 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import totals
-from tallyhouse.plans.cost.loads import cost_feed
-from tallyhouse.plans.runs.feeds import checks_feed, runs_feed
+from tallyhouse.plans.cost.loads import cost_feed, updated_cost_feed
+from tallyhouse.plans.runs.feeds import checks_feed, runs_feed, work_per_run
 from tallyhouse.session import concurrently, union_all
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
@@ -28,19 +28,37 @@ def report_refresh(
     dataset, read = Dataset(spark, warehouse), partial(read_input, spark, data_dir)
     jobs, runs, cutoff = read("job_log"), read("build_runs"), F.lit(compare_with).cast("timestamp_ntz")
     earlier = jobs.where(F.col("exported_at") < cutoff), runs.where(F.col("started_at") < cutoff)
+    work = work_per_run(read("run_results"))
     found = []
     for refresh, inputs in enumerate([earlier, (jobs, runs)], 1):
-        publish_feeds(dataset, *inputs, read("run_results"))
+        publish_feeds(dataset, *inputs, read("run_results"), work, published_until=cutoff if found else None)
         found.append(checkpoint(daily_totals(dataset)).select(F.lit(refresh).alias("refresh"), "*"))
     return union_all(found)
 
 
-def publish_feeds(dataset: Dataset, job_log: DataFrame, build_runs: DataFrame, run_results: DataFrame) -> None:
-    """Replace the tables `feed_cost`, `feed_runs` and `feed_checks`. A feed whose write fails stays as it was."""
+def publish_feeds(
+    dataset: Dataset,
+    job_log: DataFrame,
+    build_runs: DataFrame,
+    run_results: DataFrame,
+    work: DataFrame | None = None,
+    published_until: Column | None = None,
+) -> None:
+    """Replace the tables `feed_cost`, `feed_runs` and `feed_checks`. A feed whose write fails stays as it was.
+
+    Sums that are known need not be made again: `work` is the results' `work_per_run`, and `published_until` says that
+    the stored `feed_cost` was made from exactly those of the jobs that were exported before that time.
+    """
+
+    def cost() -> DataFrame:
+        if published_until is None:
+            return cost_feed(job_log)
+        return updated_cost_feed(dataset.table("feed_cost").read(), job_log, published_until)
+
     concurrently(
         dataset.spark,
-        lambda: dataset.save("feed_cost", cost_feed(job_log)),
-        lambda: dataset.save("feed_runs", runs_feed(build_runs, run_results)),
+        lambda: dataset.save("feed_cost", cost()),
+        lambda: dataset.save("feed_runs", runs_feed(build_runs, run_results, work)),
         lambda: dataset.save("feed_checks", checks_feed(build_runs, run_results)),
     )
 

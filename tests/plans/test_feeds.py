@@ -2,8 +2,12 @@
 
 from datetime import date, datetime
 
+import pytest
+
+from tallyhouse.functions.times import moment
 from tallyhouse.labels import UNLABELLED
-from tallyhouse.plans.cost.loads import cost_feed
+from tallyhouse.plans.cost.loads import cost_feed, updated_cost_feed
+from tallyhouse.plans.runs import report_refresh
 from tallyhouse.plans.runs.feeds import work_per_run
 from tallyhouse.sources.inputs import read_input
 from tests.support import physical_plan, records, settings, write_inputs
@@ -48,3 +52,24 @@ def test_copies_of_a_result_count_once_and_other_rows_of_its_node_count_too(spar
 def test_empty_tables_give_empty_sums(spark, empty_dir, any_size):
     assert cost_feed(read_input(spark, empty_dir, "job_log")).isEmpty()
     assert work_per_run(read_input(spark, empty_dir, "run_results")).isEmpty()
+
+
+def test_only_days_with_later_exports_are_summed_up_again(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, job_log=[job(1, 3, "shop", 5), job(2, 4, "shop", 5), job(3, 4, "shop", 1, 20)])
+    jobs, since = read_input(spark, data_dir, "job_log"), moment(datetime(2025, 3, 20))
+    marked = cost_feed(jobs.where(jobs.exported_at < since)).replace(5, -1, "slot_ms")
+    assert records(updated_cost_feed(marked, jobs, since), "job_date", "slot_ms") == [
+        (date(2025, 3, 3), -1),
+        (date(2025, 3, 4), 6),
+    ]
+
+
+@pytest.mark.parametrize("day", [1, 20, 31], ids=["before all exports", "between", "after all exports"])
+def test_the_second_refresh_equals_a_fresh_build(spark, dataset, tmp_path, as_if_large, day):
+    untouched = [job(1, 3, "shop", 1)]
+    exported_again = [job(2, 4, "shop", 2), job(2, 4, "shop", 2, exported=25)]
+    without_times = [job(3, 5, None, 4), job(4, 5, None, 8, exported=None), job(5, None, None, 16)]
+    late = [job(6, None, None, 32, exported=20), job(7, 6, "shop", 64, exported=20)]
+    data_dir = write_inputs(tmp_path / "inputs", job_log=untouched + exported_again + without_times + late)
+    report_refresh(spark, data_dir, dataset.path, compare_with=date(2025, 3, day))
+    assert records(dataset.read("feed_cost")) == records(cost_feed(read_input(spark, data_dir, "job_log")))
