hook_run_attribution: cut only overlapping results into pieces

Symptom: hook_run_attribution shuffled 438 MB for 0.095 GB of input.
Evidence: every result was cut into grid cells and every hook probed each grid twice, so 679,172 rows became 4,274,500; counting, sweeping and regrouping them took 353 MB.
Fix: sweep each model's results and hooks once by time and use the grid only for results that overlap an earlier one; results of a project, env or model without hooks are dropped at the scan, by value lists that are broadcast only if measured to fit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 581 -> 462 s, shuffle 2.80 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.77 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 268 -> 164 MB; at 6 GB of input CPU 3434 -> 1184 s, shuffle 37.69 -> 6.11 GB, spill 3.37 -> 0.00 GB, read 4.82 -> 5.65 GB, longest task 45 -> 8 s, peak JVM execution memory of a task 772 -> 206 MB; with hot keys, at 1 GB of input CPU 469 -> 430 s, shuffle 2.65 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.74 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 302 -> 164 MB.

@@ -1,10 +1,13 @@
 """Which intervals enclose a point in time, without listing the pairs.
 
 A range join emits a row for each point and each interval around it, which is quadratic where many
-intervals overlap. Instead, each interval is laid on a grid whose cells are no longer than itself, so
-within a cell it always reaches an edge: it either holds from some moment to the cell's end, or from the
-cell's start to some moment. A running aggregate through the cell, forward for the first kind and
-backward for the second, then answers for every point. The work is linear in points plus intervals.
+intervals overlap. Instead, a key's points and intervals are swept once in order of time. Intervals that
+start after all earlier ones have ended are disjoint, so of these only the latest can enclose a point.
+
+Each of the other intervals is laid on a grid whose cells are no longer than itself, so within a cell it
+always reaches an edge: it either holds from some moment to the cell's end, or from the cell's start to
+some moment. A running aggregate through the cell, forward for the first kind and backward for the second,
+then answers for the points that they enclose. The work is linear in points plus intervals.
 """
 
 from collections.abc import Sequence
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
 from tallyhouse.functions.times import epoch_micros
-from tallyhouse.operators.ordered import OrderedGroups, running_min, running_sum
+from tallyhouse.operators.ordered import OrderedGroups, preceding_max, running_min, running_sum
 from tallyhouse.operators.skew import KeySet
 from tallyhouse.sources.scratch import checkpoint, checkpoint_observed
 
@@ -31,17 +34,67 @@ def enclosing_intervals(
     time matches nothing.
     """
     points = checkpoint(points)
-    intervals = KeySet.of(points, keys).narrow(intervals)
     first, last = F.col("_first"), F.col("_last")
-    bits = F.length(F.bin(last - first + 1)) - 1
-    spans, seen = checkpoint_observed(
-        intervals.dropna(subset=list(keys))
+    spans = checkpoint(
+        _narrowed(intervals, KeySet.of(points, keys))
+        .dropna(subset=list(keys))
         .where(F.col(start) <= F.col(end))
         .withColumns({"_first": epoch_micros(F.col(start)), "_last": epoch_micros(F.col(end))})
-        .select(*keys, first, last, rank.alias("_rank"), (bits - bits % GRID_BITS).alias("_grid")),
-        grids=F.collect_set("_grid"),
+        .select(*keys, first, last, rank.alias("_rank"))
     )
-    probes = _probes(points, keys, at, sorted(seen["grids"]) or [0])
+    bits = F.length(F.bin(last - first + 1)) - 1
+    swept, seen = checkpoint_observed(
+        _sweep(points, spans, keys, at).withColumn("_grid", bits - bits % GRID_BITS), grids=F.collect_set("_grid")
+    )
+    placed = swept.where("_is_point").select(*points.columns, "_apart", "_in_overlap")
+    found = placed.where("NOT _in_overlap").withColumns({"enclosing": F.lit(0).cast("bigint"), "best": F.lit(None)})
+    if grids := sorted(seen["grids"]):
+        overlapping = swept.where("NOT _is_point").select(*spans.columns, "_grid")
+        found = found.unionByName(_on_grid(placed.where("_in_overlap"), overlapping, keys, at, grids))
+    return found.select(
+        *keys,
+        *points.drop(*keys).columns,
+        (F.col("enclosing") + F.isnotnull("_apart").cast("int")).alias("enclosing"),
+        F.least("best", "_apart._rank").alias("best"),
+    )
+
+
+def _narrowed(intervals: DataFrame, wanted: KeySet) -> DataFrame:
+    """Thin out the intervals by each key column too: its values are fewer, and Spark can test them below a join."""
+    if len(keys := wanted.rows.columns) > 1:
+        for key in keys:
+            intervals = KeySet.of(wanted.rows, [key]).narrow(intervals)
+    return wanted.narrow(intervals)
+
+
+def _sweep(points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """All points, and the intervals that overlap an earlier one.
+
+    A point is `_in_overlap` if one of these encloses it, and has as `_apart` the other interval that does, if any.
+    """
+    first, last = F.col("_first"), F.col("_last")
+    moments = points.withColumns({"_first": epoch_micros(F.col(at)), "_is_point": F.lit(True)})
+    events = spans.withColumn("_is_point", F.lit(False)).unionByName(moments, allowMissingColumns=True)
+    overlaps = F.coalesce(first <= F.col("_reach"), F.lit(False))
+    swept = (
+        # Both passes must see intervals that start together in the same order.
+        OrderedGroups.of(events, keys, ["_first", "_is_point", "_last", "_rank"])
+        .with_columns(_reach=preceding_max(last))
+        .with_columns(
+            _apart=preceding_max(F.when(~overlaps, F.struct(last, "_rank"))),
+            _overlap_reach=preceding_max(F.when(overlaps, last)),
+        )
+    )
+    return swept.rows.where(F.col("_is_point") | overlaps).select(
+        *events.columns,
+        F.when(first <= F.col("_apart._last"), F.col("_apart")).alias("_apart"),
+        F.coalesce(first <= F.col("_overlap_reach"), F.lit(False)).alias("_in_overlap"),
+    )
+
+
+def _on_grid(points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, grids: list[int]) -> DataFrame:
+    """The points with `enclosing` and `best` among intervals that may overlap in any way."""
+    probes = _probes(points, keys, at, grids)
     events = _pieces(spans, keys).unionByName(probes, allowMissingColumns=True)
     # Spark sorts fastest when the first column is the one that varies most.
     sweeps = OrderedGroups.of(events, ["_cell", "_grid", "_forward", *keys], ["_position", "_is_point"])

@@ -48,6 +48,14 @@ def running_min(value: Column) -> Scan:
     return _running(value, F.min, F.least)
 
 
+def preceding_max(value: Column) -> Scan:
+    """The greatest value among the rows before; null for a group's first row."""
+    return replace(
+        _running(value, F.max, F.greatest),
+        within_chunk=lambda window: F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+    )
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys` and sorted by `order`, with the hot groups held apart in chunks."""

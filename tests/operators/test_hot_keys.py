@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.collation import collate_columns
 from tallyhouse.operators.latest import latest
-from tallyhouse.operators.ordered import OrderedGroups, next_row, number_rows, previous_row, running_min, running_sum
+from tallyhouse.operators.ordered import (
+    OrderedGroups,
+    next_row,
+    number_rows,
+    preceding_max,
+    previous_row,
+    running_min,
+    running_sum,
+)
 from tallyhouse.operators.skew import KeySet, gather, hot_keys, skew_join
 from tests.support import assert_same_rows, frame, physical_plan, records, settings
 
@@ -103,6 +111,13 @@ def test_windows_over_chunks_equal_plain_windows(skewed):
     assert largest_share(ordered.chunked, F.col("_chunk")) < 0.1
 
 
+def test_the_preceding_max_leaves_out_its_own_row_in_any_chunk(skewed):
+    rising = F.col("id") + 10 * F.col("value")
+    chunked = OrderedGroups.of(skewed, ["key"], ["id"]).with_columns(most=preceding_max(rising))
+    before = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    assert_same_rows(chunked.rows.collect(), skewed.select("*", F.max(rising).over(before)).collect())
+
+
 def test_groups_that_ignore_case_cannot_be_cut(spark):
     with pytest.raises(ValueError, match="compare exactly"):
         OrderedGroups.of(collate_columns(frame(spark, "key string, id int"), ["key"]), ["key"], ["id"])
