language_id: handle n-grams that words share only once

Symptom: the language id query, predicted_languages, took 364 CPU seconds a GB on 0.51 GB, 303 of them in Python.
Evidence: a profile put most of the time in hashing, sorting and probing n-grams word by word; one batch's distinct words held 3.5 million n-grams, of which 90,000 differed.
Fix: find the distinct five-character windows of a batch first and hash, count and probe only those; training batches hold few languages each, so that more is shared, and counts, filters and scores stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 452 -> 345 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 2680 -> 1640 s, shuffle 0.17 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 276 -> 236 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -17,8 +17,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import extend_hash, owners, sum_lists
-from tallyhouse.llm.runtime import Columns, map_batches, store, text_batches, whole_text, with_text_columns
+from tallyhouse.llm.arrays import extend_hash, owners, slices_within, sum_lists
+from tallyhouse.llm.runtime import (
+    BATCH_BYTES,
+    ROW_BYTES,
+    Columns,
+    map_batches,
+    store,
+    text_batches,
+    whole_text,
+    with_text_columns,
+)
 from tallyhouse.llm.words import between_blanks, code_points, split_terms, utf8_bytes
 from tallyhouse.operators.skew import use_all_cores
 from tallyhouse.sources.scratch import temporary
@@ -85,16 +94,67 @@ class LanguageFilters:
         return np.bitwise_and.reduce([self.slots.take(places, axis=0) for places in _probes(ngrams, len(self.slots))])
 
 
-def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length in turn, the word and the hash of every n-gram. The blanks around a word take part."""
-    padded = between_blanks(words)
-    characters = code_points(utf8_bytes(padded)[0]).astype(np.uint64)
-    word = owners(pc.utf8_length(padded).to_numpy())
-    hashes = np.zeros(len(characters) + 1, np.uint64)
-    for before in range(LONGEST_NGRAM):
-        hashes = extend_hash(hashes[:-1], characters[before:])
-        whole = word[: len(hashes)] == word[before:] if before else characters != ord(" ")
-        yield word[before:][whole], hashes[whole]
+@dataclass(frozen=True)
+class _Windows:
+    """For each character of some words, the longest n-gram that starts there. The blanks around a word take part.
+
+    Every n-gram is the beginning of a window, and words share most of their windows, so hashing and probing are done
+    once for each distinct one. `sizes` says how many windows each word has, and `codes` are their places among the
+    distinct ones, which are the columns of `spellings`. A window that its word's end cuts short is filled with zeros.
+    """
+
+    spellings: np.ndarray
+    codes: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array) -> "_Windows":
+        padded = between_blanks(words)
+        characters = code_points(utf8_bytes(padded)[0])
+        sizes = pc.utf8_length(padded).to_numpy()
+        ends = np.cumsum(sizes) - 1
+        base = int(characters.max(initial=0)) + 1
+        ahead = np.empty((LONGEST_NGRAM, len(characters)), np.min_scalar_type(base))
+        ahead[0] = characters
+        for step in range(1, LONGEST_NGRAM):
+            ahead[step, :-1] = ahead[step - 1, 1:]
+            ahead[step, ends] = 0
+        return cls(*_distinct_columns(ahead, base), sizes)
+
+    def per_word(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each word's windows, given a value for every distinct window."""
+        return sum_lists(values.take(self.codes), self.sizes)
+
+
+def _distinct_columns(digits: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns, and each column's place among them: `np.unique` without its costly sort.
+
+    Each column is read as a number. Where that would overflow, the digits so far are replaced by their place.
+    """
+    numbers = np.zeros(digits.shape[1], np.int64)
+    for row in digits:
+        if numbers.max(initial=0) >= np.iinfo(np.int64).max // base:
+            _, numbers = _distinct(numbers)
+        numbers *= base
+        numbers += row
+    distinct, places = _distinct(numbers)
+    examples = np.empty(len(distinct), np.int64)
+    examples[places] = np.arange(len(places))
+    return digits.take(examples, axis=1), places
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
+def _ngrams(windows: _Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length in turn, the distinct windows that begin with such an n-gram, and its hash."""
+    hashes = np.zeros(windows.spellings.shape[1], np.uint64)
+    for before, characters in enumerate(windows.spellings):
+        hashes = extend_hash(hashes, characters)
+        whole = np.flatnonzero(characters if before else characters != ord(" "))
+        yield whole, hashes[whole]
 
 
 def _probes(ngrams: np.ndarray, slots: int) -> Iterator[np.ndarray]:
@@ -107,14 +167,25 @@ def _bit(masks: np.ndarray, number: int) -> np.ndarray:
     return masks[:, number // 8] >> number % 8 & 1
 
 
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bounded batches with few languages each, in which words and n-grams repeat more than in mixed ones."""
+    for batch in batches:
+        order = pc.sort_indices(batch["lang"])
+        sizes = pc.binary_length(batch["text"]).take(order).to_numpy() + ROW_BYTES
+        for part in slices_within(sizes, BATCH_BYTES):
+            yield batch.take(order[part])
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in text_batches(batches):
+    for batch in text_batches(_by_language(batches)):
         for language in batch["lang"].unique():
             words = split_terms(batch["text"].filter(pc.equal(batch["lang"], language)), NOT_A_LETTER)
-            repeats = np.bincount(words.codes, minlength=len(words.vocabulary))
-            for word, hashes in _ngrams(words.vocabulary):
-                ngrams, places = np.unique(hashes, return_inverse=True)
-                counts = np.bincount(places, repeats[word]).astype(np.int64)
+            windows = _Windows.of(words.vocabulary)
+            word_repeats = np.bincount(words.codes).astype(float)
+            repeats = np.bincount(windows.codes, word_repeats.take(owners(windows.sizes)))
+            for window, hashes in _ngrams(windows):
+                ngrams, places = _distinct(hashes)
+                counts = np.bincount(places, repeats[window]).astype(np.int64)
                 yield {"lang": pa.repeat(language.as_py(), len(ngrams)), "ngram": ngrams.view(np.int64), "n": counts}
 
 
@@ -137,15 +208,19 @@ def _predict(shared: Broadcast, false_positives: np.ndarray, texts: pa.Array) ->
     if not filters.languages:
         return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
     words = split_terms(texts, NOT_A_LETTER)
-    by_length = [
-        (np.bincount(word, minlength=len(words.vocabulary)), filters.masks(hashes))
-        for word, hashes in _ngrams(words.vocabulary)
-    ]
-    ngrams = np.maximum(sum_lists(sum(sizes for sizes, _ in by_length)[words.codes], words.sizes), 1)
+    windows = _Windows.of(words.vocabulary)
+    by_length = [(window, filters.masks(hashes)) for window, hashes in _ngrams(windows)]
+    window, masks = map(np.concatenate, zip(*by_length))
+
+    def per_text(counted: np.ndarray) -> np.ndarray:
+        per_window = np.bincount(counted, minlength=windows.spellings.shape[1])
+        return sum_lists(windows.per_word(per_window).take(words.codes), words.sizes)
+
+    ngrams = np.maximum(per_text(window), 1)
     shares = np.empty((len(filters.languages), len(texts)))
     for number, chance in enumerate(false_positives):
-        hits = sum(sum_lists(_bit(masks, number), sizes) for sizes, masks in by_length)
-        shares[number] = (sum_lists(hits[words.codes], words.sizes) / ngrams - chance) / max(1 - chance, 1e-9)
+        hits = per_text(window.compress(_bit(masks, number)))
+        shares[number] = (hits / ngrams - chance) / max(1 - chance, 1e-9)
 
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     return {

@@ -1,9 +1,16 @@
+from collections import Counter
+from functools import reduce
+from itertools import product
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.arrays import mix
-from tallyhouse.llm.language_id import LanguageFilters
+from tallyhouse.llm.arrays import extend_hash, mix
+from tallyhouse.llm.language_id import LanguageFilters, _count_ngrams, _predict
 from tests.llm.support import documents, odd_rows, prose, read_rows
 from tests.support import assert_same_rows, frame, records
 
@@ -15,6 +22,14 @@ def syllables(language: int, count: int = 12) -> list[str]:
     return ["".join(pair) for pair in letters]
 
 
+def plain_ngrams(text: str | None) -> np.ndarray:
+    """The hash of every n-gram of a text, one by one."""
+    words = [f" {word} " for word in regex.findall(r"[\p{L}\p{M}]+", (text or "").lower())]
+    ngrams = [word[at : at + size] for word in words for size in range(1, 6) for at in range(len(word) - size + 1)]
+    hashes = [reduce(extend_hash, map(ord, ngram), np.zeros(1, np.uint64))[0] for ngram in ngrams if ngram != " "]
+    return np.array(hashes, np.uint64)
+
+
 def test_more_languages_than_one_byte_holds_are_told_apart(spark):
     training = [(prose(0, 800, syllables(number)), f"l{number}") for number in range(11)]
     training += [("stray", None), (None, "x")]
@@ -42,6 +57,39 @@ def test_odd_rows_get_a_learnt_language_if_they_have_a_letter(spark, training):
     assert predicted.where("NOT score BETWEEN 0 AND 1").isEmpty()
 
 
+@pytest.mark.parametrize("letters", ["ab", "aÿ", "aжш", "a漢字", "a漢\U00020000\U0002a6d6"])
+def test_counts_and_scores_equal_those_of_each_ngram_alone_in_any_script(spark, letters):
+    text = prose(0, 60, [*letters, letters * 2])
+    rows = [("y", text), ("x", prose(1, 30, list(letters))), ("y", text), ("x", "A, a-b\x00b"), ("z", "12"), ("x", "")]
+    counted = Counter()
+    for part in _count_ngrams(iter([pa.record_batch(list(zip(*rows)), ["lang", "text"])])):
+        counted.update(dict(zip(zip(part["lang"].to_pylist(), part["ngram"].view(np.uint64)), part["n"])))
+    assert counted == Counter((language, ngram) for language, text in rows for ngram in plain_ngrams(text))
+
+    filters = LanguageFilters.fit(frame(spark, "lang string, text string", *rows, (None, text), ("x", None)), 12)
+    chance = filters.false_positive_rates()
+
+    def verdict(text: str | None) -> tuple[str, float]:
+        if not len(ngrams := plain_ngrams(text)):
+            return "und", 0.0
+        hits = np.unpackbits(filters.masks(ngrams), axis=1, count=len(chance), bitorder="little")
+        shares = (hits.mean(axis=0) - chance) / (1 - chance)
+        return filters.languages[shares.argmax()], float(shares.max().clip(0, 1))
+
+    docs = [*enumerate(text for _, text in rows), (0, prose(2, 20, list(letters))), (None, None)]
+    predicted = records(filters.predict(documents(spark, docs)), "doc_id", "lang_pred", "score")
+    assert_same_rows(predicted, [(doc_id, *verdict(text)) for doc_id, text in docs])
+
+
+def test_ngrams_that_words_share_are_not_probed_for_each_word(monkeypatch):
+    probed, masks = [], LanguageFilters.masks
+    monkeypatch.setattr(LanguageFilters, "masks", lambda self, ngrams: probed.extend(ngrams) or masks(self, ngrams))
+    words = list(map("".join, product("ab", repeat=10)))
+    shared = SimpleNamespace(value=LanguageFilters(["x"], np.zeros((16, 1), np.uint8)))
+    _predict(shared, np.zeros(1), pa.array([" ".join(words)]))
+    assert 0 < len(probed) < len(words)
+
+
 def test_the_job_is_right_on_held_out_documents(spark, corpus_dir, sample_dir):
     truth = dict(read_rows(corpus_dir, "documents", "doc_id", "lang"))
     predicted = jobs.predicted_languages(spark, corpus_dir).collect()
