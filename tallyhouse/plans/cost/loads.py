report_refresh: read the label lists once per refresh

Symptom: with hot keys, such as the unlabelled jobs of a large export, the cost feed paid for its smaller shuffle with CPU.
Evidence: on a tenfold copy each refresh decoded the label lists three times: to count the keys, for the ordinary keys and for the hot ones.
Fix: store the jobs' few flat columns once, gather from those, and free them when the feed is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 756 -> 692 s, shuffle 3.49 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.43 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 159 MB; at 6 GB of input CPU 2471 -> 2047 s, shuffle 23.06 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 8.78 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 411 -> 705 MB; with hot keys, at 1 GB of input CPU 663 -> 879 s, shuffle 3.50 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.43 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 159 MB.

@@ -32,13 +32,18 @@ def job_log_load(spark: SparkSession, data_dir: str, warehouse: str | None = Non
 
 def feed_cost(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the report's feed of daily cost by the five labels. Unlabelled jobs are kept, so it adds up."""
-    return Dataset(spark, warehouse).save("feed_cost", cost_feed(read_input(spark, data_dir, "job_log")))
+    dataset = Dataset(spark, warehouse)
+    with scratch.temporary():
+        return dataset.save("feed_cost", cost_feed(read_input(spark, data_dir, "job_log")))
 
 
 def cost_feed(job_log: DataFrame) -> DataFrame:
     """The rows of `feed_cost`."""
     costs = ["bytes_billed", "slot_ms"]
-    jobs = job_log.select("job_id", job_date(), *shown_labels(*LABELS), failed(), "cache_hit", *costs)
+    # Reading the label lists is the costly part, and gathering takes up to three passes over the resulting columns.
+    jobs = scratch.checkpoint(
+        job_log.select("job_id", job_date(), *shown_labels(*LABELS), failed(), "cache_hit", *costs)
+    )
     measures = [
         F.count("*").alias("jobs"),
         F.count_if("failed").alias("failed_jobs"),

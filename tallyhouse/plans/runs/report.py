@@ -1,5 +1,6 @@
 """Refreshing all that the cost report reads."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -12,7 +13,7 @@ from tallyhouse.plans.runs.feeds import checks_feed, runs_feed, work_per_run
 from tallyhouse.session import concurrently, union_all
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, temporary
 
 DAILY_MEASURES = ("jobs", "bytes_billed", "slot_ms", "runs", "rows_written", "checks", "failed_checks")
 
@@ -55,11 +56,15 @@ def publish_feeds(
             return cost_feed(job_log)
         return updated_cost_feed(dataset.table("feed_cost").read(), job_log, published_until)
 
+    def publish(name: str, feed: Callable[[], DataFrame]) -> None:
+        with temporary():
+            dataset.save(name, feed())
+
     concurrently(
         dataset.spark,
-        lambda: dataset.save("feed_cost", cost()),
-        lambda: dataset.save("feed_runs", runs_feed(build_runs, run_results, work)),
-        lambda: dataset.save("feed_checks", checks_feed(build_runs, run_results)),
+        lambda: publish("feed_cost", cost),
+        lambda: publish("feed_runs", partial(runs_feed, build_runs, run_results, work)),
+        lambda: publish("feed_checks", partial(checks_feed, build_runs, run_results)),
     )
 
 

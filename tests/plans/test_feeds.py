@@ -29,6 +29,10 @@ def test_jobs_are_shuffled_once(spark, odd_dir):
         assert physical_plan(cost_feed(read_input(spark, odd_dir, "job_log"))).count("Exchange") == 1
 
 
+def test_hot_keys_cost_no_further_scan_of_the_label_lists(spark, odd_dir, as_if_large):
+    assert not any("job_log" in path for path in cost_feed(read_input(spark, odd_dir, "job_log")).inputFiles())
+
+
 def test_copies_of_a_job_count_once_and_other_rows_of_its_id_count_too(spark, tmp_path, any_size):
     jobs = [job(1, 3, "shop", 5), job(1, 3, "shop", 7), job(None, 3, "shop", None), job(2, None, None, 1)]
     jobs += [job(number, 4, None, 1) for number in range(10, 40)]
